@@ -1,0 +1,74 @@
+"""An inner join for keys whose many-to-many result is too large for one task.
+
+Adaptive execution splits a partition whose input is large. It does not see a key whose two sides
+are modest while their product is huge, so such keys are spread here by the size of their output.
+"""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from vitalmart.functions.columns import hash_bucket
+from vitalmart.sources.scratch import materialize
+
+
+def grid_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], output_rows: int, rows_per_task: int
+) -> DataFrame:
+    """Join on ``keys`` so that each task produces about ``rows_per_task`` of the ``output_rows``.
+
+    Copies of a row travel as one row with a count. The distinct rows of a key are cut into strips
+    on both sides, and each crossing of two strips is joined on its own. Rows are placed by their
+    content, so a retried task sees the same rows again.
+    """
+    tasks = math.ceil(output_rows / rows_per_task)
+    strip = math.isqrt(rows_per_task)
+    left_rows, right_rows = _collapse_copies(left, "_Left"), _collapse_copies(right, "_Right")
+
+    def strips(rows: DataFrame, side: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.ceil(F.count("*") / strip).alias(f"{side}Strips"))
+
+    grid = materialize(strips(left_rows, "_Left").join(strips(right_rows, "_Right"), list(keys)))
+    cell = [*keys, "_LeftStrip", "_RightStrip"]
+
+    def in_cells(rows: DataFrame, side: str, other: str) -> DataFrame:
+        last_strip = (F.col(f"{other}Strips") - 1).cast("int")
+        return (
+            rows.join(grid, list(keys))
+            .withColumn(f"{side}Strip", hash_bucket(rows.columns, F.col(f"{side}Strips")))
+            .withColumn(f"{other}Strip", F.explode(F.sequence(F.lit(0), last_strip)))
+            .drop("_LeftStrips", "_RightStrips")
+            .repartition(tasks, *cell)
+        )
+
+    columns = list(dict.fromkeys([*left.columns, *right.columns]))
+    pairs = in_cells(left_rows, "_Left", "_Right").join(
+        in_cells(right_rows, "_Right", "_Left"), cell
+    )
+    copies = (F.col("_LeftCopies") * F.col("_RightCopies")).alias("_Copies")
+    return _expand_copies(pairs.select(*columns, copies), tasks, strip)
+
+
+def _collapse_copies(rows: DataFrame, side: str) -> DataFrame:
+    return materialize(rows.groupBy(rows.columns).agg(F.count("*").alias(f"{side}Copies")))
+
+
+def _expand_copies(rows: DataFrame, tasks: int, batch: int) -> DataFrame:
+    """Repeat each row ``_Copies`` times, dealing a row with many copies out over the tasks."""
+    columns = [name for name in rows.columns if name != "_Copies"]
+    share = F.greatest(F.ceil(F.col("_Copies") / tasks), F.lit(batch))
+    shares = _cut(rows.withColumn("_Size", share)).repartition(tasks, *columns, "_Start")
+    batches = _cut(shares.withColumn("_Size", F.lit(batch)))
+    repeats = F.array_repeat(F.lit(0), F.col("_Copies").cast("int"))
+    return batches.withColumn("_Copy", F.explode(repeats)).select(columns)
+
+
+def _cut(rows: DataFrame) -> DataFrame:
+    """Split each row into rows that stand for at most ``_Size`` of its copies."""
+    starts = F.sequence(F.lit(0), F.col("_Copies") - 1, F.col("_Size"))
+    left_over = F.col("_Copies") - F.col("_Start")
+    return rows.withColumn("_Start", F.explode(starts)).withColumn(
+        "_Copies", F.least(F.col("_Size"), left_over)
+    )
