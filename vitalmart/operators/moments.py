@@ -14,15 +14,24 @@ from pyspark.sql.window import Window
 _EXTREMES = ("min(MinX) AS MinX", "max(MaxX) AS MaxX", "min(MinY) AS MinY", "max(MaxY) AS MaxY")
 
 
+def describe(x: str, y: str) -> list[Column]:
+    """The aggregates that summarize a group of points."""
+    per_axis = {"Mean": F.avg, "Var": F.var_pop, "Min": F.min, "Max": F.max}
+    return [
+        F.count("*").alias("N"),
+        F.covar_pop(x, y).alias("CovXY"),
+        *[aggregate(x).alias(f"{name}X") for name, aggregate in per_axis.items()],
+        *[aggregate(y).alias(f"{name}Y") for name, aggregate in per_axis.items()],
+    ]
+
+
 def pool(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One summary per group, from any number of summaries.
 
     Summaries of equal size weigh the same, so Spark's unweighted aggregates can pool them before
     the shuffle. That leaves a row per distinct size: fewer than sqrt(2N) for a group of N points.
     """
-    by_size = _aggregate(
-        summaries.withColumnRenamed("N", "Size"),
-        [*keys, "Size"],
+    unweighted = (
         "sum(Size) AS N",
         "avg(MeanX) AS MeanX",
         "avg(MeanY) AS MeanY",
@@ -30,19 +39,13 @@ def pool(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
         "avg(VarY) + var_pop(MeanY) AS VarY",
         "avg(CovXY) + covar_pop(MeanX, MeanY) AS CovXY",
     )
-    return pool_few(by_size, keys)
+    same_size = summaries.withColumnRenamed("N", "Size").groupBy(*keys, "Size")
+    return pool_few(same_size.agg(*map(F.expr, unweighted + _EXTREMES)), keys)
 
 
-def pool_few(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``pool`` for groups that are known to have few summaries, such as one per state."""
-    group = Window.partitionBy(*keys)
-
-    def off_center(mean: str) -> Column:
-        return F.col(mean) - F.sum(F.col("N") * F.col(mean)).over(group) / F.sum("N").over(group)
-
-    return _aggregate(
-        summaries.withColumns({"OffX": off_center("MeanX"), "OffY": off_center("MeanY")}),
-        keys,
+def pool_few(summaries: DataFrame, keys: Sequence[str], *further: Column) -> DataFrame:
+    """``pool``, with any further aggregates, for groups that are known to have few summaries."""
+    weighted = (
         "sum(N) AS N",
         "sum(N * MeanX) / sum(N) AS MeanX",
         "sum(N * MeanY) / sum(N) AS MeanY",
@@ -50,6 +53,18 @@ def pool_few(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
         "sum(N * (VarY + OffY * OffY)) / sum(N) AS VarY",
         "sum(N * (CovXY + OffX * OffY)) / sum(N) AS CovXY",
     )
+    groups = with_offsets(summaries, keys).groupBy(*keys)
+    return groups.agg(*map(F.expr, weighted + _EXTREMES), *further)
+
+
+def with_offsets(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``OffX`` and ``OffY``: how far each of a group's few summaries is from their center."""
+    group = Window.partitionBy(*keys)
+
+    def offset(mean: str) -> Column:
+        return F.col(mean) - F.sum(F.col("N") * F.col(mean)).over(group) / F.sum("N").over(group)
+
+    return summaries.withColumns({"OffX": offset("MeanX"), "OffY": offset("MeanY")})
 
 
 def correlation() -> Column:
@@ -65,7 +80,3 @@ def slope() -> Column:
 def intercept() -> Column:
     """The value at 0 of the least-squares line of y on x."""
     return F.col("MeanY") - slope() * F.col("MeanX")
-
-
-def _aggregate(summaries: DataFrame, keys: Sequence[str], *moments: str) -> DataFrame:
-    return summaries.groupBy(*keys).agg(*map(F.expr, moments + _EXTREMES))

@@ -2,15 +2,12 @@
 
 import hashlib
 from collections.abc import Callable, Collection, Iterable
-from concurrent.futures import ThreadPoolExecutor
-from contextvars import copy_context
 from functools import partial
-from typing import TypeVar
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalmart.concurrency import side_by_side
 from vitalmart.functions.columns import union_all
 from vitalmart.functions.text import quoted_name
 from vitalmart.plans.analyses import ANALYSES, Analysis, Tables
@@ -20,8 +17,6 @@ from vitalmart.sources.files import Folder
 from vitalmart.sources.gold import GoldFolder
 from vitalmart.sources.scratch import materialize, scratch_scope
 
-Result = TypeVar("Result")
-
 ALL_ANALYSES = tuple(ANALYSES)
 
 # The bronze columns that the gold tables are made from.
@@ -146,21 +141,8 @@ def _build(
             return {}
         tables = analysis.define(observations, settings)
         saves = [partial(save, name, tables[name]) for name in names]
-        return dict(zip(names, _side_by_side(spark, saves), strict=True))
+        return dict(zip(names, side_by_side(spark, saves), strict=True))
 
     with scratch_scope():
-        parts = _side_by_side(spark, [partial(run, analysis) for analysis in ANALYSES.values()])
+        parts = side_by_side(spark, [partial(run, analysis) for analysis in ANALYSES.values()])
     return {name: table for part in parts for name, table in part.items()}
-
-
-def _side_by_side(spark: SparkSession, jobs: list[Callable[[], Result]]) -> list[Result]:
-    """Submit independent jobs at once, so that small tables do not leave the cluster idle.
-
-    All of them run to their end before the first failure is raised.
-    """
-    with ThreadPoolExecutor(len(jobs)) as threads:
-        running = [
-            threads.submit(copy_context().run, inheritable_thread_target(spark)(job))
-            for job in jobs
-        ]
-    return [job.result() for job in running]

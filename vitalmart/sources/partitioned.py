@@ -10,7 +10,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from vitalmart.functions.columns import join_null_safe
 from vitalmart.sources.files import Folder
@@ -25,14 +24,12 @@ class PartitionedTable:
 
     spark: SparkSession
     path: str
-    schema: StructType | str
+    schema: str
     column: str
 
     def read(self) -> DataFrame:
         """All rows as they are stored now; none before the first write."""
-        if not Folder(self.spark, self.path).exists():
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return read_or_empty(self.spark, self.path, self.schema)
 
     def read_partitions(self, values: Collection[int | None]) -> DataFrame:
         """The rows of some partitions. The files of the others are not opened."""
@@ -79,6 +76,13 @@ class PartitionedTable:
         return f"{self.path}/{self.column}={_NULL_PARTITION if value is None else value}"
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, or no rows if nothing has been written there yet."""
+    if not Folder(spark, path).exists():
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet(path)
+
+
 def overwrite_staged(rows: DataFrame, path: str, column: str, compression: str = "snappy") -> None:
     """Replace the partitions that have rows, after all of the rows have been written."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -59,24 +59,26 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and return a scan of the stored result."""
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute the rows once, into a new scratch folder or an unused path, and return their scan."""
     spark = rows.sparkSession
-    path = new_folder(spark, "step")
+    path = path or new_folder(spark, "step")
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+def materialize_measured(
+    rows: DataFrame, measure: Column, path: str | None = None
+) -> tuple[DataFrame, Any]:
     """Like ``materialize``, with the value of one aggregate taken while the rows are written."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("value")))
+    stored = materialize(rows.observe(observation, measure.alias("value")), path)
     return stored, observation.get["value"]
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+def materialize_counted(rows: DataFrame, path: str | None = None) -> tuple[DataFrame, int]:
     """Like ``materialize``, with the number of rows."""
-    return materialize_measured(rows, F.count("*"))
+    return materialize_measured(rows, F.count("*"), path)
 
 
 def _shared_folder(spark: SparkSession) -> str:
