@@ -11,6 +11,9 @@ from vitalmart.functions.columns import ColumnOrName, to_column
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
+# Quotes are escaped by doubling them, and no line is too wide or too broken to parse.
+DIALECT = {"escape": '"', "mode": "PERMISSIVE", "maxColumns": "1000000"}
+
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _DECIMAL = r"\A *[+-]?[0-9]+(?:\.[0-9]+)? *\z"
 

@@ -3,92 +3,103 @@
 Published figures are decimals that travel as doubles. Adding them as doubles makes the result
 depend on the order of the rows, and a mean that sits on a half (2.675) then rounds differently
 from one run to the next. Here a double stands for the shortest decimal that denotes it, up to
-18 places and below 10^15. Results have two decimals, with halves going away from zero.
+18 places and below 10^13. Results have two decimals, with halves going away from zero.
 
 Wide decimals add about ten times slower than longs. Nearly all figures have at most two places,
 so those are added as whole hundredths, and only the others take the decimal path.
-"""
 
-from decimal import Decimal
+Arguments are column names or SQL expressions, such as ``"sum(Total)"``.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vitalmart.functions.columns import ColumnOrName, to_column
-
 # Both leave digits to spare: Spark drops decimal places from a result wider than 38 digits.
 FIGURE_TYPE = "decimal(33,18)"
 TOTAL_TYPE = "decimal(37,18)"
 
 # Hundredths of figures below this limit fit a long for over 900 billion rows per group.
-_SUMMED_AS_LONG_BELOW = 1e5
+_SUMMED_AS_LONG_BELOW = 100_000
 
 
-def as_decimal(figure: ColumnOrName) -> Column:
+def as_decimal(figure: str) -> Column:
     """The decimal that a double stands for."""
-    return to_column(figure).cast(FIGURE_TYPE)
+    return F.expr(_decimal(figure))
 
 
-def hundredths(figure: ColumnOrName) -> Column:
+def hundredths(figure: str) -> Column:
     """A figure of at most two decimals as a whole number of hundredths."""
-    return F.rint(to_column(figure) * 100).cast("long")
+    return F.expr(_hundredths(figure))
 
 
-def has_two_places(figure: ColumnOrName) -> Column:
+def has_two_places(figure: str) -> Column:
     """True for a figure of ordinary size that ``hundredths`` represents without loss."""
-    figure = to_column(figure)
-    return (F.abs(figure) < _SUMMED_AS_LONG_BELOW) & (F.rint(figure * 100) / 100 == figure)
+    return F.expr(_has_two_places(figure))
 
 
-def exact_sum(figure: ColumnOrName) -> Column:
+def exact_sum(figure: str) -> Column:
     """Aggregate: the sum as a decimal, 0 without values. Such totals can be summed again."""
-    return _total(*_split_sums(figure))
+    return F.expr(_total(*_split_sums(figure)))
 
 
-def rounded_mean(figure: ColumnOrName) -> Column:
+def rounded_mean(figure: str) -> Column:
     """Aggregate: the mean to two decimals, null without values."""
     whole, rest = _split_sums(figure)
-    count = F.count(figure)
-    quick = _from_half_hundredths(_truncated(whole * 2, count))
-    return F.when(F.isnull(rest), quick).otherwise(rounded_quotient(_total(whole, rest), count))
+    count = f"count({figure})"
+    in_longs = _truncated(f"2 * {whole}", count)
+    in_decimals = _truncated(_total(whole, rest), f"0.005 * {count}")
+    return _from_half_hundredths(f"if({rest} IS NULL, {in_longs}, {in_decimals})")
 
 
-def rounded_quotient(total: ColumnOrName, count: ColumnOrName) -> Column:
+def rounded_quotient(total: str, count: str) -> Column:
     """A decimal total over a count to two decimals, null for a count of 0."""
-    return _from_half_hundredths(_truncated(to_column(total), to_column(count) * Decimal("0.005")))
+    return _from_half_hundredths(_truncated(total, f"0.005 * ({count})"))
 
 
-def rounded_percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
+def rounded_percent(part: str, whole: str) -> Column:
     """One whole number as a percentage of another to two decimals, null if that one is 0."""
-    return _from_half_hundredths(_truncated(to_column(part) * 20_000, to_column(whole)))
+    return _from_half_hundredths(_truncated(f"20000 * ({part})", whole))
 
 
-def difference(later: ColumnOrName, earlier: ColumnOrName) -> Column:
+def difference(later: str, earlier: str) -> Column:
     """The difference of two figures that are already rounded to two decimals."""
-    return (hundredths(later) - hundredths(earlier)) / 100
+    return F.expr(f"({_hundredths(later)} - {_hundredths(earlier)}) / 100")
 
 
-def percent_change(later: ColumnOrName, earlier: ColumnOrName) -> Column:
+def percent_change(later: str, earlier: str) -> Column:
     """The change between two rounded figures in percent of the earlier, null if that is 0."""
-    base = hundredths(earlier)
-    return rounded_percent(hundredths(later) - base, base)
+    return rounded_percent(f"{_hundredths(later)} - {_hundredths(earlier)}", _hundredths(earlier))
+
+
+def _decimal(figure: str) -> str:
+    return f"CAST({figure} AS {FIGURE_TYPE})"
+
+
+def _hundredths(figure: str) -> str:
+    return f"bigint(rint(100 * ({figure})))"
+
+
+def _has_two_places(figure: str) -> str:
+    ordinary = f"abs({figure}) < {_SUMMED_AS_LONG_BELOW}"
+    return f"({ordinary} AND rint(100 * ({figure})) / 100 = ({figure}))"
 
 
-def _split_sums(figure: ColumnOrName) -> tuple[Column, Column]:
-    plain = has_two_places(figure)
-    return F.sum(F.when(plain, hundredths(figure))), F.sum(F.when(~plain, as_decimal(figure)))
+def _split_sums(figure: str) -> tuple[str, str]:
+    plain = _has_two_places(figure)
+    whole = f"sum(if({plain}, {_hundredths(figure)}, NULL))"
+    rest = f"sum(if({plain}, NULL, {_decimal(figure)}))"
+    return whole, rest
 
 
-def _total(whole: Column, rest: Column) -> Column:
-    zero = F.lit(0)
-    from_whole = F.coalesce(whole, zero) * Decimal("0.01")
-    return from_whole.cast(TOTAL_TYPE) + F.coalesce(rest, zero).cast(TOTAL_TYPE)
+def _total(whole: str, rest: str) -> str:
+    parts = f"0.01 * coalesce({whole}, 0)", f"coalesce({rest}, 0)"
+    return " + ".join(f"CAST({part} AS {TOTAL_TYPE})" for part in parts)
 
 
-def _truncated(dividend: Column, divisor: Column) -> Column:
-    return F.call_function("div", dividend, F.when(divisor != 0, divisor))
+def _truncated(dividend: str, divisor: str) -> str:
+    return f"if(({divisor}) = 0, NULL, ({dividend}) DIV ({divisor}))"
 
 
-def _from_half_hundredths(halves: Column) -> Column:
+def _from_half_hundredths(halves: str) -> Column:
     # An odd number of halves means that the quotient reached the half, so it moves away from 0.
-    return (halves - F.call_function("div", halves, F.lit(2))) / 100
+    return F.expr(f"({halves} - {halves} DIV 2) / 100")

@@ -70,8 +70,8 @@ def profile_clusters(
     centers = sorted(center.tolist() for center in best.clusterCenters())
 
     distances = F.array(*[_distance(features, map(F.lit, center)) for center in centers])
-    nearest = F.array_position(distances, F.array_min(distances)) - 1
-    assigned = rows.withColumn("ClusterNo", nearest.cast("int"))
+    nearest = F.array_position("Distances", F.array_min("Distances")) - 1
+    assigned = rows.withColumn("Distances", distances).withColumn("ClusterNo", nearest.cast("int"))
     means = assigned.groupBy("ClusterNo").agg(*[F.avg(f).alias(f"Mean{f}") for f in features])
     to_mean = _distance(features, [F.col(f"Mean{name}") for name in features])
     return assigned.join(means, "ClusterNo").select(

@@ -1,8 +1,7 @@
 """Screening areas for a high level of one disease from everything else that they report."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,9 +9,10 @@ from vitalmart.functions.columns import all_present
 from vitalmart.functions.exact import exact_sum
 from vitalmart.functions.text import contains_any, folded
 from vitalmart.operators.series import AREA_YEAR, overall_rows
-from vitalmart.sources.scratch import materialize, materialize_measured
+from vitalmart.sources.scratch import materialize, materialize_counted, materialize_measured
 
-_PLACE_TRAITS = ["Setting", "RegionName", "StateAbbr"]
+_PLACE_TRAITS = ["Setting", "RegionName"]
+_PREDICTOR = ["Kind", "Name"]
 _LARGEST_SCORE = 3
 
 
@@ -27,76 +27,84 @@ def screen_areas(
     """Score each area and year by the chance that the topic's mean exceeds ``high_above``.
 
     A logistic regression learns from the labelled years of all but every ``test_every``-th area.
-    It sees the year, the kind of place and the area's standing on the most widely reported
-    questions of other topics, so it can score areas that never report the topic itself.
+    It sees the year, the kind of place and the area's standing on the questions of other topics,
+    so it can score areas that never report the topic itself. Of those, it uses the ``predictors``
+    that are known for the most areas.
     """
     rows = overall_rows(observations, *AREA_YEAR, "Topic")
-    own = F.when(F.col("Topic") == topic, F.col("DataValue"))
-    is_high = F.when(F.count(own) > 0, exact_sum(own) > F.count(own) * high_above)
-    standings, width = _standings(rows, topic, predictors)
-    average = F.array_repeat(F.lit(0.0), width)
+    own = rows.withColumn("Own", F.when(F.col("Topic") == topic, F.col("DataValue")))
+    is_high = F.when(F.count("Own") > 0, exact_sum("Own") > F.count("Own") * high_above)
+    standings, width = _standings(_evidence(rows, places, topic), predictors)
+    known = F.coalesce("Standings", F.array_repeat(F.lit(0.0), width))
     examples, high_share = materialize_measured(
-        rows.groupBy(AREA_YEAR)
+        own.groupBy(AREA_YEAR)
         .agg(is_high.alias("IsHigh"), (F.col("LocationID") % test_every == 0).alias("IsTest"))
         .join(standings, "LocationID", "left")
-        .join(places.select("LocationID", *_PLACE_TRAITS), "LocationID", "left")
-        .withColumn("Standings", F.coalesce("Standings", average))
+        .withColumn("Standings", F.array_append(known, F.col("YearStart").cast("double")))
         .withColumn("label", F.when(~F.col("IsTest"), F.col("IsHigh").cast("double"))),
         F.avg("label"),
     )
-    result = [*AREA_YEAR, "IsHigh", "IsTest"]
     if high_share in (None, 0.0, 1.0):
-        chance = 0.5 if high_share is None else high_share
-        return examples.select(*result, F.lit(chance).alias("Score"))
+        score = F.lit(0.5 if high_share is None else high_share)
+    else:
+        training = examples.select("label", array_to_vector(F.col("Standings")).alias("features"))
+        learner = LogisticRegression(regParam=0.02, maxIter=30, tol=1e-4)
+        model = learner.fit(training.where(all_present("label")))
+        terms = [f"Standings[{n}] * {w!r}D" for n, w in enumerate(model.coefficients.toArray().tolist())]
+        score = F.expr(f"1 / (1 + exp(-({model.intercept!r}D + {' + '.join(terms)})))")
+    return examples.select(*AREA_YEAR, "IsHigh", "IsTest", score.alias("Score"))
 
-    numbers = F.array_append("Standings", F.col("YearStart").cast("double"))
-    traits = FeatureHasher(numFeatures=256, inputCols=_PLACE_TRAITS, outputCol="Traits")
-    assembler = VectorAssembler(inputCols=["Numbers", "Traits"], outputCol="features")
-    examples = traits.transform(examples.withColumn("Numbers", array_to_vector(numbers)))
-    examples = assembler.transform(examples)
-    learner = LogisticRegression(regParam=0.02, maxIter=30, tol=1e-4)
-    model = learner.fit(examples.where(all_present("label")))
-    score = vector_to_array(F.col("probability"))[1]
-    return model.transform(examples).select(*result, score.alias("Score"))
 
+def _evidence(rows: DataFrame, places: DataFrame, topic: str) -> DataFrame:
+    """What is known of each area: a ``Level`` per question and a level of 1 per trait of its place.
 
-def _standings(rows: DataFrame, topic: str, predictors: int) -> tuple[DataFrame, int]:
-    """Per area an array of standard scores, 0 for a question it lacks, and that array's length.
-
-    A question that names the topic, or is filed under it as often as not, is one of the topic's
-    own even where a row claims otherwise. Logarithms blunt slipped decimal points.
+    ``IsOwn`` marks the figures of the screened topic in any spelling. Levels are logarithmic,
+    which blunts slipped decimal points.
     """
-    is_own = contains_any("Topic", [topic]) | contains_any("Question", [topic])
     magnitude = F.signum("DataValue") * F.log1p(F.abs("DataValue"))
-    levels = materialize(
+    answers = (
         rows.where(all_present("Question"))
         .groupBy("LocationID", "Topic", "Question")
-        .agg(F.avg(magnitude).alias("Level"), F.count("*").alias("Rows"))
-        .withColumns({"IsOwn": is_own, "Question": folded("Question")})
+        .agg(F.avg(magnitude).alias("Level"))
+        .select(
+            "LocationID",
+            F.lit("Question").alias("Kind"),
+            folded("Question").alias("Name"),
+            "Level",
+            (contains_any("Topic", [topic]) | contains_any("Question", [topic])).alias("IsOwn"),
+        )
     )
+    traits = places.unpivot("LocationID", _PLACE_TRAITS, *_PREDICTOR).where(all_present("Name"))
+    return materialize(answers.unionByName(traits.selectExpr("*", "1D AS Level", "false AS IsOwn")))
+
+
+def _standings(evidence: DataFrame, predictors: int) -> tuple[DataFrame, int]:
+    """Per area an array of standard scores and traits, 0 for what it lacks, and the array's length.
+
+    A question that is filed under the screened topic as often as not belongs to it, even on rows
+    that claim another topic.
+    """
     level = F.when(~F.col("IsOwn"), F.col("Level"))
-    chosen = (
-        levels.groupBy("Question")
+    chosen, width = materialize_counted(
+        evidence.groupBy(_PREDICTOR)
         .agg(
             F.avg(level).alias("Mean"),
             F.stddev_pop(level).alias("Deviation"),
-            F.expr("sum(if(IsOwn, -Rows, Rows)) AS Support"),
+            F.expr("sum(if(IsOwn, -1, 1)) AS Support"),
         )
-        .where("Support > 0 AND Deviation > 1e-9")
-        .orderBy(F.desc("Support"), "Question")
-        .take(predictors)
-    )
-    scales = rows.sparkSession.createDataFrame(
-        [(row.Question, slot, row.Mean, row.Deviation) for slot, row in enumerate(chosen)],
-        "Question string, Slot int, Mean double, Deviation double",
+        .where("Support > 0 AND (Kind != 'Question' OR Deviation > 1e-9)")
+        .orderBy(F.desc("Support"), *_PREDICTOR)
+        .limit(predictors)
+        .select(F.posexplode(F.sort_array(F.collect_list(F.struct("*")))).alias("Slot", "Chosen"))
+        .select("Slot", "Chosen.*")
     )
     score = f"greatest(least((Level - Mean) / Deviation, {_LARGEST_SCORE}), -{_LARGEST_SCORE})"
-    slots = ", ".join(f"coalesce(avg(if(Slot = {n}, Score, NULL)), 0)" for n in range(len(chosen)))
+    slots = ", ".join(f"coalesce(avg(if(Slot = {n}, Score, NULL)), 0)" for n in range(width))
     standings = (
-        levels.where("NOT IsOwn")
-        .join(F.broadcast(scales), "Question")
-        .withColumn("Score", F.expr(score))
+        evidence.where("NOT IsOwn")
+        .join(chosen, _PREDICTOR)
+        .withColumn("Score", F.expr(f"if(Kind = 'Question', {score}, Level)"))
         .groupBy("LocationID")
         .agg(F.expr(f"CAST(array({slots}) AS array<double>) AS Standings"))
     )
-    return standings, len(chosen)
+    return standings, width

@@ -2,7 +2,6 @@
 
 import itertools
 import math
-from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from vitalmart.functions.columns import add_up, all_present, hash_bucket, hashed
 from vitalmart.functions.exact import rounded_mean
 from vitalmart.functions.stats import pearson
 from vitalmart.operators import moments, ordered
-from vitalmart.operators.risk import is_condition, is_risk
+from vitalmart.operators.risk import is_risk
 from vitalmart.operators.series import AREA_YEAR, overall_percentages
 from vitalmart.settings import DEFAULTS, Settings
 from vitalmart.sources.scratch import materialize
@@ -27,7 +26,7 @@ _PAIR_MOMENTS = (
 def topic_means(
     observations: DataFrame,
     settings: Settings = DEFAULTS,
-    covariates: Mapping[str, str] | None = None,
+    covariates: dict[str, str] | None = None,
 ) -> DataFrame:
     """One row per area and year with the rounded means of its overall percentages.
 
@@ -35,22 +34,28 @@ def topic_means(
     ``covariates`` maps the names of further columns to their topics. Absent means are null.
     """
     covariates = covariates or {}
-    wanted = is_condition(settings) | F.col("Topic").isin(*covariates.values()) | is_risk(settings)
+    conditions = list(dict.fromkeys(settings.condition_topics))
+    topics = [*conditions, *covariates.values()]
+    subject = F.col("Subject")
+    # A null subject stands for the risk. A row can count there and under its own topic as well.
+    subjects = F.array(F.col("Topic"), F.lit(None))
+    means = (
+        overall_percentages(observations, *AREA_YEAR)
+        .where(F.col("Topic").isin(*topics, *settings.risk_topics))
+        .withColumn("Subject", F.explode(subjects))
+        .where(F.when(F.isnull(subject), is_risk(settings)).otherwise(subject.isin(topics)))
+        .groupBy(*AREA_YEAR, "Subject")
+        .agg(rounded_mean("DataValue").alias("Mean"))
+    )
 
-    def mean_of(topic: str) -> Column:
-        return rounded_mean(F.when(F.col("Topic") == topic, F.col("DataValue")))
+    def mean_of(topic: str | None) -> Column:
+        return F.max(F.when(subject.eqNullSafe(topic), F.col("Mean")))
 
-    topics = list(dict.fromkeys(settings.condition_topics))
-    return (
-        overall_percentages(observations, *AREA_YEAR)
-        .where(wanted)
-        .withColumn("RiskValue", F.when(is_risk(settings), F.col("DataValue")))
-        .groupBy(AREA_YEAR)
-        .agg(
-            rounded_mean("RiskValue").alias("Risk"),
-            F.map_from_arrays(F.lit(topics), F.array(*map(mean_of, topics))).alias("Conditions"),
-            *[mean_of(topic).alias(name) for name, topic in covariates.items()],
-        )
+    by_condition = F.map_from_arrays(F.lit(conditions), F.array(*map(mean_of, conditions)))
+    return means.groupBy(AREA_YEAR).agg(
+        mean_of(None).alias("Risk"),
+        by_condition.alias("Conditions"),
+        *[mean_of(topic).alias(name) for name, topic in covariates.items()],
     )
 
 

@@ -26,14 +26,18 @@ def state_rankings(observations: DataFrame) -> DataFrame:
     """Each state's mean per question and year, its gap to the nation, its rank and rank change."""
     keys = [*QUESTION_YEAR, "LocationAbbr"]
     states = Window.partitionBy(QUESTION_YEAR)
-    national = rounded_quotient(F.sum("Total").over(states), F.sum("Records").over(states))
+    national = {f"National{name}": F.sum(name).over(states) for name in ("Total", "Records")}
     rank_before = year_before("StateRank", ["Question", "LocationAbbr"])
     return (
         overall_rows(observations, *keys)
         .groupBy(keys)
         .agg(exact_sum("DataValue").alias("Total"), F.count("*").alias("Records"))
-        .withColumns({"StateAvg": rounded_quotient("Total", "Records"), "NationalAvg": national})
-        .drop("Total", "Records")
+        .withColumns(national)
+        .select(
+            *keys,
+            rounded_quotient("Total", "Records").alias("StateAvg"),
+            rounded_quotient("NationalTotal", "NationalRecords").alias("NationalAvg"),
+        )
         .withColumn("Gap", difference("StateAvg", "NationalAvg"))
         .withColumn("StateRank", F.rank().over(states.orderBy(F.desc("StateAvg"))))
         .withColumn("RankChange", rank_before - F.col("StateRank"))

@@ -70,7 +70,7 @@ def pivot_groups(totals: DataFrame) -> DataFrame:
     cells = (
         totals.where(~_is_overall())
         .groupBy(*PIVOT_KEY, name.alias("ColumnName"))
-        .agg(rounded_quotient(F.sum("Total"), F.sum("Records")).alias("AvgValue"))
+        .agg(rounded_quotient("sum(Total)", "sum(Records)").alias("AvgValue"))
     )
     return cells.groupBy(PIVOT_KEY).pivot("ColumnName").agg(F.max("AvgValue"))
 
@@ -129,7 +129,7 @@ def consistency_report(
     overall_means = (
         totals.where(_is_overall())
         .groupBy(PIVOT_KEY)
-        .agg(rounded_quotient(F.sum("Total"), F.sum("Records")).alias("OverallValue"))
+        .agg(rounded_quotient("sum(Total)", "sum(Records)").alias("OverallValue"))
     )
     two_places = F.round("Total", 2)
     in_hundredths = F.when(two_places == F.col("Total"), (two_places * 100).cast("long"))
@@ -170,9 +170,10 @@ def group_gaps(observations: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     ratio = F.when(F.col("LowValue") > 0, F.col("HighValue") / F.col("LowValue"))
     return (
         extremes.where(F.col("Groups") >= 2)
-        .drop("Groups")
         .withColumns({"Gap": difference("HighValue", "LowValue"), "Ratio": ratio})
-        .withColumn("GapChange", difference("Gap", year_before("Gap", series)))
+        .withColumn("GapBefore", year_before("Gap", series))
+        .withColumn("GapChange", difference("Gap", "GapBefore"))
+        .drop("Groups", "GapBefore")
     )
 
 

@@ -35,13 +35,13 @@ def spelling_summary(observations: DataFrame) -> DataFrame:
 def flagged_averages(spellings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The means of a ``spelling_summary`` with the missing share of their whole area and topic.
 
-    Rows without an area or a topic stay, with no share.
+    Rows without an area or a topic stay, with no share. They are kept apart by name, because all
+    rows without an area would otherwise meet in one window.
     """
-    counts = spellings.groupBy(AREA_TOPIC).agg(
-        F.sum("TotalRows").alias("TotalRows"), F.sum("MissingRows").alias("MissingRows")
-    )
-    flags = _with_missing_flag(counts, settings)
-    return spellings.join(flags, AREA_TOPIC, "left").drop("TotalRows", "MissingRows")
+    keyed = all_present(*AREA_TOPIC)
+    area_topic = Window.partitionBy(*AREA_TOPIC, F.when(~keyed, F.col("LocationDesc")))
+    counts = {n: F.when(keyed, F.sum(n).over(area_topic)) for n in ("TotalRows", "MissingRows")}
+    return _with_missing_flag(spellings.withColumns(counts), settings).drop(*counts)
 
 
 def highest_averages(

@@ -51,6 +51,7 @@ def nearest_areas(
         .groupBy(*features)
         .agg(F.collect_list("LocationID").alias("Members"))
         .select(F.array(*features).alias("Point"), "Members", *axes.values())
+        .withColumn("Cell", F.lit(0).cast("long"))
     )
     placed, levels = _tile(sites, list(axes), count // max(cell_size, wanted))
 
@@ -95,8 +96,8 @@ def _turned_axes(features: Sequence[str]) -> dict[str, Column]:
 
 
 def _tile(sites: DataFrame, axes: list[str], cells: int) -> tuple[DataFrame, list[_Level]]:
-    """Give each site one of at most ``cells`` cells, and return the cuts that define them."""
-    placed, levels = sites.withColumn("Cell", F.lit(0).cast("long")), []
+    """Divide the sites' one cell into at most ``cells``, and return the cuts that define them."""
+    placed, levels = sites, []
     for number, axis in enumerate(axes):
         slabs = round(cells ** (1 / (len(axes) - number)))
         if slabs < 2:

@@ -28,15 +28,15 @@ def value_outliers(
     histogram = materialize(measured.groupBy(*PEER_GROUP, "DataValue").count())
     hot = ordered.hot_groups(histogram, PEER_GROUP, rows_per_group)
 
-    value = as_decimal("DataValue")
     medians = materialize(
-        _twice_median(histogram.withColumn("Level", value), hot)
+        _middle_levels(histogram.withColumn("Level", F.col("DataValue")), hot)
         .where(F.col("Size") >= min_values)
-        .selectExpr(*PEER_GROUP, "CAST(Twice AS decimal(34,18)) AS Median2")
+        .select(*PEER_GROUP, (as_decimal("Low") + as_decimal("High")).alias("Median2"))
     )
+    value = as_decimal("DataValue")
     distance2 = F.abs(value + value - F.col("Median2"))
     distances = join_null_safe(histogram, medians, PEER_GROUP).withColumn("Level", distance2)
-    spreads = _twice_median(distances, hot).selectExpr(*PEER_GROUP, "Twice AS Deviation4")
+    spreads = _middle_levels(distances, hot).selectExpr(*PEER_GROUP, "Low + High AS Deviation4")
     groups = materialize(
         join_null_safe(medians, spreads.where("Deviation4 > 0"), PEER_GROUP).withColumns(
             {
@@ -57,12 +57,12 @@ def value_outliers(
     )
 
 
-def _twice_median(histogram: DataFrame, hot: DataFrame | None) -> DataFrame:
-    """Per group, its ``Size`` and as ``Twice`` the sum of the two middle values of ``Level``."""
+def _middle_levels(histogram: DataFrame, hot: DataFrame | None) -> DataFrame:
+    """Per group, its ``Size`` and the two middle values of ``Level``, equal for an odd size."""
     scans = {"Before": ordered.sum_before("count"), "Size": ordered.sum_of_all("count")}
     return (
         ordered.scan_in_order(histogram, PEER_GROUP, ["Level", "DataValue"], scans, hot)
         .where("2 * Before <= Size AND Size <= 2 * (Before + count)")
         .groupBy(*PEER_GROUP, "Size")
-        .agg((F.min("Level") + F.max("Level")).alias("Twice"))
+        .agg(F.min("Level").alias("Low"), F.max("Level").alias("High"))
     )

@@ -1,7 +1,7 @@
-"""An inner join for keys whose many-to-many result is too large for one task.
+"""A many-to-many join whose work is divided by the size of its output.
 
-Adaptive execution splits a partition whose input is large. It does not see a key whose two sides
-are modest while their product is huge, so such keys are spread here by the size of their output.
+Spark sizes tasks by their input. A key whose two sides are modest while their product is huge
+escapes adaptive execution, and a broadcast join makes all pairs in the few tasks of the scan.
 """
 
 import math
@@ -10,33 +10,70 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalmart.functions.columns import hash_bucket
+from vitalmart.functions.columns import all_present, hash_bucket
 from vitalmart.sources.scratch import materialize
 
+PAIRS_PER_TASK = 4_000_000
 
-def grid_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], output_rows: int, rows_per_task: int
+
+def many_to_many(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    sizes: DataFrame,
+    pairs_per_task: int = PAIRS_PER_TASK,
+) -> DataFrame:
+    """The inner join on ``keys``, in tasks that each make about ``pairs_per_task`` rows at most.
+
+    ``sizes`` gives ``LeftRows`` and ``RightRows`` per key. Keys that would overfill a task with
+    their pairs, or with rows that find no partner, are taken out and joined on a grid.
+    """
+    keys = list(keys)
+    pairs = F.col("LeftRows") * F.col("RightRows")
+    is_heavy = F.greatest(pairs, "LeftRows", "RightRows") > pairs_per_task
+    sizes = sizes.where(all_present(*keys))
+    light_pairs, heavy_pairs = sizes.agg(
+        F.sum(F.when(~is_heavy, pairs)), F.sum(F.when(is_heavy, pairs))
+    ).first()
+
+    def tasks_for(output_rows: int | None) -> int:
+        cores = left.sparkSession.sparkContext.defaultParallelism
+        return max(cores, math.ceil((output_rows or 0) / pairs_per_task))
+
+    def both_sides(how: str, chosen: DataFrame) -> list[DataFrame]:
+        chosen = materialize(chosen.select(keys))
+        return [side.join(chosen, keys, how) for side in (left, right)]
+
+    light = [left, right] if heavy_pairs is None else both_sides("anti", sizes.where(is_heavy))
+    light_left, light_right = (side.repartition(tasks_for(light_pairs), *keys) for side in light)
+    joined = light_left.hint("shuffle_hash").join(light_right, keys)
+    if not heavy_pairs:
+        return joined
+    heavy = both_sides("semi", sizes.where(is_heavy & (pairs > 0)))
+    strip = math.isqrt(math.ceil(heavy_pairs / tasks_for(heavy_pairs)))
+    return joined.unionByName(_grid_join(*heavy, keys, tasks_for(heavy_pairs), strip))
+
+
+def _grid_join(
+    left: DataFrame, right: DataFrame, keys: list[str], tasks: int, strip: int
 ) -> DataFrame:
-    """Join on ``keys`` so that each task produces about ``rows_per_task`` of the ``output_rows``.
+    """Cut both sides of each key into strips of ``strip`` rows and join each crossing on its own.
 
-    Copies of a row travel as one row with a count. The distinct rows of a key are cut into strips
-    on both sides, and each crossing of two strips is joined on its own. Rows are placed by their
-    content, so a retried task sees the same rows again.
+    Copies of a row travel as one row with a count. Rows are placed by their content, so a retried
+    task sees the same rows again.
     """
-    tasks = math.ceil(output_rows / rows_per_task)
-    strip = math.isqrt(rows_per_task)
     left_rows, right_rows = _collapse_copies(left, "_Left"), _collapse_copies(right, "_Right")
 
     def strips(rows: DataFrame, side: str) -> DataFrame:
         return rows.groupBy(*keys).agg(F.ceil(F.count("*") / strip).alias(f"{side}Strips"))
 
-    grid = materialize(strips(left_rows, "_Left").join(strips(right_rows, "_Right"), list(keys)))
+    grid = materialize(strips(left_rows, "_Left").join(strips(right_rows, "_Right"), keys))
     cell = [*keys, "_LeftStrip", "_RightStrip"]
 
     def in_cells(rows: DataFrame, side: str, other: str) -> DataFrame:
         last_strip = (F.col(f"{other}Strips") - 1).cast("int")
         return (
-            rows.join(grid, list(keys))
+            rows.join(grid, keys)
             .withColumn(f"{side}Strip", hash_bucket(rows.columns, F.col(f"{side}Strips")))
             .withColumn(f"{other}Strip", F.explode(F.sequence(F.lit(0), last_strip)))
             .drop("_LeftStrips", "_RightStrips")

@@ -38,9 +38,16 @@ def check_observations(
 
 
 def repeated_measurements(observations: DataFrame) -> DataFrame:
-    """Measurements with several rows, and whether those disagree. A withheld value is a value."""
+    """Measurements with several rows, and whether those disagree. A withheld value is a value.
+
+    Few keys repeat, so the first pass counts eight-byte fingerprints and only their repeats are
+    grouped by the long text keys. Keys that merely share a fingerprint drop out there.
+    """
+    rows = observations.withColumn("Fingerprint", F.xxhash64(*MEASUREMENT_KEY))
+    repeats = materialize(rows.groupBy("Fingerprint").count().where("count > 1").drop("count"))
     return (
-        observations.groupBy(*MEASUREMENT_KEY, "DataValue")
+        rows.join(repeats, "Fingerprint", "left_semi")
+        .groupBy(*MEASUREMENT_KEY, "DataValue")
         .count()
         .groupBy(MEASUREMENT_KEY)
         .agg(

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalmart.functions import csv_fields
-from vitalmart.sources.schemas import EXPORT_LINES, OBSERVATIONS
+from vitalmart.sources.schemas import EXPORT_LINES, OBSERVATIONS, ddl
 
 # The fields that must be empty or a number, with the reason for rejecting a line otherwise.
 _CHECKED_NUMBERS = {"YearStart": "bad_year", "LocationID": "bad_location", "DataValue": "bad_value"}
@@ -20,25 +20,22 @@ def data_lines(lines: DataFrame) -> DataFrame:
 def check_lines(lines: DataFrame) -> DataFrame:
     """Each data line with its typed bronze columns and the ``Reason`` to reject it, if any."""
 
-    def text(position: int) -> Column:
-        return csv_fields.field_text(F.get("Fields", position))
-
     def unreadable(name: str) -> Column:
-        return ~csv_fields.is_blank(name) & F.isnull(csv_fields.typed(name, OBSERVATIONS[name]))
+        return ~csv_fields.is_blank(f"Fields.{name}") & F.isnull(name)
 
+    # With nothing but text columns, only a wrong number of fields makes a line malformed.
+    as_text = ddl(dict.fromkeys([*OBSERVATIONS, "Malformed"], "string"))
+    options = csv_fields.DIALECT | {"columnNameOfCorruptRecord": "Malformed"}
+    bronze = {name: csv_fields.typed(f"Fields.{name}", kind) for name, kind in OBSERVATIONS.items()}
     reason = F.coalesce(
-        F.when(F.size("Fields") != len(OBSERVATIONS), "field_count"),
+        F.when(F.isnotnull("Fields.Malformed"), "field_count"),
         *[F.when(unreadable(name), fault) for name, fault in _CHECKED_NUMBERS.items()],
     )
     return (
-        data_lines(lines)
-        .withColumn("Fields", csv_fields.split_fields("LineText"))
-        .withColumns({name: text(position) for position, name in enumerate(OBSERVATIONS)})
-        .select(
-            *EXPORT_LINES,
-            *[csv_fields.typed(name, kind).alias(name) for name, kind in OBSERVATIONS.items()],
-            reason.alias("Reason"),
-        )
+        _on_all_cores(data_lines(lines))
+        .withColumn("Fields", F.from_csv("LineText", as_text, options))
+        .withColumns(bronze)
+        .select(*EXPORT_LINES, *OBSERVATIONS, reason.alias("Reason"))
     )
 
 
@@ -57,15 +54,16 @@ def infer_columns(lines: DataFrame) -> DataFrame:
 
     header = F.regexp_replace("LineText", f"^{csv_fields.BYTE_ORDER_MARK}", "")
     width = (
-        F.when(~csv_fields.is_decimal("Field"), 2)
+        F.when(F.isnull("Field") | csv_fields.is_blank("Field"), None)
+        .when(~csv_fields.is_decimal("Field"), 2)
         .when(csv_fields.is_integer("Field"), 0)
         .otherwise(1)
     )
     contents = (
-        fields(lines.where(~is_header), F.col("LineText"))
-        .where(~csv_fields.is_blank("Field"))
+        fields(_on_all_cores(data_lines(lines)), F.col("LineText"))
+        .withColumn("Width", width)
         .groupBy(position)
-        .agg(F.count("*").alias("FilledCount"), F.max(width).alias("Width"))
+        .agg(F.count("Width").alias("FilledCount"), F.max("Width").alias("Width"))
     )
     return (
         fields(lines.where(is_header), header)
@@ -79,3 +77,9 @@ def infer_columns(lines: DataFrame) -> DataFrame:
             F.get(F.lit(list(_TYPES_NARROW_TO_WIDE)), "Width").alias("InferredType"),
         )
     )
+
+
+def _on_all_cores(lines: DataFrame) -> DataFrame:
+    """Spread an archive of few files. Lines compress so well that parsing outweighs moving them."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition(cores, "LineID") if len(lines.inputFiles()) < cores else lines

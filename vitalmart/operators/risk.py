@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from vitalmart.functions.columns import all_present
 from vitalmart.functions.text import contains_any
 from vitalmart.operators import moments
-from vitalmart.operators.grid_join import grid_join
+from vitalmart.operators.pairing import PAIRS_PER_TASK, many_to_many
 from vitalmart.settings import DEFAULTS, Settings
 from vitalmart.sources.scratch import materialize, materialize_measured
 
@@ -21,8 +21,6 @@ PAIR_KEY = ["LocationID", "LocationAbbr", "YearStart"]
 TOPIC_PAIR = ["RiskTopic", "ConditionTopic"]
 STATE_TOPIC_PAIR = ["LocationAbbr", *TOPIC_PAIR]
 
-PAIRS_PER_TASK = 10_000_000
-
 
 def is_risk(settings: Settings = DEFAULTS) -> Column:
     """True for a measured row of a risk topic whose question holds one of the risk terms."""
@@ -70,32 +68,14 @@ def pair_rows(
 ) -> DataFrame:
     """Every risk row with every condition row of its key, in states that have enough pairs.
 
-    ``StatePairCount`` comes from the ``side_summary``, so the pairs are neither counted nor
-    shuffled once they exist. Keys with over ``pairs_per_task`` pairs are spread over many tasks.
+    The stored ``side_summary`` tells in advance how many pairs each key and state will have. The
+    join is sized by that, and the pairs are neither counted nor shuffled once they exist.
     """
     risks, conditions = risk_rows(observations, settings), condition_rows(observations, settings)
-    is_heavy = F.col("RiskRows") * F.col("ConditionRows") > pairs_per_task
-    counts, heavy_pairs = materialize_measured(
-        _pair_summaries(summary, is_heavy.alias("IsHeavy"))
-        .groupBy(STATE_TOPIC_PAIR)
-        .agg(F.expr("sum(N) AS StatePairCount"), F.expr("sum(if(IsHeavy, N, 0)) AS HeavyPairs")),
-        F.sum("HeavyPairs"),
-    )
-    if heavy_pairs:
-        heavy = materialize(summary.where(is_heavy).select(PAIR_KEY))
-
-        def part(side: DataFrame, how: str) -> DataFrame:
-            return side.join(heavy, PAIR_KEY, how)
-
-        light = part(conditions, "left_anti").join(part(risks, "left_anti"), PAIR_KEY)
-        sides = part(conditions, "left_semi"), part(risks, "left_semi")
-        pairs = light.unionByName(grid_join(*sides, PAIR_KEY, heavy_pairs, pairs_per_task))
-    else:
-        pairs = conditions.join(risks, PAIR_KEY)
-
-    kept = counts.where(F.col("StatePairCount") >= settings.min_state_pairs)
-    columns = dict.fromkeys([*risks.columns, *conditions.columns, "StatePairCount"])
-    return pairs.join(kept, STATE_TOPIC_PAIR).select(*columns)
+    sizes = summary.selectExpr(*PAIR_KEY, "RiskRows AS LeftRows", "ConditionRows AS RightRows")
+    pairs = many_to_many(risks, conditions, PAIR_KEY, sizes, pairs_per_task)
+    counts = materialize(_kept_pair_counts(summary, settings))
+    return pairs.join(counts, STATE_TOPIC_PAIR).select(*pairs.columns, "StatePairCount")
 
 
 def topic_correlations(summary: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -117,12 +97,7 @@ def state_correlations(summary: DataFrame, settings: Settings = DEFAULTS) -> Dat
 
 def pairing_report(summary: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Keys and rows on the risk side, on the condition side and among the kept pairs."""
-    pairs = _pair_summaries(summary)
-    kept_states = (
-        pairs.groupBy(STATE_TOPIC_PAIR)
-        .agg(F.sum("N").alias("StatePairCount"))
-        .where(F.col("StatePairCount") >= settings.min_state_pairs)
-    )
+    pairs, kept_states = _pair_summaries(summary), _kept_pair_counts(summary, settings)
     entering = summary.selectExpr(
         "count_if(RiskRows > 0) AS risk_keys",
         "coalesce(sum(RiskRows), 0) AS risk_rows",
@@ -205,7 +180,7 @@ def _per_topic(value: str, topics: Sequence[str]) -> Column:
     return F.array(*map(describe, dict.fromkeys(topics)))
 
 
-def _pair_summaries(summary: DataFrame, *extra: Column) -> DataFrame:
+def _pair_summaries(summary: DataFrame) -> DataFrame:
     """Moments of the pairs of each key and topic pair.
 
     Within a key every risk value meets every condition value, so each side keeps its own mean and
@@ -226,11 +201,19 @@ def _pair_summaries(summary: DataFrame, *extra: Column) -> DataFrame:
             *[F.expr(f"Risk.{name} AS {name}X") for name in described],
             *[F.expr(f"Condition.{name} AS {name}Y") for name in described],
             F.lit(0.0).alias("CovXY"),
-            *extra,
         )
     )
 
 
+def _kept_pair_counts(summary: DataFrame, settings: Settings) -> DataFrame:
+    return (
+        _pair_summaries(summary)
+        .groupBy(STATE_TOPIC_PAIR)
+        .agg(F.sum("N").alias("StatePairCount"))
+        .where(F.col("StatePairCount") >= settings.min_state_pairs)
+    )
+
+
 def _kept_states(summary: DataFrame, settings: Settings) -> DataFrame:
     states = moments.pool(_pair_summaries(summary), STATE_TOPIC_PAIR)
     return states.where(F.col("N") >= settings.min_state_pairs)

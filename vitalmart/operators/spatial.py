@@ -79,7 +79,7 @@ def hotspot_clusters(
         )
     )
     nation = areas.groupBy("Question").agg(
-        rounded_quotient(F.sum("Total"), F.sum("Records")).alias("National")
+        rounded_quotient("sum(Total)", "sum(Records)").alias("National")
     )
     is_hot = hundredths("AreaAvg") * factor.denominator > hundredths("National") * factor.numerator
     hot = materialize(areas.join(nation, "Question").where(is_hot).select(*series, "AreaAvg"))
@@ -137,9 +137,9 @@ def fill_by_rings(
         ring = (
             ring.join(neighbors, "LocationID")
             .withColumn("LocationID", F.col("NeighborID"))
-            .join(known, cell, "left_anti")
             .groupBy(cell)
             .agg(F.avg("AreaValue").alias("AreaValue"))
+            .join(known, cell, "left_anti")
         )
     layout = "Topic string, YearStart int, LocationID bigint, Ring int, AreaValue double"
     return spark.read.schema(layout).parquet(folder).select(*cell, "Ring", "AreaValue")

@@ -131,7 +131,7 @@ def dashboard_rollup(observations: DataFrame) -> DataFrame:
         .otherwise("state_year")
     )
     measures = {
-        "AvgPrevalence": rounded_quotient(F.sum("Total"), F.sum("Records")),
+        "AvgPrevalence": rounded_quotient("sum(Total)", "sum(Records)"),
         "RecordCount": F.sum("Records"),
         "LocationCount": F.count("LocationID"),
     }

@@ -78,30 +78,40 @@ def coverage_between(sketches: DataFrame, first_year: int, last_year: int) -> Da
 def stratified_sample(observations: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
     """``size`` random rows of every state and topic, with the number of rows each stands for.
 
-    Every row waits an exponential time and the earliest are taken. Times come from a hash of the
-    row, so the sample does not depend on order, partitioning or retries. Copies of a row cannot be
-    told apart by a hash; with n copies still waiting, the next arrives n times as fast.
+    Every row waits an exponential time and the earliest are taken. Times come from a fingerprint
+    of the row, so the sample does not depend on order, partitioning or retries. Copies share their
+    fingerprint; with n of them still waiting, the next arrives n times as fast. Only fingerprints
+    are shuffled, and the few drawn rows are looked up afterwards.
     """
-    fingerprint = F.xxhash64(*SAMPLED_COLUMNS, *map(F.isnull, SAMPLED_COLUMNS))
+    rows = observations.select(
+        *SAMPLED_COLUMNS,
+        _fingerprint(STRATUM).alias("Stratum"),
+        _fingerprint(SAMPLED_COLUMNS).alias("Row"),
+    )
 
     def wait_for(copy: Column) -> Column:
-        return -F.log(hashed_uniform(seed, "Fingerprint", copy)) / (F.col("count") - copy)
+        return -F.log(hashed_uniform(seed, "Row", copy)) / (F.col("count") - copy)
 
     copy, first = F.col("Copy"), F.lit(0)
     waits = F.aggregate(F.sequence(first, copy), F.lit(0.0), lambda time, n: time + wait_for(n))
     contenders = F.sequence(first, F.least("count", F.lit(size)).cast("int") - 1)
-    earliest = Window.partitionBy(STRATUM).orderBy("Arrival", "Fingerprint")
-    drawn = (
-        observations.groupBy(SAMPLED_COLUMNS)
-        .count()
-        .select("*", fingerprint.alias("Fingerprint"), F.explode(contenders).alias("Copy"))
-        .withColumn("Arrival", F.when(copy == 0, wait_for(first)).otherwise(waits))
-        .withColumn("Place", F.row_number().over(earliest))
-        .where(F.col("Place") <= size)
-        .select(SAMPLED_COLUMNS)
-    )
+
+    def earliest(waiting: DataFrame, arrival: Column) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("Stratum").orderBy("Arrival", "Row"))
+        ranked = waiting.withColumn("Arrival", arrival).withColumn("Place", place)
+        return ranked.where(F.col("Place") <= size)
+
+    leaders = earliest(rows.groupBy("Stratum", "Row").count(), wait_for(first))
+    drawn = earliest(leaders.withColumn("Copy", F.explode(contenders)), waits)
+    drawn = materialize(drawn.select("Stratum", "Row"))
+    contents = rows.join(drawn, drawn.columns, "left_semi").dropDuplicates(drawn.columns)
     strata = observations.groupBy(STRATUM).agg(
         F.count("*").alias("StratumRows"),
         (F.count("*") / F.least(F.count("*"), F.lit(size))).alias("SampleWeight"),
     )
-    return join_null_safe(drawn, strata, STRATUM)
+    return join_null_safe(drawn.join(contents, drawn.columns), strata, STRATUM).drop(*drawn.columns)
+
+
+def _fingerprint(columns: Sequence[str]) -> Column:
+    # The hash skips nulls, so it is also told where they stand.
+    return F.xxhash64(*columns, *map(F.isnull, columns))

@@ -80,7 +80,7 @@ def state_trends(totals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 def national_trends(totals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each topic's yearly mean over all values of the country, with its change."""
     averages = totals.groupBy(PERIOD).agg(
-        rounded_quotient(F.sum("Total"), F.sum("RecordCount")).alias("NationalAvgPrevalence"),
+        rounded_quotient("sum(Total)", "sum(RecordCount)").alias("NationalAvgPrevalence"),
         F.sum("RecordCount").alias("TotalRecords"),
     )
     return with_yearly_change(

@@ -64,9 +64,9 @@ class RefreshedTrends:
         return self._trends.read().select(*_TRENDS)
 
     def _adjustments(self, observations: DataFrame, revisions: DataFrame) -> DataFrame:
-        value = F.when(~is_delete(), F.col("DataValue"))
+        value = F.when(~is_delete(), as_decimal("DataValue"))
         amounts = {
-            "Total": F.coalesce(as_decimal(value), F.lit(0)),
+            "Total": F.coalesce(value, F.lit(0)),
             "RecordCount": F.isnotnull(value),
             "RowCount": ~is_delete(),
         }

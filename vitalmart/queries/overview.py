@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from vitalmart.operators import locations, star
 from vitalmart.queries import sql_parts as sql
 from vitalmart.sources import tables
-from vitalmart.sources.scratch import materialize
 
 
 def fact_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +100,7 @@ GROUP BY LocationID, Topic
 def fact_county_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic means per area with their missing-data flags, without publishing them."""
     spellings = locations.spelling_summary(tables.observations(spark, data_dir))
-    return locations.flagged_averages(materialize(spellings))
+    return locations.flagged_averages(spellings)
 
 
 FACT_COUNTY_PREVALENCE_SQL = f"""

@@ -37,7 +37,7 @@ WHERE {sql.IS_CONDITION}
 def fact_risk_condition_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every inactivity figure with every disease figure of its area and year."""
     observations = tables.observations(spark, data_dir)
-    return risk.pair_rows(observations, risk.side_summary(observations))
+    return risk.pair_rows(observations, materialize(risk.side_summary(observations)))
 
 
 FACT_RISK_CONDITION_PAIRS_SQL = f"""

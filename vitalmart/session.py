@@ -10,6 +10,10 @@ OPTIONS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python call site of every column takes longer than planning a small query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A gold build or a streaming batch generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

@@ -6,19 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from vitalmart.functions.csv_fields import BYTE_ORDER_MARK, typed
-from vitalmart.sources.schemas import OBSERVATIONS
+from vitalmart.functions.csv_fields import BYTE_ORDER_MARK, DIALECT, typed
+from vitalmart.functions.text import quoted_name
+from vitalmart.sources.schemas import OBSERVATIONS, ddl
 
 STANDARD_FIELDS = tuple(OBSERVATIONS)
 
-# Every field is read as text, so that a bad number costs one value and never a line or a job.
-_CSV_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "mode": "PERMISSIVE",
-    "maxColumns": 1_000_000,
-    "recursiveFileLookup": True,
-}
+_CSV_OPTIONS = DIALECT | {"header": "true", "recursiveFileLookup": "true"}
 
 
 def read_delivery(
@@ -79,14 +73,12 @@ def restore_files(
 
 
 def _text_schema(fields: Sequence[str]) -> str:
-    return ", ".join(f"field{position} string" for position in range(len(fields)))
+    """Every field is read as text, so that a bad number costs one value and never a line."""
+    return ddl({quoted_name(name): "string" for name in fields})
 
 
 def _bronze_columns(fields: Sequence[str]) -> list[Column]:
-    positions = {name: position for position, name in enumerate(fields)}
     return [
-        typed(f"field{positions[name]}", data_type).alias(name)
-        if name in positions
-        else F.lit(None).cast(data_type).alias(name)
+        (typed(name, data_type) if name in fields else F.lit(None).cast(data_type)).alias(name)
         for name, data_type in OBSERVATIONS.items()
     ]

@@ -29,7 +29,7 @@ class BronzeIngest(StreamingJob):
     so what an interrupted batch left behind is never seen.
     """
 
-    def start(self, stream: DataFrame) -> list[StreamingQuery]:
+    def _start_queries(self, stream: DataFrame) -> list[StreamingQuery]:
         return [self._writer(stream, "bronze").start(f"{self.path}/bronze", format="parquet")]
 
     def read(self) -> DataFrame:
@@ -44,7 +44,7 @@ class LiveStateTrends(StreamingJob):
     so it stays small, and the table is simply published anew after each batch.
     """
 
-    def start(self, stream: DataFrame) -> list[StreamingQuery]:
+    def _start_queries(self, stream: DataFrame) -> list[StreamingQuery]:
         averages = trends.state_averages(trends.state_totals(stream))
         return [self._writer(averages, "state_trends", "complete").foreachBatch(self._save).start()]
 
@@ -78,7 +78,7 @@ class MissingValueMonitor(StreamingJob):
         self._settings = settings
         self._buckets = buckets
 
-    def start(self, stream: DataFrame) -> list[StreamingQuery]:
+    def _start_queries(self, stream: DataFrame) -> list[StreamingQuery]:
         keyed = stream.where(all_present(*locations.AREA_TOPIC))
         shares = locations.missing_shares(keyed, self._settings)
         return [self._writer(shares, "alerts", "update").foreachBatch(self._apply).start()]

@@ -25,7 +25,7 @@ _JUMPS = {**_ARRIVAL, "PreviousValue": "double", "DataValue": "double"}
 class LatestValues(StreamingJob):
     """Keeps the current value of every revised measurement, however late its revisions come."""
 
-    def start(self, stream: DataFrame) -> list[StreamingQuery]:
+    def _start_queries(self, stream: DataFrame) -> list[StreamingQuery]:
         return [self._writer(stream, "latest_values").foreachBatch(self._merge).start()]
 
     def read(self) -> DataFrame:
@@ -59,7 +59,7 @@ class DailyRevisionCounts(StreamingJob):
         self._set_aside_after = set_aside_after
         self._watermark = f"{int(disorder.total_seconds())} seconds"
 
-    def start(self, stream: DataFrame) -> list[StreamingQuery]:
+    def _start_queries(self, stream: DataFrame) -> list[StreamingQuery]:
         very_late = revisions.delayed_beyond(self._set_aside_after)
         counts = revisions.daily_counts(self._once_each(stream.where(~very_late)))
         set_aside = self._once_each(stream.where(very_late))
@@ -97,7 +97,7 @@ class ValueJumpAlerts(StreamingJob):
         self._alerts = PartitionedTable(spark, f"{path}/alerts", alert, "Batch")
         self._values = PartitionedTable(spark, f"{path}/values", ddl(_LAST_VALUES), "YearStart")
 
-    def start(self, stream: DataFrame) -> list[StreamingQuery]:
+    def _start_queries(self, stream: DataFrame) -> list[StreamingQuery]:
         valued = stream.where(~revisions.is_delete() & all_present("DataValue"))
         writer = self._writer(valued.select(*_LAST_VALUES), "alerts")
         return [writer.foreachBatch(self.apply_batch).start()]

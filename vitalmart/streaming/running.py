@@ -19,9 +19,20 @@ class StreamingJob(ABC):
         self.path = path
         self.interval = interval
 
-    @abstractmethod
-    def start(self, stream: DataFrame) -> list[StreamingQuery]:
-        """Start the job's queries on the stream."""
+    def start(self, stream: DataFrame, state_partitions: int | None = None) -> list[StreamingQuery]:
+        """Start the job's queries on the stream.
+
+        The first start fixes the number of state partitions for good, by default at one per core.
+        Each of them commits a file with every batch, so a session's setting for batch shuffles is
+        usually far too high.
+        """
+        options, name = self.spark.conf, "spark.sql.shuffle.partitions"
+        for_batches = options.get(name)
+        options.set(name, state_partitions or self.spark.sparkContext.defaultParallelism)
+        try:
+            return self._start_queries(stream)
+        finally:
+            options.set(name, for_batches)
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -37,6 +48,10 @@ class StreamingJob(ABC):
             for query in queries:
                 query.stop()
 
+    @abstractmethod
+    def _start_queries(self, stream: DataFrame) -> list[StreamingQuery]:
+        """Define the job's queries with ``_writer`` and start them."""
+
     def _writer(self, stream: DataFrame, name: str, mode: str = "append") -> DataStreamWriter:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).trigger(**trigger)
