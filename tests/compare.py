@@ -1,21 +1,22 @@
-"""Comparing DataFrames with each other and with DuckDB statements."""
+"""Comparing results with each other and with DuckDB statements."""
 
 from collections import Counter
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def duck(data_dir) -> duckdb.DuckDBPyConnection:
-    """An in-process connection with a view for each table of the folder."""
-    connection = duckdb.connect()
-    connection.execute("SET TimeZone = 'UTC'")
-    for table in Path(data_dir).glob("*.parquet"):
-        connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
-    return connection
+def run_sql(statement: str, data_dir) -> pa.Table:
+    """Run a statement in this process, with a view for each table of the folder."""
+    with duckdb.connect() as connection:
+        connection.execute("SET TimeZone = 'UTC'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
+        return connection.sql(statement).to_arrow_table()
 
 
 def bag(frame: DataFrame) -> Counter:
@@ -23,10 +24,23 @@ def bag(frame: DataFrame) -> Counter:
     return Counter(map(tuple, frame.collect()))
 
 
-def assert_matches_sql(frame: DataFrame, statement: str, data_dir, tolerance=1e-9) -> None:
+def pandas(frame: DataFrame) -> pd.DataFrame:
+    """The rows for checking with NumPy; a null number becomes NaN."""
+    return frame.toArrow().to_pandas()
+
+
+def assert_rows(frame: DataFrame, expected: list[tuple]) -> None:
+    """Exactly these rows, each as often as it is listed, in any order."""
+    assert bag(frame) == Counter(expected)
+
+
+def assert_matches_sql(frame: DataFrame, statement: str, data_dir) -> None:
+    """The frame holds what the statement gives on the tables of the folder."""
+    assert_same_table(frame.toArrow(), run_sql(statement, data_dir))
+
+
+def assert_same_table(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-9) -> None:
     """Same column names, types and rows, in any order; doubles may differ by the tolerance."""
-    actual = frame.toArrow()
-    expected = duck(data_dir).execute(statement).to_arrow_table()
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows

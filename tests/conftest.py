@@ -4,6 +4,8 @@ import os
 
 import pytest
 
+from tests import awkward
+from tests.rows import LAYOUTS, write_tables
 from vitalmart.session import session_builder
 
 
@@ -11,10 +13,16 @@ from vitalmart.session import session_builder
 def spark(tmp_path_factory):
     session = (
         session_builder("vitalmart-tests")
-        .master("local[*]")
+        # Like on a cluster, a task that fails is tried again.
+        .master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        # These queries end before the JVM's optimizing compiler could pay for itself.
+        .config(
+            "spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+        )
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()
     )
@@ -24,15 +32,27 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-
-
-@pytest.fixture(scope="session")
-def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def large_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def data(tmp_path_factory):
+    """Folders of input tables: three given sizes, and awkward and empty ones made here."""
+    given = os.environ["TEST_DATA_DIR"]
+    return {
+        "small": os.path.join(given, "sf0.001"),
+        "medium": os.path.join(given, "sf0.01"),
+        "large": os.path.join(given, "sf0.1"),
+        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), awkward.tables()),
+        "empty": write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(LAYOUTS, [])),
+    }
+
+
+@pytest.fixture
+def set_option(spark):
+    """Sets session options for the length of one test."""
+    before = {}
+
+    def set_one(name, value):
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield set_one
+    for name, value in before.items():
+        spark.conf.set(name, value)

@@ -1,18 +1,33 @@
-"""The command line: build the gold layer, or list and run the ready-made queries."""
+"""The command line: build and query the gold layer, run a report, or follow an inbox."""
 
 import argparse
 import inspect
-import json
 import logging
 from collections.abc import Sequence
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from vitalmart.plans.gold_build import ALL_ANALYSES, build_gold_layer, table_sizes
 from vitalmart.queries.catalog import all_queries
 from vitalmart.session import session_builder
 from vitalmart.settings import DEFAULTS, Settings
+from vitalmart.sources import tables
+from vitalmart.sources.delivery import stream_delivery
+from vitalmart.sources.gold import GoldFolder
+from vitalmart.sources.schemas import OBSERVATIONS, REVISIONS, ddl
+from vitalmart.streaming.observations import BronzeIngest, LiveStateTrends, MissingValueMonitor
+from vitalmart.streaming.revisions import DailyRevisionCounts, LatestValues, ValueJumpAlerts
+
+# Each streaming job with the layout of the Parquet files in its inbox; None stands for raw CSV.
+_STREAMING_JOBS = {
+    "csv_ingest": (BronzeIngest, None),
+    "state_trends": (LiveStateTrends, OBSERVATIONS),
+    "missing_monitor": (MissingValueMonitor, OBSERVATIONS),
+    "latest_values": (LatestValues, REVISIONS),
+    "daily_revisions": (DailyRevisionCounts, REVISIONS),
+    "value_jumps": (ValueJumpAlerts, REVISIONS),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -37,19 +52,35 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--build-id", help="keep the tables that this build has already finished")
     build.set_defaults(command=_build)
 
+    sql = commands.add_parser("sql", help="run a Spark SQL query over the gold tables")
+    sql.add_argument("gold_path", help="the folder that holds the gold tables")
+    sql.add_argument("statement", help="a query that names tables such as fact_state_trends")
+    sql.set_defaults(command=_sql)
+
     commands.add_parser("list", help="describe the ready-made queries").set_defaults(command=_list)
 
     run = commands.add_parser("run", help="run a ready-made query")
     run.add_argument("query", choices=sorted(all_queries()), metavar="query")
     run.add_argument("data_dir", help="the folder that holds the input tables")
-    run.add_argument("--result", help="write the result to this new folder instead of showing it")
     run.add_argument("--output-dir", help="where a query that stores tables keeps them")
     run.set_defaults(command=_run)
+
+    for command in (sql, run):
+        command.add_argument("--result", help="write the rows to this new folder, not the screen")
+
+    stream = commands.add_parser("stream", help="keep tables current from files in an inbox")
+    stream.add_argument("job", choices=_STREAMING_JOBS)
+    stream.add_argument("inbox", help="the folder in which files land")
+    stream.add_argument("path", help="the folder for this job's tables and saved progress")
+    stream.add_argument("--interval", help="keep running and look this often, e.g. '1 minute'")
+    stream.add_argument("--state-partitions", type=int, help="fixed by the first start")
+    stream.add_argument("--data-dir", help="the folder that holds places, for missing_monitor")
+    stream.set_defaults(command=_stream)
     return parser
 
 
 def _build(arguments: argparse.Namespace) -> None:
-    tables = build_gold_layer(
+    published = build_gold_layer(
         _session(),
         arguments.raw_path,
         arguments.gold_path,
@@ -59,12 +90,18 @@ def _build(arguments: argparse.Namespace) -> None:
         fields_from_header=arguments.by_header,
         build_id=arguments.build_id,
     )
-    table_sizes(tables).show(len(tables), truncate=False)
+    table_sizes(published).show(len(published), truncate=False)
+
+
+def _sql(arguments: argparse.Namespace) -> None:
+    spark = _session()
+    GoldFolder(spark, arguments.gold_path).create_views()
+    _deliver(spark.sql(arguments.statement), arguments.result)
 
 
 def _list(_arguments: argparse.Namespace) -> None:
     for name, query in sorted(all_queries().items()):
-        print(f"{name}: {inspect.getdoc(query)}")
+        print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
 
 
 def _run(arguments: argparse.Namespace) -> None:
@@ -72,18 +109,36 @@ def _run(arguments: argparse.Namespace) -> None:
     options = {"output_dir": arguments.output_dir} if arguments.output_dir else {}
     if options.keys() - inspect.signature(query).parameters.keys():
         raise SystemExit(f"{arguments.query} stores no tables; use --result to keep its rows")
-    result = query(_session(), arguments.data_dir, **options)
-    if arguments.result:
-        result.write.parquet(arguments.result)
+    _deliver(query(_session(), arguments.data_dir, **options), arguments.result)
+
+
+def _stream(arguments: argparse.Namespace) -> None:
+    job_type, layout = _STREAMING_JOBS[arguments.job]
+    needs_places = job_type is MissingValueMonitor
+    if needs_places and not arguments.data_dir:
+        raise SystemExit(f"{arguments.job} needs --data-dir to look up the names of areas")
+    spark = _session()
+    lookups = [tables.places(spark, arguments.data_dir)] if needs_places else []
+    job = job_type(spark, arguments.path, *lookups, interval=arguments.interval)
+    if layout is None:
+        stream = stream_delivery(spark, arguments.inbox)
+    else:
+        stream = tables.stream_inbox(spark, arguments.inbox, ddl(layout))
+    job.run(stream, arguments.state_partitions)
+    _deliver(job.read(), None)
+
+
+def _deliver(rows: DataFrame, path: str | None) -> None:
+    if path:
+        rows.write.parquet(path)
     else:
-        result.show(truncate=40)
+        rows.show(truncate=40)
 
 
 def _settings(path: str) -> Settings:
     try:
-        given = json.loads(Path(path).read_text(encoding="utf-8"))
-        return Settings(**{k: tuple(v) if isinstance(v, list) else v for k, v in given.items()})
-    except (OSError, ValueError, TypeError) as error:
+        return Settings.from_json(Path(path).read_text(encoding="utf-8"))
+    except (OSError, ValueError) as error:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 

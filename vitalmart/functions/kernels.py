@@ -71,7 +71,8 @@ def pairwise_moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def solve_year_levels(links: pd.DataFrame) -> pd.DataFrame:
     """Solve one question's equations for its year levels; there is a row per pair of years."""
     years = links[links["YearStart"] == links["OtherYear"]].sort_values("YearStart")
-    row, column = (np.searchsorted(years["YearStart"], links[y]) for y in ("YearStart", "OtherYear"))
+    row = np.searchsorted(years["YearStart"], links["YearStart"])
+    column = np.searchsorted(years["YearStart"], links["OtherYear"])
     areas = years["AreaCount"].to_numpy(float)
     system = np.diag(areas)
     system[row, column] -= links["Link"].to_numpy()

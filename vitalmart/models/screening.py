@@ -2,7 +2,7 @@
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalmart.functions.columns import all_present
@@ -29,30 +29,27 @@ def screen_areas(
     A logistic regression learns from the labelled years of all but every ``test_every``-th area.
     It sees the year, the kind of place and the area's standing on the questions of other topics,
     so it can score areas that never report the topic itself. Of those, it uses the ``predictors``
-    that are known for the most areas.
+    that are known for the most areas. Test areas have no say in choosing or scaling them either.
     """
     rows = overall_rows(observations, *AREA_YEAR, "Topic")
-    own = rows.withColumn("Own", F.when(F.col("Topic") == topic, F.col("DataValue")))
     is_high = F.when(F.count("Own") > 0, exact_sum("Own") > F.count("Own") * high_above)
-    standings, width = _standings(_evidence(rows, places, topic), predictors)
-    known = F.coalesce("Standings", F.array_repeat(F.lit(0.0), width))
-    examples, high_share = materialize_measured(
-        own.groupBy(AREA_YEAR)
+    years, high_share = materialize_measured(
+        rows.withColumn("Own", F.when(F.col("Topic") == topic, F.col("DataValue")))
+        .groupBy(AREA_YEAR)
         .agg(is_high.alias("IsHigh"), (F.col("LocationID") % test_every == 0).alias("IsTest"))
-        .join(standings, "LocationID", "left")
-        .withColumn("Standings", F.array_append(known, F.col("YearStart").cast("double")))
         .withColumn("label", F.when(~F.col("IsTest"), F.col("IsHigh").cast("double"))),
         F.avg("label"),
     )
     if high_share in (None, 0.0, 1.0):
         score = F.lit(0.5 if high_share is None else high_share)
     else:
-        training = examples.select("label", array_to_vector(F.col("Standings")).alias("features"))
-        learner = LogisticRegression(regParam=0.02, maxIter=30, tol=1e-4)
-        model = learner.fit(training.where(all_present("label")))
-        terms = [f"Standings[{n}] * {w!r}D" for n, w in enumerate(model.coefficients.toArray().tolist())]
-        score = F.expr(f"1 / (1 + exp(-({model.intercept!r}D + {' + '.join(terms)})))")
-    return examples.select(*AREA_YEAR, "IsHigh", "IsTest", score.alias("Score"))
+        evidence = materialize(_evidence(rows, places, topic))
+        learning_areas = years.where(all_present("label")).select("LocationID")
+        learnable = evidence.join(learning_areas, "LocationID", "left_semi")
+        chosen, width = materialize_counted(_choose_predictors(learnable, predictors))
+        years = materialize(_with_inputs(years, evidence, chosen, width))
+        score = _fitted_chance(years.where(all_present("label")))
+    return years.select(*AREA_YEAR, "IsHigh", "IsTest", score.alias("Score"))
 
 
 def _evidence(rows: DataFrame, places: DataFrame, topic: str) -> DataFrame:
@@ -75,17 +72,17 @@ def _evidence(rows: DataFrame, places: DataFrame, topic: str) -> DataFrame:
         )
     )
     traits = places.unpivot("LocationID", _PLACE_TRAITS, *_PREDICTOR).where(all_present("Name"))
-    return materialize(answers.unionByName(traits.selectExpr("*", "1D AS Level", "false AS IsOwn")))
+    return answers.unionByName(traits.selectExpr("*", "1D AS Level", "false AS IsOwn"))
 
 
-def _standings(evidence: DataFrame, predictors: int) -> tuple[DataFrame, int]:
-    """Per area an array of standard scores and traits, 0 for what it lacks, and the array's length.
+def _choose_predictors(evidence: DataFrame, predictors: int) -> DataFrame:
+    """The best known predictors, each with its ``Slot`` among the inputs, its mean and deviation.
 
     A question that is filed under the screened topic as often as not belongs to it, even on rows
     that claim another topic.
     """
     level = F.when(~F.col("IsOwn"), F.col("Level"))
-    chosen, width = materialize_counted(
+    return (
         evidence.groupBy(_PREDICTOR)
         .agg(
             F.avg(level).alias("Mean"),
@@ -98,6 +95,10 @@ def _standings(evidence: DataFrame, predictors: int) -> tuple[DataFrame, int]:
         .select(F.posexplode(F.sort_array(F.collect_list(F.struct("*")))).alias("Slot", "Chosen"))
         .select("Slot", "Chosen.*")
     )
+
+
+def _with_inputs(years: DataFrame, evidence: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
+    """Add ``Inputs``: the area's standard scores and traits, 0 for what it lacks, and the year."""
     score = f"greatest(least((Level - Mean) / Deviation, {_LARGEST_SCORE}), -{_LARGEST_SCORE})"
     slots = ", ".join(f"coalesce(avg(if(Slot = {n}, Score, NULL)), 0)" for n in range(width))
     standings = (
@@ -107,4 +108,15 @@ def _standings(evidence: DataFrame, predictors: int) -> tuple[DataFrame, int]:
         .groupBy("LocationID")
         .agg(F.expr(f"CAST(array({slots}) AS array<double>) AS Standings"))
     )
-    return standings, width
+    known = F.coalesce("Standings", F.array_repeat(F.lit(0.0), width))
+    inputs = F.array_append(known, F.col("YearStart").cast("double")).alias("Inputs")
+    return years.join(standings, "LocationID", "left").select(*years.columns, inputs)
+
+
+def _fitted_chance(labelled: DataFrame) -> Column:
+    """Fit the model and write it as an expression over ``Inputs``, so that scoring is compiled."""
+    training = labelled.select("label", array_to_vector(F.col("Inputs")).alias("features"))
+    model = LogisticRegression(regParam=0.02, maxIter=30, tol=1e-4).fit(training)
+    weights = model.coefficients.toArray().tolist()
+    terms = [f"Inputs[{slot}] * {weight!r}D" for slot, weight in enumerate(weights)]
+    return F.expr(f"1 / (1 + exp(-({model.intercept!r}D + {' + '.join(terms)})))")

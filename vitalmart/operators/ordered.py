@@ -15,7 +15,7 @@ from pyspark.sql.window import Window, WindowSpec
 from vitalmart.functions.columns import join_null_safe
 from vitalmart.sources.scratch import materialize, materialize_counted
 
-ROWS_PER_GROUP = 250_000
+ROWS_PER_GROUP = 100_000
 
 _SAMPLED_ROWS_AT_LIMIT = 200
 _BLOCK = "_Block"

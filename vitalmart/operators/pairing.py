@@ -7,7 +7,7 @@ escapes adaptive execution, and a broadcast join makes all pairs in the few task
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalmart.functions.columns import all_present, hash_bucket
@@ -15,6 +15,9 @@ from vitalmart.sources.scratch import materialize
 
 PAIRS_PER_TASK = 4_000_000
 
+# An input row is shuffled and held in memory, so it weighs on a task as much as several pairs.
+_PAIRS_PER_INPUT_ROW = 8
+
 
 def many_to_many(
     left: DataFrame,
@@ -29,29 +32,32 @@ def many_to_many(
     their pairs, or with rows that find no partner, are taken out and joined on a grid.
     """
     keys = list(keys)
+    cores = left.sparkSession.sparkContext.defaultParallelism
     pairs = F.col("LeftRows") * F.col("RightRows")
-    is_heavy = F.greatest(pairs, "LeftRows", "RightRows") > pairs_per_task
+    load = pairs + (F.col("LeftRows") + F.col("RightRows")) * _PAIRS_PER_INPUT_ROW
+    is_heavy = load > pairs_per_task
     sizes = sizes.where(all_present(*keys))
-    light_pairs, heavy_pairs = sizes.agg(
-        F.sum(F.when(~is_heavy, pairs)), F.sum(F.when(is_heavy, pairs))
+    heavy_keys, light_load, heavy_load = sizes.agg(
+        F.count_if(is_heavy),
+        F.sum(F.when(~is_heavy, load)),
+        F.sum(F.when(is_heavy & (pairs > 0), load)),
     ).first()
 
-    def tasks_for(output_rows: int | None) -> int:
-        cores = left.sparkSession.sparkContext.defaultParallelism
-        return max(cores, math.ceil((output_rows or 0) / pairs_per_task))
+    def tasks_for(total_load: int | None) -> int:
+        return max(cores, math.ceil((total_load or 0) / pairs_per_task))
 
-    def both_sides(how: str, chosen: DataFrame) -> list[DataFrame]:
-        chosen = materialize(chosen.select(keys))
-        return [side.join(chosen, keys, how) for side in (left, right)]
+    def both_sides(how: str, chosen: Column) -> list[DataFrame]:
+        chosen_keys = materialize(sizes.where(chosen).select(keys))
+        return [side.join(chosen_keys, keys, how) for side in (left, right)]
 
-    light = [left, right] if heavy_pairs is None else both_sides("anti", sizes.where(is_heavy))
-    light_left, light_right = (side.repartition(tasks_for(light_pairs), *keys) for side in light)
+    light = both_sides("left_anti", is_heavy) if heavy_keys else [left, right]
+    light_left, light_right = (side.repartition(tasks_for(light_load), *keys) for side in light)
     joined = light_left.hint("shuffle_hash").join(light_right, keys)
-    if not heavy_pairs:
+    if not heavy_load:
         return joined
-    heavy = both_sides("semi", sizes.where(is_heavy & (pairs > 0)))
-    strip = math.isqrt(math.ceil(heavy_pairs / tasks_for(heavy_pairs)))
-    return joined.unionByName(_grid_join(*heavy, keys, tasks_for(heavy_pairs), strip))
+    heavy, tasks = both_sides("left_semi", is_heavy & (pairs > 0)), tasks_for(heavy_load)
+    strip = math.isqrt(math.ceil(heavy_load / tasks))
+    return joined.unionByName(_grid_join(*heavy, keys, tasks, strip))
 
 
 def _grid_join(

@@ -10,6 +10,7 @@ from vitalmart.sources.schemas import EXPORT_LINES, OBSERVATIONS, ddl
 _CHECKED_NUMBERS = {"YearStart": "bad_year", "LocationID": "bad_location", "DataValue": "bad_value"}
 
 _TYPES_NARROW_TO_WIDE = ("integer", "double", "string")
+_INTEGER, _DOUBLE, _STRING = range(len(_TYPES_NARROW_TO_WIDE))
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -53,11 +54,13 @@ def infer_columns(lines: DataFrame) -> DataFrame:
         return rows.select("FileID", split).withColumn("Field", csv_fields.field_text("Field"))
 
     header = F.regexp_replace("LineText", f"^{csv_fields.BYTE_ORDER_MARK}", "")
+    # A field that starts with a letter is text, which spares most fields the pattern matching.
     width = (
-        F.when(F.isnull("Field") | csv_fields.is_blank("Field"), None)
-        .when(~csv_fields.is_decimal("Field"), 2)
-        .when(csv_fields.is_integer("Field"), 0)
-        .otherwise(1)
+        F.when(F.ascii("Field") > ord("9"), _STRING)
+        .when(F.isnull("Field") | csv_fields.is_blank("Field"), None)
+        .when(~csv_fields.is_decimal("Field"), _STRING)
+        .when(F.col("Field").contains("."), _DOUBLE)
+        .otherwise(_INTEGER)
     )
     contents = (
         fields(_on_all_cores(data_lines(lines)), F.col("LineText"))
@@ -68,7 +71,7 @@ def infer_columns(lines: DataFrame) -> DataFrame:
     return (
         fields(lines.where(is_header), header)
         .join(contents, position, "left")
-        .fillna({"FilledCount": 0, "Width": 2})
+        .fillna({"FilledCount": 0, "Width": _STRING})
         .select(
             "FileID",
             (F.col("Position") + 1).alias("FieldNo"),

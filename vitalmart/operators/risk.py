@@ -111,14 +111,16 @@ def pairing_report(summary: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     return _as_metrics(entering).unionByName(_as_metrics(leaving))
 
 
-def unmatched_condition_keys(observations: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The keys whose condition rows find no risk row. A key that holds a null never does."""
-    paired = all_present(*PAIR_KEY) & (F.col("RiskRows") > 0)
-    return (
-        side_summary(observations, settings)
-        .where((F.col("ConditionRows") > 0) & ~paired)
-        .select(*PAIR_KEY, "ConditionRows")
-    )
+def key_coverage(summary: DataFrame) -> DataFrame:
+    """Each key with condition rows, and whether they find a risk row. With a null they never do."""
+    has_risk = all_present(*PAIR_KEY) & (F.col("RiskRows") > 0)
+    with_conditions = summary.where(F.col("ConditionRows") > 0)
+    return with_conditions.select(*PAIR_KEY, "ConditionRows", has_risk.alias("HasRisk"))
+
+
+def unmatched_condition_keys(summary: DataFrame) -> DataFrame:
+    """The keys whose condition rows find no risk row."""
+    return key_coverage(summary).where(~F.col("HasRisk")).drop("HasRisk")
 
 
 def conditions_with_risk(observations: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

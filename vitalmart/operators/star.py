@@ -6,6 +6,7 @@ any summary that is grouped by those columns.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from vitalmart.functions.columns import all_present
 from vitalmart.functions.exact import exact_sum, rounded_quotient
@@ -37,24 +38,23 @@ def dim_location(observations: DataFrame, key_type: str = "string") -> DataFrame
     ties go to the smaller text. An area that never has a name is called by its id. The key is
     text, as dashboards expect it; ``key_type="bigint"`` makes it join the facts directly.
     """
-    preference = F.struct(
+    area = F.col("LocationID")
+    best_first = Window.partitionBy(area).orderBy(
         F.isnull("LocationDesc"),
         F.isnull("LocationAbbr"),
-        -F.length("LocationDesc"),
+        F.length("LocationDesc").desc(),
         "LocationDesc",
         "LocationAbbr",
     )
-    area = F.col("LocationID")
+    # The window sees each spelling once, however many rows the area has.
+    spellings = observations.select(area, "LocationDesc", "LocationAbbr").distinct()
     return (
-        observations.where(all_present("LocationID"))
-        .select("LocationID", "LocationDesc", "LocationAbbr")
-        .distinct()
-        .groupBy("LocationID")
-        .agg(F.min(preference).alias("Best"))
+        spellings.withColumn("Place", F.row_number().over(best_first))
+        .where(area.isNotNull() & (F.col("Place") == 1))
         .select(
             area.cast(key_type).alias("LocationID"),
-            F.coalesce("Best.LocationDesc", area.cast("string")).alias("LocationDesc"),
-            F.col("Best.LocationAbbr").alias("StateAbbr"),
+            F.coalesce("LocationDesc", area.cast("string")).alias("LocationDesc"),
+            F.col("LocationAbbr").alias("StateAbbr"),
         )
     )
 
@@ -109,21 +109,26 @@ def dashboard_rollup(observations: DataFrame) -> DataFrame:
     """Each topic's mean by state and year, with subtotals over states, years and both.
 
     The location dimension puts an area in one state, so counts of areas add up over states. They
-    do not add up over years, which is why each area also gets a row for all its years.
+    do not add up over years; there an area is counted in the first year that it has the topic.
     """
-    area_topic = ["LocationID", "Topic"]
-    per_area = (
+    by_year = Window.partitionBy("LocationID", "Topic").orderBy("Year")
+    states = dim_location(observations, key_type="bigint").drop("LocationDesc")
+    finest = ["Topic", "StateAbbr", "Year"]
+    cells = (
         fact_observations(observations)
-        .groupingSets([[*area_topic, "Year"], area_topic], *area_topic, "Year")
+        .groupBy("LocationID", "Topic", "Year")
+        .agg(exact_sum("Prevalence").alias("Total"), F.count("*").alias("Records"))
+        .join(states, "LocationID", "left")
+        .withColumn("NewArea", F.when(F.row_number().over(by_year) == 1, F.col("LocationID")))
+        .groupBy(finest)
         .agg(
-            (F.grouping("Year") == 1).alias("AllYears"),
-            exact_sum("Prevalence").alias("Total"),
-            F.count("*").alias("Records"),
+            F.sum("Total").alias("Total"),
+            F.sum("Records").alias("Records"),
+            F.count("LocationID").alias("Areas"),
+            F.count("NewArea").alias("NewAreas"),
         )
     )
-    states = dim_location(observations, key_type="bigint").drop("LocationDesc")
-    period = ["Topic", "Year", "AllYears"]
-    all_states, all_years = F.col("AllStates"), F.col("AllYears")
+    all_states, all_years = F.grouping("StateAbbr") == 1, F.grouping("Year") == 1
     grain = (
         F.when(all_states & all_years, "all")
         .when(all_states, "year")
@@ -133,14 +138,10 @@ def dashboard_rollup(observations: DataFrame) -> DataFrame:
     measures = {
         "AvgPrevalence": rounded_quotient("sum(Total)", "sum(Records)"),
         "RecordCount": F.sum("Records"),
-        "LocationCount": F.count("LocationID"),
+        "LocationCount": F.when(all_years, F.sum("NewAreas")).otherwise(F.sum("Areas")),
     }
     return (
-        per_area.join(states, "LocationID", "left")
-        .groupingSets([[*period, "StateAbbr"], period], *period, "StateAbbr")
-        .agg(
-            (F.grouping("StateAbbr") == 1).alias("AllStates"),
-            *[measure.alias(name) for name, measure in measures.items()],
-        )
-        .select(grain.alias("Grain"), "Topic", "StateAbbr", "Year", *measures)
+        cells.groupingSets([finest, ["Topic", "StateAbbr"], ["Topic", "Year"], ["Topic"]], *finest)
+        .agg(grain.alias("Grain"), *[measure.alias(name) for name, measure in measures.items()])
+        .select("Grain", *finest, *measures)
     )

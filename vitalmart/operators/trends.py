@@ -2,6 +2,9 @@
 
 All of them derive from ``state_totals``, whose size depends on the number of years, topics and
 states and not on the number of observations. The windows here run over that summary.
+
+A topic's mean covers all its questions and units. Where that is too coarse, ``by`` names further
+columns, such as ``DataValueUnit``, that split each topic.
 """
 
 from collections.abc import Sequence
@@ -18,19 +21,33 @@ STATE_PERIOD = [*PERIOD, "LocationAbbr"]
 STATE_SERIES = ["Topic", "LocationAbbr"]
 
 
-def state_totals(observations: DataFrame) -> DataFrame:
+def state_totals(observations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Exact ``Total``, ``RecordCount`` of values and ``RowCount`` per year, topic and state."""
-    return observations.groupBy(STATE_PERIOD).agg(
+    return observations.groupBy(*STATE_PERIOD, *by).agg(
         exact_sum("DataValue").alias("Total"),
         F.count("DataValue").alias("RecordCount"),
         F.count("*").alias("RowCount"),
     )
 
 
-def state_averages(totals: DataFrame) -> DataFrame:
+def period_totals(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``state_totals`` added up per year and topic, with the states that report and that exist."""
+    known_states = totals.select(F.count_distinct("LocationAbbr")).scalar()
+    return (
+        totals.groupBy(*PERIOD, *by)
+        .agg(
+            F.sum("Total").alias("Total"),
+            F.sum("RecordCount").alias("TotalRecords"),
+            F.count("LocationAbbr").alias("StateCount"),
+        )
+        .withColumn("ExpectedStateCount", known_states)
+    )
+
+
+def state_averages(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The mean and the number of values per year, topic and state."""
     mean = rounded_quotient("Total", "RecordCount").alias("YearlyAvgPrevalence")
-    return totals.select(*STATE_PERIOD, mean, "RecordCount")
+    return totals.select(*STATE_PERIOD, *by, mean, "RecordCount")
 
 
 def year_before(value: str, series: Sequence[str], year: str = "YearStart") -> Column:
@@ -65,55 +82,48 @@ def with_yearly_change(
     )
 
 
-def state_trends(totals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def state_trends(
+    totals: DataFrame, periods: DataFrame, settings: Settings = DEFAULTS, by: Sequence[str] = ()
+) -> DataFrame:
     """Each state's yearly mean per topic, its change and the quality status of the period."""
     changes = with_yearly_change(
-        state_averages(totals),
-        STATE_SERIES,
+        state_averages(totals, by),
+        [*STATE_SERIES, *by],
         "YearlyAvgPrevalence",
         strict_calendar=settings.strict_calendar,
     )
-    status = period_quality(totals, settings).select(*PERIOD, "QualityStatus")
-    return changes.join(status, PERIOD, "left")
+    status = period_quality(periods, settings).select(*PERIOD, *by, "QualityStatus")
+    return changes.join(status, [*PERIOD, *by], "left")
 
 
-def national_trends(totals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def national_trends(
+    periods: DataFrame, settings: Settings = DEFAULTS, by: Sequence[str] = ()
+) -> DataFrame:
     """Each topic's yearly mean over all values of the country, with its change."""
-    averages = totals.groupBy(PERIOD).agg(
-        rounded_quotient("sum(Total)", "sum(RecordCount)").alias("NationalAvgPrevalence"),
-        F.sum("RecordCount").alias("TotalRecords"),
+    mean = "NationalAvgPrevalence"
+    averages = periods.select(
+        *PERIOD, *by, rounded_quotient("Total", "TotalRecords").alias(mean), "TotalRecords"
     )
     return with_yearly_change(
-        averages, ["Topic"], "NationalAvgPrevalence", strict_calendar=settings.strict_calendar
+        averages, ["Topic", *by], mean, strict_calendar=settings.strict_calendar
     )
 
 
-def period_quality(totals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def period_quality(periods: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Grade each year and topic: too few values, else too few states, else valid."""
     status = (
         F.when(F.col("TotalRecords") < settings.min_period_records, "LOW_RECORDS")
-        .when(F.col("StateCount") < F.col("ExpectedStateCount"), "MISSING_STATES")
+        .when(_lacks_states(), "MISSING_STATES")
         .otherwise("VALID")
     )
-    return _period_coverage(totals).withColumn("QualityStatus", status).drop("ExpectedStateCount")
+    return periods.withColumn("QualityStatus", status).drop("Total", "ExpectedStateCount")
 
 
-def incomplete_periods(totals: DataFrame) -> DataFrame:
+def incomplete_periods(periods: DataFrame) -> DataFrame:
     """The years and topics for which a state that is known from elsewhere sent no row."""
-    return (
-        _period_coverage(totals)
-        .where(F.col("StateCount") < F.col("ExpectedStateCount"))
-        .withColumn("DataStatus", F.lit("INCOMPLETE"))
-        .drop("TotalRecords")
-    )
+    incomplete = periods.where(_lacks_states()).drop("Total", "TotalRecords")
+    return incomplete.withColumn("DataStatus", F.lit("INCOMPLETE"))
 
 
-def _period_coverage(totals: DataFrame) -> DataFrame:
-    known_states = totals.select(F.count_distinct("LocationAbbr")).scalar()
-    return (
-        totals.groupBy(PERIOD)
-        .agg(
-            F.sum("RecordCount").alias("TotalRecords"), F.count("LocationAbbr").alias("StateCount")
-        )
-        .withColumn("ExpectedStateCount", known_states)
-    )
+def _lacks_states() -> Column:
+    return F.col("StateCount") < F.col("ExpectedStateCount")

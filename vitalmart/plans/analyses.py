@@ -19,8 +19,6 @@ log = logging.getLogger(__name__)
 
 Tables = dict[str, DataFrame]
 
-_PERIODS_NAMED_IN_LOG = 10
-
 
 class Analysis(NamedTuple):
     """The names of a group of gold tables, and the function that defines them."""
@@ -43,15 +41,16 @@ def overview_tables(observations: DataFrame, settings: Settings = DEFAULTS) -> T
 
 
 def trend_tables(observations: DataFrame, settings: Settings = DEFAULTS) -> Tables:
-    """State and national trends and the grade of each period. Incomplete periods are logged."""
+    """State and national trends and the grade of each period. Incomplete years are logged."""
     totals = materialize(trends.state_totals(observations))
-    _report_incomplete(trends.incomplete_periods(totals))
-    states = trends.state_trends(totals, settings)
-    nation = trends.national_trends(totals, settings)
+    periods = materialize(trends.period_totals(totals))
+    _report_incomplete(trends.incomplete_periods(periods))
+    states = trends.state_trends(totals, periods, settings)
+    nation = trends.national_trends(periods, settings)
     return {
         "fact_state_trends": states.orderBy("LocationAbbr", "Topic", "YearStart"),
         "fact_national_trends": nation.orderBy("Topic", "YearStart"),
-        "data_quality_report": trends.period_quality(totals, settings).orderBy(trends.PERIOD),
+        "data_quality_report": trends.period_quality(periods, settings).orderBy(trends.PERIOD),
     }
 
 
@@ -104,10 +103,9 @@ ANALYSES = {
 
 
 def _report_incomplete(periods: DataFrame) -> None:
-    if count := periods.count():
-        newest = periods.orderBy(F.desc("YearStart"), "Topic").take(_PERIODS_NAMED_IN_LOG)
-        named = "; ".join(
-            f"{row.YearStart} {row.Topic!r} has {row.StateCount} of {row.ExpectedStateCount}"
-            for row in newest
-        )
-        log.warning("%d periods lack states. The newest: %s", count, named)
+    """Log one line per year; ``data_quality_report`` has the state counts of the single topics."""
+    per_year = periods.groupBy("YearStart").agg(
+        F.count("*"), F.min("StateCount"), F.max("StateCount"), F.max("ExpectedStateCount")
+    )
+    for year in sorted(per_year.collect(), key=lambda row: row.YearStart or 0):
+        log.warning("year %s is incomplete: %d topics have %d to %d of %d states", *year)

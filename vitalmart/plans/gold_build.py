@@ -12,7 +12,7 @@ from vitalmart.functions.columns import union_all
 from vitalmart.functions.text import quoted_name
 from vitalmart.plans.analyses import ANALYSES, Analysis, Tables
 from vitalmart.settings import DEFAULTS, Settings
-from vitalmart.sources.delivery import STANDARD_FIELDS, header_fields, read_delivery
+from vitalmart.sources.delivery import read_delivery, read_header
 from vitalmart.sources.files import Folder
 from vitalmart.sources.gold import GoldFolder
 from vitalmart.sources.scratch import materialize, scratch_scope
@@ -50,11 +50,11 @@ def build_gold_layer(
     the build can be restarted, as described at ``resume_build``.
     """
     gold = GoldFolder(spark, gold_path, compression)
-    fields = header_fields(spark, raw_path) if fields_from_header else STANDARD_FIELDS
-    if absent := [name for name in GOLD_INPUT if name not in fields]:
+    header = read_header(spark, raw_path) if fields_from_header else None
+    if header is not None and (absent := [name for name in GOLD_INPUT if name not in header]):
         raise ValueError(f"the header of {raw_path} lacks {', '.join(absent)}")
     with scratch_scope():
-        bronze = materialize(read_delivery(spark, raw_path, fields).select(GOLD_INPUT))
+        bronze = materialize(read_delivery(spark, raw_path, header).select(GOLD_INPUT))
         if build_id is None:
             return publish(bronze, gold, settings, analyses)
         finished = resume_build(bronze, gold, build_id, settings, analyses)

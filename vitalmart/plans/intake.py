@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from vitalmart.operators import quality, raw_lines
 from vitalmart.sources.schemas import EXPORT_LINES, OBSERVATIONS
+from vitalmart.sources.staged import NAME_COLUMN, replace_partitions, table_path
 
 log = logging.getLogger(__name__)
 
+_ACCEPTED, _QUARANTINE = "accepted", "quarantine"
+
 
 class Intake(NamedTuple):
     """The two stored tables of an intake, and how many rows went where."""
@@ -58,21 +61,19 @@ def _sort_out(
     accepted_columns: Sequence[str],
     quarantined_columns: Sequence[str],
 ) -> Intake:
-    """Write ``<path>/table=accepted`` and ``<path>/table=quarantine`` in one pass and one commit."""
-    routed = checked.withColumn("table", F.expr("if(Reason IS NULL, 'accepted', 'quarantine')"))
-    writer = routed.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("table").parquet(path)
-    stored = checked.sparkSession.read.schema(routed.schema).parquet(path)
+    """Write both tables in one pass and one commit, and make sure that no row got lost."""
+    destination = F.when(F.isnull("Reason"), _ACCEPTED).otherwise(_QUARANTINE)
+    routed = checked.withColumn(NAME_COLUMN, destination)
+    replace_partitions(routed, path, NAME_COLUMN, [_ACCEPTED, _QUARANTINE])
+    reader = checked.sparkSession.read.schema(checked.schema)
+    accepted = reader.parquet(table_path(path, _ACCEPTED)).select(*accepted_columns)
+    quarantined = reader.parquet(table_path(path, _QUARANTINE)).select(*quarantined_columns)
 
+    stored = accepted.unionByName(quarantined, allowMissingColumns=True)
     counts = dict(stored.groupBy("Reason").count().collect())
     if sum(counts.values()) != expected_rows:
         raise RuntimeError(f"{expected_rows} rows were checked but {sum(counts.values())} stored")
     accepted_rows = counts.pop(None, 0)
     level = logging.WARNING if counts else logging.INFO
     log.log(level, "accepted %d rows and quarantined %s", accepted_rows, sorted(counts.items()))
-    return Intake(
-        stored.where(F.col("table") == "accepted").select(*accepted_columns),
-        stored.where(F.col("table") == "quarantine").select(*quarantined_columns),
-        accepted_rows,
-        counts,
-    )
+    return Intake(accepted, quarantined, accepted_rows, counts)

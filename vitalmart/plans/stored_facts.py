@@ -32,10 +32,10 @@ class RevisedTable:
         layout = {name: REVISIONS[name] for name in [*MEASUREMENT_COLUMNS, *_CHANGE_COLUMNS]}
         self._table = PartitionedTable(spark, path, ddl(layout), "YearStart")
 
-    def create(self, observations: DataFrame) -> None:
-        """Store the starting rows. A table that is never created starts empty."""
+    def create_once(self, observations: DataFrame) -> None:
+        """Store the starting rows, unless the table has them. Without any, it starts empty."""
         unrevised = [F.lit(None).cast(REVISIONS[name]).alias(name) for name in _CHANGE_COLUMNS]
-        self._table.create(observations.select(*MEASUREMENT_COLUMNS, *unrevised))
+        self._table.create_once(observations.select(*MEASUREMENT_COLUMNS, *unrevised))
 
     def merge(self, revisions: DataFrame) -> None:
         """Apply updates, inserts and deletes, rewriting only years in which something changes."""
@@ -57,9 +57,9 @@ class YearlyFacts:
     def __init__(self, spark: SparkSession, path: str):
         self._table = PartitionedTable(spark, path, _FACTS, "Year")
 
-    def create(self, observations: DataFrame) -> None:
-        """Store the facts of all years, those without a year included."""
-        self._table.create(star.fact_observations(observations))
+    def create_once(self, observations: DataFrame) -> None:
+        """Store the facts of all years and those without one, unless the table has them."""
+        self._table.create_once(star.fact_observations(observations))
 
     def reload_year(self, observations: DataFrame, year: int) -> None:
         """Replace one year by its observations without repeats. Other years' files stay."""

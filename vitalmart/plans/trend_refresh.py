@@ -33,6 +33,7 @@ class RefreshedTrends:
     revisions and takes back what they replace: an earlier revision, or the original rows. The
     observations are never rewritten, and only the series that a batch touches are recomputed.
     A batch enters the journal in one commit, so a refresh can be repeated after any failure.
+    The series are spread over ``buckets`` folders, a number that must never change for a path.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 4):
@@ -42,10 +43,10 @@ class RefreshedTrends:
         self._buckets = buckets
 
     def publish(self, observations: DataFrame) -> None:
-        """Write the first trend table."""
+        """Write the first trend table, unless an earlier run has."""
         totals = _entries(trends.state_totals(observations))
-        self._journal.create(totals.withColumn("Batch", F.lit(0)))
-        self._trends.create(self._in_buckets(_trend_rows(self._journal.read())))
+        self._journal.create_once(totals.withColumn("Batch", F.lit(0)))
+        self._trends.create_once(self._in_buckets(_trend_rows(self._journal.read())))
 
     def refresh(self, observations: DataFrame, revisions: DataFrame, batch: int) -> None:
         """Apply one batch of revisions, numbered from 1, to the trends of these observations."""

@@ -7,7 +7,7 @@ from vitalmart.plans.gold_build import GOLD_INPUT
 from vitalmart.plans.intake import load_lines_strictly
 from vitalmart.sources import tables
 from vitalmart.sources.delivery import read_delivery, restore_files
-from vitalmart.sources.scratch import new_folder
+from vitalmart.sources.scratch import new_folder, output_path
 
 _INTEGER = "[+-]?[0-9]+"
 _DECIMAL = "[+-]?[0-9]+([.][0-9]+)?"
@@ -84,7 +84,7 @@ def bronze_csv_quarantine(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the delivery strictly and return the lines that were set aside."""
-    path = f"{output_dir or new_folder(spark, 'intake')}/checked_lines"
+    path = output_path(spark, output_dir, "checked_lines")
     return load_lines_strictly(tables.export_lines(spark, data_dir), path).quarantined
 
 

@@ -108,9 +108,8 @@ RISK_FACTORS_JOB_SQL = risk.RISK_CONDITION_CORRELATION_SQL
 
 def gold_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the facts with their area names as CSV, and return what the files read back as."""
-    path = f"{output_dir or new_folder(spark, 'export')}/facts_csv"
     facts = star.facts_with_names(tables.observations(spark, data_dir))
-    write_csv(facts, path)
+    path = write_csv(facts, output_dir or new_folder(spark, "export"), "facts_csv")
     return read_csv(spark, path, facts.schema)
 
 

@@ -13,7 +13,7 @@ from vitalmart.queries import sql_parts as sql
 from vitalmart.queries.trends import FACT_STATE_TRENDS_SQL
 from vitalmart.sources import tables
 from vitalmart.sources.gold import GoldFolder
-from vitalmart.sources.scratch import new_folder
+from vitalmart.sources.scratch import new_folder, output_path
 
 MIDYEAR_2024 = datetime(2024, 7, 1, tzinfo=UTC)
 
@@ -29,8 +29,8 @@ def observations_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the observations and merge corrections, withdrawals and late filings into them."""
-    table = RevisedTable(spark, f"{output_dir or new_folder(spark, 'merge')}/revised_observations")
-    table.create(tables.observations(spark, data_dir))
+    table = RevisedTable(spark, output_path(spark, output_dir, "revised_observations"))
+    table.create_once(tables.observations(spark, data_dir))
     table.merge(tables.revisions(spark, data_dir))
     return table.read().drop("IssuedAt")
 
@@ -54,7 +54,7 @@ def state_trends_refresh(
     """Publish state trends, then refresh them with the revisions before and after a cutoff."""
     observations = tables.observations(spark, data_dir)
     revisions = tables.revisions(spark, data_dir)
-    trends = RefreshedTrends(spark, f"{output_dir or new_folder(spark, 'refresh')}/trends")
+    trends = RefreshedTrends(spark, output_path(spark, output_dir, "refreshed_trends"))
     trends.publish(observations)
     trends.refresh(observations, revisions.where(F.col("ReceivedAt") < cutoff), batch=1)
     trends.refresh(observations, revisions.where(F.col("ReceivedAt") >= cutoff), batch=2)
@@ -73,8 +73,8 @@ def fact_year_reload(
 ) -> DataFrame:
     """Store the facts by year, reload one year without repeats, and return control totals."""
     observations = tables.observations(spark, data_dir)
-    facts = YearlyFacts(spark, f"{output_dir or new_folder(spark, 'reload')}/facts_by_year")
-    facts.create(observations)
+    facts = YearlyFacts(spark, output_path(spark, output_dir, "facts_by_year"))
+    facts.create_once(observations)
     facts.reload_year(observations, year)
     return control_totals(facts.read())
 

@@ -8,7 +8,7 @@ from vitalmart.queries import disparities, overview
 from vitalmart.queries import sql_parts as sql
 from vitalmart.sources import tables
 from vitalmart.sources.schemas import OBSERVATIONS
-from vitalmart.sources.scratch import new_folder
+from vitalmart.sources.scratch import output_path
 
 
 def observation_validation(
@@ -19,7 +19,7 @@ def observation_validation(
         tables.observations(spark, data_dir),
         tables.places(spark, data_dir),
         tables.indicators(spark, data_dir),
-        f"{output_dir or new_folder(spark, 'intake')}/checked_observations",
+        output_path(spark, output_dir, "checked_observations"),
     )
     return intake.quarantined.drop(
         "LocationDesc", "LowConfidenceLimit", "HighConfidenceLimit", "DataValueFootnote"

@@ -97,9 +97,24 @@ QUALITY_RISK_JOIN_REPORT_SQL = " UNION ALL ".join(
 )
 
 
+def condition_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every area and year with disease figures, and whether it has an inactivity figure too."""
+    return risk.key_coverage(_side_summary(spark, data_dir))
+
+
+CONDITION_KEY_COVERAGE_SQL = f"""
+SELECT LocationID, LocationAbbr, YearStart, count(*) AS ConditionRows,
+    bool_or(Found IS NOT NULL) AS HasRisk
+FROM ({CONDITION_ROWS_SQL})
+LEFT JOIN (SELECT DISTINCT LocationID, LocationAbbr, YearStart, 1 AS Found FROM ({RISK_ROWS_SQL}))
+    USING (LocationID, LocationAbbr, YearStart)
+GROUP BY ALL
+"""
+
+
 def unmatched_condition_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The areas and years that have disease figures but no inactivity figure."""
-    return risk.unmatched_condition_keys(tables.observations(spark, data_dir))
+    return risk.unmatched_condition_keys(_side_summary(spark, data_dir))
 
 
 UNMATCHED_CONDITION_KEYS_SQL = f"""

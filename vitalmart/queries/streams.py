@@ -9,7 +9,7 @@ from vitalmart.queries.maintenance import WINNING_REVISIONS_SQL
 from vitalmart.queries.overview import MISSING_BY_LOCATION_TOPIC_SQL
 from vitalmart.queries.trends import STATE_AVERAGES_SQL
 from vitalmart.sources import tables
-from vitalmart.sources.scratch import new_folder
+from vitalmart.sources.scratch import output_path
 from vitalmart.streaming.observations import BronzeIngest, LiveStateTrends, MissingValueMonitor
 from vitalmart.streaming.replay import replay_files, replay_in_order, replay_rows
 from vitalmart.streaming.revisions import DailyRevisionCounts, LatestValues, ValueJumpAlerts
@@ -19,7 +19,7 @@ def stream_csv_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Append CSV files to a bronze table as they land, and report what is stored of each."""
-    job = BronzeIngest(spark, output_dir or new_folder(spark, "stream"))
+    job = BronzeIngest(spark, output_path(spark, output_dir, "csv_ingest"))
     replay_files(job, tables.export_lines(spark, data_dir))
     file_id = F.regexp_extract("SourceFile", r"/FileID=(-?\d+)/Part=", 1).cast("long")
     per_area = job.read().groupBy("SourceFile", "LocationID").agg(
@@ -50,7 +50,7 @@ def stream_state_trends(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep yearly state averages current while observations stream in, however late."""
-    job = LiveStateTrends(spark, output_dir or new_folder(spark, "stream"))
+    job = LiveStateTrends(spark, output_path(spark, output_dir, "state_trends"))
     observations = tables.observations(spark, data_dir)
     replay_rows(job, observations.select("YearStart", "Topic", "LocationAbbr", "DataValue"))
     return job.read()
@@ -63,7 +63,7 @@ def stream_missing_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep a live list of the areas and topics with too many withheld values."""
-    path = output_dir or new_folder(spark, "stream")
+    path = output_path(spark, output_dir, "missing_monitor")
     job = MissingValueMonitor(spark, path, tables.places(spark, data_dir))
     observations = tables.observations(spark, data_dir)
     replay_rows(job, observations.select("YearStart", "LocationID", "Topic", "DataValue"))
@@ -82,7 +82,7 @@ def stream_latest_values(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Maintain the current value of every revised measurement from a late, repeating feed."""
-    job = LatestValues(spark, output_dir or new_folder(spark, "stream"))
+    job = LatestValues(spark, output_path(spark, output_dir, "latest_values"))
     replay_in_order(job, tables.revisions(spark, data_dir), "ReceivedAt")
     return job.read()
 
@@ -98,7 +98,7 @@ def stream_daily_revisions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Count revisions per day of issue and topic as they stream in, without redeliveries."""
-    job = DailyRevisionCounts(spark, output_dir or new_folder(spark, "stream"))
+    job = DailyRevisionCounts(spark, output_path(spark, output_dir, "daily_revisions"))
     replay_in_order(job, tables.revisions(spark, data_dir), "ReceivedAt")
     return job.read()
 
@@ -117,7 +117,7 @@ def stream_value_jumps(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Alert when a revision moves a measurement by more than a quarter of its last value."""
-    job = ValueJumpAlerts(spark, output_dir or new_folder(spark, "stream"))
+    job = ValueJumpAlerts(spark, output_path(spark, output_dir, "value_jumps"))
     replay_in_order(job, tables.revisions(spark, data_dir), "ReceivedAt")
     return job.read()
 

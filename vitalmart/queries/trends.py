@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitalmart.operators import trends
 from vitalmart.queries import sql_parts as sql
-from vitalmart.settings import Settings
+from vitalmart.settings import DEFAULTS, Settings
 from vitalmart.sources import tables
 from vitalmart.sources.scratch import materialize
 
@@ -13,18 +13,18 @@ _KNOWN_STATES = "(SELECT count(DISTINCT LocationAbbr) FROM observations)"
 
 def fact_national_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's national mean per year, with its change since the last reported year."""
-    return trends.national_trends(_state_totals(spark, data_dir))
+    return trends.national_trends(_period_totals(spark, data_dir))
 
 
-FACT_NATIONAL_TRENDS_SQL = f"""
+_NATIONAL_TRENDS = f"""
 WITH years AS (
-    SELECT YearStart, Topic, {sql.rounded_mean()} AS NationalAvgPrevalence,
+    SELECT YearStart, {{series}}, {sql.rounded_mean()} AS NationalAvgPrevalence,
         count(DataValue) AS TotalRecords
     FROM observations
     GROUP BY ALL
 ), linked AS (
     SELECT *, lag(NationalAvgPrevalence) OVER (
-        PARTITION BY Topic ORDER BY YearStart NULLS FIRST
+        PARTITION BY {{series}} ORDER BY YearStart NULLS FIRST
     ) AS PrevYearPrevalence
     FROM years
 )
@@ -34,10 +34,22 @@ SELECT *,
 FROM linked
 """
 
+FACT_NATIONAL_TRENDS_SQL = _NATIONAL_TRENDS.format(series="Topic")
+
+
+def national_trends_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """National trends in which a topic's percentages, rates and days are averaged apart."""
+    by = ["DataValueUnit"]
+    totals = trends.state_totals(tables.observations(spark, data_dir), by)
+    return trends.national_trends(trends.period_totals(totals, by), by=by)
+
+
+NATIONAL_TRENDS_BY_UNIT_SQL = _NATIONAL_TRENDS.format(series="Topic, DataValueUnit")
+
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year and topic graded by its number of values and of reporting states."""
-    return trends.period_quality(_state_totals(spark, data_dir))
+    return trends.period_quality(_period_totals(spark, data_dir))
 
 
 DATA_QUALITY_REPORT_SQL = f"""
@@ -55,7 +67,7 @@ GROUP BY YearStart, Topic
 
 def incomplete_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The years and topics for which some state reported nothing."""
-    return trends.incomplete_periods(_state_totals(spark, data_dir))
+    return trends.incomplete_periods(_period_totals(spark, data_dir))
 
 
 INCOMPLETE_PERIODS_SQL = f"""
@@ -68,7 +80,7 @@ WHERE StateCount < {_KNOWN_STATES}
 
 def fact_state_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """State trends with yearly change and quality status, without publishing them."""
-    return trends.state_trends(materialize(_state_totals(spark, data_dir)))
+    return _state_trends(spark, data_dir, DEFAULTS)
 
 
 STATE_AVERAGES_SQL = f"""
@@ -95,8 +107,7 @@ LEFT JOIN ({DATA_QUALITY_REPORT_SQL}) USING (YearStart, Topic)
 
 def state_calendar_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """State trends whose changes never span a year in which the state reported nothing."""
-    totals = materialize(_state_totals(spark, data_dir))
-    return trends.state_trends(totals, Settings(strict_calendar=True))
+    return _state_trends(spark, data_dir, Settings(strict_calendar=True))
 
 
 STATE_CALENDAR_TRENDS_SQL = f"""
@@ -114,5 +125,10 @@ FROM (
 """
 
 
-def _state_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trends.state_totals(tables.observations(spark, data_dir))
+def _period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.period_totals(trends.state_totals(tables.observations(spark, data_dir)))
+
+
+def _state_trends(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    totals = materialize(trends.state_totals(tables.observations(spark, data_dir)))
+    return trends.state_trends(totals, trends.period_totals(totals), settings)

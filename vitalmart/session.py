@@ -1,4 +1,4 @@
-"""A Spark session with the options that suit these jobs."""
+"""A Spark session with the options that suit these jobs. They also run in any other session."""
 
 from pyspark.sql import SparkSession
 
@@ -10,6 +10,10 @@ OPTIONS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task keeps a file open for each year, instead of first sorting its rows by year.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # Observations compress to a few bytes each, so even a small file is worth several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
     # Recording the Python call site of every column takes longer than planning a small query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A gold build or a streaming batch generates more classes than the default cache holds.

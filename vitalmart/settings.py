@@ -1,6 +1,8 @@
 """The thresholds and word lists that define the analyses."""
 
-from dataclasses import dataclass
+import json
+from dataclasses import dataclass, fields
+from typing import Self
 
 
 @dataclass(frozen=True)
@@ -40,5 +42,22 @@ class Settings:
     )
     min_state_pairs: int = 30
 
+    def __post_init__(self) -> None:
+        for field in fields(self):
+            value, kind = getattr(self, field.name), type(field.default)
+            if not isinstance(value, (int, float) if kind is float else kind):
+                raise ValueError(f"{field.name} must be like {field.default!r}, not {value!r}")
+            if value == () and field.name != "risk_terms":
+                raise ValueError(f"{field.name} must not be empty")
+
+    @classmethod
+    def from_json(cls, text: str) -> Self:
+        """The defaults with the changes in a JSON object, such as ``{"min_state_pairs": 50}``."""
+        given = json.loads(text)
+        names = [field.name for field in fields(cls)]
+        if not isinstance(given, dict) or given.keys() - names:
+            raise ValueError(f"settings are a JSON object with any of {', '.join(names)}")
+        return cls(**{k: tuple(v) if isinstance(v, list) else v for k, v in given.items()})
+
 
 DEFAULTS = Settings()

@@ -5,6 +5,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from vitalmart.sources.staged import replace_table
+
 # Standard quoting, with outer spaces kept. Null is an empty field and empty text is "".
 _DIALECT = {
     "header": True,
@@ -16,13 +18,13 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
-    """Replace the export at ``path``.
+def write_csv(rows: DataFrame, path: str, name: str, rows_per_file: int = 1_000_000) -> str:
+    """Replace the export of that name in ``path``, once it is complete, and return its folder.
 
     Fields may hold line breaks, so a reader cannot split a file; ``rows_per_file`` keeps each one
     small enough for a task.
     """
-    rows.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(path)
+    return replace_table(rows, path, name, "csv", maxRecordsPerFile=rows_per_file, **_DIALECT)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from vitalmart.functions.csv_fields import BYTE_ORDER_MARK, DIALECT, typed
+from vitalmart.functions.csv_fields import DIALECT, typed
 from vitalmart.functions.text import quoted_name
 from vitalmart.sources.schemas import OBSERVATIONS, ddl
 
@@ -15,35 +15,35 @@ STANDARD_FIELDS = tuple(OBSERVATIONS)
 _CSV_OPTIONS = DIALECT | {"header": "true", "recursiveFileLookup": "true"}
 
 
-def read_delivery(
-    spark: SparkSession, path: str, fields: Sequence[str] = STANDARD_FIELDS
-) -> DataFrame:
+def read_delivery(spark: SparkSession, path: str, header: Sequence[str] | None = None) -> DataFrame:
     """Read a CSV file, or all files below a folder, as observations.
 
-    ``fields`` names the files' columns in order. Unknown names are skipped and bronze columns that
-    the files lack are null. Headers and blank lines give no row. Short lines are filled with
-    nulls, extra fields are ignored, and unreadable numbers become null.
+    Headers and blank lines give no row. Short lines are filled with nulls, extra fields are
+    ignored, and unreadable numbers become null.
+
+    Fields stand in the order of the bronze columns, unless ``header`` gives the names that all
+    files begin with. Unknown names are then skipped, bronze columns that are not named are null,
+    and a file with another header fails the job.
     """
-    text = spark.read.schema(_text_schema(fields)).options(**_CSV_OPTIONS).csv(path)
-    return text.select(_bronze_columns(fields))
+    fields = header or STANDARD_FIELDS
+    reader = spark.read.schema(_text_schema(fields)).options(**_CSV_OPTIONS)
+    return reader.csv(path, enforceSchema=header is None).select(_bronze_columns(fields))
 
 
-def stream_delivery(
-    spark: SparkSession, path: str, fields: Sequence[str] = STANDARD_FIELDS
-) -> DataFrame:
+def stream_delivery(spark: SparkSession, path: str) -> DataFrame:
     """``read_delivery`` for files that keep landing, with each row's origin as ``SourceFile``."""
-    text = spark.readStream.schema(_text_schema(fields)).options(**_CSV_OPTIONS).csv(path)
-    return text.select(*_bronze_columns(fields), F.col("_metadata.file_path").alias("SourceFile"))
+    reader = spark.readStream.schema(_text_schema(STANDARD_FIELDS)).options(**_CSV_OPTIONS)
+    origin = F.col("_metadata.file_path").alias("SourceFile")
+    return reader.csv(path).select(*_bronze_columns(STANDARD_FIELDS), origin)
 
 
-def header_fields(spark: SparkSession, path: str) -> list[str]:
-    """The column names in a delivery's header, for files that are not in the standard layout."""
-    header = spark.read.options(**_CSV_OPTIONS).csv(path).columns
-    return [name.removeprefix(BYTE_ORDER_MARK).strip() for name in header]
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names that a delivery begins with, for files that have a layout of their own."""
+    return spark.read.options(**_CSV_OPTIONS).csv(path).columns
 
 
 def restore_files(
-    lines: DataFrame, path: str, folders: Sequence[str] = (), lines_per_file: int = 1_000_000
+    lines: DataFrame, path: str, folders: Sequence[str] = (), lines_per_file: int = 250_000
 ) -> None:
     """Write archived lines back to CSV files under ``<path>/FileID=<id>/Part=<n>``.
 

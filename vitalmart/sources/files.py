@@ -24,6 +24,13 @@ class Folder:
         found = self._files.globStatus(self._location.suffix(f"/{pattern}")) or []
         return sorted(entry.getPath().getName() for entry in found)
 
+    def first_name(self) -> str | None:
+        """The name of the entry that a listing starts with; None for an empty or absent folder."""
+        if not self.exists():
+            return None
+        entries = self._files.listStatusIterator(self._location)
+        return entries.next().getPath().getName() if entries.hasNext() else None
+
     def touch(self, name: str) -> None:
         """Put an empty file into the folder."""
         self._files.createNewFile(self._location.suffix(f"/{name}"))

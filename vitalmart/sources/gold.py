@@ -1,23 +1,19 @@
 """The gold folder: published tables, each a folder of Parquet files under its name."""
 
-import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from vitalmart.sources.partitioned import overwrite_staged, write_empty
-
-_NAME_COLUMN = "table"
+from vitalmart.sources import staged
+from vitalmart.sources.files import Folder
 
 
 @dataclass(frozen=True)
 class GoldFolder:
-    """Saves and reads tables at ``<path>/table=<name>``.
+    """Saves and reads tables at ``<path>/table=<name>``, where any Parquet reader can open them.
 
-    A plain overwrite removes the old table before it writes the new one. Treating each table as a
-    partition of the gold folder makes Spark stage the new files first and swap them in at commit,
-    so a failed save leaves the earlier version in place. Any Parquet reader can open a table.
+    A new version is staged first and swapped in when it is complete, so a failed save leaves the
+    earlier version in place.
     """
 
     spark: SparkSession
@@ -26,23 +22,24 @@ class GoldFolder:
 
     def table_path(self, name: str) -> str:
         """The folder that holds the table's files."""
-        if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII):
-            raise ValueError(f"a table name has letters, digits and underscores only: {name!r}")
-        return f"{self.path}/{_NAME_COLUMN}={name}"
+        return staged.table_path(self.path, name)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table's rows and columns, keeping their order, and return it as written."""
-        target = self.table_path(name)
-        if _NAME_COLUMN in (column.lower() for column in rows.columns):
-            raise ValueError(f"the column name {_NAME_COLUMN!r} is reserved")
-        written = Observation()
-        counted = rows.observe(written, F.count("*").alias("rows"))
-        named = counted.withColumn(_NAME_COLUMN, F.lit(name))
-        overwrite_staged(named, self.path, _NAME_COLUMN, self.compression)
-        if written.get["rows"] == 0:
-            write_empty(rows, target, self.compression)
+        target = staged.replace_table(rows, self.path, name, compression=self.compression)
         return self.spark.read.schema(rows.schema).parquet(target)
 
     def read(self, name: str) -> DataFrame:
         """The table as it is stored now."""
         return self.spark.read.parquet(self.table_path(name))
+
+    def names(self) -> list[str]:
+        """The names of the stored tables."""
+        prefix = f"{staged.NAME_COLUMN}="
+        folders = Folder(self.spark, self.path).names(f"{prefix}*")
+        return [folder.removeprefix(prefix) for folder in folders]
+
+    def create_views(self) -> None:
+        """Make every table, as it is stored now, known to ``spark.sql`` by its name."""
+        for name in self.names():
+            self.read(name).createOrReplaceTempView(name)

@@ -1,21 +1,16 @@
-"""Parquet tables that are changed one partition at a time.
-
-All changes go through Spark's dynamic partition overwrite. Tasks write to a staging folder, and
-partitions are swapped only once every task has succeeded. A failed job therefore leaves the table
-as it was, and a job may read the partitions that it replaces. A table has one writer at a time.
-"""
+"""Parquet tables that are changed one partition at a time, through staged replacement."""
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalmart.functions.columns import join_null_safe
+from vitalmart.sources import staged
 from vitalmart.sources.files import Folder
 
-# The folder name that Spark gives to the partition of null.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_CREATED = "_created"
 
 
 @dataclass(frozen=True)
@@ -38,19 +33,18 @@ class PartitionedTable:
 
     def has_partition(self, value: int | None) -> bool:
         """Whether that partition has been written, with or without rows."""
-        return Folder(self.spark, self._partition_path(value)).exists()
+        return Folder(self.spark, staged.partition_path(self.path, self.column, value)).exists()
 
-    def create(self, rows: DataFrame) -> None:
-        """Write the table for the first time."""
-        rows.write.partitionBy(self.column).parquet(self.path)
+    def create_once(self, rows: DataFrame) -> None:
+        """Write the starting rows, unless an earlier run has finished doing so."""
+        folder = Folder(self.spark, self.path)
+        if not folder.names(_CREATED):
+            self.replace_partitions(rows, [])
+            folder.touch(_CREATED)
 
     def replace_partitions(self, rows: DataFrame, values: Collection[int | None]) -> None:
         """Make ``rows`` the whole content of these partitions; those without rows are emptied."""
-        filled = Observation()
-        observed = rows.observe(filled, F.collect_set(F.struct(self.column)).alias("partitions"))
-        overwrite_staged(observed, self.path, self.column)
-        for value in set(values) - {row[0] for row in filled.get["partitions"]}:
-            write_empty(rows.drop(self.column), self._partition_path(value))
+        staged.replace_partitions(rows, self.path, self.column, values)
 
     def replace_partition(self, rows: DataFrame, value: int | None) -> None:
         """Make ``rows`` the whole content of one partition."""
@@ -72,23 +66,9 @@ class PartitionedTable:
         """The distinct values of the partition column in ``rows``: one per folder."""
         return [row[0] for row in rows.select(self.column).distinct().collect()]
 
-    def _partition_path(self, value: int | None) -> str:
-        return f"{self.path}/{self.column}={_NULL_PARTITION if value is None else value}"
-
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The Parquet table at ``path``, or no rows if nothing has been written there yet."""
     if not Folder(spark, path).exists():
         return spark.createDataFrame([], schema).limit(0)
     return spark.read.schema(schema).parquet(path)
-
-
-def overwrite_staged(rows: DataFrame, path: str, column: str, compression: str = "snappy") -> None:
-    """Replace the partitions that have rows, after all of the rows have been written."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(column).parquet(path, compression=compression)
-
-
-def write_empty(layout: DataFrame, path: str, compression: str = "snappy") -> None:
-    """Store a partition that has the columns of ``layout`` and no rows."""
-    layout.limit(0).write.mode("overwrite").parquet(path, compression=compression)

@@ -42,6 +42,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return folder.path
 
 
+def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """The path ``name`` in the caller's folder, or in a new scratch folder if none is given."""
+    return f"{output_dir or new_folder(spark, 'output')}/{name}"
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made inside the block when it ends.

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from vitalmart.sources import schemas
 
@@ -42,5 +43,10 @@ def indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "indicators", schemas.INDICATORS)
 
 
+def stream_inbox(spark: SparkSession, inbox: str, schema: StructType | str) -> DataFrame:
+    """The rows of the Parquet files that keep landing anywhere below a folder, as a stream."""
+    return spark.readStream.schema(schema).parquet(inbox, recursiveFileLookup=True)
+
+
 def _read(spark: SparkSession, data_dir: str, name: str, layout: Mapping[str, str]) -> DataFrame:
     return spark.read.schema(schemas.ddl(layout)).parquet(f"{data_dir}/{name}.parquet")

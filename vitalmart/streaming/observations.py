@@ -60,7 +60,8 @@ class MissingValueMonitor(StreamingJob):
     """Keeps a table of the areas and topics whose share of withheld values is over the limit.
 
     Spark holds the running counts and hands over the groups that a batch changed. Their alerts are
-    added, updated or cleared from absolute figures, so a repeated batch does no harm.
+    added, updated or cleared from absolute figures, so a repeated batch does no harm. Alerts are
+    spread over ``buckets`` folders, a number that must never change for a path.
     """
 
     def __init__(

@@ -1,4 +1,4 @@
-"""Feeding an archived table to a streaming job batch by batch, to backfill or rebuild its tables."""
+"""Feeding an archived table to a new streaming job batch by batch, to rebuild its tables."""
 
 from collections.abc import Callable
 
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from vitalmart.functions.columns import hash_bucket
 from vitalmart.sources.delivery import restore_files, stream_delivery
 from vitalmart.sources.files import Folder
-from vitalmart.sources.scratch import new_folder
+from vitalmart.sources.scratch import new_folder, scratch_scope
+from vitalmart.sources.tables import stream_inbox
 from vitalmart.streaming.running import StreamingJob
 
 BATCHES = 3
@@ -41,20 +42,26 @@ def replay_files(job: StreamingJob, lines: DataFrame, batches: int = BATCHES) ->
 
 
 def _replay_table(job: StreamingJob, batched: DataFrame) -> None:
-    reader = job.spark.readStream.schema(batched.drop(_BATCH).schema)
-    reader = reader.option("recursiveFileLookup", True)
-    _replay(job, batched.write.partitionBy(_BATCH).parquet, reader.parquet)
+    _replay(
+        job,
+        batched.write.partitionBy(_BATCH).parquet,
+        lambda inbox: stream_inbox(job.spark, inbox, batched.drop(_BATCH).schema),
+    )
 
 
 def _replay(
     job: StreamingJob, stage: Callable[[str], None], open_stream: Callable[[str], DataFrame]
 ) -> None:
     """Let one batch after another land in an inbox; the job stops after each and then resumes."""
-    spark, root = job.spark, new_folder(job.spark, "replay")
-    pending, inbox = Folder(spark, f"{root}/pending"), Folder(spark, f"{root}/inbox")
-    stage(pending.path)
-    inbox.create()
-    names = sorted(pending.names(f"{_BATCH}=*"), key=lambda name: int(name.partition("=")[2]))
-    for name in names:
-        Folder(spark, f"{pending.path}/{name}").move_to(Folder(spark, f"{inbox.path}/{name}"))
-        job.run(open_stream(inbox.path))
+    if job.has_progress():
+        raise FileExistsError(f"{job.path} is in use; a replay would feed it the same rows again")
+    spark = job.spark
+    with scratch_scope():
+        root = new_folder(spark, "replay")
+        pending, inbox = Folder(spark, f"{root}/pending"), Folder(spark, f"{root}/inbox")
+        stage(pending.path)
+        inbox.create()
+        names = sorted(pending.names(f"{_BATCH}=*"), key=lambda name: int(name.partition("=")[2]))
+        for name in names:
+            Folder(spark, f"{pending.path}/{name}").move_to(Folder(spark, f"{inbox.path}/{name}"))
+            job.run(open_stream(inbox.path), spark.sparkContext.defaultParallelism)

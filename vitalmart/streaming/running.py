@@ -5,6 +5,10 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from vitalmart.sources.files import Folder
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class StreamingJob(ABC):
     """Keeps tables under ``path`` current from a stream, with its progress saved beside them.
@@ -18,29 +22,33 @@ class StreamingJob(ABC):
         self.spark = spark
         self.path = path
         self.interval = interval
+        self._progress = Folder(spark, f"{path}/_progress")
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The job's main table as it is stored now."""
+
+    def has_progress(self) -> bool:
+        """Whether a job has been started with this path before."""
+        return self._progress.exists()
 
     def start(self, stream: DataFrame, state_partitions: int | None = None) -> list[StreamingQuery]:
         """Start the job's queries on the stream.
 
-        The first start fixes the number of state partitions for good, by default at one per core.
-        Each of them commits a file with every batch, so a session's setting for batch shuffles is
-        usually far too high.
+        The first start fixes the number of state partitions for good. Spark takes it from the
+        session's shuffle partitions unless ``state_partitions`` is given. Each partition commits a
+        file with every batch, so a number that suits batch jobs is usually far too high.
         """
-        options, name = self.spark.conf, "spark.sql.shuffle.partitions"
-        for_batches = options.get(name)
-        options.set(name, state_partitions or self.spark.sparkContext.defaultParallelism)
+        for_batches = self.spark.conf.get(_SHUFFLE_PARTITIONS)
+        self.spark.conf.set(_SHUFFLE_PARTITIONS, state_partitions or for_batches)
         try:
             return self._start_queries(stream)
         finally:
-            options.set(name, for_batches)
-
-    @abstractmethod
-    def read(self) -> DataFrame:
-        """The job's main table as it is stored now."""
+            self.spark.conf.set(_SHUFFLE_PARTITIONS, for_batches)
 
-    def run(self, stream: DataFrame) -> None:
+    def run(self, stream: DataFrame, state_partitions: int | None = None) -> None:
         """Start the job and wait for it to end. If one of its queries fails, all are stopped."""
-        queries = self.start(stream)
+        queries = self.start(stream, state_partitions)
         try:
             while not all([query.awaitTermination(1) for query in queries]):
                 continue
@@ -55,4 +63,4 @@ class StreamingJob(ABC):
     def _writer(self, stream: DataFrame, name: str, mode: str = "append") -> DataStreamWriter:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.path}/_progress/{name}")
+        return writer.option("checkpointLocation", f"{self._progress.path}/{name}")
