@@ -1,14 +1,18 @@
 """Comparing results with each other and with DuckDB statements."""
 
 from collections import Counter
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
+Rows = DataFrame | pa.Table
+
 
 def run_sql(statement: str, data_dir) -> pa.Table:
     """Run a statement in this process, with a view for each table of the folder."""
@@ -19,28 +23,47 @@ def run_sql(statement: str, data_dir) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def bag(frame: DataFrame) -> Counter:
+def sql_pandas(statement: str, data_dir) -> pd.DataFrame:
+    """``run_sql``, for working out an expected result with pandas."""
+    return run_sql(statement, data_dir).to_pandas()
+
+
+def result_of(query: str, *tables: str):
+    """Marks a test to get the ``result`` of a ready-made query on each of these tables."""
+    return pytest.mark.parametrize("query, tables", [(query, name) for name in tables])
+
+
+def bag(rows: Rows) -> Counter:
     """The rows as a multiset of tuples."""
-    return Counter(map(tuple, frame.collect()))
+    return Counter(tuple(row.values()) for row in _arrow(rows).to_pylist())
 
 
-def pandas(frame: DataFrame) -> pd.DataFrame:
+def pandas(rows: Rows) -> pd.DataFrame:
     """The rows for checking with NumPy; a null number becomes NaN."""
-    return frame.toArrow().to_pandas()
+    return _arrow(rows).to_pandas()
 
 
-def assert_rows(frame: DataFrame, expected: list[tuple]) -> None:
+def assert_rows(rows: Rows, expected: Iterable[tuple]) -> None:
     """Exactly these rows, each as often as it is listed, in any order."""
-    assert bag(frame) == Counter(expected)
+    assert bag(rows) == Counter(expected)
 
 
-def assert_matches_sql(frame: DataFrame, statement: str, data_dir) -> None:
-    """The frame holds what the statement gives on the tables of the folder."""
-    assert_same_table(frame.toArrow(), run_sql(statement, data_dir))
+def assert_same_figures(rows: Rows, expected: Iterable[tuple], tolerance: float = 1e-9) -> None:
+    """``assert_rows`` for at least one row, with doubles that may differ by the tolerance."""
+    actual = _arrow(rows)
+    named = [dict(zip(actual.column_names, row, strict=True)) for row in expected]
+    assert named
+    assert_same_table(actual, pa.Table.from_pylist(named, actual.schema), tolerance)
 
 
-def assert_same_table(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-9) -> None:
+def assert_matches_sql(rows: Rows, statement: str, data_dir) -> None:
+    """The rows are what the statement gives on the tables of the folder."""
+    assert_same_table(rows, run_sql(statement, data_dir))
+
+
+def assert_same_table(actual: Rows, expected: Rows, tolerance: float = 1e-9) -> None:
     """Same column names, types and rows, in any order; doubles may differ by the tolerance."""
+    actual, expected = _arrow(actual), _arrow(expected)
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
@@ -55,6 +78,10 @@ def assert_same_table(actual: pa.Table, expected: pa.Table, tolerance: float = 1
             assert ours.equals(theirs), f"{name} differs"
 
 
+def _arrow(rows: Rows) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
 def _in_order(table: pa.Table) -> pa.Table:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first])

@@ -1,13 +1,19 @@
 """The session and the data folders that all tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from operator import itemgetter
 
 import pytest
 
 from tests import awkward
 from tests.rows import LAYOUTS, write_tables
+from vitalmart.queries.catalog import all_queries
 from vitalmart.session import session_builder
 
+# These queries end before the JVM's optimizing compiler could pay for itself.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,10 +23,7 @@ def spark(tmp_path_factory):
         .master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        # These queries end before the JVM's optimizing compiler could pay for itself.
-        .config(
-            "spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-        )
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -44,15 +47,28 @@ def data(tmp_path_factory):
     }
 
 
-@pytest.fixture
-def set_option(spark):
-    """Sets session options for the length of one test."""
-    before = {}
+@pytest.fixture(scope="session")
+def running_queries(request, spark, data):
+    """Runs the queries of all selected tests ahead of them, since one leaves most cores idle."""
+    queries = all_queries()
+
+    def run(query, tables):
+        return queries[query](spark, data[tables]).toArrow()
 
-    def set_one(name, value):
-        before.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
+    tests = [test for test in request.session.items if "result" in test.fixturenames]
+    cases = dict.fromkeys(itemgetter("query", "tables")(test.callspec.params) for test in tests)
+    threads = ThreadPoolExecutor(5)
+    yield {case: threads.submit(run, *case) for case in cases}
+    threads.shutdown(cancel_futures=True)
 
-    yield set_one
-    for name, value in before.items():
-        spark.conf.set(name, value)
+
+@pytest.fixture(scope="session", autouse=True)
+def start_queries_early(request):
+    if any("result" in test.fixturenames for test in request.session.items):
+        request.getfixturevalue("running_queries")
+
+
+@pytest.fixture
+def result(running_queries, query, tables):
+    """What a ready-made query gives on some tables, for tests that are marked ``result_of``."""
+    return running_queries[query, tables].result()

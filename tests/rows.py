@@ -92,6 +92,12 @@ def frame(spark, columns, rows):
     return spark.createDataFrame(_arrow(layout, [dict(zip(layout, row)) for row in rows]))
 
 
+def area_values(spark, areas):
+    """The series of one question, from a value per year for each area."""
+    rows = [(area, "Q", *point) for area, values in areas.items() for point in values.items()]
+    return frame(spark, "LocationID bigint, Question string, YearStart int, AreaValue double", rows)
+
+
 def write_tables(folder, tables):
     """Store lists of dictionaries as input tables and return their folder."""
     for name, rows in tables.items():

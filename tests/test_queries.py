@@ -1,39 +1,21 @@
 """Every ready-made query on ordinary, awkward and empty tables, against its SQL if it has any."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
-from tests.compare import assert_same_table, run_sql
+from tests.compare import assert_matches_sql
 from vitalmart.queries.catalog import all_queries, sql_statement
 
-QUERIES = all_queries()
-WITH_SQL = [name for name, query in QUERIES.items() if sql_statement(query)]
-WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
-
-
-@pytest.fixture(scope="module")
-def outcomes(request, spark, data):
-    """Runs the queries of the selected tests several at a time, as one leaves most cores idle."""
-
-    def run(name, tables):
-        return QUERIES[name](spark, data[tables]).toArrow()
-
-    cases = [test.callspec.params for test in request.session.items if test.path == request.path]
-    threads = ThreadPoolExecutor(6)
-    yield {(case["name"], case["tables"]): threads.submit(run, **case) for case in cases}
-    threads.shutdown(cancel_futures=True)
+STATEMENTS = {name: sql_statement(query) for name, query in all_queries().items()}
 
 
 @pytest.mark.parametrize("tables", ["medium", "awkward", "empty"])
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(outcomes, data, name, tables):
-    expected = run_sql(sql_statement(QUERIES[name]), data[tables])
-    assert_same_table(outcomes.pop((name, tables)).result(), expected)
-    assert tables == "empty" or expected.num_rows > 0
+@pytest.mark.parametrize("query", [name for name, sql in STATEMENTS.items() if sql])
+def test_query_matches_its_sql(result, data, query, tables):
+    assert_matches_sql(result, STATEMENTS[query], data[tables])
+    assert tables == "empty" or result.num_rows > 0
 
 
 @pytest.mark.parametrize("tables", ["empty"])
-@pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_query_without_sql_gives_no_rows_for_none(outcomes, name, tables):
-    assert outcomes.pop((name, tables)).result().num_rows == 0
+@pytest.mark.parametrize("query", [name for name, sql in STATEMENTS.items() if not sql])
+def test_query_without_sql_gives_no_rows_for_none(result):
+    assert result.num_rows == 0

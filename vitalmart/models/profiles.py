@@ -62,8 +62,10 @@ def profile_clusters(
     training = vectors.repartition(math.ceil(areas / _AREAS_PER_TASK), "LocationID")
     training = training.sortWithinPartitions("LocationID").persist()
     try:
-        learners = [KMeans(k=clusters, seed=seed + n, maxIter=50, tol=1e-3) for n in range(starts)]
-        models = side_by_side(rows.sparkSession, [partial(k.fit, training) for k in learners])
+        # The default solver fails when there are fewer distinct profiles than clusters.
+        learner = partial(KMeans, k=clusters, maxIter=50, tol=1e-3, solver="row")
+        fits = [partial(learner(seed=seed + start).fit, training) for start in range(starts)]
+        models = side_by_side(rows.sparkSession, fits)
     finally:
         training.unpersist()
     best = min(models, key=lambda model: round(model.summary.trainingCost / areas, 9))

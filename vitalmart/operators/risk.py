@@ -2,11 +2,9 @@
 
 The pairs of an area and year are the product of its two sides, so they grow quadratically. Only
 ``pair_rows`` produces them. Counts, correlations and coverage all follow from ``side_summary``,
-which takes one scan and one shuffle.
+which takes one scan and is reduced before it is shuffled.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +19,8 @@ PAIR_KEY = ["LocationID", "LocationAbbr", "YearStart"]
 TOPIC_PAIR = ["RiskTopic", "ConditionTopic"]
 STATE_TOPIC_PAIR = ["LocationAbbr", *TOPIC_PAIR]
 
+_DESCRIPTION = {"N": F.count, "Mean": F.avg, "Var": F.var_pop, "Min": F.min, "Max": F.max}
+
 
 def is_risk(settings: Settings = DEFAULTS) -> Column:
     """True for a measured row of a risk topic whose question holds one of the risk terms."""
@@ -48,16 +48,22 @@ def condition_rows(observations: DataFrame, settings: Settings = DEFAULTS) -> Da
 def side_summary(observations: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per area, state and year that has risk or condition rows.
 
-    ``RiskRows`` and ``ConditionRows`` count them. ``Risks`` and ``Conditions`` hold the count,
-    mean, variance and extremes of each topic in the settings, so their length is fixed.
+    ``RiskRows`` and ``ConditionRows`` count them. ``Risks`` and ``Conditions`` list the count,
+    mean, variance and extremes of each topic, so the settings bound their length.
     """
-    sides = _both_sides(observations, settings)
-    return sides.groupBy(PAIR_KEY).agg(
-        F.count("RiskValue").alias("RiskRows"),
-        F.count("ConditionValue").alias("ConditionRows"),
-        _per_topic("RiskValue", settings.risk_topics).alias("Risks"),
-        _per_topic("ConditionValue", settings.condition_topics).alias("Conditions"),
+    risk = is_risk(settings)
+    per_topic = (
+        observations.where(is_condition(settings) | risk)
+        .groupBy(*PAIR_KEY, "Topic", risk.alias("IsRisk"))
+        .agg(*[aggregate("DataValue").alias(name) for name, aggregate in _DESCRIPTION.items()])
     )
+    sides = {"Risk": F.col("IsRisk"), "Condition": F.col("Topic").isin(*settings.condition_topics)}
+    topic = F.struct("Topic", *_DESCRIPTION)
+    measures = []
+    for side, belongs in sides.items():
+        measures.append(F.sum(F.when(belongs, F.col("N")).otherwise(0)).alias(f"{side}Rows"))
+        measures.append(F.collect_list(F.when(belongs, topic)).alias(f"{side}s"))
+    return per_topic.groupBy(PAIR_KEY).agg(*measures)
 
 
 def pair_rows(
@@ -157,31 +163,6 @@ def _side_rows(rows: DataFrame, side: str) -> DataFrame:
     )
 
 
-def _both_sides(observations: DataFrame, settings: Settings) -> DataFrame:
-    risk, condition = is_risk(settings), is_condition(settings)
-    return observations.where(condition | risk).select(
-        *PAIR_KEY,
-        "Topic",
-        F.when(risk, F.col("DataValue")).alias("RiskValue"),
-        F.when(condition, F.col("DataValue")).alias("ConditionValue"),
-    )
-
-
-def _per_topic(value: str, topics: Sequence[str]) -> Column:
-    def describe(topic: str) -> Column:
-        own = F.when(F.col("Topic") == topic, F.col(value))
-        return F.struct(
-            F.lit(topic).alias("Topic"),
-            F.count(own).alias("N"),
-            F.avg(own).alias("Mean"),
-            F.var_pop(own).alias("Var"),
-            F.min(own).alias("Min"),
-            F.max(own).alias("Max"),
-        )
-
-    return F.array(*map(describe, dict.fromkeys(topics)))
-
-
 def _pair_summaries(summary: DataFrame) -> DataFrame:
     """Moments of the pairs of each key and topic pair.
 
@@ -192,9 +173,7 @@ def _pair_summaries(summary: DataFrame) -> DataFrame:
     return (
         summary.where(all_present(*PAIR_KEY))
         .withColumn("Risk", F.explode("Risks"))
-        .where("Risk.N > 0")
         .withColumn("Condition", F.explode("Conditions"))
-        .where("Condition.N > 0")
         .select(
             *PAIR_KEY,
             F.col("Risk.Topic").alias("RiskTopic"),
