@@ -10,6 +10,7 @@ import random
 from datetime import timedelta
 
 from tests.rows import HEADER, csv_line, hour
+from vitalmart.functions.csv_fields import BYTE_ORDER_MARK
 from vitalmart.sources.schemas import MEASUREMENT_KEY, OBSERVATIONS
 
 YEARS = range(2014, 2024)
@@ -58,7 +59,8 @@ def _state(area):
 
 
 def _observation(chance, area, question, year, group):
-    value = round(8 + area % 11 + (year - 2014) * 0.3 + chance.gauss(0, 1), chance.choice([1, 2, 3]))
+    level = 8 + area % 11 + (year - 2014) * 0.3
+    value = round(level + chance.gauss(0, 1), chance.choice([1, 2, 3]))
     row = {
         "YearStart": year,
         "LocationID": area,
@@ -127,7 +129,7 @@ def _export_lines(chance, observations):
 
     files = {
         -1: [HEADER, *map(line, observations[:300])],
-        0: ["﻿" + HEADER, *map(line, observations[300:2000])],
+        0: [BYTE_ORDER_MARK + HEADER, *map(line, observations[300:2000])],
         4: [HEADER],
         5: [None, *map(line, observations[2000:2100])],
         2**40: ['"YearStart",,LocationAbbr', *map(line, observations[2100:2200])],

@@ -33,6 +33,13 @@ def result_of(query: str, *tables: str):
     return pytest.mark.parametrize("query, tables", [(query, name) for name in tables])
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as ``explain("formatted")`` prints it."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(
+        rows._jdf.queryExecution(), "formatted"
+    )
+
+
 def bag(rows: Rows) -> Counter:
     """The rows as a multiset of tuples."""
     return Counter(tuple(row.values()) for row in _arrow(rows).to_pylist())

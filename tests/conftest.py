@@ -7,6 +7,7 @@ from operator import itemgetter
 import pytest
 
 from tests import awkward
+from tests.compare import plan_of
 from tests.rows import LAYOUTS, write_tables
 from vitalmart.queries.catalog import all_queries
 from vitalmart.session import session_builder
@@ -53,9 +54,10 @@ def running_queries(request, spark, data):
     queries = all_queries()
 
     def run(query, tables):
-        return queries[query](spark, data[tables]).toArrow()
+        rows = queries[query](spark, data[tables])
+        return plan_of(rows), rows.toArrow()
 
-    tests = [test for test in request.session.items if "result" in test.fixturenames]
+    tests = [test for test in request.session.items if "running_queries" in test.fixturenames]
     cases = dict.fromkeys(itemgetter("query", "tables")(test.callspec.params) for test in tests)
     threads = ThreadPoolExecutor(5)
     yield {case: threads.submit(run, *case) for case in cases}
@@ -64,11 +66,19 @@ def running_queries(request, spark, data):
 
 @pytest.fixture(scope="session", autouse=True)
 def start_queries_early(request):
-    if any("result" in test.fixturenames for test in request.session.items):
+    if any("running_queries" in test.fixturenames for test in request.session.items):
         request.getfixturevalue("running_queries")
 
 
 @pytest.fixture
 def result(running_queries, query, tables):
     """What a ready-made query gives on some tables, for tests that are marked ``result_of``."""
-    return running_queries[query, tables].result()
+    _, rows = running_queries[query, tables].result()
+    return rows
+
+
+@pytest.fixture
+def plan(running_queries, query, tables):
+    """Like ``result``, but the physical plan of the query's last step."""
+    text, _ = running_queries[query, tables].result()
+    return text

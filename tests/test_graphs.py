@@ -9,6 +9,7 @@ import pytest
 
 from tests.compare import assert_rows, assert_same_figures, result_of, sql_pandas
 from tests.rows import frame, observations, table
+from vitalmart.limits import EDGES_PER_TASK
 from vitalmart.operators import graph, spatial
 from vitalmart.queries import sql_parts as sql
 
@@ -72,8 +73,10 @@ def test_components_with_a_long_path_a_hub_and_layers(spark, edges_per_task):
     neighbors = neighbors_of(((layer, here), (layer, there)) for layer, here, there in edges)
     expected = {frozenset().union(*rings_around([node], neighbors)) for node in neighbors}
 
-    rows = frame(spark, "Layer string, Source bigint, Target bigint", edges)
-    labelled = graph.connected_components(rows, edges_per_task).collect()
+    session = spark.newSession()
+    session.conf.set(EDGES_PER_TASK.option, edges_per_task)
+    rows = frame(session, "Layer string, Source bigint, Target bigint", edges)
+    labelled = graph.connected_components(rows).collect()
     found = defaultdict(set)
     for row in labelled:
         found[row.Layer, row.Root].add((row.Layer, row.Node))

@@ -1,43 +1,125 @@
-"""The paths that only very large groups take, reached here by lowering their thresholds."""
+"""The paths that only very large tables and groups take, reached here by lowering the limits."""
 
 import random
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_matches_sql, assert_rows, bag
+from tests.compare import assert_rows, assert_same_table, bag, plan_of
 from tests.rows import frame
-from vitalmart.operators import associations, ordered, outliers, revisions, risk, spatial
+from vitalmart.limits import BROADCAST_BYTES, EDGES_PER_TASK, PAIRS_PER_TASK, ROWS_PER_GROUP
+from vitalmart.operators import ordered
 from vitalmart.operators.pairing import many_to_many
-from vitalmart.queries.catalog import all_queries, sql_statement
-from vitalmart.sources import tables
-from vitalmart.sources.scratch import materialize
-
-
-@pytest.fixture(scope="module")
-def scattered(spark):
-    """A session that spreads small data like large: no broadcasts and no merging of partitions."""
+from vitalmart.queries.catalog import all_queries
+from vitalmart.skew import hot_groups, lookup
+
+# Queries with a column that their final plan has only if it takes the path for hot keys. Those
+# that return a stored table leave no such trace.
+TRACES = {
+    "burden_index": "_Salt",
+    "condition_risk_filled": "_Salt",
+    "conflicting_measurements": "_Salt",
+    "fact_risk_condition_pairs": "_LeftStrip",
+    "gold_csv_export": "",
+    "hotspot_clusters": "_Salt",
+    "lagged_risk_correlation": "_Salt",
+    "location_successors": "_Salt",
+    "next_year_forecast": "_Salt",
+    "observation_validation": "",
+    "observations_merge": "",
+    "quality_disparities_report": "_Salt",
+    "revision_history": "",
+    "risk_quintile_gradient": "SortMergeJoin",
+    "small_area_shrinkage": "_Salt",
+    "state_trends_refresh": "",
+    "stratified_review_sample": "_Salt",
+    "stream_value_jumps": "",
+    "subgroup_significance": "_Salt",
+    "value_outliers": "_Salt",
+    "withheld_value_imputation": "_Salt",
+}
+
+
+def session_with(spark, limits):
+    """A session with these limits that keeps small partitions apart, as it would large ones."""
     session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    for limit, value in limits.items():
+        session.conf.set(limit.option, value)
     return session
 
 
-@pytest.fixture
-def awkward(scattered, data):
-    return tables.observations(scattered, data["awkward"])
-
+def rows_and_busiest_share(rows):
+    """The rows, and the share of them that the busiest task of the last stage made."""
+    found = list(bag(rows.withColumn("Task", F.spark_partition_id())).elements())
+    busiest = max(Counter(row[-1] for row in found).values())
+    return Counter(row[:-1] for row in found), busiest / len(found)
 
-@pytest.fixture
-def assert_like_query(data):
-    def check(rows, query):
-        assert_matches_sql(rows, sql_statement(all_queries()[query]), data["awkward"])
 
-    return check
+@pytest.fixture(scope="module")
+def under_low_limits(spark, data):
+    limits = {BROADCAST_BYTES: 0, ROWS_PER_GROUP: 4, PAIRS_PER_TASK: 3000, EDGES_PER_TASK: 4}
+
+    def run(query):
+        rows = all_queries()[query](session_with(spark, limits), data["awkward"])
+        return rows.toArrow(), plan_of(rows)
+
+    threads = ThreadPoolExecutor(4)
+    yield {query: threads.submit(run, query) for query in TRACES}
+    threads.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("query, tables", [(query, "awkward") for query in TRACES])
+def test_limits_change_the_method_and_not_the_result(under_low_limits, query, result):
+    rows, plan = under_low_limits[query].result()
+    assert_same_table(rows, result)
+    assert TRACES[query] in plan
+
+
+@pytest.mark.parametrize("null_safe", [False, True])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_lookup_gives_what_a_plain_join_gives(spark, how, null_safe):
+    session = session_with(spark, {BROADCAST_BYTES: 0, ROWS_PER_GROUP: 10})
+    keys = ["hot", "hot and absent", None] * 40 + ["rare", "absent"]
+    entries = [("hot", 1), ("hot", 2), (None, 3), ("rare", 4), ("unused", 5)]
+    expected = []
+    for key in keys:
+        found = [entry for entry in entries if entry[0] == key and (key or null_safe)]
+        expected += {
+            "inner": found,
+            "left": found or [(key, None)],
+            "left_semi": [(key,)] if found else [],
+            "left_anti": [] if found else [(key,)],
+        }[how]
+    rows = frame(session, "Key string", zip(keys))
+    table = frame(session, "Key string, Value int", entries)
+    assert_rows(lookup(rows, table, ["Key"], how, null_safe), expected)
+
+
+def test_copies_of_one_row_are_shared_among_the_tasks_of_a_lookup(spark):
+    session = session_with(spark, {BROADCAST_BYTES: 0, ROWS_PER_GROUP: 1000})
+    rows = session.range(6400, numPartitions=16).selectExpr("if(id % 10 = 0, id, 0) AS id")
+    found, busiest = rows_and_busiest_share(lookup(rows, session.range(6400), ["id"]))
+    assert found == bag(rows)
+    assert busiest < 0.4
+
+
+def test_a_table_is_broadcast_by_its_uncompressed_size(spark):
+    session = session_with(spark, {BROADCAST_BYTES: 100_000})
+
+    def plan(text_length):
+        table = session.range(100).withColumn("Text", F.repeat(F.lit("a"), text_length))
+        return plan_of(lookup(session.range(1000), table, ["id"]))
+
+    assert "BroadcastHashJoin" in plan(500)
+    assert "Broadcast" not in plan(1500)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert "Broadcast" not in plan(500)
 
 
-def test_scans_are_stitched_across_the_blocks_of_hot_groups(scattered):
+def test_scans_are_stitched_across_the_blocks_of_hot_groups(spark):
     chance = random.Random(0)
     sizes = {"busy": 300, None: 200, "quiet": 5, "single": 1}
     groups = {key: [chance.randrange(-9, 10) for _ in range(size)] for key, size in sizes.items()}
@@ -48,10 +130,12 @@ def test_scans_are_stitched_across_the_blocks_of_hot_groups(scattered):
             zip(values, [None, *values], [*values[1:], None])
         )
     ]
+    session = session_with(spark, {ROWS_PER_GROUP: 50})
     shuffled = chance.sample([row[:3] for row in expected], len(expected))
-    rows = frame(scattered, "Key string, Place int, Value bigint", shuffled)
-    hot = ordered.hot_groups(rows, ["Key"], rows_per_group=50)
+    rows = frame(session, "Key string, Place int, Value bigint", shuffled)
+    hot = hot_groups(rows, ["Key"])
     assert_rows(hot, [("busy",), (None,)])
+    assert_rows(hot_groups(rows, ["Key"], most=1), [("busy",)])
     scans = {
         "Before": ordered.sum_before("Value"),
         "All": ordered.sum_of_all("Value"),
@@ -62,47 +146,18 @@ def test_scans_are_stitched_across_the_blocks_of_hot_groups(scattered):
 
 
 @pytest.mark.parametrize("distinct_values", [1, 1000])
-def test_the_pairs_of_one_key_are_all_made_and_shared_among_tasks(scattered, distinct_values):
+def test_the_pairs_of_one_key_are_all_made_and_shared_among_tasks(spark, distinct_values):
+    session = session_with(spark, {PAIRS_PER_TASK: 1000})
     sizes = [("hot", 120, 150), ("light", 2, 3), ("alone", 900, 0), (None, 400, 400)]
     left = [(key, n % distinct_values) for key, size, _ in sizes for n in range(size)]
     right = [(key, n % distinct_values) for key, _, size in sizes for n in range(size)]
     pairs = many_to_many(
-        frame(scattered, "Key string, Left int", left),
-        frame(scattered, "Key string, Right int", right),
+        frame(session, "Key string, Left int", left),
+        frame(session, "Key string, Right int", right),
         ["Key"],
-        frame(scattered, "Key string, LeftRows bigint, RightRows bigint", sizes),
-        pairs_per_task=1000,
+        frame(session, "Key string, LeftRows bigint, RightRows bigint", sizes),
     )
-    found = list(bag(pairs.withColumn("Task", F.spark_partition_id())).elements())
+    found, busiest = rows_and_busiest_share(pairs)
     expected = [(key, a, b) for key, a in left for other, b in right if key and key == other]
-    assert Counter(row[:3] for row in found) == Counter(expected)
-    assert max(Counter(row[3] for row in found).values()) < len(found) / 4
-
-
-def test_risk_pairs_on_a_grid(awkward, assert_like_query):
-    pairs = risk.pair_rows(awkward, materialize(risk.side_summary(awkward)), pairs_per_task=3000)
-    assert "Strip" in pairs._jdf.queryExecution().analyzed().toString()
-    assert_like_query(pairs, "fact_risk_condition_pairs")
-
-
-def test_medians_in_blocks(awkward, assert_like_query):
-    assert_like_query(outliers.value_outliers(awkward, rows_per_group=25), "value_outliers")
-
-
-def test_ranks_in_blocks(awkward, assert_like_query):
-    means = materialize(associations.topic_means(awkward))
-    lagged = associations.lagged_correlations(means, rows_per_group=50)
-    assert_like_query(lagged, "lagged_risk_correlation")
-    gradient = associations.quintile_gradient(means, rows_per_group=10)
-    assert_like_query(gradient, "risk_quintile_gradient")
-
-
-def test_history_in_blocks(scattered, data, assert_like_query):
-    feed = tables.revisions(scattered, data["awkward"])
-    assert_like_query(revisions.version_history(feed, rows_per_group=50), "revision_history")
-
-
-def test_belts_that_span_tasks(scattered, data, awkward, assert_like_query):
-    borders = tables.borders(scattered, data["awkward"])
-    belts = spatial.hotspot_clusters(awkward, borders, edges_per_task=4)
-    assert_like_query(belts, "hotspot_clusters")
+    assert found == Counter(expected)
+    assert busiest < 0.25

@@ -79,7 +79,7 @@ def test_an_upsert_rewrites_only_its_partitions_and_can_empty_one(spark, tmp_pat
     untouched = data_files(tmp_path / "table" / "Year=2020")
 
     changed = frame(spark, layout, [("a", None, 2021), (None, 2, None), ("b", 3, 2022)])
-    stored.upsert(changed, changed.where(F.isnotnull("Value")), ["Key", "Year"])
+    stored.upsert(changed, ["Key", "Year"], deleted=F.isnull("Value"))
     stored.create_once(changed)
     assert_rows(stored.read(), [("a", 1, 2020), (None, 2, None), ("b", 3, 2022)])
     assert data_files(tmp_path / "table" / "Year=2020") == untouched

@@ -35,10 +35,10 @@ def deliver(spark, tmp_path):
 
 def crash_before_last_commit(job):
     """Make the job repeat its last batch, as if it had died just after writing its tables."""
-    for commits in Path(job.path).glob("_progress/*/commits"):
-        last = max(commits.glob("[0-9]*"))
-        for file in commits.glob(f"*{last.name}*"):
-            file.unlink()
+    commits = Path(job.path, "_progress", "commits")
+    last = max(commits.glob("[0-9]*"))
+    for file in commits.glob(f"*{last.name}*"):
+        file.unlink()
 
 
 def test_each_file_is_ingested_once(spark, tmp_path, path):
@@ -64,6 +64,21 @@ def test_figures_for_old_years_still_move_their_averages(spark, path, deliver):
         replay_rows(job, first)
 
 
+def test_with_an_interval_a_job_keeps_running_and_leaves_the_session_alone(spark, tmp_path, path):
+    session, inbox = spark.newSession(), str(tmp_path / "inbox")
+    job, rows = LiveStateTrends(session, path, interval="100 milliseconds"), observations(spark, {})
+    rows.write.parquet(inbox)
+    query = job.start(stream_inbox(session, inbox, rows.schema), state_partitions=1)
+    try:
+        query.processAllAvailable()
+        rows.write.mode("append").parquet(inbox)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(job.read().select("RecordCount"), [(2,)])
+    assert session.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_alerts_are_raised_updated_and_cleared(spark, path, deliver):
     places = table(spark, "places", [{"LocationID": 1, "LocationName": "Alder", "StateAbbr": "AA"}])
     job = MissingValueMonitor(spark, path, places)

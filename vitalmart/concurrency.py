@@ -1,8 +1,10 @@
 """Submitting independent Spark jobs at once."""
 
+import threading
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,9 +19,20 @@ def side_by_side(spark: SparkSession, jobs: Sequence[Callable[[], Result]]) -> l
     They inherit the caller's job group and scratch scope. All of them run to their end before the
     first failure is raised.
     """
-    with ThreadPoolExecutor(len(jobs)) as threads:
+    with ThreadPoolExecutor(len(jobs) or 1) as threads:
         running = [
             threads.submit(copy_context().run, inheritable_thread_target(spark)(job))
             for job in jobs
         ]
     return [job.result() for job in running]
+
+
+def once(job: Callable[[], Result]) -> Callable[[], Result]:
+    """A job that runs on its first call. Other threads wait for that run and share its result."""
+    lock, remembered = threading.Lock(), cache(job)
+
+    def run() -> Result:
+        with lock:
+            return remembered()
+
+    return run

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from vitalmart.operators.series import SERIES
+from vitalmart.skew import lookup
 from vitalmart.sources.scratch import materialize
 
 
@@ -47,7 +48,7 @@ def forecast_year(
     drifts = levels.groupBy("Question").agg(
         F.expr("coalesce(try_divide(sum(Rise), sum(Run)), 0) AS Drift")
     )
-    return levels.join(drifts, "Question").selectExpr(
+    return lookup(levels, drifts, ["Question"]).selectExpr(
         *SERIES,
         "HistoryYears",
         "LastValue",

@@ -4,15 +4,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from vitalmart.functions.columns import all_present
 from vitalmart.functions.text import folded
 from vitalmart.operators.series import QUESTION_YEAR, SERIES, SERIES_YEAR
-from vitalmart.sources.scratch import materialize, materialize_measured
+from vitalmart.skew import lookup
+from vitalmart.sources.scratch import materialize_measured
 
-CELL = [*SERIES_YEAR, "StratificationCategory1", "Stratification1"]
+_LABELS = ["StratificationCategory1", "Stratification1"]
+_GROUP = ["Question", *_LABELS]
 
-_GROUP = ["Question", "Category", "Group"]
+CELL = [*SERIES_YEAR, *_LABELS]
 
 # No cell counts as further from its group's level than this, in units of that level.
 _LARGEST_RESIDUAL = 1.5
@@ -28,26 +31,20 @@ def impute_cells(observations: DataFrame, test_every: int = 10) -> DataFrame:
     """
     every = F.lit(test_every)
     is_test = (F.pmod("LocationID", every) + F.pmod("YearStart", every)) % test_every == 0
+    known = F.when(~is_test, F.col("Actual"))
+    complete = observations.where(all_present(*CELL))
     cells, (mean, size) = materialize_measured(
-        observations.where(all_present(*CELL))
-        .groupBy(CELL)
-        .agg(F.avg("DataValue").alias("Actual"))
-        .withColumns(
-            {
-                "Known": F.when(~is_test, F.col("Actual")),
-                "Category": folded("StratificationCategory1"),
-                "Group": folded("Stratification1"),
-            }
-        ),
-        F.array(F.avg("Known"), F.avg(F.abs("Known"))),
+        complete.groupBy(CELL).agg(F.avg("DataValue").alias("Actual")),
+        F.array(F.avg(known), F.avg(F.abs(known))),
     )
-    cells = cells.join(_group_levels(cells, mean or 0.0, size or 0.0), _GROUP)
+    cells = cells.withColumn("Known", known)
+    cells = lookup(cells, _group_levels(cells, mean or 0.0, size or 0.0), _GROUP)
 
     limit = F.lit(_LARGEST_RESIDUAL)
     relative = F.try_divide(F.col("Known") - F.col("Level"), "Scale")
     residual = F.when(F.isnotnull(relative), F.greatest(F.least(relative, limit), -limit))
-    years = materialize(_effect(cells, QUESTION_YEAR, residual, "YearEffect", prior_cells=20))
-    cells = cells.join(years, QUESTION_YEAR)
+    years = _effect(cells, QUESTION_YEAR, residual, "YearEffect", prior_cells=20)
+    cells = lookup(cells, years, QUESTION_YEAR)
     areas = _effect(cells, SERIES, residual - F.col("YearEffect"), "AreaEffect", prior_cells=0.5)
     return (
         cells.where(F.isnull("Known"))
@@ -59,18 +56,15 @@ def impute_cells(observations: DataFrame, test_every: int = 10) -> DataFrame:
 def _group_levels(cells: DataFrame, overall_mean: float, overall_size: float) -> DataFrame:
     """Mean and mean magnitude per group; without training cells, its question's or everyone's."""
     sums = F.sum("Known"), F.sum(F.abs("Known")), F.count("Known")
-    groups = cells.groupBy(_GROUP).agg(*sums).toDF(*_GROUP, "Total", "Size", "Cells")
-    questions = groups.groupBy("Question").agg(
-        F.expr("try_divide(sum(Total), sum(Cells)) AS WiderLevel"),
-        F.expr("try_divide(sum(Size), sum(Cells)) AS WiderScale"),
-    )
-    level = F.coalesce(F.try_divide("Total", "Cells"), "WiderLevel", F.lit(overall_mean))
-    scale = F.coalesce(F.try_divide("Size", "Cells"), "WiderScale", F.lit(overall_size))
-    return materialize(
-        groups.join(questions, "Question").select(
-            *_GROUP, level.alias("Level"), scale.alias("Scale")
-        )
-    )
+    spellings = cells.groupBy(_GROUP).agg(*sums).toDF(*_GROUP, "Total", "Size", "Cells")
+    pools = Window.partitionBy("Question", *map(folded, _LABELS)), Window.partitionBy("Question")
+
+    def mean(total: str, overall: float) -> Column:
+        pooled = [F.try_divide(F.sum(total).over(by), F.sum("Cells").over(by)) for by in pools]
+        return F.coalesce(*pooled, F.lit(overall))
+
+    level, scale = mean("Total", overall_mean), mean("Size", overall_size)
+    return spellings.select(*_GROUP, level.alias("Level"), scale.alias("Scale"))
 
 
 def _effect(

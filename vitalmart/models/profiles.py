@@ -15,6 +15,7 @@ from vitalmart.concurrency import side_by_side
 from vitalmart.functions.columns import add_up, all_present
 from vitalmart.functions.stats import varies
 from vitalmart.operators.series import overall_percentages
+from vitalmart.skew import lookup
 from vitalmart.sources.scratch import materialize_measured
 
 PROFILE_TOPICS = ("Diabetes", "Cardiovascular Disease", "Obesity", "Smoking")
@@ -76,7 +77,7 @@ def profile_clusters(
     assigned = rows.withColumn("Distances", distances).withColumn("ClusterNo", nearest.cast("int"))
     means = assigned.groupBy("ClusterNo").agg(*[F.avg(f).alias(f"Mean{f}") for f in features])
     to_mean = _distance(features, [F.col(f"Mean{name}") for name in features])
-    return assigned.join(means, "ClusterNo").select(
+    return lookup(assigned, means, ["ClusterNo"]).select(
         "LocationID", "ClusterNo", to_mean.alias("Distance")
     )
 

@@ -15,6 +15,7 @@ from vitalmart.operators import moments, ordered
 from vitalmart.operators.risk import is_risk
 from vitalmart.operators.series import AREA_YEAR, overall_percentages
 from vitalmart.settings import DEFAULTS, Settings
+from vitalmart.skew import Sized, lookup, materialize_sized, materialize_with_hot_groups
 from vitalmart.sources.scratch import materialize
 
 _PAIR_MOMENTS = (
@@ -68,9 +69,7 @@ def condition_points(means: DataFrame) -> DataFrame:
     )
 
 
-def lagged_correlations(
-    means: DataFrame, max_lag: int = 3, rows_per_group: int = ordered.ROWS_PER_GROUP
-) -> DataFrame:
+def lagged_correlations(means: DataFrame, max_lag: int = 3) -> DataFrame:
     """Pearson and Spearman correlation of each condition with the risk some years earlier.
 
     Ranks are worked out on counts per distinct value, so the pairs themselves are never sorted.
@@ -84,17 +83,16 @@ def lagged_correlations(
 
     group, sides = ["ConditionTopic", "LagYears"], ["Risk", "Condition"]
     ladder = [*group, "Side"]
-    counts = materialize(
-        pairs.unpivot(group, sides, "Side", "Value").groupBy(*ladder, "Value").count()
+    counts, hot = materialize_with_hot_groups(
+        pairs.unpivot(group, sides, "Side", "Value").groupBy(*ladder, "Value").count(), ladder
     )
     below = {"Below": ordered.sum_before("count")}
-    hot = ordered.hot_groups(counts, ladder, rows_per_group)
-    ranks = ordered.scan_in_order(counts, ladder, ["Value"], below, hot)
+    ranks, size = materialize_sized(ordered.scan_in_order(counts, ladder, ["Value"], below, hot))
     for side in sides:
         own = ranks.where(F.col("Side") == side).selectExpr(
             *group, f"Value AS {side}", f"Below + (count + 1) / 2 AS {side}Rank"
         )
-        pairs = pairs.join(own, [*group, side])
+        pairs = lookup(pairs, Sized(own, size), [*group, side])
     return pairs.groupBy(group).agg(
         F.count("*").alias("N"),
         pearson("Risk", "Condition").alias("PearsonCorr"),
@@ -102,18 +100,19 @@ def lagged_correlations(
     )
 
 
-def quintile_gradient(means: DataFrame, rows_per_group: int = ordered.ROWS_PER_GROUP) -> DataFrame:
+def quintile_gradient(means: DataFrame) -> DataFrame:
     """Mean risk and disease level in each fifth of a year's areas; equal risks stay together."""
     level = ["YearStart", "Risk"]
-    means = materialize(means.where(all_present("Risk")).select(*level, "Conditions"))
+    means, hot = materialize_with_hot_groups(
+        means.where(all_present("Risk")).select(*level, "Conditions"), ["YearStart"]
+    )
     counts = means.groupBy(level).count()
     scans = {"Below": ordered.sum_before("count"), "Areas": ordered.sum_of_all("count")}
-    hot = ordered.hot_groups(counts, ["YearStart"], rows_per_group)
     fifths = ordered.scan_in_order(counts, ["YearStart"], ["Risk"], scans, hot).selectExpr(
         *level, "CAST(1 + (5 * Below) DIV Areas AS int) AS Quintile"
     )
     return (
-        condition_points(means.join(fifths, level))
+        condition_points(lookup(means, fifths, level))
         .groupBy("ConditionTopic", "YearStart", "Quintile")
         .agg(
             F.count("*").alias("AreaCount"),

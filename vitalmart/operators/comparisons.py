@@ -15,6 +15,8 @@ from vitalmart.functions.exact import difference, exact_sum, rounded_quotient
 from vitalmart.functions.stats import varies
 from vitalmart.operators.series import AREA_YEAR, QUESTION_YEAR, SERIES_YEAR, overall_rows
 from vitalmart.operators.trends import year_before
+from vitalmart.skew import lookup
+from vitalmart.sources.scratch import materialize
 
 AGE_GROUPS = ("18-44", "45-64", "65+")
 
@@ -123,6 +125,7 @@ def yearly_spread(values: DataFrame) -> DataFrame:
 
 def burden_index(values: DataFrame, indicators: DataFrame, min_scores: int = 5) -> DataFrame:
     """Each area's mean and worst standard score in a year, signed so that higher is sicker."""
+    values = materialize(values)
     direction = F.when(F.col("HigherIsWorse"), 1).otherwise(-1)
     scales = (
         yearly_spread(values)
@@ -131,7 +134,7 @@ def burden_index(values: DataFrame, indicators: DataFrame, min_scores: int = 5)
     )
     score = (F.col("AreaValue") - F.col("Mean")) / F.col("Unit")
     return (
-        values.join(scales, QUESTION_YEAR)
+        lookup(values, scales, QUESTION_YEAR)
         .groupBy(AREA_YEAR)
         .agg(
             F.count(score).alias("ScoreCount"),
@@ -150,7 +153,7 @@ def shrink_to_state(observations: DataFrame) -> DataFrame:
     """
     state = [*QUESTION_YEAR, "LocationAbbr"]
     width = F.col("HighConfidenceLimit") - F.col("LowConfidenceLimit")
-    areas = (
+    areas = materialize(
         overall_rows(observations, *state, "LocationID")
         .where(width > 0)
         .groupBy(*state, "LocationID")
@@ -163,7 +166,7 @@ def shrink_to_state(observations: DataFrame) -> DataFrame:
         F.avg("RawValue").alias("StateMean"),
         F.greatest(F.var_samp("RawValue") - F.avg("Noise"), F.lit(0.0)).alias("Signal"),
     )
-    return areas.join(states, state).selectExpr(
+    return lookup(areas, states, state).selectExpr(
         *state,
         "LocationID",
         "RawValue",

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from vitalmart.functions.columns import all_present
 from vitalmart.functions.exact import (
@@ -20,8 +21,8 @@ from vitalmart.functions.text import folded, quoted_name, standard_spelling
 from vitalmart.operators.star import STRATIFICATION_NAMES
 from vitalmart.operators.trends import year_before
 from vitalmart.settings import DEFAULTS, Settings
+from vitalmart.skew import lookup, materialize_sized
 from vitalmart.sources.schemas import OVERALL
-from vitalmart.sources.scratch import materialize
 
 PIVOT_KEY = ["Topic", "LocationAbbr", "YearStart"]
 
@@ -121,23 +122,21 @@ def consistency_report(
     ``group_totals`` already tells which sums have no overall figure, so the rest is an inner join
     that Spark can run where the rows lie.
     """
-    sums = (
-        totals.where(~_is_overall())
-        .groupBy(*PIVOT_KEY, _CATEGORY)
-        .agg(F.sum("Total").cast(TOTAL_TYPE).alias("Total"))
-    )
-    overall_means = (
-        totals.where(_is_overall())
-        .groupBy(PIVOT_KEY)
-        .agg(rounded_quotient("sum(Total)", "sum(Records)").alias("OverallValue"))
+    categories = totals.groupBy(*PIVOT_KEY, _CATEGORY).agg(
+        F.sum("Total").cast(TOTAL_TYPE).alias("Total"),
+        rounded_quotient("sum(Total)", "sum(Records)").alias("Mean"),
     )
+    overall_mean = F.max(F.when(_is_overall() & all_present(*PIVOT_KEY), F.col("Mean")))
     two_places = F.round("Total", 2)
-    in_hundredths = F.when(two_places == F.col("Total"), (two_places * 100).cast("long"))
-    compared = sums.join(overall_means, PIVOT_KEY, "left").withColumns(
-        {"SumSubgroups": F.col("Total").cast("double"), "Hundredths": in_hundredths}
-    )
+    compared = categories.withColumns(
+        {
+            "SumSubgroups": F.col("Total").cast("double"),
+            "Hundredths": F.when(two_places == F.col("Total"), (two_places * 100).cast("long")),
+            "OverallValue": overall_mean.over(Window.partitionBy(PIVOT_KEY)),
+        }
+    ).where(~_is_overall())
     if not settings.average_overall:
-        compared = _once_per_overall_row(materialize(compared), observations)
+        compared = _once_per_overall_row(compared, observations)
 
     diff = F.when(
         F.isnotnull("Hundredths") & has_two_places("OverallValue"),
@@ -181,17 +180,14 @@ def significant_differences(observations: DataFrame, settings: Settings = DEFAUL
     """Count how often a group's confidence interval lies wholly above or below the overall one."""
     low, high = F.col("LowConfidenceLimit"), F.col("HighConfidenceLimit")
     usable = observations.where(all_present(*_FILING) & (low <= high))
-    # Stored, the intervals reach the join through a shuffle of their own. Only then can Spark
-    # split a filing that has a great many rows.
-    intervals = materialize(
+    intervals = (
         _rows_of(usable, OVERALL)
         .groupBy(_FILING)
         .agg(F.min(low).alias("OverallLow"), F.max(high).alias("OverallHigh"))
     )
+    groups = demographic_rows(usable, settings).where(all_present(_GROUP))
     return (
-        demographic_rows(usable, settings)
-        .where(all_present(_GROUP))
-        .join(intervals, _FILING)
+        lookup(groups, intervals, _FILING)
         .groupBy("Question", _CATEGORY, folded(_GROUP).alias("Subgroup"))
         .agg(
             F.count("*").alias("ComparedRows"),
@@ -243,6 +239,7 @@ def _is_overall() -> Column:
 
 
 def _once_per_overall_row(sums: DataFrame, observations: DataFrame) -> DataFrame:
-    overall = _rows_of(observations, OVERALL).selectExpr(*PIVOT_KEY, "DataValue AS OverallValue")
-    matched = overall.join(sums.drop("OverallValue"), PIVOT_KEY)
-    return matched.unionByName(sums.where(F.isnull("OverallValue")))
+    stored = materialize_sized(sums)
+    overall = _rows_of(observations, OVERALL).select(*PIVOT_KEY, "DataValue")
+    matched = lookup(overall, stored, PIVOT_KEY).withColumn("OverallValue", F.col("DataValue"))
+    return matched.drop("DataValue").unionByName(stored.rows.where(F.isnull("OverallValue")))

@@ -11,15 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalmart.functions import kernels
+from vitalmart.limits import EDGES_PER_TASK
+from vitalmart.skew import Sized, lookup, materialize_sized
 from vitalmart.sources.scratch import materialize, materialize_counted, materialize_measured
 
-EDGES_PER_TASK = 500_000
-
 _NODE = ["Layer", "Node"]
 _ROOTS = "Layer string, Node bigint, Root bigint"
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each node of the edges (``Layer``, ``Source``, ``Target``) with a ``Root``.
 
     Nodes of a layer have the same root exactly if a path links them. In each pass, every task
@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     passes: list[DataFrame] = []
     while True:
         edges, count = materialize_counted(edges)
-        tasks = max(1, math.ceil(count / edges_per_task))
+        tasks = max(1, math.ceil(count / EDGES_PER_TASK.value_for(edges)))
         shares = edges.repartitionByRange(tasks, "Layer", "Source", "Target")
         merge = partial(kernels.local_roots, salt=len(passes))
         roots = materialize(shares.mapInPandas(merge, _ROOTS))
@@ -60,19 +60,16 @@ def chain_ends(links: DataFrame) -> DataFrame:
     Each pass doubles the distance covered. While an unfinished chain has an end, some chain reaches
     it in the next pass, so a pass that finishes none leaves only loops.
     """
-    paths = materialize(links.selectExpr("Node", "Next", "1L AS Hops", "false AS Done"))
+    paths, size = materialize_sized(links.selectExpr("Node", "Next", "1L AS Hops", "false AS Done"))
     finished = 0
     while True:
         onward = paths.select(F.col("Node").alias("Next"), F.struct("*").alias("Onward"))
-        advanced = (
-            paths.where("NOT Done")
-            .join(onward, "Next", "left")
-            .selectExpr(
-                "Node",
-                "coalesce(Onward.Next, Next) AS Next",
-                "Hops + coalesce(Onward.Hops, 0) AS Hops",
-                "coalesce(Onward.Done, true) AS Done",
-            )
+        unfinished = paths.where("NOT Done")
+        advanced = lookup(unfinished, Sized(onward, size), ["Next"], "left").selectExpr(
+            "Node",
+            "coalesce(Onward.Next, Next) AS Next",
+            "Hops + coalesce(Onward.Hops, 0) AS Hops",
+            "coalesce(Onward.Done, true) AS Done",
         )
         paths, (done, total) = materialize_measured(
             advanced.unionByName(paths.where("Done")), F.array(F.count_if("Done"), F.count("*"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from vitalmart.functions.columns import add_up
+from vitalmart.skew import lookup
 from vitalmart.sources.scratch import materialize, materialize_counted
 
 # Widens each ball by far more than the rounding errors of turning the axes.
@@ -78,8 +79,7 @@ def nearest_areas(
     )
     others = F.filter("Closest", lambda peer: peer["PeerID"] != F.col("LocationID"))
     return (
-        profiles.select("LocationID", F.array(*features).alias("Point"))
-        .join(materialize(found), "Point")
+        lookup(profiles.select("LocationID", F.array(*features).alias("Point")), found, ["Point"])
         .select("LocationID", F.posexplode(F.slice(others, 1, peers)).alias("Place", "Peer"))
         .selectExpr("LocationID", "Place + 1 AS PeerRank", "Peer.PeerID", "Peer.Distance")
     )

@@ -13,11 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window, WindowSpec
 
 from vitalmart.functions.columns import join_null_safe
-from vitalmart.sources.scratch import materialize, materialize_counted
+from vitalmart.sources.scratch import materialize
 
-ROWS_PER_GROUP = 100_000
-
-_SAMPLED_ROWS_AT_LIMIT = 200
 _BLOCK = "_Block"
 
 
@@ -60,21 +57,6 @@ def following(source: str) -> Scan:
     return Scan(source, lambda name, window: F.lead(name).over(window), F.min_by, F.coalesce)
 
 
-def hot_groups(
-    rows: DataFrame, keys: Sequence[str], rows_per_group: int = ROWS_PER_GROUP
-) -> DataFrame | None:
-    """The keys of groups with more than about ``rows_per_group`` rows, or None without any.
-
-    Sizes are judged from a sample. They only choose a group's path, never its result.
-    """
-    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / rows_per_group)
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    hot, found = materialize_counted(
-        sizes.where(F.col("count") > rows_per_group * fraction).drop("count")
-    )
-    return hot if found else None
-
-
 def scan_in_order(
     rows: DataFrame,
     keys: Sequence[str],
@@ -82,7 +64,7 @@ def scan_in_order(
     scans: Mapping[str, Scan],
     hot: DataFrame | None,
 ) -> DataFrame:
-    """Add one column per scan. ``order`` is unique within a group; ``hot`` is ``hot_groups``."""
+    """Add a column per scan. ``order`` is unique within a group; ``hot`` is ``skew.hot_groups``."""
     if hot is None:
         return _windowed(rows, keys, order, scans)
     ordinary = _windowed(join_null_safe(rows, hot, keys, "left_anti"), keys, order, scans)

@@ -6,18 +6,13 @@ from pyspark.sql import functions as F
 from vitalmart.functions.columns import all_present, join_null_safe
 from vitalmart.functions.exact import as_decimal
 from vitalmart.operators import ordered
+from vitalmart.skew import lookup, materialize_sized, materialize_with_hot_groups
 from vitalmart.sources.schemas import MEASUREMENT_KEY
-from vitalmart.sources.scratch import materialize
 
 PEER_GROUP = ["Question", "YearStart", "StratificationCategory1", "Stratification1"]
 
 
-def value_outliers(
-    observations: DataFrame,
-    deviations: int = 6,
-    min_values: int = 10,
-    rows_per_group: int = ordered.ROWS_PER_GROUP,
-) -> DataFrame:
+def value_outliers(observations: DataFrame, deviations: int = 6, min_values: int = 10) -> DataFrame:
     """The rows more than ``deviations`` median absolute deviations from their group's median.
 
     Both medians are exact. They are read off counts per distinct value, so no task holds a group.
@@ -25,25 +20,23 @@ def value_outliers(
     deviation keeps every comparison free of division.
     """
     measured = observations.where(all_present("DataValue")).select(*MEASUREMENT_KEY, "DataValue")
-    histogram = materialize(measured.groupBy(*PEER_GROUP, "DataValue").count())
-    hot = ordered.hot_groups(histogram, PEER_GROUP, rows_per_group)
+    histogram, hot = materialize_with_hot_groups(
+        measured.groupBy(*PEER_GROUP, "DataValue").count(), PEER_GROUP
+    )
 
-    medians = materialize(
+    medians = materialize_sized(
         _middle_levels(histogram.withColumn("Level", F.col("DataValue")), hot)
         .where(F.col("Size") >= min_values)
         .select(*PEER_GROUP, (as_decimal("Low") + as_decimal("High")).alias("Median2"))
     )
     value = as_decimal("DataValue")
     distance2 = F.abs(value + value - F.col("Median2"))
-    distances = join_null_safe(histogram, medians, PEER_GROUP).withColumn("Level", distance2)
-    spreads = _middle_levels(distances, hot).selectExpr(*PEER_GROUP, "Low + High AS Deviation4")
-    groups = materialize(
-        join_null_safe(medians, spreads.where("Deviation4 > 0"), PEER_GROUP).withColumns(
-            {
-                "GroupMedian": F.col("Median2").cast("double") / 2,
-                "MedianDeviation": F.col("Deviation4").cast("double") / 4,
-            }
-        )
+    centered = lookup(histogram, medians, PEER_GROUP, null_safe=True)
+    spreads = _middle_levels(centered.withColumn("Level", distance2), hot).selectExpr(
+        *PEER_GROUP, "Low + High AS Deviation4"
+    )
+    groups = join_null_safe(medians.rows, spreads.where("Deviation4 > 0"), PEER_GROUP).selectExpr(
+        "*", "double(Median2) / 2 AS GroupMedian", "double(Deviation4) / 4 AS MedianDeviation"
     )
 
     # Doubles rule out nearly all rows cheaply; decimals decide the rest.
@@ -51,7 +44,7 @@ def value_outliers(
     suspect = distance > F.col("MedianDeviation") * (0.9 * deviations)
     beyond = distance2 + distance2 > F.col("Deviation4") * deviations
     return (
-        join_null_safe(measured, groups, PEER_GROUP)
+        lookup(measured, groups, PEER_GROUP, null_safe=True)
         .where(F.when(suspect, beyond))
         .drop("Median2", "Deviation4")
     )

@@ -11,27 +11,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalmart.functions.columns import all_present, hash_bucket
+from vitalmart.limits import PAIRS_PER_TASK
+from vitalmart.skew import lookup, materialize_sized
 from vitalmart.sources.scratch import materialize
 
-PAIRS_PER_TASK = 4_000_000
-
 # An input row is shuffled and held in memory, so it weighs on a task as much as several pairs.
 _PAIRS_PER_INPUT_ROW = 8
 
 
 def many_to_many(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    sizes: DataFrame,
-    pairs_per_task: int = PAIRS_PER_TASK,
+    left: DataFrame, right: DataFrame, keys: Sequence[str], sizes: DataFrame
 ) -> DataFrame:
-    """The inner join on ``keys``, in tasks that each make about ``pairs_per_task`` rows at most.
+    """The inner join on ``keys``, in tasks that each make about ``PAIRS_PER_TASK`` rows at most.
 
     ``sizes`` gives ``LeftRows`` and ``RightRows`` per key. Keys that would overfill a task with
     their pairs, or with rows that find no partner, are taken out and joined on a grid.
     """
     keys = list(keys)
+    pairs_per_task = PAIRS_PER_TASK.value_for(left)
     cores = left.sparkSession.sparkContext.defaultParallelism
     pairs = F.col("LeftRows") * F.col("RightRows")
     load = pairs + (F.col("LeftRows") + F.col("RightRows")) * _PAIRS_PER_INPUT_ROW
@@ -47,8 +44,8 @@ def many_to_many(
         return max(cores, math.ceil((total_load or 0) / pairs_per_task))
 
     def both_sides(how: str, chosen: Column) -> list[DataFrame]:
-        chosen_keys = materialize(sizes.where(chosen).select(keys))
-        return [side.join(chosen_keys, keys, how) for side in (left, right)]
+        chosen_keys = materialize_sized(sizes.where(chosen).select(keys))
+        return [lookup(side, chosen_keys, keys, how) for side in (left, right)]
 
     light = both_sides("left_anti", is_heavy) if heavy_keys else [left, right]
     light_left, light_right = (side.repartition(tasks_for(light_load), *keys) for side in light)
@@ -73,13 +70,13 @@ def _grid_join(
     def strips(rows: DataFrame, side: str) -> DataFrame:
         return rows.groupBy(*keys).agg(F.ceil(F.count("*") / strip).alias(f"{side}Strips"))
 
-    grid = materialize(strips(left_rows, "_Left").join(strips(right_rows, "_Right"), keys))
+    grid = materialize_sized(strips(left_rows, "_Left").join(strips(right_rows, "_Right"), keys))
     cell = [*keys, "_LeftStrip", "_RightStrip"]
 
     def in_cells(rows: DataFrame, side: str, other: str) -> DataFrame:
         last_strip = (F.col(f"{other}Strips") - 1).cast("int")
         return (
-            rows.join(grid, keys)
+            lookup(rows, grid, keys)
             .withColumn(f"{side}Strip", hash_bucket(rows.columns, F.col(f"{side}Strips")))
             .withColumn(f"{other}Strip", F.explode(F.sequence(F.lit(0), last_strip)))
             .drop("_LeftStrips", "_RightStrips")

@@ -7,6 +7,7 @@ from vitalmart.functions.columns import all_present, union_all
 from vitalmart.functions.text import folded
 from vitalmart.operators import disparities, star
 from vitalmart.settings import DEFAULTS, Settings
+from vitalmart.skew import lookup
 from vitalmart.sources.schemas import MEASUREMENT_KEY
 from vitalmart.sources.scratch import materialize
 
@@ -30,11 +31,9 @@ def check_observations(
     register = places.select("LocationID", F.struct("StateAbbr").alias("Place"))
     catalogue = indicators.select("Question", F.struct("*").alias("Indicator"))
     reason = F.coalesce(*[F.when(F.expr(test), fault) for fault, test in _FAULTS.items()])
-    return (
-        observations.join(register, "LocationID", "left")
-        .join(catalogue, "Question", "left")
-        .select(*observations.columns, reason.alias("Reason"))
-    )
+    placed = lookup(observations, register, ["LocationID"], "left")
+    described = lookup(placed, catalogue, ["Question"], "left")
+    return described.select(*observations.columns, reason.alias("Reason"))
 
 
 def repeated_measurements(observations: DataFrame) -> DataFrame:
@@ -44,9 +43,9 @@ def repeated_measurements(observations: DataFrame) -> DataFrame:
     grouped by the long text keys. Keys that merely share a fingerprint drop out there.
     """
     rows = observations.withColumn("Fingerprint", F.xxhash64(*MEASUREMENT_KEY))
-    repeats = materialize(rows.groupBy("Fingerprint").count().where("count > 1").drop("count"))
+    repeats = rows.groupBy("Fingerprint").count().where("count > 1").drop("count")
     return (
-        rows.join(repeats, "Fingerprint", "left_semi")
+        lookup(rows, repeats, ["Fingerprint"], "left_semi")
         .groupBy(*MEASUREMENT_KEY, "DataValue")
         .count()
         .groupBy(MEASUREMENT_KEY)
@@ -83,7 +82,7 @@ def star_integrity(observations: DataFrame, settings: Settings = DEFAULTS) -> Da
         return materialize(observations.groupBy(*labels).agg(*measures))
 
     areas = summarize("LocationID", "LocationDesc", "LocationAbbr")
-    labels = summarize("YearStart", "Topic", "Question", *star.STRATIFICATION_NAMES)
+    labels = summarize(*star.LABELS)
     area_facts = areas.withColumn("LocationID", F.col("LocationID").cast("string"))
     facts = labels.withColumnsRenamed({"YearStart": "Year", **star.STRATIFICATION_NAMES})
     groups = list(star.STRATIFICATION_NAMES.values())

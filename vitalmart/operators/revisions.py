@@ -10,6 +10,7 @@ from pyspark.sql.window import Window
 
 from vitalmart.functions.exact import as_decimal
 from vitalmart.operators import ordered
+from vitalmart.skew import hot_groups
 from vitalmart.sources.schemas import MEASUREMENT_KEY
 
 # The order in which the publisher made the changes, and the order in which they reached us.
@@ -48,15 +49,13 @@ def newer_than(
     return revisions.join(lookup, MEASUREMENT_KEY, "left").where(F.isnull("Known") | is_later)
 
 
-def version_history(
-    revisions: DataFrame, rows_per_group: int = ordered.ROWS_PER_GROUP
-) -> DataFrame:
+def version_history(revisions: DataFrame) -> DataFrame:
     """Every version of each measurement, valid from its issue until the next change."""
     changes = revisions.select(
         *ISSUE_ORDER, *MEASUREMENT_KEY, "DataValue", (~is_delete()).cast("int").alias("Sets")
     ).distinct()
     scans = {"Earlier": ordered.sum_before("Sets"), "ValidTo": ordered.following("IssuedAt")}
-    hot = ordered.hot_groups(revisions, MEASUREMENT_KEY, rows_per_group)
+    hot = hot_groups(revisions, MEASUREMENT_KEY)
     return (
         ordered.scan_in_order(changes, MEASUREMENT_KEY, ISSUE_ORDER, scans, hot)
         .where("Sets = 1")
@@ -83,16 +82,14 @@ def daily_counts(revisions: DataFrame, late_after: timedelta = timedelta(hours=2
 
 
 def value_jumps(
-    arrivals: DataFrame,
-    share: Fraction = Fraction(1, 4),
-    rows_per_group: int = ordered.ROWS_PER_GROUP,
+    arrivals: DataFrame, hot: DataFrame | None, share: Fraction = Fraction(1, 4)
 ) -> DataFrame:
     """The arrivals that move their measurement by more than ``share`` of its ``PreviousValue``.
 
     ``arrivals`` is a result of ``newer_than``: a measurement's first is compared with ``Known``.
+    ``hot`` holds their ``hot_groups``.
     """
     scans = {"Preceding": ordered.previous("DataValue")}
-    hot = ordered.hot_groups(arrivals, MEASUREMENT_KEY, rows_per_group)
     before = as_decimal("PreviousValue")
     moved = F.abs(as_decimal("DataValue") - before)
     return (

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from vitalmart.functions.columns import all_present
 from vitalmart.functions.text import contains_any
 from vitalmart.operators import moments
-from vitalmart.operators.pairing import PAIRS_PER_TASK, many_to_many
+from vitalmart.operators.pairing import many_to_many
 from vitalmart.settings import DEFAULTS, Settings
-from vitalmart.sources.scratch import materialize, materialize_measured
+from vitalmart.skew import Sized, lookup, materialize_sized
 
 PAIR_KEY = ["LocationID", "LocationAbbr", "YearStart"]
 TOPIC_PAIR = ["RiskTopic", "ConditionTopic"]
@@ -52,8 +52,10 @@ def side_summary(observations: DataFrame, settings: Settings = DEFAULTS) -> Data
     mean, variance and extremes of each topic, so the settings bound their length.
     """
     risk = is_risk(settings)
+    # This follows from the two tests, but unlike them it can be handed to the file scan.
+    in_topics = F.col("Topic").isin(*settings.condition_topics, *settings.risk_topics)
     per_topic = (
-        observations.where(is_condition(settings) | risk)
+        observations.where(in_topics & (is_condition(settings) | risk))
         .groupBy(*PAIR_KEY, "Topic", risk.alias("IsRisk"))
         .agg(*[aggregate("DataValue").alias(name) for name, aggregate in _DESCRIPTION.items()])
     )
@@ -67,10 +69,7 @@ def side_summary(observations: DataFrame, settings: Settings = DEFAULTS) -> Data
 
 
 def pair_rows(
-    observations: DataFrame,
-    summary: DataFrame,
-    settings: Settings = DEFAULTS,
-    pairs_per_task: int = PAIRS_PER_TASK,
+    observations: DataFrame, summary: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every risk row with every condition row of its key, in states that have enough pairs.
 
@@ -79,9 +78,9 @@ def pair_rows(
     """
     risks, conditions = risk_rows(observations, settings), condition_rows(observations, settings)
     sizes = summary.selectExpr(*PAIR_KEY, "RiskRows AS LeftRows", "ConditionRows AS RightRows")
-    pairs = many_to_many(risks, conditions, PAIR_KEY, sizes, pairs_per_task)
-    counts = materialize(_kept_pair_counts(summary, settings))
-    return pairs.join(counts, STATE_TOPIC_PAIR).select(*pairs.columns, "StatePairCount")
+    pairs = many_to_many(risks, conditions, PAIR_KEY, sizes)
+    counts = _kept_pair_counts(summary, settings)
+    return lookup(pairs, counts, STATE_TOPIC_PAIR).select(*pairs.columns, "StatePairCount")
 
 
 def topic_correlations(summary: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -131,21 +130,20 @@ def unmatched_condition_keys(summary: DataFrame) -> DataFrame:
 
 def conditions_with_risk(observations: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each condition row the mean risk of its area, else its state and year, else all rows."""
-    totals, overall_mean = materialize_measured(
+    totals, size = materialize_sized(
         risk_rows(observations, settings)
         .groupBy(PAIR_KEY)
-        .agg(F.sum("RiskValue").alias("Total"), F.count("*").alias("Records")),
-        F.sum("Total") / F.sum("Records"),
+        .agg(F.sum("RiskValue").alias("Total"), F.count("*").alias("Records"))
     )
-    state_year = ["LocationAbbr", "YearStart"]
-    by_area = totals.selectExpr(*PAIR_KEY, "Total / Records AS area")
-    by_state = totals.groupBy(state_year).agg(F.expr("sum(Total) / sum(Records) AS state_year"))
+    state_year, mean = ["LocationAbbr", "YearStart"], F.sum("Total") / F.sum("Records")
+    by_area = Sized(totals.selectExpr(*PAIR_KEY, "Total / Records AS area"), size)
+    by_state = totals.groupBy(state_year).agg(mean.alias("state_year"))
     sources = ["area", "state_year", "global"]
     conditions = condition_rows(observations, settings)
     return (
-        conditions.join(by_area, PAIR_KEY, "left")
-        .join(materialize(by_state), state_year, "left")
-        .withColumn("global", F.lit(overall_mean).cast("double"))
+        conditions.transform(lookup, by_area, PAIR_KEY, "left")
+        .transform(lookup, by_state, state_year, "left")
+        .withColumn("global", totals.select(mean).scalar())
         .select(
             *conditions.columns,
             F.coalesce(*sources).alias("RiskValue"),

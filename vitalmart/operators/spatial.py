@@ -12,6 +12,7 @@ from vitalmart.operators import graph
 from vitalmart.operators.comparisons import yearly_spread
 from vitalmart.operators.series import AREA_YEAR, QUESTION_YEAR, overall_percentages, overall_rows
 from vitalmart.settings import DEFAULTS, Settings
+from vitalmart.skew import lookup
 from vitalmart.sources.scratch import materialize, materialize_counted, new_folder
 
 
@@ -62,10 +63,7 @@ def morans_i(values: DataFrame, borders: DataFrame) -> DataFrame:
 
 
 def hotspot_clusters(
-    observations: DataFrame,
-    borders: DataFrame,
-    factor: Fraction = Fraction("1.1"),
-    edges_per_task: int = graph.EDGES_PER_TASK,
+    observations: DataFrame, borders: DataFrame, factor: Fraction = Fraction("1.1")
 ) -> DataFrame:
     """Areas above ``factor`` times a question's national mean, grouped into touching belts."""
     series = ["Question", "LocationID"]
@@ -82,7 +80,7 @@ def hotspot_clusters(
         rounded_quotient("sum(Total)", "sum(Records)").alias("National")
     )
     is_hot = hundredths("AreaAvg") * factor.denominator > hundredths("National") * factor.numerator
-    hot = materialize(areas.join(nation, "Question").where(is_hot).select(*series, "AreaAvg"))
+    hot = materialize(lookup(areas, nation, ["Question"]).where(is_hot).select(*series, "AreaAvg"))
 
     def hot_as(end: str) -> DataFrame:
         return hot.selectExpr("Question AS Layer", f"LocationID AS {end}")
@@ -92,15 +90,13 @@ def hotspot_clusters(
         .join(hot_as("Source"), "Source")
         .join(hot_as("Target"), ["Layer", "Target"])
     )
-    roots = graph.connected_components(edges, edges_per_task).withColumnsRenamed(
+    roots = graph.connected_components(edges).withColumnsRenamed(
         {"Layer": "Question", "Node": "LocationID"}
     )
-    belts = materialize(
-        roots.groupBy("Question", "Root").agg(
-            F.min("LocationID").alias("ClusterID"), F.count("*").alias("ClusterSize")
-        )
+    belts = roots.groupBy("Question", "Root").agg(
+        F.min("LocationID").alias("ClusterID"), F.count("*").alias("ClusterSize")
     )
-    return hot.join(roots, series, "left").join(belts, ["Question", "Root"], "left").selectExpr(
+    return lookup(hot.join(roots, series, "left"), belts, ["Question", "Root"], "left").selectExpr(
         *hot.columns,
         "coalesce(ClusterID, LocationID) AS ClusterID",
         "coalesce(ClusterSize, 1) AS ClusterSize",
@@ -156,5 +152,5 @@ def trace_successors(places: DataFrame, observations: DataFrame) -> DataFrame:
     )
     records = observations.groupBy("LocationID").agg(F.count("DataValue").alias("OwnRecords"))
     areas = materialize(current.join(records, "LocationID", "left").fillna({"OwnRecords": 0}))
-    pooled = materialize(areas.groupBy("CurrentID").agg(F.sum("OwnRecords").alias("PooledRecords")))
-    return areas.join(pooled, "CurrentID", "left").select(*areas.columns, "PooledRecords")
+    pooled = areas.groupBy("CurrentID").agg(F.sum("OwnRecords").alias("PooledRecords"))
+    return lookup(areas, pooled, ["CurrentID"], "left").select(*areas.columns, "PooledRecords")

@@ -10,13 +10,16 @@ from pyspark.sql.window import Window
 
 from vitalmart.functions.columns import all_present
 from vitalmart.functions.exact import exact_sum, rounded_quotient
-from vitalmart.sources.scratch import materialize
+from vitalmart.skew import lookup
 
 STRATIFICATION_NAMES = {
     "StratificationCategory1": "StratificationCategory",
     "Stratification1": "Stratification",
 }
 
+# The source columns of all dimensions but the location. Their combinations do not grow with areas.
+LABELS = ["YearStart", "Topic", "Question", *STRATIFICATION_NAMES]
+
 
 def fact_observations(observations: DataFrame) -> DataFrame:
     """Every observation that has a value, under the star schema's column names."""
@@ -83,18 +86,9 @@ def dim_year(observations: DataFrame) -> DataFrame:
 
 def facts_with_names(observations: DataFrame) -> DataFrame:
     """The core fact with each area's name and state, for tools that cannot join."""
-    areas = materialize(dim_location(observations, key_type="bigint"))
-    return (
-        fact_observations(observations)
-        .join(areas, "LocationID", "left")
-        .select(
-            "Year",
-            *areas.columns,
-            "Topic",
-            "Question",
-            "Prevalence",
-            *STRATIFICATION_NAMES.values(),
-        )
+    areas = dim_location(observations, key_type="bigint")
+    return lookup(fact_observations(observations), areas, ["LocationID"], "left").select(
+        "Year", *areas.columns, "Topic", "Question", "Prevalence", *STRATIFICATION_NAMES.values()
     )
 
 

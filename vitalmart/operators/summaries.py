@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from vitalmart.functions.columns import all_present, hashed_uniform, join_null_safe
-from vitalmart.sources.scratch import materialize
+from vitalmart.skew import lookup, materialize_sized
 
 STRATUM = ["LocationAbbr", "Topic"]
 SAMPLED_COLUMNS = [
@@ -104,13 +104,14 @@ def stratified_sample(observations: DataFrame, size: int = 20, seed: int = 0) ->
 
     leaders = earliest(rows.groupBy("Stratum", "Row").count(), wait_for(first))
     drawn = earliest(leaders.withColumn("Copy", F.explode(contenders)), waits)
-    drawn = materialize(drawn.select("Stratum", "Row"))
-    contents = rows.join(drawn, drawn.columns, "left_semi").dropDuplicates(drawn.columns)
+    identity = ["Stratum", "Row"]
+    chosen = materialize_sized(drawn.select(identity))
+    contents = lookup(rows, chosen, identity, "left_semi").dropDuplicates(identity)
     strata = observations.groupBy(STRATUM).agg(
         F.count("*").alias("StratumRows"),
         (F.count("*") / F.least(F.count("*"), F.lit(size))).alias("SampleWeight"),
     )
-    return join_null_safe(drawn.join(contents, drawn.columns), strata, STRATUM).drop(*drawn.columns)
+    return join_null_safe(chosen.rows.join(contents, identity), strata, STRATUM).drop(*identity)
 
 
 def _fingerprint(columns: Sequence[str]) -> Column:

@@ -1,107 +1,103 @@
 """The four analyses and the gold tables that each of them defines.
 
-An analysis reduces the observations to one stored summary and derives its tables from that. Only
-the tables that list single rows read the observations again, and then only their own columns.
+An analysis gives a recipe per table and computes nothing until a recipe is called. Its tables share
+summaries of the observations, which are stored on first use. Only the tables that list single rows
+read the observations again, and then only their own columns.
 """
 
 import logging
 from collections.abc import Callable
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitalmart.concurrency import once
 from vitalmart.operators import disparities, locations, risk, star, trends
 from vitalmart.settings import DEFAULTS, Settings
 from vitalmart.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-Tables = dict[str, DataFrame]
+Recipe = Callable[[], DataFrame]
 
 
-class Analysis(NamedTuple):
-    """The names of a group of gold tables, and the function that defines them."""
-
-    table_names: tuple[str, ...]
-    define: Callable[[DataFrame, Settings], Tables]
-
-
-def overview_tables(observations: DataFrame, settings: Settings = DEFAULTS) -> Tables:
+def overview_tables(observations: DataFrame, settings: Settings = DEFAULTS) -> dict[str, Recipe]:
     """The star schema and the flagged topic averages per area."""
-    spellings = materialize(locations.spelling_summary(observations))
+    spellings = _shared(lambda: locations.spelling_summary(observations))
+    labels = _shared(lambda: observations.select(star.LABELS).distinct())
     return {
-        "fact_observations": star.fact_observations(observations),
-        "dim_location": star.dim_location(spellings),
-        "dim_topic": star.dim_topic(observations),
-        "dim_stratification": star.dim_stratification(observations),
-        "dim_year": star.dim_year(observations),
-        "fact_county_prevalence": locations.flagged_averages(spellings, settings),
+        "fact_observations": lambda: star.fact_observations(observations),
+        "dim_location": lambda: star.dim_location(spellings()),
+        "dim_topic": lambda: star.dim_topic(labels()),
+        "dim_stratification": lambda: star.dim_stratification(labels()),
+        "dim_year": lambda: star.dim_year(labels()),
+        "fact_county_prevalence": lambda: locations.flagged_averages(spellings(), settings),
     }
 
 
-def trend_tables(observations: DataFrame, settings: Settings = DEFAULTS) -> Tables:
+def trend_tables(observations: DataFrame, settings: Settings = DEFAULTS) -> dict[str, Recipe]:
     """State and national trends and the grade of each period. Incomplete years are logged."""
-    totals = materialize(trends.state_totals(observations))
-    periods = materialize(trends.period_totals(totals))
-    _report_incomplete(trends.incomplete_periods(periods))
-    states = trends.state_trends(totals, periods, settings)
-    nation = trends.national_trends(periods, settings)
+    totals = _shared(lambda: trends.state_totals(observations))
+    periods = _shared(lambda: trends.period_totals(totals()))
+
+    def states() -> DataFrame:
+        rows = trends.state_trends(totals(), periods(), settings)
+        return rows.orderBy("LocationAbbr", "Topic", "YearStart")
+
+    def nation() -> DataFrame:
+        return trends.national_trends(periods(), settings).orderBy("Topic", "YearStart")
+
+    def quality() -> DataFrame:
+        _report_incomplete(trends.incomplete_periods(periods()))
+        return trends.period_quality(periods(), settings).orderBy(trends.PERIOD)
+
     return {
-        "fact_state_trends": states.orderBy("LocationAbbr", "Topic", "YearStart"),
-        "fact_national_trends": nation.orderBy("Topic", "YearStart"),
-        "data_quality_report": trends.period_quality(periods, settings).orderBy(trends.PERIOD),
+        "fact_state_trends": states,
+        "fact_national_trends": nation,
+        "data_quality_report": quality,
     }
 
 
-def disparity_tables(observations: DataFrame, settings: Settings = DEFAULTS) -> Tables:
+def disparity_tables(observations: DataFrame, settings: Settings = DEFAULTS) -> dict[str, Recipe]:
     """The demographic groups as a wide table and a dimension, and their consistency report."""
-    totals = materialize(disparities.group_totals(observations, settings))
-    report = disparities.consistency_report(observations, totals, settings)
+    totals = _shared(lambda: disparities.group_totals(observations, settings))
+
+    def consistency() -> DataFrame:
+        return disparities.consistency_report(observations, totals(), settings)
+
     return {
-        "fact_disparities_pivot": disparities.pivot_groups(totals),
-        "dim_demographic": disparities.dim_demographic(totals),
-        "quality_disparities_report": report,
+        "fact_disparities_pivot": lambda: disparities.pivot_groups(totals()),
+        "dim_demographic": lambda: disparities.dim_demographic(totals()),
+        "quality_disparities_report": consistency,
     }
 
 
-def risk_tables(observations: DataFrame, settings: Settings = DEFAULTS) -> Tables:
+def risk_tables(observations: DataFrame, settings: Settings = DEFAULTS) -> dict[str, Recipe]:
     """Risk factors paired with diseases, their correlations and the coverage of the pairing."""
-    summary = materialize(risk.side_summary(observations, settings))
-    correlations = risk.topic_correlations(summary, settings)
+    summary = _shared(lambda: risk.side_summary(observations, settings))
+
+    def correlations() -> DataFrame:
+        return risk.topic_correlations(summary(), settings).orderBy(F.desc("N"), *risk.TOPIC_PAIR)
+
     return {
-        "fact_risk_condition_pairs": risk.pair_rows(observations, summary, settings),
-        "risk_condition_correlation": correlations.orderBy(F.desc("N"), *risk.TOPIC_PAIR),
-        "quality_risk_join_report": risk.pairing_report(summary, settings),
+        "fact_risk_condition_pairs": lambda: risk.pair_rows(observations, summary(), settings),
+        "risk_condition_correlation": correlations,
+        "quality_risk_join_report": lambda: risk.pairing_report(summary(), settings),
     }
 
 
 ANALYSES = {
-    "overview": Analysis(
-        (
-            "fact_observations",
-            "dim_location",
-            "dim_topic",
-            "dim_stratification",
-            "dim_year",
-            "fact_county_prevalence",
-        ),
-        overview_tables,
-    ),
-    "trends": Analysis(
-        ("fact_state_trends", "fact_national_trends", "data_quality_report"), trend_tables
-    ),
-    "disparities": Analysis(
-        ("fact_disparities_pivot", "dim_demographic", "quality_disparities_report"),
-        disparity_tables,
-    ),
-    "risk_factors": Analysis(
-        ("fact_risk_condition_pairs", "risk_condition_correlation", "quality_risk_join_report"),
-        risk_tables,
-    ),
+    "overview": overview_tables,
+    "trends": trend_tables,
+    "disparities": disparity_tables,
+    "risk_factors": risk_tables,
 }
 
 
+def _shared(summary: Recipe) -> Recipe:
+    return once(lambda: materialize(summary()))
+
+
 def _report_incomplete(periods: DataFrame) -> None:
     """Log one line per year; ``data_quality_report`` has the state counts of the single topics."""
     per_year = periods.groupBy("YearStart").agg(

@@ -1,7 +1,7 @@
 """Building the gold layer, from the start or from where an earlier attempt stopped."""
 
 import hashlib
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from vitalmart.concurrency import side_by_side
 from vitalmart.functions.columns import union_all
 from vitalmart.functions.text import quoted_name
-from vitalmart.plans.analyses import ANALYSES, Analysis, Tables
+from vitalmart.plans.analyses import ANALYSES, Recipe
 from vitalmart.settings import DEFAULTS, Settings
 from vitalmart.sources.delivery import read_delivery, read_header
 from vitalmart.sources.files import Folder
 from vitalmart.sources.gold import GoldFolder
 from vitalmart.sources.scratch import materialize, scratch_scope
 
+Tables = dict[str, DataFrame]
+
 ALL_ANALYSES = tuple(ANALYSES)
 
 # The bronze columns that the gold tables are made from.
@@ -68,7 +70,7 @@ def publish(
     analyses: Collection[str] = ALL_ANALYSES,
 ) -> Tables:
     """Replace the tables of the named analyses and return them as written."""
-    return _build(observations, settings, _table_names(analyses), gold.save)
+    return _build(gold.spark, _recipes(observations, settings, analyses), gold.save)
 
 
 def resume_build(
@@ -87,7 +89,8 @@ def resume_build(
     """
     build = hashlib.sha256(repr((build_id, settings)).encode()).hexdigest()[:16]
     marker = f"_finished-{build}-attempt-"
-    folders = {name: Folder(gold.spark, gold.table_path(name)) for name in _table_names(analyses)}
+    recipes = _recipes(observations, settings, analyses)
+    folders = {name: Folder(gold.spark, gold.table_path(name)) for name in recipes}
     finished = {
         name: int(found.removeprefix(marker))
         for name, folder in folders.items()
@@ -100,7 +103,8 @@ def resume_build(
         folders[name].touch(f"{marker}{attempt}")
         return written
 
-    _build(observations, settings, folders.keys() - finished.keys(), save_and_mark)
+    remaining = {name: recipe for name, recipe in recipes.items() if name not in finished}
+    _build(gold.spark, remaining, save_and_mark)
     return {name: finished.get(name, attempt) for name in folders}
 
 
@@ -123,26 +127,19 @@ def table_sizes(tables: Tables) -> DataFrame:
     )
 
 
-def _table_names(analyses: Iterable[str]) -> list[str]:
-    return [name for analysis in analyses for name in ANALYSES[analysis].table_names]
+def _recipes(
+    observations: DataFrame, settings: Settings, analyses: Collection[str]
+) -> dict[str, Recipe]:
+    groups = [ANALYSES[analysis](observations, settings) for analysis in analyses]
+    return {name: recipe for group in groups for name, recipe in group.items()}
 
 
 def _build(
-    observations: DataFrame,
-    settings: Settings,
-    wanted: Collection[str],
-    save: Callable[[str, DataFrame], DataFrame],
+    spark: SparkSession, recipes: Mapping[str, Recipe], save: Callable[[str, DataFrame], DataFrame]
 ) -> Tables:
-    spark = observations.sparkSession
-
-    def run(analysis: Analysis) -> Tables:
-        names = [name for name in analysis.table_names if name in wanted]
-        if not names:
-            return {}
-        tables = analysis.define(observations, settings)
-        saves = [partial(save, name, tables[name]) for name in names]
-        return dict(zip(names, side_by_side(spark, saves), strict=True))
+    def build_one(name: str) -> DataFrame:
+        return save(name, recipes[name]())
 
     with scratch_scope():
-        parts = side_by_side(spark, [partial(run, analysis) for analysis in ANALYSES.values()])
-    return {name: table for part in parts for name, table in part.items()}
+        written = side_by_side(spark, [partial(build_one, name) for name in recipes])
+    return dict(zip(recipes, written, strict=True))

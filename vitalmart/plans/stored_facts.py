@@ -8,7 +8,6 @@ from vitalmart.operators import star
 from vitalmart.operators.revisions import ISSUE_ORDER, is_delete, last_per_measurement, newer_than
 from vitalmart.sources.partitioned import PartitionedTable
 from vitalmart.sources.schemas import MEASUREMENT_KEY, OBSERVATIONS, REVISIONS, ddl
-from vitalmart.sources.scratch import materialize, scratch_scope
 
 # The columns that observations and revisions share.
 MEASUREMENT_COLUMNS = [name for name in OBSERVATIONS if name in REVISIONS]
@@ -42,9 +41,7 @@ class RevisedTable:
         years = self._table.partitions_named_in(revisions)
         applied = self._table.read_partitions(years).where(all_present("RevisionID"))
         changes = newer_than(last_per_measurement(revisions), applied)
-        with scratch_scope():
-            changes = materialize(changes.select(*MEASUREMENT_COLUMNS, *_CHANGE_COLUMNS))
-            self._table.upsert(changes, changes, MEASUREMENT_KEY)
+        self._table.upsert(changes.select(*MEASUREMENT_COLUMNS, *_CHANGE_COLUMNS), MEASUREMENT_KEY)
 
     def read(self) -> DataFrame:
         """The current rows, with ``IssuedAt`` and ``RevisionID`` where they were revised."""

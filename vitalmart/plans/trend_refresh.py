@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalmart.functions.columns import all_present, hash_bucket, join_null_safe, union_all
+from vitalmart.functions.columns import all_present, hash_bucket, union_all
 from vitalmart.functions.exact import as_decimal
 from vitalmart.operators import trends
 from vitalmart.operators.revisions import ISSUE_ORDER, is_delete, last_per_measurement, newer_than
+from vitalmart.skew import Sized, lookup, materialize_sized, uncompressed_size
 from vitalmart.sources.partitioned import PartitionedTable
 from vitalmart.sources.schemas import MEASUREMENT_KEY, REVISIONS, ddl
-from vitalmart.sources.scratch import materialize, scratch_scope
+from vitalmart.sources.scratch import materialize_measured, scratch_scope
 
 _AMOUNTS = {"Total": "decimal(38,18)", "RecordCount": "bigint", "RowCount": "bigint"}
 _ENTRY = {
@@ -55,10 +56,7 @@ class RefreshedTrends:
         with scratch_scope():
             if not self._journal.has_partition(batch):
                 self._journal.replace_partition(self._adjustments(observations, revisions), batch)
-            touched = self._journal.read_partitions([batch]).select(trends.STATE_SERIES).distinct()
-            entries = join_null_safe(self._journal.read(), touched, touched.columns, "left_semi")
-            rows = self._in_buckets(_trend_rows(entries))
-            self._trends.upsert(self._in_buckets(touched), rows, trends.STATE_SERIES)
+            self._recompute(self._journal.read_partitions([batch]))
 
     def read(self) -> DataFrame:
         """The trends as they are stored now."""
@@ -73,11 +71,13 @@ class RefreshedTrends:
         }
         winners = _entries(last_per_measurement(revisions).withColumns(amounts))
         applied = last_per_measurement(self._journal.read().where(all_present("RevisionID")))
-        changes = materialize(newer_than(winners, applied))
+        changes, key_size = materialize_measured(
+            newer_than(winners, applied), uncompressed_size(winners.select(MEASUREMENT_KEY))
+        )
 
         superseded = changes.where(all_present("Known")).select("YearStart", "Known.*")
-        first_revised = changes.where(F.isnull("Known"))
-        originals = observations.join(first_revised, MEASUREMENT_KEY, "left_semi")
+        first_revised = Sized(changes.where(F.isnull("Known")).select(MEASUREMENT_KEY), key_size)
+        originals = lookup(observations, first_revised, MEASUREMENT_KEY, "left_semi")
         return union_all(
             [
                 _entries(changes),
@@ -86,6 +86,14 @@ class RefreshedTrends:
             ]
         )
 
+    def _recompute(self, series: DataFrame) -> None:
+        """Replace these series by what the journal gives for them, which may be nothing."""
+        touched = materialize_sized(series.select(trends.STATE_SERIES).distinct())
+        journal, key = self._journal.read(), trends.STATE_SERIES
+        rows = _trend_rows(lookup(journal, touched, key, "left_semi", null_safe=True))
+        changes = rows.unionByName(touched.rows, allowMissingColumns=True)
+        self._trends.upsert(self._in_buckets(changes), key, deleted=F.isnull("RecordCount"))
+
     def _in_buckets(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("Bucket", hash_bucket(trends.STATE_SERIES, self._buckets))
 

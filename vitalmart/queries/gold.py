@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitalmart.operators import star
 from vitalmart.operators.disparities import pivot_cells
-from vitalmart.plans.analyses import Tables
-from vitalmart.plans.gold_build import build_gold_layer, publish, table_sizes
+from vitalmart.plans.gold_build import Tables, build_gold_layer, publish, table_sizes
 from vitalmart.queries import delivery, disparities, overview, risk, trends
 from vitalmart.sources import tables
 from vitalmart.sources.csv_export import read_csv, write_csv

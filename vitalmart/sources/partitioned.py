@@ -3,12 +3,13 @@
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalmart.functions.columns import join_null_safe
+from vitalmart.skew import Sized, lookup, uncompressed_size
 from vitalmart.sources import staged
 from vitalmart.sources.files import Folder
+from vitalmart.sources.scratch import materialize_measured, scratch_scope
 
 _CREATED = "_created"
 
@@ -50,17 +51,20 @@ class PartitionedTable:
         """Make ``rows`` the whole content of one partition."""
         self.replace_partitions(rows.withColumn(self.column, F.lit(value).cast("long")), [value])
 
-    def upsert(self, changed_keys: DataFrame, rows: DataFrame, key: Sequence[str]) -> None:
-        """Drop the stored rows of the changed keys and add ``rows``, which have such keys.
+    def upsert(self, changes: DataFrame, key: Sequence[str], deleted: Column | None = None) -> None:
+        """Replace all stored rows of the keys in ``changes`` by the changes not marked ``deleted``.
 
-        A changed key without a new row is thereby deleted. ``changed_keys`` also holds the
-        partition column, and only the partitions that it names are rewritten.
+        The key determines the partition, and only partitions with changes are rewritten.
         """
-        touched = self.partitions_named_in(changed_keys)
-        if touched:
-            stored = self.read_partitions(touched)
-            kept = join_null_safe(stored, changed_keys.select(*key), key, "left_anti")
-            self.replace_partitions(kept.unionByName(rows.select(kept.columns)), touched)
+        partitions = F.collect_set(F.struct(self.column))
+        measures = F.struct(uncompressed_size(changes.select(*key)), partitions)
+        with scratch_scope():
+            changes, (key_size, found) = materialize_measured(changes, measures)
+            if touched := [row[0] for row in found]:
+                stored, keys = self.read_partitions(touched), Sized(changes.select(*key), key_size)
+                kept = lookup(stored, keys, key, "left_anti", null_safe=True)
+                added = changes if deleted is None else changes.where(~deleted)
+                self.replace_partitions(kept.unionByName(added.select(kept.columns)), touched)
 
     def partitions_named_in(self, rows: DataFrame) -> list[int | None]:
         """The distinct values of the partition column in ``rows``: one per folder."""

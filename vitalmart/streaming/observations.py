@@ -1,7 +1,8 @@
 """Streaming jobs over arriving observations."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from vitalmart.functions.columns import all_present, hash_bucket
 from vitalmart.operators import locations, trends
@@ -9,7 +10,6 @@ from vitalmart.settings import DEFAULTS, Settings
 from vitalmart.sources.gold import GoldFolder
 from vitalmart.sources.partitioned import PartitionedTable, read_or_empty
 from vitalmart.sources.schemas import OBSERVATIONS, ddl
-from vitalmart.sources.scratch import materialize, scratch_scope
 from vitalmart.streaming.running import StreamingJob
 
 _STATE_AVERAGES = (
@@ -29,8 +29,8 @@ class BronzeIngest(StreamingJob):
     so what an interrupted batch left behind is never seen.
     """
 
-    def _start_queries(self, stream: DataFrame) -> list[StreamingQuery]:
-        return [self._writer(stream, "bronze").start(f"{self.path}/bronze", format="parquet")]
+    def _define(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.format("parquet").option("path", f"{self.path}/bronze")
 
     def read(self) -> DataFrame:
         layout = ddl({**OBSERVATIONS, "SourceFile": "string"})
@@ -44,9 +44,9 @@ class LiveStateTrends(StreamingJob):
     so it stays small, and the table is simply published anew after each batch.
     """
 
-    def _start_queries(self, stream: DataFrame) -> list[StreamingQuery]:
+    def _define(self, stream: DataFrame) -> DataStreamWriter:
         averages = trends.state_averages(trends.state_totals(stream))
-        return [self._writer(averages, "state_trends", "complete").foreachBatch(self._save).start()]
+        return averages.writeStream.outputMode("complete").foreachBatch(self._save)
 
     def read(self) -> DataFrame:
         path = GoldFolder(self.spark, self.path).table_path("state_trends")
@@ -79,17 +79,15 @@ class MissingValueMonitor(StreamingJob):
         self._settings = settings
         self._buckets = buckets
 
-    def _start_queries(self, stream: DataFrame) -> list[StreamingQuery]:
+    def _define(self, stream: DataFrame) -> DataStreamWriter:
         keyed = stream.where(all_present(*locations.AREA_TOPIC))
         shares = locations.missing_shares(keyed, self._settings)
-        return [self._writer(shares, "alerts", "update").foreachBatch(self._apply).start()]
+        return shares.writeStream.outputMode("update").foreachBatch(self._apply)
 
     def read(self) -> DataFrame:
         return self._alerts.read().drop("Bucket")
 
     def _apply(self, shares: DataFrame, _batch: int) -> None:
-        bucket = hash_bucket(["LocationID"], self._buckets)
-        with scratch_scope():
-            changed = materialize(shares.withColumn("Bucket", bucket))
-            standing = changed.where("FlagMissingGt20Pct").join(self._names, "LocationID", "left")
-            self._alerts.upsert(changed, standing, locations.AREA_TOPIC)
+        named = shares.join(self._names, "LocationID", "left")
+        changes = named.withColumn("Bucket", hash_bucket(["LocationID"], self._buckets))
+        self._alerts.upsert(changes, locations.AREA_TOPIC, deleted=~F.col("FlagMissingGt20Pct"))

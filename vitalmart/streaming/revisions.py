@@ -3,20 +3,22 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from vitalmart.functions.columns import all_present
 from vitalmart.operators import revisions
 from vitalmart.plans.stored_facts import RevisedTable
+from vitalmart.skew import materialize_with_hot_groups
 from vitalmart.sources.gold import GoldFolder
 from vitalmart.sources.partitioned import PartitionedTable, read_or_empty
 from vitalmart.sources.schemas import MEASUREMENT_KEY, REVISIONS, ddl
-from vitalmart.sources.scratch import materialize, scratch_scope
+from vitalmart.sources.scratch import materialize_measured, scratch_scope
 from vitalmart.streaming.running import StreamingJob
 
-_DAILY_COUNTS = (
-    "IssueDay date, Topic string, RevisionCount bigint, DeleteCount bigint, LateCount bigint"
-)
+_COUNTED = ["RevisionID", "IssuedAt", "ReceivedAt", "ChangeType", "Topic"]
+_DAY = {"IssueDay": "date", "Topic": "string"}
+_COUNTS = dict.fromkeys(["RevisionCount", "DeleteCount", "LateCount"], "bigint")
 _ARRIVAL = {name: REVISIONS[name] for name in ["RevisionID", "ReceivedAt", *MEASUREMENT_KEY]}
 _LAST_VALUES = {**_ARRIVAL, "DataValue": "double"}
 _JUMPS = {**_ARRIVAL, "PreviousValue": "double", "DataValue": "double"}
@@ -25,8 +27,8 @@ _JUMPS = {**_ARRIVAL, "PreviousValue": "double", "DataValue": "double"}
 class LatestValues(StreamingJob):
     """Keeps the current value of every revised measurement, however late its revisions come."""
 
-    def _start_queries(self, stream: DataFrame) -> list[StreamingQuery]:
-        return [self._writer(stream, "latest_values").foreachBatch(self._merge).start()]
+    def _define(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(self._merge)
 
     def read(self) -> DataFrame:
         return self._table().read().select(*MEASUREMENT_KEY, "RevisionID", "IssuedAt", "DataValue")
@@ -43,7 +45,8 @@ class DailyRevisionCounts(StreamingJob):
 
     The feed is read in order of arrival and a redelivery repeats its ``ReceivedAt``, so an id is
     remembered only until the feed has moved on by ``disorder``. That must exceed how far the feed
-    can be out of order. The counts have no watermark: a day is published at once and stays open.
+    can be out of order. A day is published at once and stays open. The stored counts name the last
+    batch that is in them, so a repeated batch is not added twice.
     """
 
     def __init__(
@@ -56,31 +59,41 @@ class DailyRevisionCounts(StreamingJob):
     ):
         super().__init__(spark, path, interval)
         self._gold = GoldFolder(spark, path)
-        self._set_aside_after = set_aside_after
+        layout = ddl({**REVISIONS, "Batch": "bigint"})
+        self._set_aside = PartitionedTable(spark, f"{path}/set_aside", layout, "Batch")
+        self._is_very_late = revisions.delayed_beyond(set_aside_after)
         self._watermark = f"{int(disorder.total_seconds())} seconds"
 
-    def _start_queries(self, stream: DataFrame) -> list[StreamingQuery]:
-        very_late = revisions.delayed_beyond(self._set_aside_after)
-        counts = revisions.daily_counts(self._once_each(stream.where(~very_late)))
-        set_aside = self._once_each(stream.where(very_late))
-        return [
-            self._writer(counts, "daily_counts", "complete").foreachBatch(self._save).start(),
-            self._writer(set_aside, "set_aside").start(f"{self.path}/set_aside", format="parquet"),
-        ]
+    def _define(self, stream: DataFrame) -> DataStreamWriter:
+        whole = F.when(self._is_very_late, F.struct(*REVISIONS)).alias("SetAside")
+        marked = stream.select(*_COUNTED, whole).withWatermark("ReceivedAt", self._watermark)
+        return _first_sightings(marked).writeStream.outputMode("update").foreachBatch(self._apply)
 
     def read(self) -> DataFrame:
-        return read_or_empty(self.spark, self._gold.table_path("daily_counts"), _DAILY_COUNTS)
+        return self._stored_counts().drop("Batch")
 
     def read_set_aside(self) -> DataFrame:
         """The revisions that came too late to be counted, each once."""
-        return read_or_empty(self.spark, f"{self.path}/set_aside", ddl(REVISIONS))
+        return self._set_aside.read().drop("Batch")
 
-    def _once_each(self, stream: DataFrame) -> DataFrame:
-        marked = stream.withWatermark("ReceivedAt", self._watermark)
-        return marked.dropDuplicates(revisions.ARRIVAL_ORDER)
+    def _stored_counts(self) -> DataFrame:
+        layout = ddl({**_DAY, **_COUNTS, "Batch": "bigint"})
+        return read_or_empty(self.spark, self._gold.table_path("daily_counts"), layout)
 
-    def _save(self, counts: DataFrame, _batch: int) -> None:
-        self._gold.save("daily_counts", counts)
+    def _apply(self, sighted: DataFrame, batch: int) -> None:
+        with scratch_scope():
+            sighted, very_late = materialize_measured(sighted, F.count("SetAside"))
+            if very_late:
+                whole = sighted.where(self._is_very_late).select("SetAside.*")
+                self._set_aside.replace_partition(whole, batch)
+            self._add(revisions.daily_counts(sighted.where(~self._is_very_late)), batch)
+
+    def _add(self, counts: DataFrame, batch: int) -> None:
+        stored = self._stored_counts()
+        is_repeat = stored.select(F.max("Batch")).scalar().eqNullSafe(batch)
+        added = counts.where(~is_repeat).withColumn("Batch", F.lit(batch))
+        totals = [*[F.sum(name).alias(name) for name in _COUNTS], F.max("Batch").alias("Batch")]
+        self._gold.save("daily_counts", stored.unionByName(added).groupBy(*_DAY).agg(*totals))
 
 
 class ValueJumpAlerts(StreamingJob):
@@ -97,21 +110,38 @@ class ValueJumpAlerts(StreamingJob):
         self._alerts = PartitionedTable(spark, f"{path}/alerts", alert, "Batch")
         self._values = PartitionedTable(spark, f"{path}/values", ddl(_LAST_VALUES), "YearStart")
 
-    def _start_queries(self, stream: DataFrame) -> list[StreamingQuery]:
+    def _define(self, stream: DataFrame) -> DataStreamWriter:
         valued = stream.where(~revisions.is_delete() & all_present("DataValue"))
-        writer = self._writer(valued.select(*_LAST_VALUES), "alerts")
-        return [writer.foreachBatch(self.apply_batch).start()]
+        return valued.select(*_LAST_VALUES).writeStream.foreachBatch(self._apply)
 
     def read(self) -> DataFrame:
         return self._alerts.read().drop("Batch")
 
-    def apply_batch(self, valued: DataFrame, batch: int) -> None:
-        """Process one batch of revisions that set a value. It is safe to repeat."""
+    def _apply(self, valued: DataFrame, batch: int) -> None:
         order = revisions.ARRIVAL_ORDER
         known = self._values.read_partitions(self._values.partitions_named_in(valued))
         with scratch_scope():
-            arrivals = materialize(revisions.newer_than(valued.distinct(), known, order))
+            arrivals, hot = materialize_with_hot_groups(
+                revisions.newer_than(valued.distinct(), known, order), MEASUREMENT_KEY
+            )
             if not self._alerts.has_partition(batch):
-                self._alerts.replace_partition(revisions.value_jumps(arrivals), batch)
-            latest = revisions.last_per_measurement(arrivals, order)
-            self._values.upsert(arrivals, latest, MEASUREMENT_KEY)
+                self._alerts.replace_partition(revisions.value_jumps(arrivals, hot), batch)
+            latest = revisions.last_per_measurement(arrivals.drop("Known"), order)
+            self._values.upsert(latest, MEASUREMENT_KEY)
+
+
+def _first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream in the batch that first brings it; for the update mode.
+
+    On a stream ``dropDuplicates`` shuffles every copy, so a flood of redeliveries would meet in one
+    task. An aggregation merges them before the shuffle. The current time identifies the batch:
+    Spark fixes it for a whole batch and keeps it when the batch is repeated.
+    """
+    this_batch = F.current_timestamp()
+    return (
+        stream.withColumn("Seen", this_batch)
+        .groupBy(stream.columns)
+        .agg(F.min("Seen").alias("FirstSeen"))
+        .where(F.col("FirstSeen") == this_batch)
+        .drop("FirstSeen")
+    )

@@ -1,13 +1,16 @@
 """What the streaming jobs have in common."""
 
+import threading
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from vitalmart.sources.files import Folder
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_changing_options = threading.Lock()
 
 
 class StreamingJob(ABC):
@@ -32,35 +35,44 @@ class StreamingJob(ABC):
         """Whether a job has been started with this path before."""
         return self._progress.exists()
 
-    def start(self, stream: DataFrame, state_partitions: int | None = None) -> list[StreamingQuery]:
-        """Start the job's queries on the stream.
+    def start(self, stream: DataFrame, state_partitions: int | None = None) -> StreamingQuery:
+        """Start the job on the stream.
 
         The first start fixes the number of state partitions for good. Spark takes it from the
         session's shuffle partitions unless ``state_partitions`` is given. Each partition commits a
         file with every batch, so a number that suits batch jobs is usually far too high.
         """
-        for_batches = self.spark.conf.get(_SHUFFLE_PARTITIONS)
-        self.spark.conf.set(_SHUFFLE_PARTITIONS, state_partitions or for_batches)
-        try:
-            return self._start_queries(stream)
-        finally:
-            self.spark.conf.set(_SHUFFLE_PARTITIONS, for_batches)
+        # No job waits for the watermark to emit, so old state can go with the next real batch.
+        options = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        if state_partitions:
+            options["spark.sql.shuffle.partitions"] = str(state_partitions)
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = self._define(stream).trigger(**trigger)
+        with _session_options(self.spark, options):
+            return writer.start(checkpointLocation=self._progress.path)
 
     def run(self, stream: DataFrame, state_partitions: int | None = None) -> None:
-        """Start the job and wait for it to end. If one of its queries fails, all are stopped."""
-        queries = self.start(stream, state_partitions)
+        """Start the job and wait for it to end. It is stopped if the wait is interrupted."""
+        query = self.start(stream, state_partitions)
         try:
-            while not all([query.awaitTermination(1) for query in queries]):
-                continue
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()
 
     @abstractmethod
-    def _start_queries(self, stream: DataFrame) -> list[StreamingQuery]:
-        """Define the job's queries with ``_writer`` and start them."""
+    def _define(self, stream: DataFrame) -> DataStreamWriter:
+        """What the job computes from the stream, and where that goes."""
 
-    def _writer(self, stream: DataFrame, name: str, mode: str = "append") -> DataStreamWriter:
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode(mode).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self._progress.path}/{name}")
+
+@contextmanager
+def _session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Set options for the length of a block. Queries that start in it keep a copy of them."""
+    with _changing_options:
+        before = {name: spark.conf.get(name) for name in options}
+        try:
+            for name, value in options.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                spark.conf.set(name, value)
