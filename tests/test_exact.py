@@ -6,6 +6,7 @@ from fractions import Fraction
 
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tests.rows import frame
@@ -33,7 +34,17 @@ def test_sums_and_means(spark, groups):
         expected.append((key, sum(known), mean))
     rows = [(key, figure) for key, group in enumerate(groups) for figure in group]
     grouped = frame(spark, "Key int, Figure double", rows).groupBy("Key")
-    assert_rows(grouped.agg(exact.exact_sum("Figure"), exact.rounded_mean("Figure")), expected)
+    total = exact.exact_sum("Figure")
+    assert_rows(grouped.agg(total["Exact"], exact.rounded_mean("Figure")), expected)
+
+
+def test_totals_can_be_pooled_and_taken_back(spark):
+    rows = frame(spark, "Figure double", zip([0.1, 0.2, 2.715, None, 1e300]))
+    totals = rows.select(exact.as_total("Figure").alias("Total"), F.expr("int(Figure > 0) AS N"))
+    garbage = totals.where("Total.Excess > 0").select(exact.negated("Total"), -F.col("N"))
+    pooled = exact.add_totals("Total")["Exact"], exact.pooled_mean("Total", "N")
+    assert_rows(totals.agg(*pooled), [(Fraction("3.015"), 2.5e299)])
+    assert_rows(totals.union(garbage).agg(*pooled), [(Fraction("3.015"), 1.01)])
 
 
 def test_changes_between_rounded_figures(spark):

@@ -81,6 +81,16 @@ def test_changes_use_rounded_means_and_span_gaps_unless_the_calendar_is_strict(s
     assert_rows(strict.select(*columns), [*others, (2018, *unknown)])
 
 
+def test_an_absurdly_large_figure_is_carried_along_and_fails_nothing(spark):
+    garbage = {"YearStart": 2021, "DataValue": 4e30}
+    rows = observations(spark, {"DataValue": 2.0}, garbage, group("Age", "65+", -1e30, Topic="B"))
+    rows = rows.union(observations(spark, group("Age", "65+", YearStart=2021), {"Topic": "B"}))
+    changes = state_trends(rows).select("YearlyAvgPrevalence", "YoY_Change", "YoY_ChangePercent")
+    assert_same_figures(changes, [(2.0, None, None), (2e30, 2e30, 1e32), (-5e29, None, None)])
+    report = disparities.consistency_report(rows, disparities.group_totals(rows))
+    assert_same_figures(report.select("SumSubgroups", "Diff"), [(1.0, -4e30), (-1e30, -1e30)])
+
+
 def test_a_state_without_values_is_present_and_a_null_state_is_not_expected(spark):
     complete = [{}, {"LocationAbbr": None}, {"LocationAbbr": "BB", "DataValue": None}]
     rows = observations(spark, *complete, *[{"YearStart": year} for year in (2021, 2021, 2022)])

@@ -3,32 +3,49 @@
 Published figures are decimals that travel as doubles. Adding them as doubles makes the result
 depend on the order of the rows, and a mean that sits on a half (2.675) then rounds differently
 from one run to the next. Here a double stands for the shortest decimal that denotes it, up to
-18 places and below 10^13. Results have two decimals, with halves going away from zero.
+18 places. Results have two decimals, with halves going away from zero.
 
-Wide decimals add about ten times slower than longs. Nearly all figures have at most two places,
-so those are added as whole hundredths, and only the others take the decimal path.
+Nearly all figures have at most two places and are added as whole hundredths; only the others are
+turned into wide decimals, which is slow. Outsized figures, from 10^13 on, are garbage that must not
+fail a job. A *total* therefore has two parts: the decimal ``Exact`` and the double ``Excess``.
+Results that involve an outsized figure have the precision of a double.
 
-Arguments are column names or SQL expressions, such as ``"sum(Total)"``.
+Arguments are column names or SQL expressions.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Both leave digits to spare: Spark drops decimal places from a result wider than 38 digits.
-FIGURE_TYPE = "decimal(33,18)"
-TOTAL_TYPE = "decimal(37,18)"
+_FIGURE_TYPE = "decimal(33,18)"
+_SUM_TYPE = "decimal(37,18)"
+
+TOTAL_TYPE = f"struct<Exact: {_SUM_TYPE}, Excess: double>"
 
 # Hundredths of figures below this limit fit a long for over 900 billion rows per group.
-_SUMMED_AS_LONG_BELOW = 100_000
+_SUMMED_AS_LONG_BELOW = "1e5"
+_OUTSIZED_FROM = "1e13"
 
 
 def as_decimal(figure: str) -> Column:
-    """The decimal that a double stands for."""
+    """The decimal that a double stands for. An outsized figure may fail the job."""
     return F.expr(_decimal(figure))
 
 
+def capped_decimal(figure: str) -> Column:
+    """``as_decimal``, with an outsized figure pulled in to the edge of the exact range."""
+    return as_decimal(f"greatest(least({figure}, {_OUTSIZED_FROM}), -{_OUTSIZED_FROM})")
+
+
+def is_outsized(figure: str) -> Column:
+    """True for a figure that is too large for decimal arithmetic."""
+    return F.expr(_is_outsized(figure))
+
+
 def hundredths(figure: str) -> Column:
-    """A figure of at most two decimals as a whole number of hundredths."""
+    """A figure of at most two decimals as a whole number of hundredths, held in a double."""
     return F.expr(_hundredths(figure))
 
 
@@ -38,27 +55,56 @@ def has_two_places(figure: str) -> Column:
 
 
 def exact_sum(figure: str) -> Column:
-    """Aggregate: the sum as a decimal, 0 without values. Such totals can be summed again."""
-    return F.expr(_total(*_split_sums(figure)))
+    """Aggregate: the total of the figures, 0 without any."""
+    whole, rest, excess = _split_sums(figure)
+    return _total(_exact_part(whole, rest), excess)
+
+
+def add_totals(total: str) -> Column:
+    """Aggregate: the total of totals."""
+    return _total(f"sum({total}.Exact)", f"sum({total}.Excess)")
+
+
+def as_total(figure: str) -> Column:
+    """The total of a single figure, 0 if it is null."""
+    outsized = _is_outsized(figure)
+    return _total(f"if(NOT {outsized}, {_decimal(figure)}, 0)", f"if({outsized}, {figure}, 0)")
+
+
+def negated(total: str) -> Column:
+    """The total that cancels this one."""
+    return _total(f"-{total}.Exact", f"-{total}.Excess")
+
+
+def total_value(total: str) -> Column:
+    """A total as a double."""
+    return F.expr(f"double({total}.Exact) + {total}.Excess")
 
 
 def rounded_mean(figure: str) -> Column:
     """Aggregate: the mean to two decimals, null without values."""
-    whole, rest = _split_sums(figure)
+    whole, rest, excess = _split_sums(figure)
     count = f"count({figure})"
-    in_longs = _truncated(f"2 * {whole}", count)
-    in_decimals = _truncated(_total(whole, rest), f"0.005 * {count}")
-    return _from_half_hundredths(f"if({rest} IS NULL, {in_longs}, {in_decimals})")
+    in_longs = _rounded(f"2 * {whole}", count)
+    in_general = _quotient(_exact_part(whole, rest), excess, count)
+    return F.expr(f"if({rest} IS NULL, {in_longs}, {in_general})")
 
 
 def rounded_quotient(total: str, count: str) -> Column:
-    """A decimal total over a count to two decimals, null for a count of 0."""
-    return _from_half_hundredths(_truncated(total, f"0.005 * ({count})"))
+    """A total over a count to two decimals, null for a count of 0."""
+    return F.expr(_quotient(f"{total}.Exact", f"{total}.Excess", count))
+
+
+def pooled_mean(total: str, count: str, across: Sequence[str] = ()) -> Column:
+    """Aggregate: all totals over all counts, rounded. With ``across``, a window by those keys."""
+    over = f" OVER (PARTITION BY {', '.join(across)})" if across else ""
+    sums = (f"sum({part}){over}" for part in (f"{total}.Exact", f"{total}.Excess", count))
+    return F.expr(_quotient(*sums))
 
 
 def rounded_percent(part: str, whole: str) -> Column:
     """One whole number as a percentage of another to two decimals, null if that one is 0."""
-    return _from_half_hundredths(_truncated(f"20000 * ({part})", whole))
+    return F.expr(_rounded(f"20000 * ({part})", whole))
 
 
 def difference(later: str, earlier: str) -> Column:
@@ -68,38 +114,58 @@ def difference(later: str, earlier: str) -> Column:
 
 def percent_change(later: str, earlier: str) -> Column:
     """The change between two rounded figures in percent of the earlier, null if that is 0."""
-    return rounded_percent(f"{_hundredths(later)} - {_hundredths(earlier)}", _hundredths(earlier))
+    new, old = (f"bigint({_hundredths(figure)})" for figure in (later, earlier))
+    fits_a_long = F.expr(f"abs({later}) + abs({earlier}) < 4e12")
+    in_doubles = F.expr(f"round(100 * try_divide({later} - {earlier}, {earlier}), 2)")
+    return F.when(fits_a_long, rounded_percent(f"{new} - {old}", old)).otherwise(in_doubles)
 
 
 def _decimal(figure: str) -> str:
-    return f"CAST({figure} AS {FIGURE_TYPE})"
+    return f"CAST({figure} AS {_FIGURE_TYPE})"
+
+
+def _is_outsized(figure: str) -> str:
+    return f"(abs({figure}) >= {_OUTSIZED_FROM})"
 
 
 def _hundredths(figure: str) -> str:
-    return f"bigint(rint(100 * ({figure})))"
+    return f"rint(100 * ({figure}))"
 
 
 def _has_two_places(figure: str) -> str:
     ordinary = f"abs({figure}) < {_SUMMED_AS_LONG_BELOW}"
-    return f"({ordinary} AND rint(100 * ({figure})) / 100 = ({figure}))"
+    return f"({ordinary} AND {_hundredths(figure)} / 100 = ({figure}))"
+
 
+def _split_sums(figure: str) -> tuple[str, str, str]:
+    """Sums of the hundredths, the other decimals and the outsized figures.
 
-def _split_sums(figure: str) -> tuple[str, str]:
-    plain = _has_two_places(figure)
-    whole = f"sum(if({plain}, {_hundredths(figure)}, NULL))"
-    rest = f"sum(if({plain}, NULL, {_decimal(figure)}))"
-    return whole, rest
+    The second is null exactly if every figure went into the first.
+    """
+    plain, outsized = _has_two_places(figure), _is_outsized(figure)
+    return (
+        f"sum(if({plain}, bigint({_hundredths(figure)}), NULL))",
+        f"sum(if({plain}, NULL, if({outsized}, 0, {_decimal(figure)})))",
+        f"sum(if({outsized}, {figure}, 0))",
+    )
 
 
-def _total(whole: str, rest: str) -> str:
+def _exact_part(whole: str, rest: str) -> str:
     parts = f"0.01 * coalesce({whole}, 0)", f"coalesce({rest}, 0)"
-    return " + ".join(f"CAST({part} AS {TOTAL_TYPE})" for part in parts)
+    return " + ".join(f"CAST({part} AS {_SUM_TYPE})" for part in parts)
+
+
+def _total(exact: str, excess: str) -> Column:
+    return F.expr(f"named_struct('Exact', CAST({exact} AS {_SUM_TYPE}), 'Excess', {excess})")
 
 
-def _truncated(dividend: str, divisor: str) -> str:
-    return f"if(({divisor}) = 0, NULL, ({dividend}) DIV ({divisor}))"
+def _quotient(exact: str, excess: str, count: str) -> str:
+    in_doubles = f"round(try_divide(double({exact}) + {excess}, {count}), 2)"
+    return f"if({excess} = 0, {_rounded(exact, f'0.005 * ({count})')}, {in_doubles})"
 
 
-def _from_half_hundredths(halves: str) -> Column:
+def _rounded(dividend: str, divisor: str) -> str:
+    """A quotient that is scaled to count half hundredths, as a figure with two decimals."""
+    halves = f"(({dividend}) DIV ({divisor}))"
     # An odd number of halves means that the quotient reached the half, so it moves away from 0.
-    return F.expr(f"({halves} - {halves} DIV 2) / 100")
+    return f"if(({divisor}) = 0, NULL, ({halves} - {halves} DIV 2) / 100)"

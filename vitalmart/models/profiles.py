@@ -106,7 +106,7 @@ def principal_components(profiles: Profiles, components: int = 2) -> DataFrame:
 
 def _score(feature: str, mean: float | None, deviation: float | None) -> Column:
     # Means of equal figures can differ in their last bit, which is no spread to scale up.
-    if deviation is None or deviation <= 1e-12 * abs(mean):
+    if deviation is None or not deviation > 1e-12 * abs(mean):
         return F.lit(0.0)
     return (F.col(feature) - mean) / deviation
 

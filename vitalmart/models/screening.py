@@ -32,7 +32,10 @@ def screen_areas(
     that are known for the most areas. Test areas have no say in choosing or scaling them either.
     """
     rows = overall_rows(observations, *AREA_YEAR, "Topic")
-    is_high = F.when(F.count("Own") > 0, exact_sum("Own") > F.count("Own") * high_above)
+    total, count = exact_sum("Own"), F.count("Own")
+    is_high = F.when(total["Excess"] != 0, total["Excess"] > 0).when(
+        count > 0, total["Exact"] > count * high_above
+    )
     years, high_share = materialize_measured(
         rows.withColumn("Own", F.when(F.col("Topic") == topic, F.col("DataValue")))
         .groupBy(AREA_YEAR)

@@ -74,7 +74,7 @@ def lagged_correlations(means: DataFrame, max_lag: int = 3) -> DataFrame:
 
     Ranks are worked out on counts per distinct value, so the pairs themselves are never sorted.
     """
-    by_year = Window.partitionBy("LocationID").orderBy("YearStart")
+    by_year = Window.partitionBy("LocationID").orderBy(F.col("YearStart").cast("long"))
     history = [F.max("Risk").over(by_year.rangeBetween(-lag, -lag)) for lag in range(max_lag + 1)]
     lagged = means.select("Conditions", F.array(*history).alias("History")).select(
         "Conditions", F.posexplode("History").alias("LagYears", "Risk")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from vitalmart.functions.columns import add_up, all_present
-from vitalmart.functions.exact import difference, exact_sum, rounded_quotient
+from vitalmart.functions.exact import difference, exact_sum, pooled_mean, rounded_quotient
 from vitalmart.functions.stats import varies
 from vitalmart.operators.series import AREA_YEAR, QUESTION_YEAR, SERIES_YEAR, overall_rows
 from vitalmart.operators.trends import year_before
@@ -28,17 +28,15 @@ def state_rankings(observations: DataFrame) -> DataFrame:
     """Each state's mean per question and year, its gap to the nation, its rank and rank change."""
     keys = [*QUESTION_YEAR, "LocationAbbr"]
     states = Window.partitionBy(QUESTION_YEAR)
-    national = {f"National{name}": F.sum(name).over(states) for name in ("Total", "Records")}
     rank_before = year_before("StateRank", ["Question", "LocationAbbr"])
     return (
         overall_rows(observations, *keys)
         .groupBy(keys)
         .agg(exact_sum("DataValue").alias("Total"), F.count("*").alias("Records"))
-        .withColumns(national)
         .select(
             *keys,
             rounded_quotient("Total", "Records").alias("StateAvg"),
-            rounded_quotient("NationalTotal", "NationalRecords").alias("NationalAvg"),
+            pooled_mean("Total", "Records", across=QUESTION_YEAR).alias("NationalAvg"),
         )
         .withColumn("Gap", difference("StateAvg", "NationalAvg"))
         .withColumn("StateRank", F.rank().over(states.orderBy(F.desc("StateAvg"))))

@@ -8,14 +8,15 @@ from pyspark.sql.window import Window
 
 from vitalmart.functions.columns import all_present
 from vitalmart.functions.exact import (
-    TOTAL_TYPE,
+    add_totals,
     as_decimal,
     difference,
     exact_sum,
     has_two_places,
-    hundredths,
+    is_outsized,
+    pooled_mean,
     rounded_mean,
-    rounded_quotient,
+    total_value,
 )
 from vitalmart.functions.text import folded, quoted_name, standard_spelling
 from vitalmart.operators.star import STRATIFICATION_NAMES
@@ -71,7 +72,7 @@ def pivot_groups(totals: DataFrame) -> DataFrame:
     cells = (
         totals.where(~_is_overall())
         .groupBy(*PIVOT_KEY, name.alias("ColumnName"))
-        .agg(rounded_quotient("sum(Total)", "sum(Records)").alias("AvgValue"))
+        .agg(pooled_mean("Total", "Records").alias("AvgValue"))
     )
     return cells.groupBy(PIVOT_KEY).pivot("ColumnName").agg(F.max("AvgValue"))
 
@@ -123,25 +124,24 @@ def consistency_report(
     that Spark can run where the rows lie.
     """
     categories = totals.groupBy(*PIVOT_KEY, _CATEGORY).agg(
-        F.sum("Total").cast(TOTAL_TYPE).alias("Total"),
-        rounded_quotient("sum(Total)", "sum(Records)").alias("Mean"),
+        add_totals("Total").alias("Sum"), pooled_mean("Total", "Records").alias("Mean")
     )
     overall_mean = F.max(F.when(_is_overall() & all_present(*PIVOT_KEY), F.col("Mean")))
-    two_places = F.round("Total", 2)
     compared = categories.withColumns(
         {
-            "SumSubgroups": F.col("Total").cast("double"),
-            "Hundredths": F.when(two_places == F.col("Total"), (two_places * 100).cast("long")),
+            "SumSubgroups": total_value("Sum"),
+            "HasTwoPlaces": F.round("Sum.Exact", 2) == F.col("Sum.Exact"),
             "OverallValue": overall_mean.over(Window.partitionBy(PIVOT_KEY)),
         }
     ).where(~_is_overall())
     if not settings.average_overall:
         compared = _once_per_overall_row(compared, observations)
 
-    diff = F.when(
-        F.isnotnull("Hundredths") & has_two_places("OverallValue"),
-        (F.col("Hundredths") - hundredths("OverallValue")) / 100,
-    ).otherwise(F.round(F.col("Total") - as_decimal("OverallValue"), 2).cast("double"))
+    outsized = (F.col("Sum.Excess") != 0) | is_outsized("OverallValue")
+    plain = F.col("HasTwoPlaces") & has_two_places("OverallValue")
+    diff = F.when(plain | outsized, difference("SumSubgroups", "OverallValue")).otherwise(
+        F.round(F.col("Sum.Exact") - as_decimal("OverallValue"), 2).cast("double")
+    )
     return (
         compared.select(*PIVOT_KEY, _CATEGORY, "SumSubgroups", "OverallValue", diff.alias("Diff"))
         .withColumn("AbsDiff", F.abs("Diff"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalmart.functions.columns import all_present, join_null_safe
-from vitalmart.functions.exact import as_decimal
+from vitalmart.functions.exact import as_decimal, capped_decimal
 from vitalmart.operators import ordered
 from vitalmart.skew import lookup, materialize_sized, materialize_with_hot_groups
 from vitalmart.sources.schemas import MEASUREMENT_KEY
@@ -29,7 +29,7 @@ def value_outliers(observations: DataFrame, deviations: int = 6, min_values: int
         .where(F.col("Size") >= min_values)
         .select(*PEER_GROUP, (as_decimal("Low") + as_decimal("High")).alias("Median2"))
     )
-    value = as_decimal("DataValue")
+    value = capped_decimal("DataValue")
     distance2 = F.abs(value + value - F.col("Median2"))
     centered = lookup(histogram, medians, PEER_GROUP, null_safe=True)
     spreads = _middle_levels(centered.withColumn("Level", distance2), hot).selectExpr(

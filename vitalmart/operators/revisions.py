@@ -1,6 +1,6 @@
 """The feed of revisions: which one counts, what held when, and what stands out."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 from fractions import Fraction
 
@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from vitalmart.functions.exact import as_decimal
+from vitalmart.functions.exact import as_decimal, is_outsized
 from vitalmart.operators import ordered
 from vitalmart.skew import hot_groups
 from vitalmart.sources.schemas import MEASUREMENT_KEY
@@ -90,11 +90,15 @@ def value_jumps(
     ``hot`` holds their ``hot_groups``.
     """
     scans = {"Preceding": ordered.previous("DataValue")}
-    before = as_decimal("PreviousValue")
-    moved = F.abs(as_decimal("DataValue") - before)
+    outsized = is_outsized("DataValue") | is_outsized("PreviousValue")
+
+    def jumped(number: Callable[[str], Column]) -> Column:
+        now, before = number("DataValue"), number("PreviousValue")
+        return F.abs(now - before) * share.denominator > F.abs(before) * share.numerator
+
     return (
         ordered.scan_in_order(arrivals, MEASUREMENT_KEY, ARRIVAL_ORDER, scans, hot)
         .withColumn("PreviousValue", F.coalesce("Preceding", "Known.DataValue"))
-        .where(moved * share.denominator > F.abs(before) * share.numerator)
+        .where(F.when(outsized, jumped(F.col)).otherwise(jumped(as_decimal)))
         .select("RevisionID", "ReceivedAt", *MEASUREMENT_KEY, "PreviousValue", "DataValue")
     )

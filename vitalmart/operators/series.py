@@ -40,16 +40,18 @@ def area_values(observations: DataFrame, rounded: bool = True) -> DataFrame:
 
 def calendar_changes(values: DataFrame, window_years: int = 3) -> DataFrame:
     """Rounded area values with their change since the calendar year before and a moving mean."""
-    recent = Window.partitionBy(SERIES).orderBy("YearStart").rangeBetween(1 - window_years, 0)
+    recent = Window.partitionBy(SERIES).orderBy("Year").rangeBetween(1 - window_years, 0)
+    # As a long, not even a garbled year can overflow the bounds of the window.
+    dated = values.withColumn("Year", F.col("YearStart").cast("long"))
     changes = with_yearly_change(
-        values, SERIES, "AreaValue", previous_name="PrevYearValue", strict_calendar=True
+        dated, SERIES, "AreaValue", "Year", previous_name="PrevYearValue", strict_calendar=True
     )
     return changes.withColumns(
         {
             "MovingAvg": F.avg("AreaValue").over(recent),
             "WindowYears": F.count("*").over(recent).cast("int"),
         }
-    )
+    ).drop("Year")
 
 
 def trend_slopes(values: DataFrame, min_years: int = 3) -> DataFrame:
@@ -140,12 +142,12 @@ def turning_points(
     fits = candidates.selectExpr(
         *SERIES_YEAR,
         "run_t - run_n * t AS u",
-        "run_tt - 2 * t * run_t + run_n * t * t AS uu",
+        "nullif(run_tt - 2 * t * run_t + run_n * t * t, 0) AS uu",
         "run_ty - t * run_y AS uy",
         "-all_n * t - u AS v",
-        "all_tt + all_n * t * t - uu AS vv",
+        "nullif(all_tt + all_n * t * t - uu, 0) AS vv",
         "all_ty - uy AS vy",
-        "-(u * uy / uu + v * vy / vv) / (all_n - u * u / uu - v * v / vv) AS level",
+        "-try_divide(u * uy / uu + v * vy / vv, all_n - u * u / uu - v * v / vv) AS level",
         "(uy - level * u) / uu AS SlopeBefore",
         "(vy - level * v) / vv AS SlopeAfter",
         "greatest(all_yy - SlopeBefore * uy - SlopeAfter * vy, 0) AS SquaredError",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalmart.functions.columns import all_present
-from vitalmart.functions.exact import exact_sum, hundredths, rounded_mean, rounded_quotient
+from vitalmart.functions.exact import exact_sum, hundredths, pooled_mean, rounded_mean
 from vitalmart.operators import graph
 from vitalmart.operators.comparisons import yearly_spread
 from vitalmart.operators.series import AREA_YEAR, QUESTION_YEAR, overall_percentages, overall_rows
@@ -76,9 +76,7 @@ def hotspot_clusters(
             F.count("DataValue").alias("Records"),
         )
     )
-    nation = areas.groupBy("Question").agg(
-        rounded_quotient("sum(Total)", "sum(Records)").alias("National")
-    )
+    nation = areas.groupBy("Question").agg(pooled_mean("Total", "Records").alias("National"))
     is_hot = hundredths("AreaAvg") * factor.denominator > hundredths("National") * factor.numerator
     hot = materialize(lookup(areas, nation, ["Question"]).where(is_hot).select(*series, "AreaAvg"))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from vitalmart.functions.columns import all_present
-from vitalmart.functions.exact import exact_sum, rounded_quotient
+from vitalmart.functions.exact import add_totals, exact_sum, pooled_mean, total_value
 from vitalmart.skew import lookup
 
 STRATIFICATION_NAMES = {
@@ -94,8 +94,10 @@ def facts_with_names(observations: DataFrame) -> DataFrame:
 
 def control_totals(facts: DataFrame) -> DataFrame:
     """Rows and exact value sum per year and topic, to reconcile a stored fact table."""
-    return facts.groupBy("Year", "Topic").agg(
-        F.count("*").alias("RowCount"), exact_sum("Prevalence").cast("double").alias("ValueSum")
+    return (
+        facts.groupBy("Year", "Topic")
+        .agg(F.count("*").alias("RowCount"), exact_sum("Prevalence").alias("ValueSum"))
+        .withColumn("ValueSum", total_value("ValueSum"))
     )
 
 
@@ -116,7 +118,7 @@ def dashboard_rollup(observations: DataFrame) -> DataFrame:
         .withColumn("NewArea", F.when(F.row_number().over(by_year) == 1, F.col("LocationID")))
         .groupBy(finest)
         .agg(
-            F.sum("Total").alias("Total"),
+            add_totals("Total").alias("Total"),
             F.sum("Records").alias("Records"),
             F.count("LocationID").alias("Areas"),
             F.count("NewArea").alias("NewAreas"),
@@ -130,7 +132,7 @@ def dashboard_rollup(observations: DataFrame) -> DataFrame:
         .otherwise("state_year")
     )
     measures = {
-        "AvgPrevalence": rounded_quotient("sum(Total)", "sum(Records)"),
+        "AvgPrevalence": pooled_mean("Total", "Records"),
         "RecordCount": F.sum("Records"),
         "LocationCount": F.when(all_years, F.sum("NewAreas")).otherwise(F.sum("Areas")),
     }

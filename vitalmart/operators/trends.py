@@ -13,7 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from vitalmart.functions.exact import difference, exact_sum, percent_change, rounded_quotient
+from vitalmart.functions.exact import (
+    add_totals,
+    difference,
+    exact_sum,
+    percent_change,
+    rounded_quotient,
+)
 from vitalmart.settings import DEFAULTS, Settings
 
 PERIOD = ["YearStart", "Topic"]
@@ -36,7 +42,7 @@ def period_totals(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return (
         totals.groupBy(*PERIOD, *by)
         .agg(
-            F.sum("Total").alias("Total"),
+            add_totals("Total").alias("Total"),
             F.sum("RecordCount").alias("TotalRecords"),
             F.count("LocationAbbr").alias("StateCount"),
         )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalmart.functions.columns import all_present, hash_bucket, union_all
-from vitalmart.functions.exact import as_decimal
+from vitalmart.functions.exact import TOTAL_TYPE, add_totals, as_total, negated
 from vitalmart.operators import trends
 from vitalmart.operators.revisions import ISSUE_ORDER, is_delete, last_per_measurement, newer_than
 from vitalmart.skew import Sized, lookup, materialize_sized, uncompressed_size
@@ -12,10 +12,11 @@ from vitalmart.sources.partitioned import PartitionedTable
 from vitalmart.sources.schemas import MEASUREMENT_KEY, REVISIONS, ddl
 from vitalmart.sources.scratch import materialize_measured, scratch_scope
 
-_AMOUNTS = {"Total": "decimal(38,18)", "RecordCount": "bigint", "RowCount": "bigint"}
+_COUNTS = {"RecordCount": "bigint", "RowCount": "bigint"}
 _ENTRY = {
     **{name: REVISIONS[name] for name in [*MEASUREMENT_KEY, *trends.STATE_SERIES, *ISSUE_ORDER]},
-    **_AMOUNTS,
+    "Total": TOTAL_TYPE,
+    **_COUNTS,
 }
 _TRENDS = {
     "YearStart": "int",
@@ -63,13 +64,13 @@ class RefreshedTrends:
         return self._trends.read().select(*_TRENDS)
 
     def _adjustments(self, observations: DataFrame, revisions: DataFrame) -> DataFrame:
-        value = F.when(~is_delete(), as_decimal("DataValue"))
+        valued = revisions.withColumn("DataValue", F.when(~is_delete(), F.col("DataValue")))
         amounts = {
-            "Total": F.coalesce(value, F.lit(0)),
-            "RecordCount": F.isnotnull(value),
+            "Total": as_total("DataValue"),
+            "RecordCount": F.isnotnull("DataValue"),
             "RowCount": ~is_delete(),
         }
-        winners = _entries(last_per_measurement(revisions).withColumns(amounts))
+        winners = _entries(last_per_measurement(valued).withColumns(amounts))
         applied = last_per_measurement(self._journal.read().where(all_present("RevisionID")))
         changes, key_size = materialize_measured(
             newer_than(winners, applied), uncompressed_size(winners.select(MEASUREMENT_KEY))
@@ -110,13 +111,14 @@ def _entries(rows: DataFrame) -> DataFrame:
 
 
 def _reversed(rows: DataFrame) -> DataFrame:
-    return _entries(rows.withColumns({name: -F.col(name) for name in _AMOUNTS}))
+    amounts = {"Total": negated("Total")} | {name: -F.col(name) for name in _COUNTS}
+    return _entries(rows.withColumns(amounts))
 
 
 def _trend_rows(entries: DataFrame) -> DataFrame:
     totals = (
         entries.groupBy(trends.STATE_PERIOD)
-        .agg(*[F.sum(name).alias(name) for name in _AMOUNTS])
+        .agg(add_totals("Total").alias("Total"), *[F.sum(name).alias(name) for name in _COUNTS])
         .where(F.col("RowCount") > 0)
     )
     averages = trends.state_averages(totals)
