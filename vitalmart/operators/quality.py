@@ -23,6 +23,10 @@ _FAULTS = {
     "outside_interval": "DataValue < LowConfidenceLimit OR DataValue > HighConfidenceLimit",
 }
 
+# A stacked value goes into the slot for its type, so that none is converted to text or rounded.
+_SLOTS = {"Text": "string", "Whole": "bigint", "Real": "double"}
+_SLOT_OF_TYPE = {"string": "Text", "int": "Whole", "bigint": "Whole", "double": "Real"}
+
 
 def check_observations(
     observations: DataFrame, places: DataFrame, indicators: DataFrame
@@ -63,10 +67,40 @@ def repeated_measurements(observations: DataFrame) -> DataFrame:
 def column_profile(table: DataFrame) -> DataFrame:
     """Nulls, exact distinct counts, and lengths or extremes of each text or numeric column.
 
-    Every column is profiled by a branch of its own. The table is columnar, so together they read
-    it once, and each shuffles only its distinct values.
+    One scan stacks the columns on top of each other. Its tasks count equal values, so only distinct
+    values are shuffled.
     """
-    return union_all([_profile(table, name, kind == "string") for name, kind in table.dtypes])
+    cells = []
+    for position, (name, kind) in enumerate(table.dtypes):
+        slots = dict.fromkeys(_SLOTS, F.lit(None)) | {_SLOT_OF_TYPE[kind]: F.col(name)}
+        cells += [F.lit(position), *[value.cast(_SLOTS[slot]) for slot, value in slots.items()]]
+    stacked = table.select(F.stack(F.lit(len(table.columns)), *cells).alias("Position", *_SLOTS))
+    every_column = table.sparkSession.range(len(table.columns), numPartitions=1).selectExpr(
+        "int(id) AS Position", "0L AS count"
+    )
+    values = stacked.groupBy(stacked.columns).count()
+
+    def of_column(facts: list) -> Column:
+        return F.get(F.lit(facts), "Position")
+
+    number = F.coalesce("Real", F.col("Whole").cast("double"))
+    is_null = F.isnull("Text") & F.isnull(number)
+    is_text = of_column([kind == "string" for _, kind in table.dtypes])
+    return (
+        values.unionByName(every_column, allowMissingColumns=True)
+        .groupBy("Position")
+        .agg(
+            of_column(table.columns).alias("ColumnName"),
+            F.sum("count").alias("RowCount"),
+            F.sum(F.when(is_null, F.col("count")).otherwise(0)).alias("NullCount"),
+            F.count_if(~is_null).alias("DistinctCount"),
+            F.when(is_text, F.count_distinct(folded("Text"))).alias("FoldedCount"),
+            F.max(F.length("Text")).alias("MaxLength"),
+            F.min(number).alias("LowestValue"),
+            F.max(number).alias("HighestValue"),
+        )
+        .drop("Position")
+    )
 
 
 def star_integrity(observations: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -138,22 +172,3 @@ def check_links(links: dict[str, tuple[DataFrame, DataFrame, list[str]]]) -> Dat
         .agg(F.array(*map(findings, links)).alias("Findings"))
         .select(F.inline("Findings"))
     )
-
-
-def _profile(table: DataFrame, name: str, is_text: bool) -> DataFrame:
-    values = table.groupBy(F.col(name).alias("Value")).agg(F.count("*").alias("Rows"))
-    if is_text:
-        particular = [F.count_distinct(folded("Value")), F.max(F.length("Value")), None, None]
-    else:
-        particular = [None, None, F.min("Value"), F.max("Value")]
-    folded_count, max_length, lowest, highest = map(F.lit, particular)
-    return values.select(
-        F.lit(name).alias("ColumnName"),
-        F.expr("coalesce(sum(Rows), 0) AS RowCount"),
-        F.expr("coalesce(sum(if(Value IS NULL, Rows, 0)), 0) AS NullCount"),
-        F.count("Value").alias("DistinctCount"),
-        folded_count.cast("bigint").alias("FoldedCount"),
-        max_length.cast("int").alias("MaxLength"),
-        lowest.cast("double").alias("LowestValue"),
-        highest.cast("double").alias("HighestValue"),
-    )

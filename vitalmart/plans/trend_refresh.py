@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from vitalmart.functions.columns import all_present, hash_bucket, union_all
 from vitalmart.functions.exact import TOTAL_TYPE, add_totals, as_total, negated
 from vitalmart.operators import trends
 from vitalmart.operators.revisions import ISSUE_ORDER, is_delete, last_per_measurement, newer_than
-from vitalmart.skew import Sized, lookup, materialize_sized, uncompressed_size
+from vitalmart.skew import Sized, lookup, uncompressed_size
 from vitalmart.sources.partitioned import PartitionedTable
 from vitalmart.sources.schemas import MEASUREMENT_KEY, REVISIONS, ddl
 from vitalmart.sources.scratch import materialize_measured, scratch_scope
@@ -33,7 +34,7 @@ class RefreshedTrends:
 
     Batch 0 of the journal holds the totals of the observations. Each later batch adds the winning
     revisions and takes back what they replace: an earlier revision, or the original rows. The
-    observations are never rewritten, and only the series that a batch touches are recomputed.
+    observations are never rewritten, and only the series that a batch touches are replaced.
     A batch enters the journal in one commit, so a refresh can be repeated after any failure.
     The series are spread over ``buckets`` folders, a number that must never change for a path.
     """
@@ -48,16 +49,17 @@ class RefreshedTrends:
         """Write the first trend table, unless an earlier run has."""
         totals = _entries(trends.state_totals(observations))
         self._journal.create_once(totals.withColumn("Batch", F.lit(0)))
-        self._trends.create_once(self._in_buckets(_trend_rows(self._journal.read())))
+        self._trends.create_once(self._series_touched_since(0).drop("IsEmpty"))
 
     def refresh(self, observations: DataFrame, revisions: DataFrame, batch: int) -> None:
         """Apply one batch of revisions, numbered from 1, to the trends of these observations."""
         if batch < 1:
             raise ValueError("batches of revisions are numbered from 1")
-        with scratch_scope():
-            if not self._journal.has_partition(batch):
+        if not self._journal.has_partition(batch):
+            with scratch_scope():
                 self._journal.replace_partition(self._adjustments(observations, revisions), batch)
-            self._recompute(self._journal.read_partitions([batch]))
+        changes = self._series_touched_since(batch)
+        self._trends.upsert(changes, trends.STATE_PERIOD, deleted=F.col("IsEmpty"))
 
     def read(self) -> DataFrame:
         """The trends as they are stored now."""
@@ -87,16 +89,22 @@ class RefreshedTrends:
             ]
         )
 
-    def _recompute(self, series: DataFrame) -> None:
-        """Replace these series by what the journal gives for them, which may be nothing."""
-        touched = materialize_sized(series.select(trends.STATE_SERIES).distinct())
-        journal, key = self._journal.read(), trends.STATE_SERIES
-        rows = _trend_rows(lookup(journal, touched, key, "left_semi", null_safe=True))
-        changes = rows.unionByName(touched.rows, allowMissingColumns=True)
-        self._trends.upsert(self._in_buckets(changes), key, deleted=F.isnull("RecordCount"))
-
-    def _in_buckets(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("Bucket", hash_bucket(trends.STATE_SERIES, self._buckets))
+    def _series_touched_since(self, batch: int) -> DataFrame:
+        """The trend rows of these series; ``IsEmpty`` marks groups that lost all their rows."""
+        sums = [add_totals("Total").alias("Total"), *[F.sum(name).alias(name) for name in _COUNTS]]
+        totals = (
+            self._journal.read()
+            .groupBy(trends.STATE_PERIOD)
+            .agg(*sums, F.max("Batch").alias("Batch"))
+            .withColumn("Batch", F.max("Batch").over(Window.partitionBy(trends.STATE_SERIES)))
+            .where(F.col("Batch") >= batch)
+            .withColumn("IsEmpty", F.col("RowCount") == 0)
+        )
+        averages = trends.state_averages(totals, by=["IsEmpty"])
+        series = [*trends.STATE_SERIES, "IsEmpty"]
+        return trends.with_yearly_change(averages, series, "YearlyAvgPrevalence").select(
+            *_TRENDS, "IsEmpty", hash_bucket(trends.STATE_SERIES, self._buckets).alias("Bucket")
+        )
 
 
 def _entries(rows: DataFrame) -> DataFrame:
@@ -113,14 +121,3 @@ def _entries(rows: DataFrame) -> DataFrame:
 def _reversed(rows: DataFrame) -> DataFrame:
     amounts = {"Total": negated("Total")} | {name: -F.col(name) for name in _COUNTS}
     return _entries(rows.withColumns(amounts))
-
-
-def _trend_rows(entries: DataFrame) -> DataFrame:
-    totals = (
-        entries.groupBy(trends.STATE_PERIOD)
-        .agg(add_totals("Total").alias("Total"), *[F.sum(name).alias(name) for name in _COUNTS])
-        .where(F.col("RowCount") > 0)
-    )
-    averages = trends.state_averages(totals)
-    changes = trends.with_yearly_change(averages, trends.STATE_SERIES, "YearlyAvgPrevalence")
-    return changes.select(*_TRENDS)
