@@ -17,7 +17,7 @@ def test_build_from_a_file_with_its_own_layout_then_query_the_tables(spark, tmp_
     settings = write_lines(tmp_path / "settings.json", '{"min_period_records": 2}')
     gold, answer = str(tmp_path / "gold"), str(tmp_path / "answer")
 
-    main(["build", raw, gold, "--by-header", "--analyses", "trends", "--settings", settings])
+    main(["build", raw, gold, "--analyses", "trends", "--settings", settings])
     assert len(GoldFolder(spark, gold).names()) == 3
     main(["sql", gold, "SELECT * FROM data_quality_report", "--result", answer])
     assert_rows(read_without_spark(answer), [(2020, "Diabetes", 2, 1, "VALID")])
@@ -26,7 +26,7 @@ def test_build_from_a_file_with_its_own_layout_then_query_the_tables(spark, tmp_
 def test_a_header_without_a_needed_column_stops_the_build(spark, tmp_path):
     raw = write_lines(tmp_path / "raw.csv", "YearStart,DataValue", "2020,1")
     with pytest.raises(ValueError, match="lacks LocationID"):
-        main(["build", raw, str(tmp_path / "gold"), "--by-header"])
+        main(["build", raw, str(tmp_path / "gold")])
     assert not (tmp_path / "gold").exists()
 
 

@@ -45,7 +45,8 @@ def test_every_line_but_headers_and_blank_ones_gives_a_row(spark, tmp_path):
 
 
 def test_columns_can_be_found_by_their_names(spark, tmp_path):
-    path = write_lines(tmp_path / "a.csv", "DataValue,Geo.Point,YearStart", '2.5,"(1, 2)",2019')
+    header = f"{BYTE_ORDER_MARK}DataValue,Geo.Point,yearstart"
+    path = write_lines(tmp_path / "a.csv", header, '2.5,"(1, 2)",2019')
     rows = read_delivery(spark, path, read_header(spark, path))
     assert rows.columns == list(OBSERVATION)
     assert_rows(rows.select("YearStart", "DataValue", "Topic"), [(2019, 2.5, None)])

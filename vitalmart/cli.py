@@ -48,7 +48,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--analyses", nargs="+", choices=ALL_ANALYSES, default=ALL_ANALYSES)
     build.add_argument("--settings", type=_settings, default=DEFAULTS, help="a JSON file")
     build.add_argument("--compression", default="snappy", help="the Parquet codec")
-    build.add_argument("--by-header", action="store_true", help="find columns by their names")
+    build.add_argument("--by-position", action="store_true", help="ignore the names in headers")
     build.add_argument("--build-id", help="keep the tables that this build has already finished")
     build.set_defaults(command=_build)
 
@@ -87,7 +87,7 @@ def _build(arguments: argparse.Namespace) -> None:
         settings=arguments.settings,
         analyses=arguments.analyses,
         compression=arguments.compression,
-        fields_from_header=arguments.by_header,
+        by_position=arguments.by_position,
         build_id=arguments.build_id,
     )
     table_sizes(published).show(len(published), truncate=False)

@@ -18,13 +18,16 @@ from vitalmart.sources.scratch import materialize
 # An input row is shuffled and held in memory, so it weighs on a task as much as several pairs.
 _PAIRS_PER_INPUT_ROW = 8
 
+# Beyond this, tasks grow instead of their number: a shuffle cannot have millions of partitions.
+_MOST_TASKS_PER_CORE = 32
+
 
 def many_to_many(
     left: DataFrame, right: DataFrame, keys: Sequence[str], sizes: DataFrame
 ) -> DataFrame:
-    """The inner join on ``keys``, in tasks that each make about ``PAIRS_PER_TASK`` rows at most.
+    """The inner join on ``keys``, in tasks that each make about equally many rows.
 
-    ``sizes`` gives ``LeftRows`` and ``RightRows`` per key. Keys that would overfill a task with
+    ``sizes`` gives ``LeftRows`` and ``RightRows`` per key. Keys that exceed ``PAIRS_PER_TASK`` with
     their pairs, or with rows that find no partner, are taken out and joined on a grid.
     """
     keys = list(keys)
@@ -36,12 +39,12 @@ def many_to_many(
     sizes = sizes.where(all_present(*keys))
     heavy_keys, light_load, heavy_load = sizes.agg(
         F.count_if(is_heavy),
-        F.sum(F.when(~is_heavy, load)),
+        F.coalesce(F.sum(F.when(~is_heavy, load)), F.lit(0)),
         F.sum(F.when(is_heavy & (pairs > 0), load)),
     ).first()
 
-    def tasks_for(total_load: int | None) -> int:
-        return max(cores, math.ceil((total_load or 0) / pairs_per_task))
+    def tasks_for(total_load: int) -> int:
+        return min(max(math.ceil(total_load / pairs_per_task), cores), cores * _MOST_TASKS_PER_CORE)
 
     def both_sides(how: str, chosen: Column) -> list[DataFrame]:
         chosen_keys = materialize_sized(sizes.where(chosen).select(keys))
@@ -49,7 +52,8 @@ def many_to_many(
 
     light = both_sides("left_anti", is_heavy) if heavy_keys else [left, right]
     light_left, light_right = (side.repartition(tasks_for(light_load), *keys) for side in light)
-    joined = light_left.hint("shuffle_hash").join(light_right, keys)
+    fits_in_memory = light_load <= tasks_for(light_load) * pairs_per_task
+    joined = light_left.hint("shuffle_hash" if fits_in_memory else "merge").join(light_right, keys)
     if not heavy_load:
         return joined
     heavy, tasks = both_sides("left_semi", is_heavy & (pairs > 0)), tasks_for(heavy_load)

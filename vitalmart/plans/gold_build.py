@@ -42,19 +42,17 @@ def build_gold_layer(
     settings: Settings = DEFAULTS,
     analyses: Collection[str] = ALL_ANALYSES,
     compression: str = "snappy",
-    fields_from_header: bool = False,
+    by_position: bool = False,
     build_id: str | None = None,
 ) -> Tables:
     """Read a raw CSV delivery, publish the gold tables and return them by name.
 
-    The CSV text is parsed once, into Parquet that all analyses share. With ``fields_from_header``
-    columns are found by name, so files may order them freely and have others. With a ``build_id``
-    the build can be restarted, as described at ``resume_build``.
+    The CSV text is parsed once, into Parquet that all analyses share. Columns are found by name, so
+    a delivery may order them freely and have others; ``by_position`` ignores the headers and takes
+    the standard order. With a ``build_id`` the build can be restarted, see ``resume_build``.
     """
     gold = GoldFolder(spark, gold_path, compression)
-    header = read_header(spark, raw_path) if fields_from_header else None
-    if header is not None and (absent := [name for name in GOLD_INPUT if name not in header]):
-        raise ValueError(f"the header of {raw_path} lacks {', '.join(absent)}")
+    header = None if by_position else read_header(spark, raw_path, required=GOLD_INPUT)
     with scratch_scope():
         bronze = materialize(read_delivery(spark, raw_path, header).select(GOLD_INPUT))
         if build_id is None:

@@ -37,7 +37,8 @@ def gold_layer_build(
     """Publish all fifteen gold tables from the raw CSV delivery and return their sizes."""
     raw_path = f"{new_folder(spark, 'delivery')}/raw"
     restore_files(tables.export_lines(spark, data_dir), raw_path)
-    return table_sizes(build_gold_layer(spark, raw_path, output_dir or new_folder(spark, "gold")))
+    gold_path = output_dir or new_folder(spark, "gold")
+    return table_sizes(build_gold_layer(spark, raw_path, gold_path, by_position=True))
 
 
 _FIXED_TABLE_SIZES = " UNION ALL ".join(

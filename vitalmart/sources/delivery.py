@@ -37,9 +37,14 @@ def stream_delivery(spark: SparkSession, path: str) -> DataFrame:
     return reader.csv(path).select(*_bronze_columns(STANDARD_FIELDS), origin)
 
 
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names that a delivery begins with, for files that have a layout of their own."""
-    return spark.read.options(**_CSV_OPTIONS).csv(path).columns
+def read_header(spark: SparkSession, path: str, required: Sequence[str] = ()) -> list[str]:
+    """The column names that a delivery begins with. Bronze columns are recognized in any case."""
+    standard = {name.lower(): name for name in STANDARD_FIELDS}
+    found = spark.read.options(**_CSV_OPTIONS).csv(path).columns
+    header = [standard.get(name.lower(), name) for name in found]
+    if absent := [name for name in required if name not in header]:
+        raise ValueError(f"the header of {path} lacks {', '.join(absent)}")
+    return header
 
 
 def restore_files(
