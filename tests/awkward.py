@@ -66,7 +66,7 @@ def _observation(chance, area, question, year, group):
         "LocationID": area,
         "LocationAbbr": _state(area),
         "LocationDesc": None if area == 3 else f"Area {area % 20}",
-        "DataSource": "Survey",
+        "DataSource": "Register",
         "Topic": TOPICS[question],
         "Question": question,
         "DataValueUnit": "%",

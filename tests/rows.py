@@ -22,7 +22,7 @@ OBSERVATION = dict.fromkeys(schemas.OBSERVATIONS) | {
     "LocationID": 1,
     "LocationAbbr": "AA",
     "LocationDesc": "Alder",
-    "DataSource": "Survey",
+    "DataSource": "Register",
     "Topic": "Diabetes",
     "Question": "Diagnosed",
     "DataValueUnit": "%",

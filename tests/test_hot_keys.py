@@ -134,15 +134,18 @@ def test_scans_are_stitched_across_the_blocks_of_hot_groups(spark):
     shuffled = chance.sample([row[:3] for row in expected], len(expected))
     rows = frame(session, "Key string, Place int, Value bigint", shuffled)
     hot = hot_groups(rows, ["Key"])
-    assert_rows(hot, [("busy",), (None,)])
-    assert_rows(hot_groups(rows, ["Key"], most=1), [("busy",)])
+    assert_rows(hot.rows, [("busy",), (None,)])
+    assert_rows(hot_groups(rows, ["Key"], most=1).rows, [("busy",)])
     scans = {
         "Before": ordered.sum_before("Value"),
         "All": ordered.sum_of_all("Value"),
         "Previous": ordered.previous("Value"),
         "Following": ordered.following("Value"),
     }
-    assert_rows(ordered.scan_in_order(rows, ["Key"], ["Place"], scans, hot), expected)
+    scanned = ordered.scan_in_order(rows, ["Key"], ["Place"], scans, hot)
+    found, busiest = rows_and_busiest_share(scanned)
+    assert found == Counter(expected)
+    assert busiest < 0.2
 
 
 @pytest.mark.parametrize("distinct_values", [1, 1000])

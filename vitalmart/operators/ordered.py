@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window, WindowSpec
 
-from vitalmart.functions.columns import join_null_safe
-from vitalmart.sources.scratch import materialize
+from vitalmart.skew import Sized, lookup
+from vitalmart.sources.scratch import materialize_measured
 
 _BLOCK = "_Block"
 
@@ -62,13 +62,13 @@ def scan_in_order(
     keys: Sequence[str],
     order: Sequence[str],
     scans: Mapping[str, Scan],
-    hot: DataFrame | None,
+    hot: Sized | None,
 ) -> DataFrame:
     """Add a column per scan. ``order`` is unique within a group; ``hot`` is ``skew.hot_groups``."""
     if hot is None:
         return _windowed(rows, keys, order, scans)
-    ordinary = _windowed(join_null_safe(rows, hot, keys, "left_anti"), keys, order, scans)
-    stitched = _in_blocks(join_null_safe(rows, hot, keys, "left_semi"), keys, order, scans)
+    ordinary = _windowed(lookup(rows, hot, keys, "left_anti", null_safe=True), keys, order, scans)
+    stitched = _in_blocks(lookup(rows, hot, keys, "left_semi", null_safe=True), keys, order, scans)
     return ordinary.unionByName(stitched)
 
 
@@ -83,8 +83,8 @@ def _in_blocks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], scans: Mapping[str, Scan]
 ) -> DataFrame:
     # Range bounds come from a sample, so the blocks are stored before they are read twice.
-    ranged = rows.repartitionByRange(*keys, *order)
-    blocks = materialize(ranged.withColumn(_BLOCK, F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id())
+    blocks, last_block = materialize_measured(ranged, F.max(_BLOCK))
     block_key = [*keys, _BLOCK]
 
     across = {f"_{name}": scan._replace(source=f"_{name}") for name, scan in scans.items()}
@@ -95,5 +95,7 @@ def _in_blocks(
     carried = _windowed(digests, keys, [_BLOCK], across)
 
     stitched = {name: scan.stitch(F.col(name), F.col(f"_{name}")) for name, scan in scans.items()}
-    inside = _windowed(blocks, block_key, order, scans)
-    return join_null_safe(inside, carried, block_key).withColumns(stitched).drop(_BLOCK, *across)
+    # A task per block. Left to itself, Spark would hash some blocks together and merge others.
+    apart = blocks.repartitionById((last_block or 0) + 1, _BLOCK)
+    inside = lookup(_windowed(apart, block_key, order, scans), carried, block_key, null_safe=True)
+    return inside.withColumns(stitched).drop(_BLOCK, *across)

@@ -1,12 +1,12 @@
 """Figures far from the median of their peers, such as slipped decimal points."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalmart.functions.columns import all_present, join_null_safe
 from vitalmart.functions.exact import as_decimal, capped_decimal
 from vitalmart.operators import ordered
-from vitalmart.skew import lookup, materialize_sized, materialize_with_hot_groups
+from vitalmart.skew import Sized, lookup, materialize_sized, materialize_with_hot_groups
 from vitalmart.sources.schemas import MEASUREMENT_KEY
 
 PEER_GROUP = ["Question", "YearStart", "StratificationCategory1", "Stratification1"]
@@ -29,28 +29,46 @@ def value_outliers(observations: DataFrame, deviations: int = 6, min_values: int
         .where(F.col("Size") >= min_values)
         .select(*PEER_GROUP, (as_decimal("Low") + as_decimal("High")).alias("Median2"))
     )
-    value = capped_decimal("DataValue")
-    distance2 = F.abs(value + value - F.col("Median2"))
     centered = lookup(histogram, medians, PEER_GROUP, null_safe=True)
-    spreads = _middle_levels(centered.withColumn("Level", distance2), hot).selectExpr(
+    spreads = _middle_levels(centered.withColumn("Level", _distance2("DataValue")), hot).selectExpr(
         *PEER_GROUP, "Low + High AS Deviation4"
     )
-    groups = join_null_safe(medians.rows, spreads.where("Deviation4 > 0"), PEER_GROUP).selectExpr(
-        "*", "double(Median2) / 2 AS GroupMedian", "double(Deviation4) / 4 AS MedianDeviation"
+    groups = join_null_safe(medians.rows, spreads.where("Deviation4 > 0"), PEER_GROUP)
+    return (
+        lookup(measured, _fences(groups, deviations), PEER_GROUP, null_safe=True)
+        .where(
+            """DataValue < Low OR (DataValue = Low AND LowIsOut)
+            OR DataValue > High OR (DataValue = High AND HighIsOut)"""
+        )
+        .select(*measured.columns, "GroupMedian", "MedianDeviation")
     )
 
-    # Doubles rule out nearly all rows cheaply; decimals decide the rest.
-    distance = F.abs(F.col("DataValue") - F.col("GroupMedian"))
-    suspect = distance > F.col("MedianDeviation") * (0.9 * deviations)
-    beyond = distance2 + distance2 > F.col("Deviation4") * deviations
+
+def _distance2(figure: str) -> Column:
+    value = capped_decimal(figure)
+    return F.abs(value + value - F.col("Median2"))
+
+
+def _fences(groups: DataFrame, deviations: int) -> DataFrame:
+    """The doubles nearest to each group's exact limits, and whether those lie outside themselves.
+
+    Doubles are in the same order as the decimals they stand for, so rows need no decimal at all.
+    """
+    middle4, reach4 = F.col("Median2") + F.col("Median2"), F.col("Deviation4") * deviations
+    fourfold = {
+        "GroupMedian": middle4,
+        "MedianDeviation": F.col("Deviation4"),
+        "Low": middle4 - reach4,
+        "High": middle4 + reach4,
+    }
     return (
-        lookup(measured, groups, PEER_GROUP, null_safe=True)
-        .where(F.when(suspect, beyond))
+        groups.withColumns({name: value.cast("double") / 4 for name, value in fourfold.items()})
+        .withColumns({f"{end}IsOut": _distance2(end) * 2 > reach4 for end in ("Low", "High")})
         .drop("Median2", "Deviation4")
     )
 
 
-def _middle_levels(histogram: DataFrame, hot: DataFrame | None) -> DataFrame:
+def _middle_levels(histogram: DataFrame, hot: Sized | None) -> DataFrame:
     """Per group, its ``Size`` and the two middle values of ``Level``, equal for an odd size."""
     scans = {"Before": ordered.sum_before("count"), "Size": ordered.sum_of_all("count")}
     return (

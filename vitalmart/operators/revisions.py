@@ -10,7 +10,7 @@ from pyspark.sql.window import Window
 
 from vitalmart.functions.exact import as_decimal, is_outsized
 from vitalmart.operators import ordered
-from vitalmart.skew import hot_groups
+from vitalmart.skew import Sized, hot_groups
 from vitalmart.sources.schemas import MEASUREMENT_KEY
 
 # The order in which the publisher made the changes, and the order in which they reached us.
@@ -82,7 +82,7 @@ def daily_counts(revisions: DataFrame, late_after: timedelta = timedelta(hours=2
 
 
 def value_jumps(
-    arrivals: DataFrame, hot: DataFrame | None, share: Fraction = Fraction(1, 4)
+    arrivals: DataFrame, hot: Sized | None, share: Fraction = Fraction(1, 4)
 ) -> DataFrame:
     """The arrivals that move their measurement by more than ``share`` of its ``PreviousValue``.
 

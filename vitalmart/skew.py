@@ -43,7 +43,7 @@ def materialize_sized(table: DataFrame) -> Sized:
     return Sized(*materialize_measured(table, uncompressed_size(table)))
 
 
-def hot_groups(rows: DataFrame, keys: Sequence[str], most: int | None = None) -> DataFrame | None:
+def hot_groups(rows: DataFrame, keys: Sequence[str], most: int | None = None) -> Sized | None:
     """The keys with more than about ``ROWS_PER_GROUP`` rows, or the ``most`` largest of them.
 
     It is None without any. Sizes are judged from a sample: they only choose a group's path, never
@@ -55,13 +55,13 @@ def hot_groups(rows: DataFrame, keys: Sequence[str], most: int | None = None) ->
     large = sizes.where(F.col("count") > limit * fraction)
     if most is not None:
         large = large.orderBy(F.desc("count")).limit(most)
-    hot, found = materialize_counted(large.drop("count"))
-    return hot if found else None
+    hot = materialize_sized(large.drop("count"))
+    return hot if hot.size else None
 
 
 def materialize_with_hot_groups(
     rows: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame | None]:
+) -> tuple[DataFrame, Sized | None]:
     """The stored rows and their ``hot_groups``, which need no search if the rows are few."""
     stored, count = materialize_counted(rows)
     return stored, hot_groups(stored, keys) if count > ROWS_PER_GROUP.value_for(rows) else None
@@ -90,7 +90,7 @@ def lookup(
     hot = hot_groups(rows, keys, _SALTED_KEYS)
     if hot is None:
         return join(rows, table.hint("merge"), *keys)
-    rows, table = _salted(rows, table, hot)
+    rows, table = _salted(rows, table, hot.rows)
     return join(rows, table.hint("merge"), *keys, "_Salt").drop("_Salt")
 
 
