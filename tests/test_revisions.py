@@ -1,5 +1,7 @@
 """Stored tables that follow the revision feed, whatever its order, repeats and failures."""
 
+from unittest.mock import patch
+
 import pytest
 
 from tests.compare import assert_rows
@@ -8,6 +10,7 @@ from tests.rows import hour, observations, revision, revisions
 from vitalmart.operators.revisions import version_history
 from vitalmart.plans.stored_facts import RevisedTable, YearlyFacts
 from vitalmart.plans.trend_refresh import RefreshedTrends
+from vitalmart.sources.partitioned import PartitionedTable
 
 
 def test_a_merge_updates_inserts_and_deletes_and_older_revisions_change_nothing(spark, tmp_path):
@@ -56,19 +59,20 @@ def test_a_refresh_moves_the_next_years_change_and_removes_emptied_groups(spark,
     trends = RefreshedTrends(spark, str(tmp_path))
     trends.publish(rows)
 
-    def after(batch, *changes):
-        trends.refresh(rows, revisions(spark, *changes), batch)
+    def after(*changes):
+        trends.refresh(rows, revisions(spark, *changes))
         return trends.read().select("LocationAbbr", "YearStart", "YoY_Change")
 
-    first = [("AA", 2019, None), ("AA", 2020, 2.5), ("AA", 2021, 0.5)]
-    assert_rows(after(1, revision(5, 3.5)), first)
-    moved = revision(7, 1.0, YearStart=2019, LocationAbbr="BB")
-    second = [("BB", 2019, None), ("AA", 2021, None)]
-    assert_rows(after(2, revision(6, "delete"), moved), second)
-    assert_rows(after(1, revision(5, 3.5)), second)
-    assert_rows(after(3, revision(4, 9.0, received=50), moved), second)
-    with pytest.raises(ValueError, match="numbered from 1"):
-        after(0)
+    assert_rows(after(revision(5, 3.5)), [("AA", 2019, None), ("AA", 2020, 2.5), ("AA", 2021, 0.5)])
+
+    second_batch = revision(6, "delete"), revision(7, 1.0, YearStart=2019, LocationAbbr="BB")
+    with patch.object(PartitionedTable, "upsert", side_effect=OSError), pytest.raises(OSError):
+        after(*second_batch)
+    assert_rows(after(*second_batch), [("BB", 2019, None), ("AA", 2021, None)])
+
+    refreshed = data_files(tmp_path)
+    after(revision(4, 9.0, received=50), revision(5, 3.5), *second_batch)
+    assert data_files(tmp_path) == refreshed
 
 
 def test_a_version_holds_until_the_next_change_even_a_delete_at_the_same_instant(spark):

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql.window import Window
 
 from vitalmart.functions.exact import as_decimal, is_outsized
 from vitalmart.operators import ordered
-from vitalmart.skew import Sized, hot_groups
+from vitalmart.skew import Sized, hot_groups, lookup
 from vitalmart.sources.schemas import MEASUREMENT_KEY
 
 # The order in which the publisher made the changes, and the order in which they reached us.
@@ -37,16 +38,21 @@ def last_per_measurement(revisions: DataFrame, order: Sequence[str] = ISSUE_ORDE
 
 
 def newer_than(
-    revisions: DataFrame, known: DataFrame, order: Sequence[str] = ISSUE_ORDER
+    revisions: DataFrame,
+    known: DataFrame,
+    order: Sequence[str] = ISSUE_ORDER,
+    skewed: bool = False,
 ) -> DataFrame:
     """The revisions that come after their measurement's one row in ``known``, if it has any.
 
     That row is attached as the struct ``Known``. Redeliveries and stale revisions drop out.
+    ``skewed`` says that some measurement has very many revisions, which takes a costlier join.
     """
     others = [name for name in known.columns if name not in MEASUREMENT_KEY]
-    lookup = known.select(*MEASUREMENT_KEY, F.struct(*others).alias("Known"))
+    last = known.select(*MEASUREMENT_KEY, F.struct(*others).alias("Known"))
     is_later = F.struct(*order) > F.struct(*[F.col(f"Known.{name}").alias(name) for name in order])
-    return revisions.join(lookup, MEASUREMENT_KEY, "left").where(F.isnull("Known") | is_later)
+    join = partial(lookup, revisions) if skewed else revisions.join
+    return join(last, MEASUREMENT_KEY, "left").where(F.isnull("Known") | is_later)
 
 
 def version_history(revisions: DataFrame) -> DataFrame:

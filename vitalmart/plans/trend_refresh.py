@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from vitalmart.functions.columns import all_present, hash_bucket, union_all
 from vitalmart.functions.exact import TOTAL_TYPE, add_totals, as_total, negated
@@ -34,7 +33,7 @@ class RefreshedTrends:
 
     Batch 0 of the journal holds the totals of the observations. Each later batch adds the winning
     revisions and takes back what they replace: an earlier revision, or the original rows. The
-    observations are never rewritten, and only the series that a batch touches are replaced.
+    observations are never rewritten, and only trend rows that come out differently are replaced.
     A batch enters the journal in one commit, so a refresh can be repeated after any failure.
     The series are spread over ``buckets`` folders, a number that must never change for a path.
     """
@@ -43,68 +42,56 @@ class RefreshedTrends:
         entry, row = ddl({**_ENTRY, "Batch": "int"}), ddl({**_TRENDS, "Bucket": "int"})
         self._journal = PartitionedTable(spark, f"{path}/journal", entry, "Batch")
         self._trends = PartitionedTable(spark, f"{path}/state_trends", row, "Bucket")
-        self._buckets = buckets
+        self._bucket = hash_bucket(trends.STATE_SERIES, buckets).alias("Bucket")
 
     def publish(self, observations: DataFrame) -> None:
         """Write the first trend table, unless an earlier run has."""
         totals = _entries(trends.state_totals(observations))
         self._journal.create_once(totals.withColumn("Batch", F.lit(0)))
-        self._trends.create_once(self._series_touched_since(0).drop("IsEmpty"))
-
-    def refresh(self, observations: DataFrame, revisions: DataFrame, batch: int) -> None:
-        """Apply one batch of revisions, numbered from 1, to the trends of these observations."""
-        if batch < 1:
-            raise ValueError("batches of revisions are numbered from 1")
-        if not self._journal.has_partition(batch):
-            with scratch_scope():
-                self._journal.replace_partition(self._adjustments(observations, revisions), batch)
-        changes = self._series_touched_since(batch)
-        self._trends.upsert(changes, trends.STATE_PERIOD, deleted=F.col("IsEmpty"))
+        self._trends.create_once(self._from_journal())
+
+    def refresh(self, observations: DataFrame, revisions: DataFrame) -> None:
+        """Apply revisions to the trends of these observations. Known or stale ones do nothing."""
+        with scratch_scope():
+            self._enter(observations, revisions)
+        now, before = self._from_journal(), self._trends.read()
+        differences = (
+            now.withColumn("Sign", F.lit(1))
+            .unionByName(before.withColumn("Sign", F.lit(-1)))
+            .groupBy(now.columns)
+            .agg(F.sum("Sign").alias("Sign"))
+            .where("Sign != 0")
+        )
+        self._trends.upsert(differences, trends.STATE_PERIOD, deleted=F.col("Sign") < 0)
 
     def read(self) -> DataFrame:
         """The trends as they are stored now."""
         return self._trends.read().select(*_TRENDS)
 
-    def _adjustments(self, observations: DataFrame, revisions: DataFrame) -> DataFrame:
-        valued = revisions.withColumn("DataValue", F.when(~is_delete(), F.col("DataValue")))
-        amounts = {
-            "Total": as_total("DataValue"),
-            "RecordCount": F.isnotnull("DataValue"),
-            "RowCount": ~is_delete(),
-        }
-        winners = _entries(last_per_measurement(valued).withColumns(amounts))
+    def _enter(self, observations: DataFrame, revisions: DataFrame) -> None:
         applied = last_per_measurement(self._journal.read().where(all_present("RevisionID")))
         changes, key_size = materialize_measured(
-            newer_than(winners, applied), uncompressed_size(winners.select(MEASUREMENT_KEY))
+            newer_than(_as_entries(last_per_measurement(revisions)), applied),
+            uncompressed_size(revisions.select(MEASUREMENT_KEY)),
         )
-
+        if key_size == 0:
+            return
         superseded = changes.where(all_present("Known")).select("YearStart", "Known.*")
         first_revised = Sized(changes.where(F.isnull("Known")).select(MEASUREMENT_KEY), key_size)
         originals = lookup(observations, first_revised, MEASUREMENT_KEY, "left_semi")
-        return union_all(
-            [
-                _entries(changes),
-                _reversed(superseded.drop(*ISSUE_ORDER)),
-                _reversed(trends.state_totals(originals)),
-            ]
-        )
+        taken_back = [superseded.drop(*ISSUE_ORDER), trends.state_totals(originals)]
+        self._journal.append_partition(union_all([_entries(changes), *map(_reversed, taken_back)]))
 
-    def _series_touched_since(self, batch: int) -> DataFrame:
-        """The trend rows of these series; ``IsEmpty`` marks groups that lost all their rows."""
-        sums = [add_totals("Total").alias("Total"), *[F.sum(name).alias(name) for name in _COUNTS]]
+    def _from_journal(self) -> DataFrame:
         totals = (
             self._journal.read()
             .groupBy(trends.STATE_PERIOD)
-            .agg(*sums, F.max("Batch").alias("Batch"))
-            .withColumn("Batch", F.max("Batch").over(Window.partitionBy(trends.STATE_SERIES)))
-            .where(F.col("Batch") >= batch)
-            .withColumn("IsEmpty", F.col("RowCount") == 0)
-        )
-        averages = trends.state_averages(totals, by=["IsEmpty"])
-        series = [*trends.STATE_SERIES, "IsEmpty"]
-        return trends.with_yearly_change(averages, series, "YearlyAvgPrevalence").select(
-            *_TRENDS, "IsEmpty", hash_bucket(trends.STATE_SERIES, self._buckets).alias("Bucket")
+            .agg(add_totals("Total").alias("Total"), *[F.sum(name).alias(name) for name in _COUNTS])
+            .where(F.col("RowCount") > 0)
         )
+        averages = trends.state_averages(totals)
+        changes = trends.with_yearly_change(averages, trends.STATE_SERIES, "YearlyAvgPrevalence")
+        return changes.select(*_TRENDS, self._bucket)
 
 
 def _entries(rows: DataFrame) -> DataFrame:
@@ -118,6 +105,17 @@ def _entries(rows: DataFrame) -> DataFrame:
     )
 
 
+def _as_entries(revisions: DataFrame) -> DataFrame:
+    """What each revision adds to its group. A withdrawal adds nothing, but is remembered."""
+    valued = revisions.withColumn("DataValue", F.when(~is_delete(), F.col("DataValue")))
+    amounts = {
+        "Total": as_total("DataValue"),
+        "RecordCount": F.isnotnull("DataValue"),
+        "RowCount": ~is_delete(),
+    }
+    return _entries(valued.withColumns(amounts))
+
+
 def _reversed(rows: DataFrame) -> DataFrame:
     amounts = {"Total": negated("Total")} | {name: -F.col(name) for name in _COUNTS}
     return _entries(rows.withColumns(amounts))

@@ -56,8 +56,8 @@ def state_trends_refresh(
     revisions = tables.revisions(spark, data_dir)
     trends = RefreshedTrends(spark, output_path(spark, output_dir, "refreshed_trends"))
     trends.publish(observations)
-    trends.refresh(observations, revisions.where(F.col("ReceivedAt") < cutoff), batch=1)
-    trends.refresh(observations, revisions.where(F.col("ReceivedAt") >= cutoff), batch=2)
+    trends.refresh(observations, revisions.where(F.col("ReceivedAt") < cutoff))
+    trends.refresh(observations, revisions.where(F.col("ReceivedAt") >= cutoff))
     return trends.read()
 
 

@@ -5,8 +5,8 @@ from pyspark.sql import SparkSession
 OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Joins on areas and states rely on adaptive execution to split their hot keys, also where
-    # that costs the next step a shuffle.
+    # Joins on borders rely on adaptive execution to split an area with very many neighbors, also
+    # where that costs the next step a shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -14,6 +14,11 @@ OPTIONS = {
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Observations compress to a few bytes each, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "1m",
+    # Streaming state grows with areas and revisions, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column takes longer than planning a small query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A gold build or a streaming batch generates more classes than the default cache holds.

@@ -51,6 +51,10 @@ class PartitionedTable:
         """Make ``rows`` the whole content of one partition."""
         self.replace_partitions(rows.withColumn(self.column, F.lit(value).cast("long")), [value])
 
+    def append_partition(self, rows: DataFrame) -> None:
+        """Add the rows as the next partition of a table whose partitions count up from 0."""
+        self.replace_partition(rows, len(Folder(self.spark, self.path).names(f"{self.column}=*")))
+
     def upsert(self, changes: DataFrame, key: Sequence[str], deleted: Column | None = None) -> None:
         """Replace all stored rows of the keys in ``changes`` by the changes not marked ``deleted``.
 

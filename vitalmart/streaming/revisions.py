@@ -119,15 +119,15 @@ class ValueJumpAlerts(StreamingJob):
 
     def _apply(self, valued: DataFrame, batch: int) -> None:
         order = revisions.ARRIVAL_ORDER
-        known = self._values.read_partitions(self._values.partitions_named_in(valued))
         with scratch_scope():
-            arrivals, hot = materialize_with_hot_groups(
-                revisions.newer_than(valued.distinct(), known, order), MEASUREMENT_KEY
-            )
+            arrivals, hot = materialize_with_hot_groups(valued.distinct(), MEASUREMENT_KEY)
+            known = self._values.read_partitions(self._values.partitions_named_in(arrivals))
             if not self._alerts.has_partition(batch):
-                self._alerts.replace_partition(revisions.value_jumps(arrivals, hot), batch)
-            latest = revisions.last_per_measurement(arrivals.drop("Known"), order)
-            self._values.upsert(latest, MEASUREMENT_KEY)
+                unseen = revisions.newer_than(arrivals, known, order, skewed=hot is not None)
+                self._alerts.replace_partition(revisions.value_jumps(unseen, hot), batch)
+            latest = revisions.last_per_measurement(arrivals, order)
+            changes = revisions.newer_than(latest, known, order).drop("Known")
+            self._values.upsert(changes, MEASUREMENT_KEY)
 
 
 def _first_sightings(stream: DataFrame) -> DataFrame:
