@@ -25,7 +25,7 @@ _FAULTS = {
 
 # A stacked value goes into the slot for its type, so that none is converted to text or rounded.
 _SLOTS = {"Text": "string", "Whole": "bigint", "Real": "double"}
-_SLOT_OF_TYPE = {"string": "Text", "int": "Whole", "bigint": "Whole", "double": "Real"}
+_SLOT_OF_TYPE = {"string": "Text", "int": "Whole", "bigint": "Whole"}
 
 
 def check_observations(
@@ -72,7 +72,7 @@ def column_profile(table: DataFrame) -> DataFrame:
     """
     cells = []
     for position, (name, kind) in enumerate(table.dtypes):
-        slots = dict.fromkeys(_SLOTS, F.lit(None)) | {_SLOT_OF_TYPE[kind]: F.col(name)}
+        slots = dict.fromkeys(_SLOTS, F.lit(None)) | {_SLOT_OF_TYPE.get(kind, "Real"): F.col(name)}
         cells += [F.lit(position), *[value.cast(_SLOTS[slot]) for slot, value in slots.items()]]
     stacked = table.select(F.stack(F.lit(len(table.columns)), *cells).alias("Position", *_SLOTS))
     every_column = table.sparkSession.range(len(table.columns), numPartitions=1).selectExpr(
