@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import plan_of
 from tests.llm import corpora
-from vitalmart.llm import queries
+from vitalmart.llm import queries, tables
 from vitalmart.llm.additive_model import Boosting, fit_additive_model
 from vitalmart.llm.decision_list import learn_decision_list
 from vitalmart.llm.labelled import Examples
@@ -49,17 +49,28 @@ def test_judging_needs_no_python_and_no_shuffle(spark, corpus_dirs):
     assert not re.search("Python|Arrow|Pandas|Exchange", plan)
 
 
-def test_learned_rules_on_held_out_labels(spark, data):
-    labels = held_out_labels(data["large"])
-    rows = queries.rule_verdicts(spark, data["large"]).where("NOT base_failed").collect()
+@pytest.fixture(scope="module")
+def labelled_corpus(spark, data, tmp_path_factory):
+    """The labelled documents of the largest corpus, in enough files to keep all cores busy."""
+    folder = str(tmp_path_factory.mktemp("labelled"))
+    labels = spark.read.parquet(f"{data['large']}/labels.parquet")
+    labels.write.parquet(f"{folder}/labels.parquet")
+    docs = tables.documents(spark, data["large"]).join(labels, "doc_id", "semi")
+    docs.repartition(8).write.parquet(f"{folder}/documents.parquet")
+    return folder
+
+
+def test_learned_rules_on_held_out_labels(spark, labelled_corpus):
+    labels = held_out_labels(labelled_corpus)
+    rows = queries.rule_verdicts(spark, labelled_corpus).where("NOT base_failed").collect()
     kept = Counter((labels[row.doc_id], row.kept) for row in rows if row.doc_id in labels)
     assert kept[1, False] <= 0.01 * kept[1, True]
     assert kept[0, True] <= 0.1 * kept[0, False]
 
 
-def test_the_classifier_on_held_out_labels(spark, data):
-    labels = held_out_labels(data["large"])
-    rows = queries.quality_scores(spark, data["large"]).collect()
+def test_the_classifier_on_held_out_labels(spark, labelled_corpus):
+    labels = held_out_labels(labelled_corpus)
+    rows = queries.quality_scores(spark, labelled_corpus).collect()
     assert all(row.held_out == is_held_out(row.doc_id) for row in rows)
     said = Counter((labels[row.doc_id], row.predicted) for row in rows if row.doc_id in labels)
     assert said[1, 0] <= 0.01 * said[1, 1]
@@ -75,9 +86,9 @@ def test_every_document_gets_a_score_that_depends_on_its_text_alone(spark, corpu
 
 
 def test_held_out_labels_and_the_order_of_rows_change_no_score(spark, corpus_dirs, tmp_path):
-    tables = corpora.awkward_tables()
-    tables["labels"] = [(i, 0 if is_held_out(i) else label) for i, label in tables["labels"]]
-    changed = corpora.write(tmp_path, {name: rows[::-1] for name, rows in tables.items()})
+    given = corpora.awkward_tables()
+    given["labels"] = [(i, 0 if is_held_out(i) else label) for i, label in given["labels"]]
+    changed = corpora.write(tmp_path, {name: rows[::-1] for name, rows in given.items()})
     scores = [queries.quality_scores(spark, folder) for folder in (corpus_dirs["awkward"], changed)]
     assert corpora.bag(scores[0]) == corpora.bag(scores[1])
 

@@ -3,13 +3,14 @@
 Everything is computed within the row by Spark's own functions, in time n log n for n words.
 """
 
+from functools import partial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from vitalmart.functions.columns import ColumnOrName
 from vitalmart.llm.expressions import let, or_empty, total
 
-_WHITE_SPACE = r"\x20\x09-\x0D"
 _WINDOW_WORDS = 8
 
 # The characters that are counted, by the name of their count.
@@ -31,8 +32,8 @@ def text_counts(text: ColumnOrName) -> Column:
     - ``n_symbols``, ``n_capitals``, ``n_digits``, ``n_stops`` and ``n_exclamations``.
     """
     text = or_empty(text)
-    words = F.array_remove(F.split(text, f"[{_WHITE_SPACE}]+"), "")
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_WHITE_SPACE}]"))
+    words = F.array_remove(F.split(F.regexp_replace(text, r"[\t-\r]", " "), " "), "")
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
     # Taking out the bulk of prose first leaves little for each kind of mark to be counted in.
     marks = F.regexp_replace(text, "[a-z ]+", "")
 
@@ -74,25 +75,45 @@ def quality_signals(counts: Column) -> dict[str, Column]:
 
 
 def _repeated_words(words: Column) -> Column:
-    def window_at(start: Column) -> Column:
-        return F.concat_ws(" ", *(F.get(words, start + i) for i in range(_WINDOW_WORDS)))
+    """Windows are compared by a rolling hash first. Only those with a twin are then spelled out."""
+
+    def spelled(start: Column) -> Column:
+        window = F.concat_ws(" ", *(F.get(words, start + i) for i in range(_WINDOW_WORDS)))
+        return _window(window, start)
+
+    def covered(hashes: Column) -> Column:
+        suspects = _starts_of_twins(F.transform(hashes, _window))
+        starts = F.sort_array(_starts_of_twins(F.transform(suspects, spelled)))
+        any_twins = F.size(F.array_distinct(hashes)) < F.size(hashes)
+        return F.when(any_twins, let(starts, _words_covered)).otherwise(0)
+
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    for width in (1, 2, 4):
+        hashes = let(hashes, partial(_doubled_windows, width=width))
+    return F.when(F.size(words) > _WINDOW_WORDS, let(hashes, covered)).otherwise(0)
+
+
+def _doubled_windows(hashes: Column, width: int) -> Column:
+    """Combine the hash of each window of ``width`` words with that of the window after it."""
+    count = F.size(hashes) - width
+    halves = F.slice(hashes, 1, count), F.slice(hashes, width + 1, count)
+    return F.zip_with(*halves, lambda left, right: F.shiftleft(left, width).bitwiseXOR(right))
+
+
+def _window(key: Column, start: Column) -> Column:
+    return F.struct(key.alias("key"), start.alias("start"))
 
-    def covered(windows: Column) -> Column:
-        numbered = F.transform(windows, lambda w, i: F.struct(w.alias("words"), i.alias("start")))
-        starts = F.sort_array(let(F.sort_array(numbered), _with_equal_neighbor)["start"])
-        any_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(any_repeat, let(starts, _words_covered)).otherwise(0)
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - _WINDOW_WORDS), window_at)
-    return F.when(F.size(words) > _WINDOW_WORDS, let(windows, covered)).otherwise(0)
+def _starts_of_twins(windows: Column) -> Column:
+    """The starts of those windows whose key another one has too."""
 
+    def with_twin(ordered: Column) -> Column:
+        def has_twin(own: Column, i: Column) -> Column:
+            return (own.key == F.get(ordered, i - 1).key) | (own.key == F.get(ordered, i + 1).key)
 
-def _with_equal_neighbor(ordered: Column) -> Column:
-    def has_twin(window: Column, i: Column) -> Column:
-        before, after = F.get(ordered, i - 1), F.get(ordered, i + 1)
-        return (window.words == before.words) | (window.words == after.words)
+        return F.filter(ordered, has_twin)
 
-    return F.filter(ordered, has_twin)
+    return let(F.sort_array(windows), with_twin)["start"]
 
 
 def _words_covered(starts: Column) -> Column:
