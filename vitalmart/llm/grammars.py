@@ -11,13 +11,21 @@ from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-# A state emits either one certain character or any member of one of these sets. All sets lead to the
-# same next state, or else the tree of random strings would thin out after a few characters.
-_SETS = (string.digits, "abcdef", string.ascii_lowercase[6:], "ABCDEF", string.ascii_uppercase[6:])
+# A state emits either one certain character or any member of one of these sets. All sets lead to
+# the same next state, or else the tree of random strings would thin out after a few characters.
+_SETS = (
+    string.digits,
+    string.ascii_lowercase[:6],
+    string.ascii_lowercase[6:],
+    string.ascii_uppercase[:6],
+    string.ascii_uppercase[6:],
+    "-_",
+    "+/",
+)
 _SET_OF = {character: members for members in _SETS for character in members}
 _ANY, _END = "any", ""
 
-# A letter or digit is taken as fixed where at least so many examples, and such a share, have it.
+# Such a character is taken as fixed where at least so many examples, and such a share, have it.
 _FIXED_COUNT, _FIXED_SHARE = 8, 0.3
 
 # Ordinary words, names, paths and numbers: the chance that a character of one class is followed by
@@ -75,7 +83,7 @@ class _State:
     children: dict[str, "_State"] = field(default_factory=dict)
 
 
-def infer_automaton(examples: Sequence[str], significance: float = 0.05) -> Automaton:
+def infer_automaton(examples: Sequence[str], significance: float = 0.001) -> Automaton:
     """The automaton of one format. A smaller ``significance`` merges more and generalises more."""
     settled = {_prefix_tree(examples): 0}
     while frontier := [
