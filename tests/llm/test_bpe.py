@@ -4,10 +4,13 @@ import hashlib
 import itertools
 import json
 import random
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer, models
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tests.llm import corpora
 from vitalmart.llm import queries
@@ -40,35 +43,53 @@ def test_null_and_unknown_ids_are_skipped(spark, tokenizer_dir):
     assert [row.decoded for row in decoded.collect()] == ['! "', "", ""]
 
 
-def random_merges(seed, suffix):
+def test_every_latin_sign_and_its_neighbors_in_words(spark, tokenizer_dir):
+    signs = map(chr, [*range(0x400), *range(0x2000, 0x2070)])
+    texts = [f"{sign} A{sign}b .{sign}! 1{sign}2 '{sign} it'S{sign}" for sign in signs]
+    library = Tokenizer.from_file(f"{tokenizer_dir}/{queries.TOKENIZER_FILE}")
+    for row in queries.load_tokenizer(tokenizer_dir).encode(corpora.frame(spark, texts)).collect():
+        assert row.ids == library.encode(row.text, add_special_tokens=False).ids, row.text
+
+
+def vocabulary_of(merges, suffix=""):
+    letters = [letter + end for end in ("", suffix) for letter in sorted(ByteLevel.alphabet())]
+    tokens = dict.fromkeys(letters + [left + right for left, right in merges])
+    return {token: number for number, token in enumerate(tokens)}
+
+
+def random_merges(draw, suffix):
     """Merges over two letters, which are full of ties and of tokens that no word merges into."""
-    draw = random.Random(seed)
     tokens, merges = list(dict.fromkeys(["a", "b", "a" + suffix, "b" + suffix])), []
     while len(merges) < 25:
         left, right = draw.choice(tokens), draw.choice(tokens)
         if "$" not in left and left + right not in tokens and len(left + right) < 7:
             tokens.append(left + right)
             merges.append((left, right))
-    return {token: number for number, token in enumerate(tokens)}, merges
+    return merges
 
 
 @pytest.mark.parametrize("suffix", ["", "$"])
 @pytest.mark.parametrize("seed", range(15))
-def test_all_short_words_under_random_merges(seed, suffix):
-    vocabulary, merges = random_merges(seed, suffix)
+def test_all_short_words_and_some_long_ones_under_random_merges(seed, suffix):
+    draw = random.Random(seed)
+    merges = random_merges(draw, suffix)
+    vocabulary = vocabulary_of(merges, suffix)
     library = models.BPE(vocabulary, merges, end_of_word_suffix=suffix)
     words = ["".join(word) for n in range(1, 10) for word in itertools.product("ab", repeat=n)]
+    words += ["".join(draw.choices("ab", k=length)) for length in range(10, 200)]
     expected = [[token.id for token in library.tokenize(word)] for word in words]
-    assert MergeTable(vocabulary, merges, suffix).encode(words).to_pylist() == expected
-
-
-def test_only_words_whose_guess_is_wrong_are_merged(monkeypatch):
-    vocabulary = {"a": 0, "b": 1, "c": 2, "bc": 3, "ab": 4}
-    table, merged = MergeTable(vocabulary, [("b", "c"), ("a", "b")], ""), []
-    exact = table.merge
-    monkeypatch.setattr(table, "merge", lambda letters: merged.append(letters) or exact(letters))
-    assert table.encode(["abab", "abc", "bca"]).to_pylist() == [[4, 4], [0, 3], [3, 0]]
-    assert merged == [[0, 1, 2]]
+    encoded = MergeTable(vocabulary, merges, suffix).encode(pa.array(words, pa.binary()))
+    assert encoded.to_pylist() == expected
+
+
+def test_only_words_whose_guess_is_wrong_are_merged():
+    merges = [("b", "c"), ("a", "b")]
+    tokens = list(vocabulary_of(merges))
+    table = MergeTable(vocabulary_of(merges), merges, "")
+    with patch.object(table, "merge_together", wraps=table.merge_together) as exact:
+        encoded = table.encode(pa.array([b"abab", b"abc", b"bca"])).to_pylist()
+    assert [" ".join(tokens[i] for i in ids) for ids in encoded] == ["ab ab", "a bc", "bc a"]
+    assert [tokens[i] for i in exact.call_args.args[0]] == ["a", "b", "c"]
 
 
 def test_options_that_would_change_the_result_are_refused(tokenizer_dir, tmp_path):

@@ -1,12 +1,10 @@
 """Encoding texts as BPE token ids and decoding them, with the results of ``tokenizers``.
 
-The tokenizer file's own normalizer and word splitter find the words, so that their Unicode tables
-apply. The words become tokens in ``bpe_merges``. Nothing is shuffled.
+``bpe_words`` finds the words and ``bpe_merges`` turns them into tokens. Nothing is shuffled.
 """
 
 import json
 import os
-import re
 from itertools import chain
 
 import numpy as np
@@ -18,6 +16,7 @@ from tokenizers import Tokenizer
 
 from vitalmart.llm.batches import by_batch
 from vitalmart.llm.bpe_merges import ID_LISTS, MergeTable
+from vitalmart.llm.bpe_words import ADDED_MARK, WordSplitter
 from vitalmart.llm.expressions import or_empty, with_column_once
 
 # A task forgets the stretches of text that it has encoded once they take this much.
@@ -69,19 +68,15 @@ class _Encoder:
     def __init__(self, parts: Tokenizer, layout: dict):
         model = layout["model"]
         self._table = MergeTable(model["vocab"], model["merges"], model["end_of_word_suffix"] or "")
-        self._normalizer, self._splitter = parts.normalizer, parts.pre_tokenizer
-        added = sorted(layout["added_tokens"], key=lambda token: -len(token["content"]))
-        self._added = {token["content"]: number for number, token in enumerate(added)}
+        self._splitter = WordSplitter(parts, layout)
+        added = layout["added_tokens"]
+        self._added = pa.array([ADDED_MARK + t["content"].encode() for t in added], pa.binary())
         self._added_ids = pa.array([[token["id"]] for token in added], ID_LISTS)
-        self._added_pattern = re.compile(f"({'|'.join(map(re.escape, self._added)) or '(?!)'})")
-        self._drops_spaces = self._words("a b\t.\n.\v1\f1\r'") == list("ab..11'") and not any(
-            re.search(r"\s", token) for token in self._added
-        )
         self._forget()
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         texts = texts.cast(pa.string())
-        if not self._drops_spaces:
+        if not self._splitter.drops_spaces:
             return self._recall(texts)
         stretches = pc.ascii_split_whitespace(texts)
         return _concatenate(self._recall(stretches.flatten()), stretches.offsets)
@@ -95,28 +90,15 @@ class _Encoder:
         count = len(self._known)
         numbered = pa.concat_arrays([self._known, stretches]).dictionary_encode()
         self._known = numbered.dictionary
-        fresh_ids = self._encode(self._known[count:].to_pylist())
+        fresh_ids = self._encode(self._known[count:])
         self._known_ids = pa.concat_arrays([self._known_ids, fresh_ids])
         return self._known_ids.take(numbered.indices[count:])
 
-    def _encode(self, stretches: list[str]) -> pa.ListArray:
-        words: dict[str, int] = {}
-        numbers, offsets = [], [0]
-        for stretch in stretches:
-            for part in self._added_pattern.split(stretch):
-                if part in self._added:
-                    numbers.append(self._added[part])
-                else:
-                    for word in self._words(part):
-                        numbers.append(words.setdefault(word, len(self._added) + len(words)))
-            offsets.append(len(numbers))
-        word_ids = pa.concat_arrays([self._added_ids, self._table.encode(list(words))])
-        return _concatenate(word_ids.take(pa.array(numbers, pa.int32())), pa.array(offsets))
-
-    def _words(self, text: str) -> list[str]:
-        if self._normalizer is not None:
-            text = self._normalizer.normalize_str(text)
-        return [word for word, _ in self._splitter.pre_tokenize_str(text)]
+    def _encode(self, stretches: pa.Array) -> pa.ListArray:
+        words, count = self._splitter.split(stretches), len(self._added)
+        numbered = pa.concat_arrays([self._added, words.flatten()]).dictionary_encode()
+        ids = pa.concat_arrays([self._added_ids, self._table.encode(numbered.dictionary[count:])])
+        return _concatenate(ids.take(numbered.indices[count:]), words.offsets)
 
 
 class _Decoder:

@@ -12,19 +12,28 @@ from collections.abc import Mapping, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
 ID_LISTS = pa.list_(pa.int32())
 
+# A vocabulary spells a printable byte as itself, and the other bytes as the letters from U+0100 on.
+_PRINTABLE = [byte for byte in range(ord("!"), 256) if chr(byte).isprintable()]
+_UNPRINTABLE = [byte for byte in range(256) if byte not in _PRINTABLE]
+BYTE_OF_LETTER = dict(zip(_PRINTABLE, _PRINTABLE)) | dict(enumerate(_UNPRINTABLE, 256))
+
+# Merging words side by side takes a pass per merge, so longer ones are merged alone, with a heap.
+_SHORT_WORD = 64
+
 
 class MergeTable:
-    """A vocabulary and its ranked merges. ``suffix`` marks the token that ends a word."""
+    """A byte-level vocabulary and its ranked merges. ``suffix`` marks tokens that end a word."""
 
     def __init__(self, vocabulary: Mapping[str, int], merges: Sequence[Sequence[str]], suffix: str):
         self._size = max(vocabulary.values()) + 1
         ids = [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in merges]
         self._left, self._right, made = np.array(ids, np.int64).reshape(-1, 3).T
         ranks = np.arange(len(made))
-        self._made = made.tolist()
+        self._made = made
         self._rank = np.full(self._size, -1)
         self._rank[made] = ranks
         latest_part = np.maximum(self._rank[self._left], self._rank[self._right])
@@ -33,31 +42,36 @@ class MergeTable:
         self._pairs = pd.Index(self._left * self._size + self._right)
         self._pair_ranks = dict(zip(self._pairs.tolist(), ranks.tolist()))
 
-        letters = [token for token in vocabulary if len(token) == 1]
-        self._letter_ids = np.zeros((ord(max(letters)) + 1, 2), np.int64)
-        for letter in letters:
-            self._letter_ids[ord(letter)] = vocabulary[letter], vocabulary[letter + suffix]
+        self._letter_ids = np.zeros((256, 2), np.int64)
+        for letter, byte in BYTE_OF_LETTER.items():
+            self._letter_ids[byte] = vocabulary[chr(letter)], vocabulary[chr(letter) + suffix]
         self._branches, self._token_at = self._build_trie(ids)
 
-    def encode(self, words: Sequence[str]) -> pa.ListArray:
-        """The token ids of non-empty words in the vocabulary's letters."""
-        offsets = np.cumsum([0, *map(len, words)])
-        code_points = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
-        ends_word = np.zeros(len(code_points), bool)
+    def encode(self, words: pa.BinaryArray) -> pa.ListArray:
+        """The token ids of non-empty words."""
+        lengths = pc.binary_length(words).to_numpy()
+        offsets = np.append(0, np.cumsum(lengths))
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), b"")[0].as_py()
+        ends_word = np.zeros(len(joined), bool)
         ends_word[offsets[1:] - 1] = True
-        letters = self._letter_ids[code_points, ends_word.astype(int)]
-
-        starts, tokens = self._speculate(letters, ends_word, offsets[:-1])
-        word_of = np.searchsorted(offsets, starts, side="right") - 1
-        pairs = np.flatnonzero(word_of[:-1] == word_of[1:])
-        fitting = self.stay_apart(tokens[pairs], tokens[pairs + 1])
-        failed = np.unique(word_of[pairs[~fitting]])
-
-        guessed = pa.ListArray.from_arrays(np.searchsorted(starts, offsets), tokens, ID_LISTS)
-        merged = [self.merge(letters[offsets[i] : offsets[i + 1]].tolist()) for i in failed]
-        choice = np.arange(len(words))
-        choice[failed] = len(words) + np.arange(len(failed))
-        return pa.concat_arrays([guessed, pa.array(merged, ID_LISTS)]).take(choice)
+        letters = self._letter_ids[np.frombuffer(joined, np.uint8), ends_word.view(np.uint8)]
+
+        # Until the end, a token stands at the place of its first letter, and -1 at the others.
+        placed = self._speculate(letters, ends_word, offsets[:-1])
+        starts = np.flatnonzero(placed >= 0)
+        seams = np.flatnonzero(~ends_word[starts - 1])
+        fitting = self.stay_apart(placed[starts[seams - 1]], placed[starts[seams]])
+        failed = np.zeros(len(words), bool)
+        failed[np.searchsorted(offsets, starts[seams[~fitting]]) - 1] = True
+
+        short = np.repeat(failed & (lengths <= _SHORT_WORD), lengths)
+        placed[short] = self.merge_together(letters[short], ends_word[short])
+        for word in np.flatnonzero(failed & (lengths > _SHORT_WORD)):
+            own = slice(offsets[word], offsets[word + 1])
+            placed[own] = self._merge_alone(letters[own].tolist())
+        starts = np.flatnonzero(placed >= 0)
+        tokens = placed[starts].astype(np.int32)
+        return pa.ListArray.from_arrays(np.searchsorted(starts, offsets), tokens)
 
     def stay_apart(
         self, left: np.ndarray, right: np.ndarray, before: np.ndarray | None = None
@@ -84,8 +98,32 @@ class MergeTable:
             right = np.where(undo_right, self._left[latest], right)
         return apart
 
-    def merge(self, letters: list[int]) -> list[int]:
-        """Encode one word exactly: always make the best-ranked merge, and of equals the leftmost."""
+    def merge_together(self, letters: np.ndarray, ends_word: np.ndarray) -> np.ndarray:
+        """Encode exactly. In each pass, every word makes its best merge, of equals the leftmost."""
+        placed, none = letters.copy(), len(self._made)
+
+        def rank_between(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            return self._pairs.get_indexer(placed[left] * self._size + placed[right]) % (none + 1)
+
+        places = np.arange(len(letters))
+        ranks = np.where(ends_word, none, rank_between(places, np.roll(places, -1)))
+        sizes = np.diff(np.flatnonzero(ends_word), prepend=-1)
+        while len(sizes):
+            firsts = np.cumsum(sizes) - sizes
+            best = np.minimum.reduceat(ranks << 32 | np.arange(len(ranks)), firsts)
+            going = best >> 32 < none
+            at, firsts, kept = best[going] & 0xFFFFFFFF, firsts[going], np.repeat(going, sizes)
+            sizes = sizes[going] - 1
+            placed[places[at]], placed[places[at + 1]] = self._made[ranks[at]], -1
+            ranks[at], kept[at + 1] = none, False
+            with_left, with_right = at[at > firsts], at[at + 1 < firsts + sizes]
+            ranks[with_left - 1] = rank_between(places[with_left - 1], places[with_left])
+            ranks[with_right] = rank_between(places[with_right], places[with_right + 2])
+            places, ranks = places[kept], ranks[kept]
+        return placed
+
+    def _merge_alone(self, letters: list[int]) -> list[int]:
+        """``merge_together`` for one word, in time n log n."""
         tokens, count, size, rank_of = list(letters), len(letters), self._size, self._pair_ranks.get
         before, after = list(range(-1, count)), list(range(1, count + 1))
 
@@ -101,13 +139,13 @@ class MergeTable:
             if rank_at(place) != rank:
                 continue
             absorbed = after[place]
-            tokens[place], tokens[absorbed] = self._made[rank], -1
+            tokens[place], tokens[absorbed] = int(self._made[rank]), -1
             after[place] = after[absorbed]
             before[after[place]] = place
             for changed in (before[place], place):
                 if (rank := rank_at(changed)) is not None:
                     heapq.heappush(queue, (rank, changed))
-        return [token for token in tokens if token >= 0]
+        return tokens
 
     def _build_trie(self, merges: list[tuple[int, int, int]]) -> tuple[pd.Index, np.ndarray]:
         """A trie of the tokens that their own letters merge into.
@@ -131,9 +169,9 @@ class MergeTable:
 
     def _speculate(
         self, letters: np.ndarray, ends_word: np.ndarray, word_starts: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The places and ids of the tokens that greedy longest-match cuts all words into."""
-        longest, last_letter = letters.astype(np.int32), np.arange(len(letters))
+    ) -> np.ndarray:
+        """The tokens that greedy longest-match cuts all words into, each at its first letter."""
+        longest, last_letter = letters.copy(), np.arange(len(letters))
         start = place = np.flatnonzero(~ends_word)
         node = letters[start]
         while len(start):
@@ -151,4 +189,4 @@ class MergeTable:
             chosen[start] = True
             last = last_letter[start]
             start = last[~ends_word[last]] + 1
-        return np.flatnonzero(chosen), longest[chosen]
+        return np.where(chosen, longest, -1)
