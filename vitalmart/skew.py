@@ -43,6 +43,11 @@ def materialize_sized(table: DataFrame) -> Sized:
     return Sized(*materialize_measured(table, uncompressed_size(table)))
 
 
+def known_small(table: DataFrame, bound: int) -> DataFrame | Sized:
+    """A table of at most ``bound`` bytes, which ``lookup`` need not measure if that is little."""
+    return Sized(table, bound) if bound <= BROADCAST_BYTES.value_for(table) else table
+
+
 def hot_groups(rows: DataFrame, keys: Sequence[str], most: int | None = None) -> Sized | None:
     """The keys with more than about ``ROWS_PER_GROUP`` rows, or the ``most`` largest of them.
 

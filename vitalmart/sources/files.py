@@ -1,5 +1,7 @@
 """Folder operations through Hadoop, so that they work wherever Spark can write."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -8,34 +10,53 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
+        self._spark = spark
         self._location = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self._spark, f"{self.path}/{name}")
+
     def exists(self) -> bool:
         """Whether the folder is there."""
         return self._files.exists(self._location)
 
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""
-        self._files.mkdirs(self._location)
+        if not self._files.mkdirs(self._location):
+            raise OSError(f"cannot create {self.path}")
 
     def names(self, pattern: str = "*") -> list[str]:
         """The names of the entries that match a glob pattern; none if the folder is absent."""
         found = self._files.globStatus(self._location.suffix(f"/{pattern}")) or []
         return sorted(entry.getPath().getName() for entry in found)
 
-    def first_name(self) -> str | None:
-        """The name of the entry that a listing starts with; None for an empty or absent folder."""
-        if not self.exists():
-            return None
-        entries = self._files.listStatusIterator(self._location)
-        return entries.next().getPath().getName() if entries.hasNext() else None
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._files.getContentSummary(self._location).getLength()
 
     def touch(self, name: str) -> None:
         """Put an empty file into the folder."""
         self._files.createNewFile(self._location.suffix(f"/{name}"))
 
     def move_to(self, target: "Folder") -> None:
-        """Rename the folder to a path that is not taken yet."""
+        """Rename the folder, or the file of this path, to a path that is not taken yet."""
         if target.exists() or not self._files.rename(self._location, target._location):
             raise OSError(f"cannot move {self.path} to {target.path}")
+
+
+class OwnFolder(Folder):
+    """A newly made folder with a random name: the only kind that this library removes."""
+
+    def __init__(self, spark: SparkSession, prefix: str):
+        super().__init__(spark, f"{prefix}-{uuid.uuid4().hex}")
+        self.create()
+
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._files.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder and all that it holds."""
+        self._files.cancelDeleteOnExit(self._location)
+        self._files.delete(self._location, True)

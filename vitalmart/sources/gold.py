@@ -1,11 +1,11 @@
 """The gold folder: published tables, each a folder of Parquet files under its name."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalmart.sources import staged
-from vitalmart.sources.files import Folder
+from vitalmart.sources.partitioned import no_rows
 
 
 @dataclass(frozen=True)
@@ -29,15 +29,25 @@ class GoldFolder:
         target = staged.replace_table(rows, self.path, name, compression=self.compression)
         return self.spark.read.schema(rows.schema).parquet(target)
 
-    def read(self, name: str) -> DataFrame:
-        """The table as it is stored now."""
-        return self.spark.read.parquet(self.table_path(name))
+    def read(self, name: str, schema: str | None = None) -> DataFrame:
+        """The table as it is stored now. With a schema, one that was never saved has no rows."""
+        partition = staged.partition_name(staged.NAME_COLUMN, name)
+        folders = staged.locate(self.spark, self.path, partition).get(partition)
+        if schema is None:
+            return self.spark.read.parquet(*folders or [self.table_path(name)])
+        if folders is None:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def names(self) -> list[str]:
         """The names of the stored tables."""
         prefix = f"{staged.NAME_COLUMN}="
-        folders = Folder(self.spark, self.path).names(f"{prefix}*")
-        return [folder.removeprefix(prefix) for folder in folders]
+        found = staged.locate(self.spark, self.path, f"{prefix}*")
+        return sorted(partition.removeprefix(prefix) for partition in found)
+
+    def reports(self) -> "GoldFolder":
+        """Where jobs leave their findings about the data, apart from the published tables."""
+        return replace(self, path=f"{self.path}/reports")
 
     def create_views(self) -> None:
         """Make every table, as it is stored now, known to ``spark.sql`` by its name."""

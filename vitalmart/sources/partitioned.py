@@ -1,22 +1,23 @@
 """Parquet tables that are changed one partition at a time, through staged replacement."""
 
-from collections.abc import Collection, Sequence
+from collections import defaultdict
+from collections.abc import Collection
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalmart.skew import Sized, lookup, uncompressed_size
+from vitalmart.functions.columns import union_all
 from vitalmart.sources import staged
 from vitalmart.sources.files import Folder
-from vitalmart.sources.scratch import materialize_measured, scratch_scope
 
 _CREATED = "_created"
 
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A stored table with one folder per value of an integer column: a year, bucket or batch."""
+    """A stored table with one folder per value of an integer column: a year, load or batch."""
 
     spark: SparkSession
     path: str
@@ -25,16 +26,28 @@ class PartitionedTable:
 
     def read(self) -> DataFrame:
         """All rows as they are stored now; none before the first write."""
-        return read_or_empty(self.spark, self.path, self.schema)
-
-    def read_partitions(self, values: Collection[int | None]) -> DataFrame:
-        """The rows of some partitions. The files of the others are not opened."""
+        by_parent = defaultdict(list)
+        for folders in self.folders().values():
+            for folder in folders:
+                by_parent[folder.rpartition("/")[0]].append(folder)
+        parts = [
+            self.spark.read.schema(self.schema).option("basePath", parent).parquet(*folders)
+            for parent, folders in by_parent.items()
+        ]
+        return union_all(parts or [no_rows(self.spark, self.schema)])
+
+    def in_partitions(self, values: Collection[int | None]) -> Column:
+        """A filter for the rows of some partitions. The files of the others are not opened."""
         wanted = F.col(self.column).isin([value for value in values if value is not None])
-        return self.read().where(wanted | F.isnull(self.column) if None in values else wanted)
+        return wanted | F.isnull(self.column) if None in values else wanted
+
+    def folders(self) -> dict[str, list[str]]:
+        """Where the files of each partition are, by the partition's name."""
+        return staged.locate(self.spark, self.path, f"{self.column}=*")
 
     def has_partition(self, value: int | None) -> bool:
         """Whether that partition has been written, with or without rows."""
-        return Folder(self.spark, staged.partition_path(self.path, self.column, value)).exists()
+        return bool(staged.locate(self.spark, self.path, staged.partition_name(self.column, value)))
 
     def create_once(self, rows: DataFrame) -> None:
         """Write the starting rows, unless an earlier run has finished doing so."""
@@ -43,40 +56,26 @@ class PartitionedTable:
             self.replace_partitions(rows, [])
             folder.touch(_CREATED)
 
-    def replace_partitions(self, rows: DataFrame, values: Collection[int | None]) -> None:
-        """Make ``rows`` the whole content of these partitions; those without rows are emptied."""
-        staged.replace_partitions(rows, self.path, self.column, values)
+    def settle(self) -> None:
+        """Bring the files of an interrupted replacement to their place. Only a writer may."""
+        staged.finish_moves(self.spark, self.path, self.column)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add the rows to their partitions, as new files."""
+        self.settle()
+        rows.write.parquet(self.path, "append", self.column)
+
+    def replace_partitions(
+        self, rows: DataFrame, values: Collection[int | None], **options: Any
+    ) -> None:
+        """Make ``rows`` the whole content of these partitions, all at once or not at all."""
+        staged.replace_partitions(rows, self.path, self.column, values, **options)
 
     def replace_partition(self, rows: DataFrame, value: int | None) -> None:
         """Make ``rows`` the whole content of one partition."""
         self.replace_partitions(rows.withColumn(self.column, F.lit(value).cast("long")), [value])
 
-    def append_partition(self, rows: DataFrame) -> None:
-        """Add the rows as the next partition of a table whose partitions count up from 0."""
-        self.replace_partition(rows, len(Folder(self.spark, self.path).names(f"{self.column}=*")))
-
-    def upsert(self, changes: DataFrame, key: Sequence[str], deleted: Column | None = None) -> None:
-        """Replace all stored rows of the keys in ``changes`` by the changes not marked ``deleted``.
-
-        The key determines the partition, and only partitions with changes are rewritten.
-        """
-        partitions = F.collect_set(F.struct(self.column))
-        measures = F.struct(uncompressed_size(changes.select(*key)), partitions)
-        with scratch_scope():
-            changes, (key_size, found) = materialize_measured(changes, measures)
-            if touched := [row[0] for row in found]:
-                stored, keys = self.read_partitions(touched), Sized(changes.select(*key), key_size)
-                kept = lookup(stored, keys, key, "left_anti", null_safe=True)
-                added = changes if deleted is None else changes.where(~deleted)
-                self.replace_partitions(kept.unionByName(added.select(kept.columns)), touched)
-
-    def partitions_named_in(self, rows: DataFrame) -> list[int | None]:
-        """The distinct values of the partition column in ``rows``: one per folder."""
-        return [row[0] for row in rows.select(self.column).distinct().collect()]
-
-
-def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The Parquet table at ``path``, or no rows if nothing has been written there yet."""
-    if not Folder(spark, path).exists():
-        return spark.createDataFrame([], schema).limit(0)
-    return spark.read.schema(schema).parquet(path)
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)

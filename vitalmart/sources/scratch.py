@@ -5,38 +5,24 @@ loss of any executor, and tells the planner its true size, so that Spark broadca
 it is under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it otherwise.
 """
 
-import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from vitalmart.sources.files import Folder
+from vitalmart.sources.files import OwnFolder
 
-
-class _ScratchFolder(Folder):
-    """A newly made folder with a random name: the only kind that this library removes."""
-
-    def __init__(self, spark: SparkSession, label: str):
-        super().__init__(spark, f"{_shared_folder(spark)}/vitalmart-{label}-{uuid.uuid4().hex}")
-        self.create()
-        self._files.deleteOnExit(self._location)
-
-    def remove(self) -> None:
-        self._files.cancelDeleteOnExit(self._location)
-        self._files.delete(self._location, True)
-
-
-_made_in_scope: ContextVar[list[_ScratchFolder] | None] = ContextVar("scratch", default=None)
+_made_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch", default=None)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """Make a folder that lasts until the application or the enclosing ``scratch_scope`` ends."""
-    folder = _ScratchFolder(spark, label)
+    folder = _in_shared_folder(spark, f"vitalmart-{label}")
+    folder.remove_at_exit()
     if (made := _made_in_scope.get()) is not None:
         made.append(folder)
     return folder.path
@@ -54,7 +40,7 @@ def scratch_scope() -> Iterator[None]:
     Jobs that store their results use it, so that a stream can run for months without filling the
     shared folder. DataFrames built on those folders must not outlive the block.
     """
-    made: list[_ScratchFolder] = []
+    made: list[OwnFolder] = []
     token = _made_in_scope.set(made)
     try:
         yield
@@ -86,13 +72,15 @@ def materialize_counted(rows: DataFrame, path: str | None = None) -> tuple[DataF
     return materialize_measured(rows, F.count("*"), path)
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured
+def _in_shared_folder(spark: SparkSession, name: str) -> OwnFolder:
+    """Only a session on a single machine may go without a shared folder. It uses its warehouse."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="vitalmart-"))
-    return context.getCheckpointDir()
+    if shared := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return OwnFolder(spark, f"{shared}/{name}")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    try:
+        return OwnFolder(spark, f"{spark.conf.get('spark.sql.warehouse.dir')}/{name}")
+    except OSError:
+        # The default warehouse lies in the working folder, which may be read-only.
+        return OwnFolder(spark, f"{SparkFiles.getRootDirectory()}/{name}")

@@ -1,19 +1,18 @@
-"""Replacing stored rows so that a failed write leaves the earlier ones in place.
+"""Replacing stored rows so that a failure at any point loses neither the old nor the new ones.
 
-A plain overwrite removes the old files before it writes the new ones. With Spark's dynamic
-partition overwrite, tasks write to a staging folder, and partition folders are swapped only once
-every task has succeeded. A job may therefore read the partitions that it replaces, and nothing
-else under the path is touched. A partition has one writer at a time.
+New partitions are written in full to a hidden folder beside the old ones, which is then marked
+ready. Until then the old rows count, and from then on the new. Only now does Spark's overwrite
+empty each old partition, and the new files move in. If that is interrupted, readers here find the
+new files where they are, and the next write finishes the move. A table has one writer at a time.
 """
 
 import re
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from typing import Any
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from vitalmart.sources.files import Folder
+from vitalmart.sources.files import Folder, OwnFolder
 
 PartitionValue = int | str | None
 
@@ -23,45 +22,94 @@ NAME_COLUMN = "table"
 # The folder name that Spark gives to the partition of null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_INCOMING, _READY, _EMPTIED = "_incoming", "_ready", "_emptied"
 
-def partition_path(path: str, column: str, value: PartitionValue) -> str:
-    """The folder of one partition."""
-    return f"{path}/{column}={_NULL_PARTITION if value is None else value}"
+
+def partition_name(column: str, value: PartitionValue) -> str:
+    """The name of one partition's folder."""
+    return f"{column}={_NULL_PARTITION if value is None else value}"
 
 
 def table_path(path: str, name: str) -> str:
     """The folder of the table that is saved in ``path`` under a name."""
     if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII):
         raise ValueError(f"a table name has letters, digits and underscores only: {name!r}")
-    return partition_path(path, NAME_COLUMN, name)
+    return f"{path}/{partition_name(NAME_COLUMN, name)}"
+
+
+def locate(spark: SparkSession, path: str, pattern: str) -> dict[str, list[str]]:
+    """For each partition whose name matches the pattern, the folders that hold its files now."""
+    root = Folder(spark, path)
+    places = {name: [f"{path}/{name}"] for name in root.names(pattern)}
+    for incoming in _unfinished(root, "*"):
+        for name in incoming.names(pattern):
+            moved = places.get(name, []) if incoming.names(f"{_EMPTIED}-{name}") else []
+            places[name] = [*moved, f"{incoming.path}/{name}"]
+    return places
 
 
 def replace_partitions(
-    rows: DataFrame,
-    path: str,
-    column: str,
-    values: Collection[PartitionValue],
-    file_format: str = "parquet",
-    **options: Any,
+    rows: DataFrame, path: str, column: str, values: Collection[PartitionValue], **options: Any
 ) -> None:
     """Replace the partitions that ``rows`` fall into; empty those of ``values`` that get none."""
-    folders = [Folder(rows.sparkSession, partition_path(path, column, value)) for value in values]
-    old_files = [folder.first_name() for folder in folders]
-    writer = rows.write.option("partitionOverwriteMode", "dynamic")
-    writer.save(path, file_format, "overwrite", column, **options)
-    for folder, old_file in zip(folders, old_files, strict=True):
-        # Every write names its files anew, so a folder that looks as before received no rows.
-        if folder.first_name() == old_file:
-            rows.drop(column).limit(0).write.save(folder.path, file_format, "overwrite", **options)
+
+    def write(incoming: Folder) -> None:
+        rows.write.save(incoming.path, "parquet", "append", column, **options)
+        for value in values:
+            (incoming / partition_name(column, value)).create()
+
+    _replace(rows.sparkSession, path, column, write)
 
 
 def replace_table(
     rows: DataFrame, path: str, name: str, file_format: str = "parquet", **options: Any
 ) -> str:
     """Replace the rows and columns of a named table, keeping their order, and return its folder."""
+
+    def write(incoming: Folder) -> None:
+        rows.write.save(table_path(incoming.path, name), file_format, **options)
+
     target = table_path(path, name)
-    if NAME_COLUMN in (column.lower() for column in rows.columns):
-        raise ValueError(f"the column name {NAME_COLUMN!r} is reserved")
-    named = rows.withColumn(NAME_COLUMN, F.lit(name))
-    replace_partitions(named, path, NAME_COLUMN, [name], file_format, **options)
+    _replace(rows.sparkSession, path, name, write)
     return target
+
+
+def finish_moves(spark: SparkSession, path: str, writer: str) -> None:
+    """Complete what an interrupted writer, named by its table or partition column, had ready."""
+    root = Folder(spark, path)
+    for incoming in _unfinished(root, writer):
+        _move_in(spark, incoming, root)
+
+
+def _replace(spark: SparkSession, path: str, writer: str, write: Callable[[Folder], None]) -> None:
+    finish_moves(spark, path, writer)
+    incoming = OwnFolder(spark, f"{path}/{_INCOMING}-{writer}")
+    try:
+        write(incoming)
+    except BaseException:
+        incoming.remove()
+        raise
+    incoming.touch(_READY)
+    _move_in(spark, incoming, Folder(spark, path))
+    incoming.remove()
+
+
+def _unfinished(root: Folder, writer: str) -> list[Folder]:
+    found = (root / name for name in root.names(f"{_INCOMING}-{writer}-*"))
+    return [incoming for incoming in found if incoming.names(_READY)]
+
+
+def _move_in(spark: SparkSession, incoming: Folder, root: Folder) -> None:
+    for name in incoming.names("[^_]*=*"):
+        new, target = incoming / name, root / name
+        if not target.exists():
+            new.move_to(target)
+            continue
+        if not incoming.names(f"{_EMPTIED}-{name}"):
+            # A partitioned write without rows leaves no data file.
+            nothing = spark.range(0).selectExpr("id", "id AS part")
+            nothing.write.parquet(target.path, "overwrite", "part")
+            incoming.touch(f"{_EMPTIED}-{name}")
+        for file in new.names("part-*"):
+            (new / file).move_to(target / file)
+    (incoming / _READY).move_to(incoming / "_moved")
