@@ -1,23 +1,25 @@
 """Stored tables that follow the revision feed, whatever its order, repeats and failures."""
 
+import re
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.compare import assert_rows
+from tests.compare import assert_rows, bag, plan_of
 from tests.files import data_files
 from tests.rows import hour, observations, revision, revisions
 from vitalmart.operators.revisions import version_history
 from vitalmart.plans.stored_facts import RevisedTable, YearlyFacts
 from vitalmart.plans.trend_refresh import RefreshedTrends
-from vitalmart.sources.partitioned import PartitionedTable
+from vitalmart.sources import tables
 
 
 def test_a_merge_updates_inserts_and_deletes_and_older_revisions_change_nothing(spark, tmp_path):
     stored = RevisedTable(spark, str(tmp_path))
     areas = [{"LocationID": area} for area in (1, 1, 2, 2, 3, 3, None)]
     stored.create_once(observations(spark, *areas, {"LocationID": 9, "YearStart": 2019}))
-    other_year = data_files(tmp_path / "YearStart=2019")
+    starting_files = data_files(tmp_path)
     changes = [
         revision(11, 5.0, issued=20),
         revision(12, 6.0, issued=20),
@@ -36,7 +38,32 @@ def test_a_merge_updates_inserts_and_deletes_and_older_revisions_change_nothing(
         [(1, 6.0, 12), (4, None, 14), *[(area, 1.0, None) for area in (3, 3, 9, None)]],
     )
     assert data_files(tmp_path) == merged
-    assert data_files(tmp_path / "YearStart=2019") == other_year
+    assert starting_files.items() < merged.items()
+
+
+def test_a_merge_writes_no_more_rows_than_it_has_revisions(spark, data, tmp_path):
+    stored = RevisedTable(spark, str(tmp_path))
+    stored.create_once(tables.observations(spark, data["medium"]))
+    before = data_files(tmp_path)
+    stored.merge(tables.revisions(spark, data["medium"]).limit(100))
+    written = [path for path, _ in data_files(tmp_path).items() - before.items()]
+    assert 0 < sum(pq.read_metadata(path).num_rows for path in written) <= 100
+    merged = bag(stored.read())
+    stored.compact()
+    assert bag(stored.read()) == merged and "Join" not in plan_of(stored.read())
+
+
+def test_a_refresh_looks_for_originals_only_in_its_years_and_areas(
+    spark, data, tmp_path, written_plans
+):
+    rows = tables.observations(spark, data["awkward"])
+    trends = RefreshedTrends(spark, str(tmp_path))
+    trends.publish(rows)
+    token = written_plans.set(plans := [])
+    trends.refresh(rows, revisions(spark, revision(1, 2.0, LocationID=7)))
+    written_plans.reset(token)
+    [pushed] = set(re.findall(r"observations.parquet]\nPushedFilters: (.*)", "".join(plans)))
+    assert "EqualTo(LocationID,7)" in pushed and "EqualTo(YearStart,2020)" in pushed
 
 
 def test_reloading_a_year_removes_its_repeats_and_touches_no_other(spark, tmp_path):
@@ -66,7 +93,8 @@ def test_a_refresh_moves_the_next_years_change_and_removes_emptied_groups(spark,
     assert_rows(after(revision(5, 3.5)), [("AA", 2019, None), ("AA", 2020, 2.5), ("AA", 2021, 0.5)])
 
     second_batch = revision(6, "delete"), revision(7, 1.0, YearStart=2019, LocationAbbr="BB")
-    with patch.object(PartitionedTable, "upsert", side_effect=OSError), pytest.raises(OSError):
+    after_the_journal = patch.object(RefreshedTrends, "_from_journal", side_effect=OSError)
+    with after_the_journal, pytest.raises(OSError):
         after(*second_batch)
     assert_rows(after(*second_batch), [("BB", 2019, None), ("AA", 2021, None)])
 

@@ -1,16 +1,21 @@
 """Gold tables, partitioned tables, CSV exports and scratch space."""
 
+import random
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
-from tests.files import data_files
+from tests.files import data_files, read_without_spark
 from tests.rows import frame
 from vitalmart.concurrency import side_by_side
+from vitalmart.sources import staged
 from vitalmart.sources.csv_export import read_csv, write_csv
+from vitalmart.sources.files import Folder
 from vitalmart.sources.gold import GoldFolder
+from vitalmart.sources.layered import LayeredTable
 from vitalmart.sources.partitioned import PartitionedTable
 from vitalmart.sources.scratch import materialize_counted, new_folder, scratch_scope
 
@@ -71,18 +76,57 @@ def test_a_name_cannot_reach_other_folders(spark, gold, name):
         gold.save(name, spark.range(1))
 
 
-def test_an_upsert_rewrites_only_its_partitions_and_can_empty_one(spark, tmp_path):
-    layout = "Key string, Value int, Year int"
-    stored = PartitionedTable(spark, str(tmp_path / "table"), layout, "Year")
+def failing_after(moves):
+    """Lets so many files or folders be moved, and then fails like a lost connection."""
+    real, left = Folder.move_to, iter(range(moves))
+
+    def move(folder, target):
+        if next(left, None) is None:
+            raise ConnectionError
+        real(folder, target)
+
+    return patch.object(Folder, "move_to", move)
+
+
+@pytest.mark.parametrize("moves", [0, 1, 2])
+def test_a_failure_after_the_old_files_are_gone_loses_no_table(spark, gold, moves):
+    gold.save("facts", spark.range(2))
+    with failing_after(moves), pytest.raises(ConnectionError):
+        gold.save("facts", spark.range(10, 14, numPartitions=2))
+    assert_rows(gold.read("facts"), zip(range(10, 14)))
+    staged.finish_moves(spark, gold.path, "facts")
+    assert_rows(read_without_spark(gold.table_path("facts")), zip(range(10, 14)))
+
+
+@pytest.mark.parametrize("moves", [0, 1, 2])
+def test_partitions_are_replaced_together_wherever_the_move_fails(spark, tmp_path, moves):
+    layout = "Value int, Year int"
+    stored = PartitionedTable(spark, str(tmp_path), layout, "Year")
+    stored.create_once(frame(spark, layout, [(1, 2020), (1, 2021), (1, 2022), (1, None)]))
+    with failing_after(moves), pytest.raises(ConnectionError):
+        stored.replace_partitions(frame(spark, layout, [(2, 2021), (2, None)]), [2022])
+    assert_rows(stored.read(), [(1, 2020), (2, 2021), (2, None)])
+    stored.replace_partition(frame(spark, "Value int", [(3,)]), 2021)
+    assert_rows(spark.read.parquet(stored.path), [(1, 2020), (3, 2021), (2, None)])
+
+
+def test_layers_give_the_newest_rows_however_often_they_are_folded(spark, tmp_path):
+    layout, chance = "Key int, Value int", random.Random(0)
+    stored = LayeredTable(spark, str(tmp_path), {"Key": "int", "Value": "int"}, ["Key"], 3)
     assert_rows(stored.read(), [])
-    stored.create_once(frame(spark, layout, [("a", 1, 2020), ("a", 1, 2021), (None, 1, None)]))
-    untouched = data_files(tmp_path / "table" / "Year=2020")
-
-    changed = frame(spark, layout, [("a", None, 2021), (None, 2, None), ("b", 3, 2022)])
-    stored.upsert(changed, ["Key", "Year"], deleted=F.isnull("Value"))
-    stored.create_once(changed)
-    assert_rows(stored.read(), [("a", 1, 2020), (None, 2, None), ("b", 3, 2022)])
-    assert data_files(tmp_path / "table" / "Year=2020") == untouched
+    expected = [(key, 0) for key in [None, None, 1, *range(5000)]]
+    stored.create_once(frame(spark, layout, expected))
+    starting_files = data_files(tmp_path)
+    for batch in range(1, 6):
+        changes = {key: chance.choice([None, batch]) for key in chance.sample([None, 0, 1, 2], 3)}
+        stored.upsert(frame(spark, layout, changes.items()), deleted=F.isnull("Value"))
+        expected = [row for row in expected if row[0] not in changes]
+        expected += [row for row in changes.items() if row[1]]
+        assert_rows(stored.read(), expected)
+        assert len({path.parent for path in data_files(tmp_path)}) <= 3
+    assert starting_files.items() <= data_files(tmp_path).items()
+    stored.fold()
+    assert_rows(read_without_spark(tmp_path).select(["Key", "Value"]), expected)
 
 
 def test_an_export_reads_back_as_it_was_written(spark, tmp_path):

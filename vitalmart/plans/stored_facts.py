@@ -6,8 +6,12 @@ from pyspark.sql import functions as F
 from vitalmart.functions.columns import all_present
 from vitalmart.operators import star
 from vitalmart.operators.revisions import ISSUE_ORDER, is_delete, last_per_measurement, newer_than
+from vitalmart.operators.series import AREA_YEAR
+from vitalmart.skew import materialize_sized
+from vitalmart.sources.layered import LayeredTable
 from vitalmart.sources.partitioned import PartitionedTable
-from vitalmart.sources.schemas import MEASUREMENT_KEY, OBSERVATIONS, REVISIONS, ddl
+from vitalmart.sources.schemas import MEASUREMENT_KEY, OBSERVATIONS, REVISIONS
+from vitalmart.sources.scratch import scratch_scope
 
 # The columns that observations and revisions share.
 MEASUREMENT_COLUMNS = [name for name in OBSERVATIONS if name in REVISIONS]
@@ -20,7 +24,7 @@ _FACTS = (
 
 
 class RevisedTable:
-    """Stored measurements, one folder per year, into which revisions are merged.
+    """Stored measurements into which revisions are merged.
 
     A revised row remembers the revision that made it, and a withdrawal stays behind as a hidden
     row. An older revision that arrives later can thus neither overwrite nor revive anything, and
@@ -29,7 +33,7 @@ class RevisedTable:
 
     def __init__(self, spark: SparkSession, path: str):
         layout = {name: REVISIONS[name] for name in [*MEASUREMENT_COLUMNS, *_CHANGE_COLUMNS]}
-        self._table = PartitionedTable(spark, path, ddl(layout), "YearStart")
+        self._table = LayeredTable(spark, path, layout, MEASUREMENT_KEY)
 
     def create_once(self, observations: DataFrame) -> None:
         """Store the starting rows, unless the table has them. Without any, it starts empty."""
@@ -37,11 +41,15 @@ class RevisedTable:
         self._table.create_once(observations.select(*MEASUREMENT_COLUMNS, *unrevised))
 
     def merge(self, revisions: DataFrame) -> None:
-        """Apply updates, inserts and deletes, rewriting only years in which something changes."""
-        years = self._table.partitions_named_in(revisions)
-        applied = self._table.read_partitions(years).where(all_present("RevisionID"))
-        changes = newer_than(last_per_measurement(revisions), applied)
-        self._table.upsert(changes.select(*MEASUREMENT_COLUMNS, *_CHANGE_COLUMNS), MEASUREMENT_KEY)
+        """Apply updates, inserts and deletes. Only the revisions that win are written."""
+        with scratch_scope():
+            winners = materialize_sized(last_per_measurement(revisions))
+            applied = self._table.matching(winners, AREA_YEAR, all_present("RevisionID"))
+            self._table.upsert(newer_than(winners.rows, applied))
+
+    def compact(self) -> None:
+        """Fold all merged revisions into the stored rows, so that reading is a plain scan again."""
+        self._table.fold()
 
     def read(self) -> DataFrame:
         """The current rows, with ``IssuedAt`` and ``RevisionID`` where they were revised."""

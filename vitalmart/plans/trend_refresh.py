@@ -3,18 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalmart.functions.columns import all_present, hash_bucket, union_all
+from vitalmart.functions.columns import all_present, union_all
 from vitalmart.functions.exact import TOTAL_TYPE, add_totals, as_total, negated
 from vitalmart.operators import trends
 from vitalmart.operators.revisions import ISSUE_ORDER, is_delete, last_per_measurement, newer_than
-from vitalmart.skew import Sized, lookup, uncompressed_size
-from vitalmart.sources.partitioned import PartitionedTable
-from vitalmart.sources.schemas import MEASUREMENT_KEY, REVISIONS, ddl
-from vitalmart.sources.scratch import materialize_measured, scratch_scope
+from vitalmart.operators.series import AREA_YEAR
+from vitalmart.skew import Sized, lookup, materialize_sized
+from vitalmart.sources.layered import LayeredTable, covering
+from vitalmart.sources.schemas import MEASUREMENT_KEY, REVISIONS
+from vitalmart.sources.scratch import materialize_counted, scratch_scope
 
 _COUNTS = {"RecordCount": "bigint", "RowCount": "bigint"}
 _ENTRY = {
     **{name: REVISIONS[name] for name in [*MEASUREMENT_KEY, *trends.STATE_SERIES, *ISSUE_ORDER]},
+    "TotalOf": "array<string>",
     "Total": TOTAL_TYPE,
     **_COUNTS,
 }
@@ -31,67 +33,74 @@ _TRENDS = {
 class RefreshedTrends:
     """A stored trend table, and the journal of amounts from which it follows.
 
-    Batch 0 of the journal holds the totals of the observations. Each later batch adds the winning
-    revisions and takes back what they replace: an earlier revision, or the original rows. The
-    observations are never rewritten, and only trend rows that come out differently are replaced.
+    The journal has an entry for the winning revision of each measurement, and one for the total of
+    each year, topic and state, which names the last two in ``TotalOf``. A batch adds its winners
+    to the totals and takes back what they replace: an earlier revision, or the original rows. The
+    observations are never rewritten, and only entries and trend rows that change are written.
     A batch enters the journal in one commit, so a refresh can be repeated after any failure.
-    The series are spread over ``buckets`` folders, a number that must never change for a path.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 4):
-        entry, row = ddl({**_ENTRY, "Batch": "int"}), ddl({**_TRENDS, "Bucket": "int"})
-        self._journal = PartitionedTable(spark, f"{path}/journal", entry, "Batch")
-        self._trends = PartitionedTable(spark, f"{path}/state_trends", row, "Bucket")
-        self._bucket = hash_bucket(trends.STATE_SERIES, buckets).alias("Bucket")
+    def __init__(self, spark: SparkSession, path: str):
+        key = [*MEASUREMENT_KEY, "TotalOf"]
+        self._journal = LayeredTable(spark, f"{path}/journal", _ENTRY, key)
+        self._trends = LayeredTable(spark, f"{path}/state_trends", _TRENDS, trends.STATE_PERIOD)
 
     def publish(self, observations: DataFrame) -> None:
         """Write the first trend table, unless an earlier run has."""
-        totals = _entries(trends.state_totals(observations))
-        self._journal.create_once(totals.withColumn("Batch", F.lit(0)))
-        self._trends.create_once(self._from_journal())
+        with scratch_scope():
+            self._journal.create_once(_total_entries(trends.state_totals(observations)))
+            self._trends.create_once(self._from_journal())
 
     def refresh(self, observations: DataFrame, revisions: DataFrame) -> None:
         """Apply revisions to the trends of these observations. Known or stale ones do nothing."""
         with scratch_scope():
             self._enter(observations, revisions)
-        now, before = self._from_journal(), self._trends.read()
-        differences = (
-            now.withColumn("Sign", F.lit(1))
-            .unionByName(before.withColumn("Sign", F.lit(-1)))
-            .groupBy(now.columns)
-            .agg(F.sum("Sign").alias("Sign"))
-            .where("Sign != 0")
-        )
-        self._trends.upsert(differences, trends.STATE_PERIOD, deleted=F.col("Sign") < 0)
+            now, before = self._from_journal(), self._trends.read()
+            figures = F.struct(*(name for name in _TRENDS if name not in trends.STATE_PERIOD))
+            changed = (
+                now.select(*trends.STATE_PERIOD, figures.alias("Now"))
+                .unionByName(before.select(*trends.STATE_PERIOD, figures.alias("Before")), True)
+                .groupBy(trends.STATE_PERIOD)
+                .agg(F.max("Now").alias("Now"), F.max("Before").alias("Before"))
+                .where("NOT Now <=> Before")
+            )
+            self._trends.upsert(changed.select("*", "Now.*"), deleted=F.isnull("Now"))
 
     def read(self) -> DataFrame:
         """The trends as they are stored now."""
-        return self._trends.read().select(*_TRENDS)
+        return self._trends.read()
 
     def _enter(self, observations: DataFrame, revisions: DataFrame) -> None:
-        applied = last_per_measurement(self._journal.read().where(all_present("RevisionID")))
-        changes, key_size = materialize_measured(
-            newer_than(_as_entries(last_per_measurement(revisions)), applied),
-            uncompressed_size(revisions.select(MEASUREMENT_KEY)),
-        )
-        if key_size == 0:
+        winners = materialize_sized(_revision_entries(last_per_measurement(revisions)))
+        applied = self._journal.matching(winners, AREA_YEAR)
+        changes, count = materialize_counted(newer_than(winners.rows, applied))
+        if count == 0:
             return
         superseded = changes.where(all_present("Known")).select("YearStart", "Known.*")
-        first_revised = Sized(changes.where(F.isnull("Known")).select(MEASUREMENT_KEY), key_size)
-        originals = lookup(observations, first_revised, MEASUREMENT_KEY, "left_semi")
-        taken_back = [superseded.drop(*ISSUE_ORDER), trends.state_totals(originals)]
-        self._journal.append_partition(union_all([_entries(changes), *map(_reversed, taken_back)]))
-
-    def _from_journal(self) -> DataFrame:
+        first_revised = changes.where(F.isnull("Known")).select(MEASUREMENT_KEY)
+        nearby = observations.where(covering(first_revised, AREA_YEAR))
+        originals = lookup(nearby, Sized(first_revised, winners.size), MEASUREMENT_KEY, "semi")
+        taken_back = map(_reversed, [superseded, trends.state_totals(originals)])
+        moves = union_all([_entries(changes), *taken_back])
         totals = (
-            self._journal.read()
+            moves.unionByName(self._totals())
             .groupBy(trends.STATE_PERIOD)
-            .agg(add_totals("Total").alias("Total"), *[F.sum(name).alias(name) for name in _COUNTS])
-            .where(F.col("RowCount") > 0)
+            .agg(
+                add_totals("Total").alias("Total"),
+                *[F.sum(name).alias(name) for name in _COUNTS],
+                F.bool_or(F.isnull("TotalOf")).alias("Moved"),
+            )
+            .where("Moved")
         )
-        averages = trends.state_averages(totals)
+        self._journal.upsert(_entries(changes).unionByName(_total_entries(totals)))
+
+    def _totals(self) -> DataFrame:
+        return self._journal.read(F.isnull("LocationID"))
+
+    def _from_journal(self) -> DataFrame:
+        averages = trends.state_averages(self._totals().where(F.col("RowCount") > 0))
         changes = trends.with_yearly_change(averages, trends.STATE_SERIES, "YearlyAvgPrevalence")
-        return changes.select(*_TRENDS, self._bucket)
+        return changes.select(*_TRENDS)
 
 
 def _entries(rows: DataFrame) -> DataFrame:
@@ -105,7 +114,11 @@ def _entries(rows: DataFrame) -> DataFrame:
     )
 
 
-def _as_entries(revisions: DataFrame) -> DataFrame:
+def _total_entries(totals: DataFrame) -> DataFrame:
+    return _entries(totals.withColumn("TotalOf", F.array(*trends.STATE_SERIES)))
+
+
+def _revision_entries(revisions: DataFrame) -> DataFrame:
     """What each revision adds to its group. A withdrawal adds nothing, but is remembered."""
     valued = revisions.withColumn("DataValue", F.when(~is_delete(), F.col("DataValue")))
     amounts = {

@@ -4,37 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from vitalmart.functions.columns import all_present, hash_bucket
+from vitalmart.functions.columns import all_present
 from vitalmart.operators import locations, trends
 from vitalmart.settings import DEFAULTS, Settings
 from vitalmart.sources.gold import GoldFolder
-from vitalmart.sources.partitioned import PartitionedTable, read_or_empty
-from vitalmart.sources.schemas import OBSERVATIONS, ddl
+from vitalmart.sources.layered import LayeredTable
 from vitalmart.streaming.running import StreamingJob
 
 _STATE_AVERAGES = (
     "YearStart int, Topic string, LocationAbbr string, YearlyAvgPrevalence double, "
     "RecordCount bigint"
 )
-_ALERTS = (
-    "LocationID bigint, Topic string, LocationName string, StateAbbr string, TotalRows bigint, "
-    "MissingPct double, Bucket int"
-)
-
-
-class BronzeIngest(StreamingJob):
-    """Appends the rows of ``stream_delivery`` to a bronze table, each file exactly once.
-
-    Spark logs the files that it has read and those that it has written. Readers go by that log,
-    so what an interrupted batch left behind is never seen.
-    """
-
-    def _define(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.format("parquet").option("path", f"{self.path}/bronze")
-
-    def read(self) -> DataFrame:
-        layout = ddl({**OBSERVATIONS, "SourceFile": "string"})
-        return read_or_empty(self.spark, f"{self.path}/bronze", layout)
+_ALERTS = {
+    "LocationID": "bigint",
+    "Topic": "string",
+    "LocationName": "string",
+    "StateAbbr": "string",
+    "TotalRows": "bigint",
+    "MissingPct": "double",
+}
 
 
 class LiveStateTrends(StreamingJob):
@@ -49,8 +37,7 @@ class LiveStateTrends(StreamingJob):
         return averages.writeStream.outputMode("complete").foreachBatch(self._save)
 
     def read(self) -> DataFrame:
-        path = GoldFolder(self.spark, self.path).table_path("state_trends")
-        return read_or_empty(self.spark, path, _STATE_AVERAGES)
+        return GoldFolder(self.spark, self.path).read("state_trends", _STATE_AVERAGES)
 
     def _save(self, averages: DataFrame, _batch: int) -> None:
         GoldFolder(self.spark, self.path).save("state_trends", averages)
@@ -60,8 +47,7 @@ class MissingValueMonitor(StreamingJob):
     """Keeps a table of the areas and topics whose share of withheld values is over the limit.
 
     Spark holds the running counts and hands over the groups that a batch changed. Their alerts are
-    added, updated or cleared from absolute figures, so a repeated batch does no harm. Alerts are
-    spread over ``buckets`` folders, a number that must never change for a path.
+    added, updated or cleared from absolute figures, so a repeated batch does no harm.
     """
 
     def __init__(
@@ -71,13 +57,11 @@ class MissingValueMonitor(StreamingJob):
         places: DataFrame,
         interval: str | None = None,
         settings: Settings = DEFAULTS,
-        buckets: int = 4,
     ):
         super().__init__(spark, path, interval)
-        self._alerts = PartitionedTable(spark, f"{path}/alerts", _ALERTS, "Bucket")
+        self._alerts = LayeredTable(spark, f"{path}/alerts", _ALERTS, locations.AREA_TOPIC)
         self._names = places.select("LocationID", "LocationName", "StateAbbr")
         self._settings = settings
-        self._buckets = buckets
 
     def _define(self, stream: DataFrame) -> DataStreamWriter:
         keyed = stream.where(all_present(*locations.AREA_TOPIC))
@@ -85,9 +69,8 @@ class MissingValueMonitor(StreamingJob):
         return shares.writeStream.outputMode("update").foreachBatch(self._apply)
 
     def read(self) -> DataFrame:
-        return self._alerts.read().drop("Bucket")
+        return self._alerts.read()
 
     def _apply(self, shares: DataFrame, _batch: int) -> None:
         named = shares.join(self._names, "LocationID", "left")
-        changes = named.withColumn("Bucket", hash_bucket(["LocationID"], self._buckets))
-        self._alerts.upsert(changes, locations.AREA_TOPIC, deleted=~F.col("FlagMissingGt20Pct"))
+        self._alerts.upsert(named, deleted=~F.col("FlagMissingGt20Pct"))
