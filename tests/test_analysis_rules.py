@@ -18,6 +18,18 @@ def test_an_outlier_lies_strictly_beyond_six_median_deviations(spark):
     assert_rows(found.select("DataValue", "GroupMedian", "MedianDeviation"), expected)
 
 
+def test_outliers_are_the_same_at_every_order_of_magnitude(spark):
+    powers = [-300, -20, 0, 13, 15, 300]
+    rows = [
+        {"YearStart": power, "DataValue": float(f"{value}e{power}")}
+        for power in powers
+        for value in [2, 3, 4] * 4 + [50]
+    ]
+    found = value_outliers(observations(spark, *rows))
+    expected = [tuple(float(f"{value}e{power}") for value in (50, 3, 1)) for power in powers]
+    assert_rows(found.select("DataValue", "GroupMedian", "MedianDeviation"), expected)
+
+
 def test_copies_are_harmless_but_a_withheld_copy_is_a_conflict(spark):
     copies = [{"LocationID": None}] * 3
     rows = observations(spark, *copies, {}, {"DataValue": None}, {"LocationID": 2})

@@ -60,3 +60,17 @@ def test_changes_between_rounded_figures(spark):
     rows = frame(spark, "Later double, Earlier double", [(a / 100, b / 100) for a, b in pairs])
     changes = exact.difference("Later", "Earlier"), exact.percent_change("Later", "Earlier")
     assert_rows(rows.select(*changes), expected)
+
+
+def test_means_of_huge_figures_are_exact(spark):
+    groups = [
+        [10_000_000_000_000.01, -1e13],
+        [10_000_000_000_000.01, 0.0],
+        [-30_000_000_000_000.05, 0.01, 0.001],
+        [1e22, -1e22, 0.015],
+        [1e15, 3e15],
+    ]
+    rows = [(key, figure) for key, group in enumerate(groups) for figure in group]
+    means = [sum(Fraction(repr(figure)) for figure in group) / len(group) for group in groups]
+    grouped = frame(spark, "Key int, Figure double", rows).groupBy("Key")
+    assert_rows(grouped.agg(exact.rounded_mean("Figure")), enumerate(map(two_places, means)))

@@ -6,9 +6,10 @@ from one run to the next. Here a double stands for the shortest decimal that den
 18 places. Results have two decimals, with halves going away from zero.
 
 Nearly all figures have at most two places and are added as whole hundredths; only the others are
-turned into wide decimals, which is slow. Outsized figures, from 10^13 on, are garbage that must not
-fail a job. A *total* therefore has two parts: the decimal ``Exact`` and the double ``Excess``.
-Results that involve an outsized figure have the precision of a double.
+turned into wide decimals, which is slow. Outsized figures, from 10^13 on, could overflow those. A
+*total* therefore has two parts. The double ``Excess`` takes the multiples of 2^40 in such figures,
+which doubles add without loss, and the decimal ``Exact`` takes all the rest. Only figures from
+10^27 on and totals from 10^18 on have no more than the precision of a double.
 
 Arguments are column names or SQL expressions.
 """
@@ -27,6 +28,10 @@ TOTAL_TYPE = f"struct<Exact: {_SUM_TYPE}, Excess: double>"
 # Hundredths of figures below this limit fit a long for over 900 billion rows per group.
 _SUMMED_AS_LONG_BELOW = "1e5"
 _OUTSIZED_FROM = "1e13"
+_EXCESS_STEP = 2**40
+
+# A figure in the units of its group has about 30 digits, and room for a thousand times that.
+_UNIT_DIGITS, _UNITS_TYPE = 30, "decimal(34,0)"
 
 
 def as_decimal(figure: str) -> Column:
@@ -34,9 +39,25 @@ def as_decimal(figure: str) -> Column:
     return F.expr(_decimal(figure))
 
 
-def capped_decimal(figure: str) -> Column:
-    """``as_decimal``, with an outsized figure pulled in to the edge of the exact range."""
-    return as_decimal(f"greatest(least({figure}, {_OUTSIZED_FROM}), -{_OUTSIZED_FROM})")
+def unit_exponent(figure: str) -> Column:
+    """The power of ten that figures of about this size are whole multiples of."""
+    return F.expr(f"coalesce(int(floor(log10(abs({figure})))), 0) - {_UNIT_DIGITS}")
+
+
+def in_units(figure: str, exponent: str) -> Column:
+    """A figure of any size as a whole number of ten to the exponent; null if that is too long.
+
+    The point is moved in the figure's text, since a multiplication of doubles would round.
+    """
+    digits = f"substring_index(string({figure}), 'E', 1)"
+    own = f"if(contains(string({figure}), 'E'), int(substring_index(string({figure}), 'E', -1)), 0)"
+    scaled = f"concat({digits}, 'E', {own} - {exponent})"
+    return F.expr(f"if({figure} = 0, 0, try_cast({scaled} AS {_UNITS_TYPE}))")
+
+
+def from_units(units: Column, exponent: Column) -> Column:
+    """The double nearest to a whole number of ten to the exponent."""
+    return F.concat(units.cast("string"), F.lit("E"), exponent.cast("string")).cast("double")
 
 
 def is_outsized(figure: str) -> Column:
@@ -67,8 +88,7 @@ def add_totals(total: str) -> Column:
 
 def as_total(figure: str) -> Column:
     """The total of a single figure, 0 if it is null."""
-    outsized = _is_outsized(figure)
-    return _total(f"if(NOT {outsized}, {_decimal(figure)}, 0)", f"if({outsized}, {figure}, 0)")
+    return _total(f"coalesce({_without_excess(figure)}, 0)", _excess(figure))
 
 
 def negated(total: str) -> Column:
@@ -78,7 +98,9 @@ def negated(total: str) -> Column:
 
 def total_value(total: str) -> Column:
     """A total as a double."""
-    return F.expr(f"double({total}.Exact) + {total}.Excess")
+    exact, excess = f"{total}.Exact", f"{total}.Excess"
+    whole = f"double({_with_excess(exact, excess)})"
+    return F.expr(f"if(abs({excess}) < 1e18, {whole}, double({exact}) + {excess})")
 
 
 def rounded_mean(figure: str) -> Column:
@@ -128,6 +150,25 @@ def _is_outsized(figure: str) -> str:
     return f"(abs({figure}) >= {_OUTSIZED_FROM})"
 
 
+def _excess(figure: str) -> str:
+    return f"if({_is_outsized(figure)}, {figure} - {figure} % {_EXCESS_STEP}, 0)"
+
+
+def _excess_in_decimal(excess: str) -> str:
+    return f"CAST(bigint({excess} / {_EXCESS_STEP}) AS decimal(16,0)) * {_EXCESS_STEP}"
+
+
+def _without_excess(figure: str) -> str:
+    """From 10^13 on, a double has no more than three decimal places."""
+    rest = f"CAST({figure} AS decimal(32,3)) - {_excess_in_decimal(figure)}"
+    outsized = _decimal(f"if(abs({figure}) < 1e27, {rest}, 0)")
+    return f"if({_is_outsized(figure)}, {outsized}, {_decimal(figure)})"
+
+
+def _with_excess(exact: str, excess: str) -> str:
+    return f"CAST({exact} AS {_SUM_TYPE}) + CAST({_excess_in_decimal(excess)} AS {_SUM_TYPE})"
+
+
 def _hundredths(figure: str) -> str:
     return f"rint(100 * ({figure}))"
 
@@ -138,15 +179,15 @@ def _has_two_places(figure: str) -> str:
 
 
 def _split_sums(figure: str) -> tuple[str, str, str]:
-    """Sums of the hundredths, the other decimals and the outsized figures.
+    """Sums of the hundredths, the other decimals and the excess.
 
     The second is null exactly if every figure went into the first.
     """
-    plain, outsized = _has_two_places(figure), _is_outsized(figure)
+    plain = _has_two_places(figure)
     return (
         f"sum(if({plain}, bigint({_hundredths(figure)}), NULL))",
-        f"sum(if({plain}, NULL, if({outsized}, 0, {_decimal(figure)})))",
-        f"sum(if({outsized}, {figure}, 0))",
+        f"sum(if({plain}, NULL, {_without_excess(figure)}))",
+        f"sum({_excess(figure)})",
     )
 
 
@@ -161,7 +202,8 @@ def _total(exact: str, excess: str) -> Column:
 
 def _quotient(exact: str, excess: str, count: str) -> str:
     in_doubles = f"round(try_divide(double({exact}) + {excess}, {count}), 2)"
-    return f"if({excess} = 0, {_rounded(exact, f'0.005 * ({count})')}, {in_doubles})"
+    in_decimal = _rounded(_with_excess(exact, excess), f"0.005 * ({count})")
+    return f"if(abs({excess}) < least(1e18, 1e16 * ({count})), {in_decimal}, {in_doubles})"
 
 
 def _rounded(dividend: str, divisor: str) -> str:

@@ -37,14 +37,19 @@ def sum_before(source: str) -> Scan:
     return Scan(source, over, lambda name, _: F.sum(name), lambda own, carried: own + carried)
 
 
-def sum_of_all(source: str) -> Scan:
-    """The sum over the whole group."""
+def of_all(aggregate: Callable[[str], Column], source: str) -> Scan:
+    """The sum, minimum or maximum over the whole group."""
 
     def over(name: str, window: WindowSpec) -> Column:
         whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return F.sum(name).over(whole)
+        return aggregate(name).over(whole)
+
+    return Scan(source, over, lambda name, _: aggregate(name), lambda _, carried: carried)
 
-    return Scan(source, over, lambda name, _: F.sum(name), lambda _, carried: carried)
+
+def sum_of_all(source: str) -> Scan:
+    """The sum over the whole group."""
+    return of_all(F.sum, source)
 
 
 def previous(source: str) -> Scan:

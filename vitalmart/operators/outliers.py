@@ -3,37 +3,41 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalmart.functions.columns import all_present, join_null_safe
-from vitalmart.functions.exact import as_decimal, capped_decimal
+from vitalmart.functions.columns import all_present
+from vitalmart.functions.exact import from_units, in_units, unit_exponent
 from vitalmart.operators import ordered
-from vitalmart.skew import Sized, lookup, materialize_sized, materialize_with_hot_groups
+from vitalmart.skew import Sized, hot_groups, lookup
 from vitalmart.sources.schemas import MEASUREMENT_KEY
 
 PEER_GROUP = ["Question", "YearStart", "StratificationCategory1", "Stratification1"]
 
+_IS_MIDDLE = "2 * Before <= Size AND Size <= 2 * (Before + count)"
+
 
 def value_outliers(observations: DataFrame, deviations: int = 6, min_values: int = 10) -> DataFrame:
     """The rows more than ``deviations`` median absolute deviations from their group's median.
 
     Both medians are exact. They are read off counts per distinct value, so no task holds a group.
-    A median can fall between two values; working with twice the median and four times the median
-    deviation keeps every comparison free of division.
+    Each group counts in a power of ten of its own, so its figures may be of any size. A median can
+    fall between two values; working with twice the median and four times the median deviation
+    keeps every comparison free of division.
     """
     measured = observations.where(all_present("DataValue")).select(*MEASUREMENT_KEY, "DataValue")
-    histogram, hot = materialize_with_hot_groups(
-        measured.groupBy(*PEER_GROUP, "DataValue").count(), PEER_GROUP
-    )
-
-    medians = materialize_sized(
-        _middle_levels(histogram.withColumn("Level", F.col("DataValue")), hot)
-        .where(F.col("Size") >= min_values)
-        .select(*PEER_GROUP, (as_decimal("Low") + as_decimal("High")).alias("Median2"))
+    hot = hot_groups(measured, PEER_GROUP)
+    centered = _with_medians(measured.groupBy(*PEER_GROUP, "DataValue").count(), hot)
+    distances = (
+        centered.where(F.col("Size") >= min_values)
+        .withColumn("Distance2", _distance2("DataValue"))
+        .withColumn("IsFar", F.isnull("Distance2"))
     )
-    centered = lookup(histogram, medians, PEER_GROUP, null_safe=True)
-    spreads = _middle_levels(centered.withColumn("Level", _distance2("DataValue")), hot).selectExpr(
-        *PEER_GROUP, "Low + High AS Deviation4"
+    order, before = ["IsFar", "Distance2", "DataValue"], {"Before": ordered.sum_before("count")}
+    groups = (
+        ordered.scan_in_order(distances, PEER_GROUP, order, before, hot)
+        .where(_IS_MIDDLE)
+        .groupBy(*PEER_GROUP, "Exponent", "Median2")
+        .agg((F.min("Distance2") + F.max("Distance2")).alias("Deviation4"))
+        .where("Deviation4 > 0")
     )
-    groups = join_null_safe(medians.rows, spreads.where("Deviation4 > 0"), PEER_GROUP)
     return (
         lookup(measured, _fences(groups, deviations), PEER_GROUP, null_safe=True)
         .where(
@@ -44,9 +48,35 @@ def value_outliers(observations: DataFrame, deviations: int = 6, min_values: int
     )
 
 
+def _with_medians(histogram: DataFrame, hot: Sized | None) -> DataFrame:
+    """Add the group's ``Size``, the ``Exponent`` of its unit, and twice its median in that unit.
+
+    The unit suits the middle three fifths of the values. Those bound both medians, so a figure
+    that is too large to be counted in it lies farther out than all that matter.
+    """
+    order = ["DataValue"]
+    ranks = {"Before": ordered.sum_before("count"), "Size": ordered.sum_of_all("count")}
+    is_inner = "5 * Before < 4 * Size AND Size < 5 * (Before + count)"
+    ranked = ordered.scan_in_order(histogram, PEER_GROUP, order, ranks, hot).selectExpr(
+        "*",
+        f"if({_IS_MIDDLE}, DataValue, NULL) AS Middle",
+        f"if({is_inner}, abs(DataValue), NULL) AS Inner",
+    )
+    extremes = {
+        "Low": ordered.of_all(F.min, "Middle"),
+        "High": ordered.of_all(F.max, "Middle"),
+        "Largest": ordered.of_all(F.max, "Inner"),
+    }
+    median2 = in_units("Low", "Exponent") + in_units("High", "Exponent")
+    return (
+        ordered.scan_in_order(ranked, PEER_GROUP, order, extremes, hot)
+        .withColumn("Exponent", unit_exponent("Largest"))
+        .select(*histogram.columns, "Size", "Exponent", median2.alias("Median2"))
+    )
+
+
 def _distance2(figure: str) -> Column:
-    value = capped_decimal(figure)
-    return F.abs(value + value - F.col("Median2"))
+    return F.abs(2 * in_units(figure, "Exponent") - F.col("Median2"))
 
 
 def _fences(groups: DataFrame, deviations: int) -> DataFrame:
@@ -54,26 +84,16 @@ def _fences(groups: DataFrame, deviations: int) -> DataFrame:
 
     Doubles are in the same order as the decimals they stand for, so rows need no decimal at all.
     """
-    middle4, reach4 = F.col("Median2") + F.col("Median2"), F.col("Deviation4") * deviations
+    middle4, reach4 = 2 * F.col("Median2"), F.col("Deviation4") * deviations
     fourfold = {
         "GroupMedian": middle4,
         "MedianDeviation": F.col("Deviation4"),
         "Low": middle4 - reach4,
         "High": middle4 + reach4,
     }
+    figures = {name: from_units(25 * n, F.col("Exponent") - 2) for name, n in fourfold.items()}
     return (
-        groups.withColumns({name: value.cast("double") / 4 for name, value in fourfold.items()})
+        groups.withColumns(figures)
         .withColumns({f"{end}IsOut": _distance2(end) * 2 > reach4 for end in ("Low", "High")})
-        .drop("Median2", "Deviation4")
-    )
-
-
-def _middle_levels(histogram: DataFrame, hot: Sized | None) -> DataFrame:
-    """Per group, its ``Size`` and the two middle values of ``Level``, equal for an odd size."""
-    scans = {"Before": ordered.sum_before("count"), "Size": ordered.sum_of_all("count")}
-    return (
-        ordered.scan_in_order(histogram, PEER_GROUP, ["Level", "DataValue"], scans, hot)
-        .where("2 * Before <= Size AND Size <= 2 * (Before + count)")
-        .groupBy(*PEER_GROUP, "Size")
-        .agg(F.min("Level").alias("Low"), F.max("Level").alias("High"))
+        .drop("Exponent", "Median2", "Deviation4")
     )
