@@ -1,6 +1,6 @@
 """The feed of revisions: which one counts, what held when, and what stands out."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 from fractions import Fraction
 from functools import partial
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from vitalmart.functions.exact import as_decimal, is_outsized
+from vitalmart.functions.exact import in_units, unit_exponent
 from vitalmart.operators import ordered
 from vitalmart.skew import Sized, hot_groups, lookup
 from vitalmart.sources.schemas import MEASUREMENT_KEY
@@ -24,6 +24,12 @@ def is_delete() -> Column:
     return F.col("ChangeType").eqNullSafe("delete")
 
 
+def utc_day(instant: str) -> Column:
+    """The date of an instant in UTC, whatever the session's time zone."""
+    day = F.floor(F.unix_seconds(instant) / timedelta(days=1).total_seconds())
+    return F.date_from_unix_date(day.cast("int"))
+
+
 def delayed_beyond(limit: timedelta) -> Column:
     """True for a revision that arrived more than ``limit`` after it was issued."""
     delay = F.unix_micros("ReceivedAt") - F.unix_micros("IssuedAt")
@@ -37,22 +43,26 @@ def last_per_measurement(revisions: DataFrame, order: Sequence[str] = ISSUE_ORDE
     return ranked.where("_Place = 1").drop("_Place")
 
 
-def newer_than(
-    revisions: DataFrame,
-    known: DataFrame,
-    order: Sequence[str] = ISSUE_ORDER,
-    skewed: bool = False,
+def against_known(
+    revisions: DataFrame, known: DataFrame, order: Sequence[str], skewed: bool = False
 ) -> DataFrame:
-    """The revisions that come after their measurement's one row in ``known``, if it has any.
+    """Add each measurement's one row in ``known`` as the struct ``Known``, and ``IsNewer``.
 
-    That row is attached as the struct ``Known``. Redeliveries and stale revisions drop out.
-    ``skewed`` says that some measurement has very many revisions, which takes a costlier join.
+    That tells whether the revision comes after the known row, or there is none. ``skewed`` says
+    that some measurement has very many revisions, which takes a costlier join.
     """
     others = [name for name in known.columns if name not in MEASUREMENT_KEY]
     last = known.select(*MEASUREMENT_KEY, F.struct(*others).alias("Known"))
     is_later = F.struct(*order) > F.struct(*[F.col(f"Known.{name}").alias(name) for name in order])
     join = partial(lookup, revisions) if skewed else revisions.join
-    return join(last, MEASUREMENT_KEY, "left").where(F.isnull("Known") | is_later)
+    return join(last, MEASUREMENT_KEY, "left").withColumn("IsNewer", F.isnull("Known") | is_later)
+
+
+def newer_than(
+    revisions: DataFrame, known: DataFrame, order: Sequence[str] = ISSUE_ORDER
+) -> DataFrame:
+    """``against_known``, without redeliveries and stale revisions."""
+    return against_known(revisions, known, order).where("IsNewer").drop("IsNewer")
 
 
 def version_history(revisions: DataFrame) -> DataFrame:
@@ -79,8 +89,7 @@ def version_history(revisions: DataFrame) -> DataFrame:
 
 def daily_counts(revisions: DataFrame, late_after: timedelta = timedelta(hours=24)) -> DataFrame:
     """Revisions, deletes and late arrivals per topic and UTC day of issue, in any session zone."""
-    day = F.floor(F.unix_seconds("IssuedAt") / timedelta(days=1).total_seconds()).cast("int")
-    return revisions.groupBy(F.date_from_unix_date(day).alias("IssueDay"), "Topic").agg(
+    return revisions.groupBy(utc_day("IssuedAt").alias("IssueDay"), "Topic").agg(
         F.count("*").alias("RevisionCount"),
         F.count_if(is_delete()).alias("DeleteCount"),
         F.count_if(delayed_beyond(late_after)).alias("LateCount"),
@@ -96,15 +105,11 @@ def value_jumps(
     ``hot`` holds their ``hot_groups``.
     """
     scans = {"Preceding": ordered.previous("DataValue")}
-    outsized = is_outsized("DataValue") | is_outsized("PreviousValue")
-
-    def jumped(number: Callable[[str], Column]) -> Column:
-        now, before = number("DataValue"), number("PreviousValue")
-        return F.abs(now - before) * share.denominator > F.abs(before) * share.numerator
-
+    now, before = in_units("DataValue", "Exponent"), in_units("PreviousValue", "Exponent")
     return (
         ordered.scan_in_order(arrivals, MEASUREMENT_KEY, ARRIVAL_ORDER, scans, hot)
         .withColumn("PreviousValue", F.coalesce("Preceding", "Known.DataValue"))
-        .where(F.when(outsized, jumped(F.col)).otherwise(jumped(as_decimal)))
+        .withColumn("Exponent", unit_exponent("greatest(abs(DataValue), abs(PreviousValue))"))
+        .where(F.abs(now - before) * share.denominator > F.abs(before) * share.numerator)
         .select("RevisionID", "ReceivedAt", *MEASUREMENT_KEY, "PreviousValue", "DataValue")
     )

@@ -1,5 +1,6 @@
 """Streaming jobs over the feed of revisions."""
 
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,15 +9,16 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from vitalmart.functions.columns import all_present
 from vitalmart.operators import revisions
+from vitalmart.operators.series import AREA_YEAR
 from vitalmart.plans.stored_facts import RevisedTable
-from vitalmart.skew import materialize_with_hot_groups
+from vitalmart.skew import Sized, hot_groups, materialize_sized
 from vitalmart.sources.gold import GoldFolder
-from vitalmart.sources.partitioned import PartitionedTable, read_or_empty
+from vitalmart.sources.layered import LayeredTable
+from vitalmart.sources.partitioned import PartitionedTable
 from vitalmart.sources.schemas import MEASUREMENT_KEY, REVISIONS, ddl
-from vitalmart.sources.scratch import materialize_measured, scratch_scope
+from vitalmart.sources.scratch import materialize, materialize_measured, scratch_scope
 from vitalmart.streaming.running import StreamingJob
 
-_COUNTED = ["RevisionID", "IssuedAt", "ReceivedAt", "ChangeType", "Topic"]
 _DAY = {"IssueDay": "date", "Topic": "string"}
 _COUNTS = dict.fromkeys(["RevisionCount", "DeleteCount", "LateCount"], "bigint")
 _ARRIVAL = {name: REVISIONS[name] for name in ["RevisionID", "ReceivedAt", *MEASUREMENT_KEY]}
@@ -43,10 +45,9 @@ class LatestValues(StreamingJob):
 class DailyRevisionCounts(StreamingJob):
     """Counts revisions per day of issue and topic, and sets aside those that came very late.
 
-    The feed is read in order of arrival and a redelivery repeats its ``ReceivedAt``, so an id is
-    remembered only until the feed has moved on by ``disorder``. That must exceed how far the feed
-    can be out of order. A day is published at once and stays open. The stored counts name the last
-    batch that is in them, so a repeated batch is not added twice.
+    Every revision is either counted or set aside, once, in whatever order the feed brings it. A day
+    is published at once and stays open. The stored counts name the last batch that is in them, so a
+    repeated batch is not added twice.
     """
 
     def __init__(
@@ -55,19 +56,15 @@ class DailyRevisionCounts(StreamingJob):
         path: str,
         interval: str | None = None,
         set_aside_after: timedelta = timedelta(hours=720),
-        disorder: timedelta = timedelta(days=60),
     ):
         super().__init__(spark, path, interval)
         self._gold = GoldFolder(spark, path)
-        layout = ddl({**REVISIONS, "Batch": "bigint"})
-        self._set_aside = PartitionedTable(spark, f"{path}/set_aside", layout, "Batch")
+        self._seen = _SeenRevisions(spark, f"{path}/seen")
+        self._set_aside = _by_batch(spark, f"{path}/set_aside", REVISIONS)
         self._is_very_late = revisions.delayed_beyond(set_aside_after)
-        self._watermark = f"{int(disorder.total_seconds())} seconds"
 
     def _define(self, stream: DataFrame) -> DataStreamWriter:
-        whole = F.when(self._is_very_late, F.struct(*REVISIONS)).alias("SetAside")
-        marked = stream.select(*_COUNTED, whole).withWatermark("ReceivedAt", self._watermark)
-        return _first_sightings(marked).writeStream.outputMode("update").foreachBatch(self._apply)
+        return stream.select(*REVISIONS).writeStream.foreachBatch(self._apply)
 
     def read(self) -> DataFrame:
         return self._stored_counts().drop("Batch")
@@ -77,16 +74,13 @@ class DailyRevisionCounts(StreamingJob):
         return self._set_aside.read().drop("Batch")
 
     def _stored_counts(self) -> DataFrame:
-        layout = ddl({**_DAY, **_COUNTS, "Batch": "bigint"})
-        return read_or_empty(self.spark, self._gold.table_path("daily_counts"), layout)
+        return self._gold.read("daily_counts", ddl({**_DAY, **_COUNTS, "Batch": "bigint"}))
 
-    def _apply(self, sighted: DataFrame, batch: int) -> None:
+    def _apply(self, delivered: DataFrame, batch: int) -> None:
         with scratch_scope():
-            sighted, very_late = materialize_measured(sighted, F.count("SetAside"))
-            if very_late:
-                whole = sighted.where(self._is_very_late).select("SetAside.*")
-                self._set_aside.replace_partition(whole, batch)
-            self._add(revisions.daily_counts(sighted.where(~self._is_very_late)), batch)
+            arrivals = self._seen.first_arrivals(delivered, batch).rows
+            self._set_aside.replace_partition(arrivals.where(self._is_very_late), batch)
+            self._add(revisions.daily_counts(arrivals.where(~self._is_very_late)), batch)
 
     def _add(self, counts: DataFrame, batch: int) -> None:
         stored = self._stored_counts()
@@ -102,13 +96,17 @@ class ValueJumpAlerts(StreamingJob):
     The last value of each measurement lies in a table that every batch is joined to. Per-key
     streaming state would pass all revisions of a busy measurement through one task. A batch's
     alerts are committed before its values and never written again, so a repeat adds none.
+
+    The feed should be in order of arrival. A new revision that belongs before one already judged
+    cannot be judged without withdrawing alerts, so it goes to a table of its own.
     """
 
     def __init__(self, spark: SparkSession, path: str, interval: str | None = None):
         super().__init__(spark, path, interval)
-        alert = ddl({**_JUMPS, "Batch": "bigint"})
-        self._alerts = PartitionedTable(spark, f"{path}/alerts", alert, "Batch")
-        self._values = PartitionedTable(spark, f"{path}/values", ddl(_LAST_VALUES), "YearStart")
+        self._seen = _SeenRevisions(spark, f"{path}/seen")
+        self._alerts = _by_batch(spark, f"{path}/alerts", _JUMPS)
+        self._out_of_order = _by_batch(spark, f"{path}/out_of_order", _LAST_VALUES)
+        self._values = LayeredTable(spark, f"{path}/values", _LAST_VALUES, MEASUREMENT_KEY)
 
     def _define(self, stream: DataFrame) -> DataStreamWriter:
         valued = stream.where(~revisions.is_delete() & all_present("DataValue"))
@@ -117,31 +115,44 @@ class ValueJumpAlerts(StreamingJob):
     def read(self) -> DataFrame:
         return self._alerts.read().drop("Batch")
 
+    def read_out_of_order(self) -> DataFrame:
+        """The revisions that came after a later one of their measurement, each once."""
+        return self._out_of_order.read().drop("Batch")
+
     def _apply(self, valued: DataFrame, batch: int) -> None:
         order = revisions.ARRIVAL_ORDER
         with scratch_scope():
-            arrivals, hot = materialize_with_hot_groups(valued.distinct(), MEASUREMENT_KEY)
-            known = self._values.read_partitions(self._values.partitions_named_in(arrivals))
+            arrivals = self._seen.first_arrivals(valued, batch)
+            hot = hot_groups(arrivals.rows, MEASUREMENT_KEY)
+            known = self._values.matching(arrivals, AREA_YEAR)
+            compared, stragglers = materialize_measured(
+                revisions.against_known(arrivals.rows, known, order, skewed=hot is not None),
+                F.count_if(~F.col("IsNewer")),
+            )
+            in_order = compared.where("IsNewer")
             if not self._alerts.has_partition(batch):
-                unseen = revisions.newer_than(arrivals, known, order, skewed=hot is not None)
-                self._alerts.replace_partition(revisions.value_jumps(unseen, hot), batch)
-            latest = revisions.last_per_measurement(arrivals, order)
-            changes = revisions.newer_than(latest, known, order).drop("Known")
-            self._values.upsert(changes, MEASUREMENT_KEY)
+                if stragglers:
+                    too_late = compared.where("NOT IsNewer").select(*_LAST_VALUES)
+                    self._out_of_order.replace_partition(too_late, batch)
+                self._alerts.replace_partition(revisions.value_jumps(in_order, hot), batch)
+            self._values.upsert(revisions.last_per_measurement(in_order, order))
 
 
-def _first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream in the batch that first brings it; for the update mode.
+class _SeenRevisions:
+    """The batch that first brought each revision, kept for good: no redelivery is too old."""
 
-    On a stream ``dropDuplicates`` shuffles every copy, so a flood of redeliveries would meet in one
-    task. An aggregation merges them before the shuffle. The current time identifies the batch:
-    Spark fixes it for a whole batch and keeps it when the batch is repeated.
-    """
-    this_batch = F.current_timestamp()
-    return (
-        stream.withColumn("Seen", this_batch)
-        .groupBy(stream.columns)
-        .agg(F.min("Seen").alias("FirstSeen"))
-        .where(F.col("FirstSeen") == this_batch)
-        .drop("FirstSeen")
-    )
+    def __init__(self, spark: SparkSession, path: str):
+        layout = {"RevisionID": "bigint", "Batch": "bigint"}
+        self._table = LayeredTable(spark, path, layout, ["RevisionID"])
+
+    def first_arrivals(self, delivered: DataFrame, batch: int) -> Sized:
+        """Record and return what no earlier batch brought. A repeated batch gets the same rows."""
+        distinct = materialize_sized(delivered.distinct())
+        earlier = self._table.matching(distinct, ["RevisionID"], F.col("Batch") < batch)
+        arrivals = materialize(distinct.rows.join(earlier, "RevisionID", "anti"))
+        self._table.upsert(arrivals.withColumn("Batch", F.lit(batch).cast("long")))
+        return Sized(arrivals, distinct.size)
+
+
+def _by_batch(spark: SparkSession, path: str, layout: Mapping[str, str]) -> PartitionedTable:
+    return PartitionedTable(spark, path, ddl({**layout, "Batch": "bigint"}), "Batch")

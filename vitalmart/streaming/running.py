@@ -42,8 +42,7 @@ class StreamingJob(ABC):
         session's shuffle partitions unless ``state_partitions`` is given. Each partition commits a
         file with every batch, so a number that suits batch jobs is usually far too high.
         """
-        # No job waits for the watermark to emit, so old state can go with the next real batch.
-        options = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        options = {}
         if state_partitions:
             options["spark.sql.shuffle.partitions"] = str(state_partitions)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
