@@ -11,7 +11,7 @@ from datetime import timedelta
 
 from tests.rows import HEADER, csv_line, hour
 from vitalmart.functions.csv_fields import BYTE_ORDER_MARK
-from vitalmart.sources.schemas import MEASUREMENT_KEY, OBSERVATIONS
+from vitalmart.sources.schemas import GOLD_INPUT, MEASUREMENT_KEY, OBSERVATIONS
 
 YEARS = range(2014, 2024)
 AREAS = [-(2**63), -15, 0, *range(1, 37), 2**63 - 1]
@@ -51,6 +51,7 @@ def tables():
         "borders": _borders(chance),
         "populations": _populations(chance),
         "indicators": _indicators(),
+        "reissue_lines": _reissue_lines(chance, observations),
     }
 
 
@@ -111,20 +112,21 @@ def _observations(chance):
     return rows
 
 
-def _export_lines(chance, observations):
-    def field(value):
-        if isinstance(value, str) and ("," in value or '"' in value):
-            return '"' + value.replace('"', '""') + '"'
-        return " ".join(value.splitlines()) if isinstance(value, str) else value
+def _field(value):
+    if isinstance(value, str) and set(value) & set(',"\r\n'):
+        return '"' + value.replace('"', '""') + '"'
+    return value
+
 
+def _export_lines(chance, observations):
     def line(row):
-        fields = {name: field(row[name]) for name in OBSERVATIONS}
+        fields = {name: _field(row[name]) for name in OBSERVATIONS}
         if chance.random() < 0.1:
             number = chance.choice(["YearStart", "LocationID", "DataValue"])
             too_long = [] if number == "DataValue" else ["9" * 10, "9" * 19]
             fields[number] = chance.choice([*MARKS, "007", *too_long])
         text = csv_line(**fields)
-        broken = ["", "   ", ",", "2020,5,AA", f"{text},extra", f"#{text}", HEADER]
+        broken = ["", "   ", "\t", ",", "2020,5,AA", f"{text},extra", f"#{text}", HEADER]
         return chance.choice(broken) if chance.random() < 0.05 else text
 
     files = {
@@ -132,8 +134,42 @@ def _export_lines(chance, observations):
         0: [BYTE_ORDER_MARK + HEADER, *map(line, observations[300:2000])],
         4: [HEADER],
         5: [None, *map(line, observations[2000:2100])],
+        6: ["", *map(line, observations[2200:2210])],
         2**40: ['"YearStart",,LocationAbbr', *map(line, observations[2100:2200])],
     }
+    return _archived(chance, files)
+
+
+def _reissue_lines(chance, observations):
+    further = ["Form.No", "Map (east, north)", "l'été `x`", "Stratification", "table", "", ""]
+
+    def file(names, rows, spell=str):
+        names = chance.sample(names, len(names))
+        lines = [",".join(_field(spell(name)) for name in names)]
+        for row in rows:
+            cells = {name: chance.choice([None, "007", " a,b "]) for name in further} | row
+            if chance.random() < 0.1:
+                cells["DataValue"] = chance.choice([None, "~", " 7.5 ", "-0.0"])
+            fields = ["" if cells[name] is None else str(_field(cells[name])) for name in names]
+            broken = [[], [" "], fields[:5], [*fields, "extra"], ['""'] * len(names)]
+            lines.append(",".join(chance.choice(broken) if chance.random() < 0.05 else fields))
+        return lines
+
+    standard = list(OBSERVATIONS)
+    marked, *rest = file(standard + further[:2], observations[900:2400], str.upper)
+    files = {
+        -1: file(GOLD_INPUT + further[1:], observations[:900], " {} ".format),
+        0: [BYTE_ORDER_MARK + marked, *rest],
+        1: file([*standard, "Never filled"], []),
+        2: file([*standard[1:], "Form.No"], observations[:9]),
+        3: file([*standard, "Topic"], observations[:9]),
+        4: file(standard, observations[:9])[1:],
+        5: [None, *file(standard, observations[:9])],
+    }
+    return _archived(chance, files)
+
+
+def _archived(chance, files):
     ids = itertools.count()
     rows = [
         {"LineID": next(ids), "FileID": file, "LineNo": number, "LineText": text}
@@ -195,8 +231,8 @@ def _populations(chance):
         {
             "LocationID": area,
             "YearStart": year,
-            "AgeGroup": age,
-            "Population": chance.choice([None, 0, 40, 5_000, 3_000_000]),
+            "AgeGroup": age.strip() if area % 2 else age,
+            "Population": chance.choice([40, 5_000, 3_000_000] + [None, 0] * (area != BUSY_AREA)),
         }
         for area, year, age in itertools.product(AREAS, YEARS, ["18-44", "45-64 ", "65+"])
         if chance.random() < 0.95

@@ -10,6 +10,7 @@ from vitalmart.sources import schemas
 LAYOUTS = {
     "observations": schemas.OBSERVATIONS,
     "export_lines": schemas.EXPORT_LINES,
+    "reissue_lines": schemas.EXPORT_LINES,
     "revisions": schemas.REVISIONS,
     "places": schemas.PLACES,
     "borders": schemas.BORDERS,

@@ -10,7 +10,8 @@ from tests.rows import HEADER, OBSERVATION, csv_line, observations, table
 from vitalmart.functions.csv_fields import BYTE_ORDER_MARK
 from vitalmart.operators.raw_lines import infer_columns
 from vitalmart.plans.intake import load_lines_strictly, validate_observations
-from vitalmart.sources.delivery import read_delivery, read_header, restore_files
+from vitalmart.queries.catalog import all_queries
+from vitalmart.sources.delivery import open_delivery, read_delivery, restore_files
 
 
 def archived(spark, *lines):
@@ -44,16 +45,56 @@ def test_every_line_but_headers_and_blank_ones_gives_a_row(spark, tmp_path):
     )
 
 
-def test_columns_can_be_found_by_their_names(spark, tmp_path):
-    header = f"{BYTE_ORDER_MARK}DataValue,Geo.Point,yearstart"
-    path = write_lines(tmp_path / "a.csv", header, '2.5,"(1, 2)",2019')
-    rows = read_delivery(spark, path, read_header(spark, path))
-    assert rows.columns == list(OBSERVATION)
-    assert_rows(rows.select("YearStart", "DataValue", "Topic"), [(2019, 2.5, None)])
+def test_each_file_is_read_by_its_own_header_with_its_further_columns(spark, tmp_path):
+    fields = {" Geo.Point ": '"(1, 2)"', "YearEnd": "2021"} | dict(reversed(OBSERVATION.items()))
+    del fields["DataValueUnit"]
+    line = ",".join(str(value or "") for value in fields.values())
+    write_lines(tmp_path / "a.csv", BYTE_ORDER_MARK + ",".join(fields).upper(), line, end="\r\n")
+    write_lines(tmp_path / "b.csv", HEADER, csv_line())
+    rows = read_delivery(spark, str(tmp_path))
+    assert rows.columns == [*OBSERVATION, "geo.point", "yearend"]
+    without_unit = (OBSERVATION | {"DataValueUnit": None}).values()
+    assert_rows(rows, [(*without_unit, "(1, 2)", "2021"), (*OBSERVATION.values(), None, None)])
+
 
-    write_lines(tmp_path / "b.csv", "YearStart,Geo.Point,DataValue", "2019,,2.5")
-    with pytest.raises(Exception, match="b.csv"):
-        read_delivery(spark, str(tmp_path), read_header(spark, path)).collect()
+def test_a_file_with_an_unusable_header_is_refused_and_never_misread(spark, tmp_path):
+    reasons = {
+        "has no header": "",
+        "lacks Topic": HEADER.replace("Topic", "Subject"),
+        "names a column twice": HEADER + ", topic",
+    }
+    for number, header in enumerate([*reasons.values(), HEADER + ",,"]):
+        write_lines(tmp_path / f"{number}.csv", header, csv_line(LocationID=number))
+    with pytest.raises(ValueError, match="|".join(reasons)):
+        read_delivery(spark, str(tmp_path))
+    delivery = open_delivery(spark, str(tmp_path))
+    assert_rows(delivery.rows.select("LocationID"), [(3,)])
+    assert_rows(delivery.refused().select("Reason"), zip(reasons))
+
+
+@pytest.mark.parametrize("by_position", [False, True])
+def test_a_file_in_many_splits_loses_just_its_first_line(spark, tmp_path, by_position):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 2000)
+    lines = [line for area in range(50) for line in (csv_line(LocationID=area), HEADER)]
+    rows = read_delivery(session, write_lines(tmp_path / "a.csv", HEADER, *lines), by_position)
+    assert_rows(rows.select("LocationID"), zip([*range(50), *[None] * 50]))
+
+
+def test_the_load_the_stream_the_build_and_the_strict_load_agree(spark, tmp_path):
+    names = ["a\rb", "a\nb", "a\r\n"]
+    texts = ["", *(csv_line(LocationDesc=f'"{name}"') for name in names), "\t", "  "]
+    archived(spark, *texts).write.parquet(str(tmp_path / "export_lines.parquet"))
+    queries, folder = all_queries(), str(tmp_path)
+
+    loaded = queries["bronze_csv_load"](spark, folder).select("LocationDesc", "DataValue")
+    assert_rows(loaded, [*((name, 1.0) for name in names), (None, None)])
+    streamed = queries["stream_csv_ingest"](spark, folder)
+    assert_rows(streamed.select("RowCount", "ValueCount"), [(4, 3)])
+    built = {row[0]: row[1] for row in queries["gold_layer_build"](spark, folder).collect()}
+    assert (built["fact_observations"], built["fact_county_prevalence"]) == (3, 4)
+    strict = load_lines_strictly(archived(spark, *texts), str(tmp_path / "strict"))
+    assert (strict.accepted_rows, strict.rows_per_reason) == (3, {"field_count": 1})
 
 
 def test_a_long_file_is_restored_in_parts_that_each_have_its_header(spark, tmp_path):

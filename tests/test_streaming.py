@@ -6,11 +6,12 @@ from pathlib import Path
 import pytest
 
 from tests.compare import assert_rows
-from tests.files import write_lines
+from tests.files import data_files, write_lines
 from tests.rows import HEADER, csv_line, observations, revision, revisions, table
 from vitalmart.sources.delivery import stream_delivery
 from vitalmart.sources.tables import stream_inbox
-from vitalmart.streaming.observations import BronzeIngest, LiveStateTrends, MissingValueMonitor
+from vitalmart.streaming.ingest import BronzeIngest
+from vitalmart.streaming.observations import LiveStateTrends, MissingValueMonitor
 from vitalmart.streaming.replay import replay_rows
 from vitalmart.streaming.revisions import DailyRevisionCounts, LatestValues, ValueJumpAlerts
 
@@ -52,6 +53,19 @@ def test_each_file_is_ingested_once(spark, tmp_path, path):
     assert_rows(job.read().select("LocationID", "DataValue"), [(1, None), (2, None)] * 2)
 
 
+def test_a_new_column_widens_the_table_without_rewriting_it(spark, tmp_path, path):
+    job, inbox = BronzeIngest(spark, path), tmp_path / "inbox"
+    write_lines(inbox / "1.csv", HEADER, csv_line())
+    job.run(stream_delivery(spark, str(inbox)))
+    first_files = data_files(path)
+    write_lines(inbox / "2.csv", f"Form.No,{HEADER}", f"007,{csv_line(LocationID=2)}")
+    write_lines(inbox / "3.csv", "YearStart,Stray", "2020,x")
+    job.run(stream_delivery(spark, str(inbox)))
+    assert_rows(job.read().select("LocationID", "`form.no`"), [(1, None), (2, "007")])
+    assert (job.stored().further, job.stored().refused().count()) == (["form.no"], 1)
+    assert first_files.items() <= data_files(path).items()
+
+
 def test_figures_for_old_years_still_move_their_averages(spark, path, deliver):
     job = LiveStateTrends(spark, path)
     first = observations(spark, {"YearStart": 2014}, {"YearStart": 2023, "DataValue": None})
@@ -127,3 +141,20 @@ def test_a_jump_is_judged_against_the_last_value_of_any_batch_and_alerts_once(sp
         alerts.select("RevisionID", "PreviousValue", "DataValue"),
         [(5, 0.3, 0.38), (6, 0.38, 0.0), (8, 0.0, -0.01)],
     )
+
+
+def test_a_file_a_hundred_days_out_of_order_is_still_counted(spark, path, deliver):
+    job = DailyRevisionCounts(spark, path)
+    deliver(job, revisions(spark, revision(1, 1.0, issued=2400)))
+    deliver(job, revisions(spark, revision(2, 1.0, issued=2401)))
+    counts = deliver(job, revisions(spark, revision(3, 1.0), revision(1, 1.0, issued=2400)))
+    assert_rows(counts.select("RevisionCount"), [(1,), (2,)])
+
+
+def test_a_revision_that_comes_too_late_to_be_judged_is_kept(spark, path, deliver):
+    job = ValueJumpAlerts(spark, path)
+    deliver(job, revisions(spark, revision(1, 1.0), revision(3, 1.0)))
+    deliver(job, revisions(spark, revision(2, 9.0), revision(1, 1.0)))
+    crash_before_last_commit(job)
+    assert_rows(deliver(job, revisions(spark, revision(2, 9.0))), [])
+    assert_rows(job.read_out_of_order().select("RevisionID", "DataValue"), [(2, 9.0)])

@@ -16,7 +16,8 @@ from vitalmart.sources import tables
 from vitalmart.sources.delivery import stream_delivery
 from vitalmart.sources.gold import GoldFolder
 from vitalmart.sources.schemas import OBSERVATIONS, REVISIONS, ddl
-from vitalmart.streaming.observations import BronzeIngest, LiveStateTrends, MissingValueMonitor
+from vitalmart.streaming.ingest import BronzeIngest
+from vitalmart.streaming.observations import LiveStateTrends, MissingValueMonitor
 from vitalmart.streaming.revisions import DailyRevisionCounts, LatestValues, ValueJumpAlerts
 
 # Each streaming job with the layout of the Parquet files in its inbox; None stands for raw CSV.
@@ -48,7 +49,6 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--analyses", nargs="+", choices=ALL_ANALYSES, default=ALL_ANALYSES)
     build.add_argument("--settings", type=_settings, default=DEFAULTS, help="a JSON file")
     build.add_argument("--compression", default="snappy", help="the Parquet codec")
-    build.add_argument("--by-position", action="store_true", help="ignore the names in headers")
     build.add_argument("--build-id", help="keep the tables that this build has already finished")
     build.set_defaults(command=_build)
 
@@ -76,6 +76,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--state-partitions", type=int, help="fixed by the first start")
     stream.add_argument("--data-dir", help="the folder that holds places, for missing_monitor")
     stream.set_defaults(command=_stream)
+
+    for command in (build, stream):
+        command.add_argument("--by-position", action="store_true", help="ignore CSV header names")
     return parser
 
 
@@ -119,7 +122,8 @@ def _stream(arguments: argparse.Namespace) -> None:
         raise SystemExit(f"{arguments.job} needs --data-dir to look up the names of areas")
     spark = _session()
     lookups = [tables.places(spark, arguments.data_dir)] if needs_places else []
-    job = job_type(spark, arguments.path, *lookups, interval=arguments.interval)
+    options = {"by_position": arguments.by_position} if job_type is BronzeIngest else {}
+    job = job_type(spark, arguments.path, *lookups, interval=arguments.interval, **options)
     if layout is None:
         stream = stream_delivery(spark, arguments.inbox)
     else:

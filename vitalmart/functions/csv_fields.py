@@ -4,15 +4,18 @@ Spark's own casts accept ``NaN``, ``1e3`` and ``5.``. In a delivery such text is
 or a typing error, so a field only counts as a number if it matches one of the patterns here.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from vitalmart.functions.columns import ColumnOrName, to_column
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+MALFORMED = "Malformed"
 
 # Quotes are escaped by doubling them, and no line is too wide or too broken to parse.
-DIALECT = {"escape": '"', "mode": "PERMISSIVE", "maxColumns": "1000000"}
+_DIALECT = {"escape": '"', "mode": "PERMISSIVE", "maxColumns": "1000000"}
 
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _DECIMAL = r"\A *[+-]?[0-9]+(?:\.[0-9]+)? *\z"
@@ -21,6 +24,15 @@ _DECIMAL = r"\A *[+-]?[0-9]+(?:\.[0-9]+)? *\z"
 _FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 
+def parse(line: ColumnOrName, names: Collection[str]) -> Column:
+    """A struct of the line's first fields as text under these names, null where empty or missing.
+
+    A name ``Malformed`` holds no field, but the line if it has too few or too many of them.
+    """
+    options = _DIALECT | ({"columnNameOfCorruptRecord": MALFORMED} if MALFORMED in names else {})
+    return F.from_csv(line, ", ".join(f"{name} string" for name in names), options)
+
+
 def split_fields(line: ColumnOrName) -> Column:
     """The fields of a line as an array, each still in its quotes."""
     return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)

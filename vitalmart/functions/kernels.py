@@ -5,12 +5,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # The code travels with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def run_starts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Whether each of a task's values is not null and differs from the one before it."""
+    last = pa.nulls(1, pa.int64())
+    for values in batches:
+        shifted = pa.concat_arrays([last, values])
+        last = shifted[-1:]
+        yield pc.coalesce(pc.not_equal(values, shifted[:-1]), values.is_valid())
+
+
 def label_components(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For nodes 0 to ``size - 1`` and the edges between them, each component's smallest node."""
     parent = np.arange(size)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalmart.functions import csv_fields
-from vitalmart.sources.schemas import EXPORT_LINES, OBSERVATIONS, ddl
+from vitalmart.sources.schemas import EXPORT_LINES, OBSERVATIONS
 
 # The fields that must be empty or a number, with the reason for rejecting a line otherwise.
 _CHECKED_NUMBERS = {"YearStart": "bad_year", "LocationID": "bad_location", "DataValue": "bad_value"}
@@ -24,17 +24,14 @@ def check_lines(lines: DataFrame) -> DataFrame:
     def unreadable(name: str) -> Column:
         return ~csv_fields.is_blank(f"Fields.{name}") & F.isnull(name)
 
-    # With nothing but text columns, only a wrong number of fields makes a line malformed.
-    as_text = ddl(dict.fromkeys([*OBSERVATIONS, "Malformed"], "string"))
-    options = csv_fields.DIALECT | {"columnNameOfCorruptRecord": "Malformed"}
     bronze = {name: csv_fields.typed(f"Fields.{name}", kind) for name, kind in OBSERVATIONS.items()}
     reason = F.coalesce(
-        F.when(F.isnotnull("Fields.Malformed"), "field_count"),
+        F.when(F.isnotnull(f"Fields.{csv_fields.MALFORMED}"), "field_count"),
         *[F.when(unreadable(name), fault) for name, fault in _CHECKED_NUMBERS.items()],
     )
     return (
         _on_all_cores(data_lines(lines))
-        .withColumn("Fields", F.from_csv("LineText", as_text, options))
+        .withColumn("Fields", csv_fields.parse("LineText", [*OBSERVATIONS, csv_fields.MALFORMED]))
         .withColumns(bronze)
         .select(*EXPORT_LINES, *OBSERVATIONS, reason.alias("Reason"))
     )

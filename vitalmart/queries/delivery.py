@@ -3,38 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalmart.operators import raw_lines
-from vitalmart.plans.gold_build import GOLD_INPUT
 from vitalmart.plans.intake import load_lines_strictly
+from vitalmart.queries import sql_parts as sql
 from vitalmart.sources import tables
-from vitalmart.sources.delivery import read_delivery, restore_files
-from vitalmart.sources.scratch import new_folder, output_path
+from vitalmart.sources.delivery import read_delivery, restore_to_scratch
+from vitalmart.sources.schemas import GOLD_INPUT
+from vitalmart.sources.scratch import output_path
 
 _INTEGER = "[+-]?[0-9]+"
 _DECIMAL = "[+-]?[0-9]+([.][0-9]+)?"
-
-
-def _number(field: str, pattern: str, data_type: str) -> str:
-    text = f"trim({field}, ' ')"
-    cast = f"TRY_CAST({text} AS {data_type})"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN {cast} END"
-
-
-_SPLIT_LINES = """
-SELECT *, list_transform(
-    regexp_extract_all(
-        if(LineNo = 1, ltrim(LineText, chr(65279)), LineText) || ',', '("(?:[^"]|"")*"|[^,]*),', 1
-    ),
-    lambda f: nullif(if(f LIKE '"%"', replace(f[2:-2], '""', '"'), f), '')
-) AS Fields
-FROM export_lines
-"""
+_SPLIT_LINES = sql.split_lines("export_lines")
 
 TYPED_LINES_SQL = f"""
 SELECT *,
-    {_number("Fields[1]", _INTEGER, "INTEGER")} AS YearStart,
-    {_number("Fields[2]", _INTEGER, "BIGINT")} AS LocationID,
+    {sql.typed("Fields[1]", "int")} AS YearStart, {sql.typed("Fields[2]", "bigint")} AS LocationID,
     Fields[3] AS LocationAbbr, Fields[4] AS LocationDesc, Fields[6] AS Topic, Fields[7] AS Question,
-    {_number("Fields[9]", _DECIMAL, "DOUBLE")} AS DataValue,
+    {sql.typed("Fields[9]", "double")} AS DataValue,
     Fields[12] AS StratificationCategory1, Fields[13] AS Stratification1
 FROM ({_SPLIT_LINES})
 WHERE LineNo <> 1 AND trim(LineText, ' ') <> ''
@@ -43,9 +27,8 @@ WHERE LineNo <> 1 AND trim(LineText, ' ') <> ''
 
 def bronze_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery's CSV files as typed rows; a number that cannot be read becomes null."""
-    raw_path = f"{new_folder(spark, 'delivery')}/raw"
-    restore_files(tables.export_lines(spark, data_dir), raw_path)
-    return read_delivery(spark, raw_path).select(GOLD_INPUT)
+    raw_path = restore_to_scratch(tables.export_lines(spark, data_dir))
+    return read_delivery(spark, raw_path, by_position=True).select(GOLD_INPUT)
 
 
 BRONZE_CSV_LOAD_SQL = f"""

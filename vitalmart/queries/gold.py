@@ -8,7 +8,7 @@ from vitalmart.plans.gold_build import Tables, build_gold_layer, publish, table_
 from vitalmart.queries import delivery, disparities, overview, risk, trends
 from vitalmart.sources import tables
 from vitalmart.sources.csv_export import read_csv, write_csv
-from vitalmart.sources.delivery import restore_files
+from vitalmart.sources.delivery import restore_to_scratch
 from vitalmart.sources.gold import GoldFolder
 from vitalmart.sources.scratch import new_folder
 
@@ -35,8 +35,7 @@ def gold_layer_build(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish all fifteen gold tables from the raw CSV delivery and return their sizes."""
-    raw_path = f"{new_folder(spark, 'delivery')}/raw"
-    restore_files(tables.export_lines(spark, data_dir), raw_path)
+    raw_path = restore_to_scratch(tables.export_lines(spark, data_dir))
     gold_path = output_dir or new_folder(spark, "gold")
     return table_sizes(build_gold_layer(spark, raw_path, gold_path, by_position=True))
 

@@ -34,6 +34,30 @@ def pearson(x: str, y: str) -> str:
     return f"CASE WHEN min({x}) < max({x}) AND min({y}) < max({y}) THEN corr({x}, {y}) END"
 
 
+def typed(field: str, data_type: str) -> str:
+    """A CSV field as text, or as a number if it is written as a plain one."""
+    if data_type == "string":
+        return field
+    pattern = "[+-]?[0-9]+([.][0-9]+)?" if data_type == "double" else "[+-]?[0-9]+"
+    text = f"trim({field}, ' ')"
+    return f"if(regexp_full_match({text}, '{pattern}'), TRY_CAST({text} AS {data_type}), NULL)"
+
+
+def split_lines(table: str) -> str:
+    """The lines of an archived delivery, each with the list of its ``Fields``."""
+    return f"""
+    SELECT *, list_transform(
+        regexp_extract_all(
+            if(LineNo = 1, ltrim(LineText, chr(65279)), LineText) || ',',
+            '("(?:[^"]|"")*"|[^,]*),',
+            1
+        ),
+        lambda f: nullif(if(f LIKE '"%"', replace(f[2:-2], '""', '"'), f), '')
+    ) AS Fields
+    FROM {table}
+    """
+
+
 def area_values(mean: str) -> str:
     """One mean of the overall figures per area, question and year."""
     return f"""
@@ -68,3 +92,5 @@ IS_CONDITION = """(
 MEASUREMENT_KEY = (
     "YearStart, LocationID, DataSource, Question, StratificationCategory1, Stratification1"
 )
+
+HAS_KEY = " AND ".join(f"{name} IS NOT NULL" for name in MEASUREMENT_KEY.split(", "))

@@ -9,8 +9,10 @@ from vitalmart.queries.maintenance import WINNING_REVISIONS_SQL
 from vitalmart.queries.overview import MISSING_BY_LOCATION_TOPIC_SQL
 from vitalmart.queries.trends import STATE_AVERAGES_SQL
 from vitalmart.sources import tables
+from vitalmart.sources.delivery import restored_file_id
 from vitalmart.sources.scratch import output_path
-from vitalmart.streaming.observations import BronzeIngest, LiveStateTrends, MissingValueMonitor
+from vitalmart.streaming.ingest import BronzeIngest
+from vitalmart.streaming.observations import LiveStateTrends, MissingValueMonitor
 from vitalmart.streaming.replay import replay_files, replay_in_order, replay_rows
 from vitalmart.streaming.revisions import DailyRevisionCounts, LatestValues, ValueJumpAlerts
 
@@ -19,16 +21,15 @@ def stream_csv_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Append CSV files to a bronze table as they land, and report what is stored of each."""
-    job = BronzeIngest(spark, output_path(spark, output_dir, "csv_ingest"))
+    job = BronzeIngest(spark, output_path(spark, output_dir, "csv_ingest"), by_position=True)
     replay_files(job, tables.export_lines(spark, data_dir))
-    file_id = F.regexp_extract("SourceFile", r"/FileID=(-?\d+)/Part=", 1).cast("long")
     per_area = job.read().groupBy("SourceFile", "LocationID").agg(
         F.count("*").alias("Rows"),
         F.count("DataValue").alias("Values"),
         F.min("YearStart").alias("FirstYear"),
         F.max("YearStart").alias("LastYear"),
     )
-    return per_area.groupBy(file_id.alias("FileID")).agg(
+    return per_area.groupBy(restored_file_id()).agg(
         F.sum("Rows").alias("RowCount"),
         F.sum("Values").alias("ValueCount"),
         F.count_distinct("LocationID").alias("LocationCount"),

@@ -1,50 +1,113 @@
-"""Raw CSV deliveries: reading them into typed bronze rows, and restoring archived ones."""
+"""Raw CSV deliveries: reading them into typed bronze rows, and restoring archived ones.
+
+A record is a line, and a line ends with a line feed, with or without a carriage return before it.
+Files of any size can thus be split among tasks. Line 1 is the header, whatever it holds, and every
+other line that is not blank gives one row: short lines are filled with nulls, extra fields are
+ignored, and unreadable numbers become null.
+"""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from vitalmart.functions.csv_fields import DIALECT, typed
-from vitalmart.functions.text import quoted_name
-from vitalmart.sources.schemas import OBSERVATIONS, ddl
+from vitalmart.functions import csv_fields, kernels
+from vitalmart.functions.columns import with_column_once
+from vitalmart.functions.text import folded
+from vitalmart.skew import lookup
+from vitalmart.sources.schemas import GOLD_INPUT, OBSERVATIONS
+from vitalmart.sources.scratch import materialize, new_folder
+
+STANDARD_NAMES = [name.lower() for name in OBSERVATIONS]
+
+_TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+
+# An archived line may hold line breaks inside quotes. In a restored file they are replaced by two
+# code points that Unicode reserves for such internal use, and reading puts them back.
+_STAND_INS = {"\n": "\ufdd0", "\r": "\ufdd1"}
+
+# Columns that jobs put beside the further ones of a delivery.
+_TAKEN_NAMES = ("sourcefile", "batch", "stratificationcategory", "stratification")
+
 
-STANDARD_FIELDS = tuple(OBSERVATIONS)
+class Delivery(NamedTuple):
+    """What was read from CSV files.
 
-_CSV_OPTIONS = DIALECT | {"header": "true", "recursiveFileLookup": "true"}
+    Attributes:
+        rows: the bronze columns, then the further ones as text, then ``SourceFile``.
+        files: for each ``SourceFile`` its header's ``Names``, and the ``Reason`` if it is refused.
+        further: the names beyond the bronze columns in accepted headers, lower-cased and sorted.
+    """
+
+    rows: DataFrame
+    files: DataFrame
+    further: list[str]
 
+    def refused(self) -> DataFrame:
+        """The files that gave no rows because of their header, each with its reason."""
+        return self.files.where(F.isnotnull("Reason")).select("SourceFile", "Reason")
 
-def read_delivery(spark: SparkSession, path: str, header: Sequence[str] | None = None) -> DataFrame:
-    """Read a CSV file, or all files below a folder, as observations.
 
-    Headers and blank lines give no row. Short lines are filled with nulls, extra fields are
-    ignored, and unreadable numbers become null.
+def read_delivery(spark: SparkSession, path: str, by_position: bool = False) -> DataFrame:
+    """Read a CSV file, or all files below a folder, as observations with any further columns.
 
-    Fields stand in the order of the bronze columns, unless ``header`` gives the names that all
-    files begin with. Unknown names are then skipped, bronze columns that are not named are null,
-    and a file with another header fails the job.
+    Each file is read by the names in its own header, and one that cannot be is an error;
+    ``open_delivery`` sets such files aside instead. ``by_position`` ignores the headers and takes
+    fields in the order of the bronze columns.
     """
-    fields = header or STANDARD_FIELDS
-    reader = spark.read.schema(_text_schema(fields)).options(**_CSV_OPTIONS)
-    return reader.csv(path, enforceSchema=header is None).select(_bronze_columns(fields))
+    delivery = open_delivery(spark, path, by_position)
+    if not by_position and (refused := delivery.refused().first()):
+        raise ValueError(f"{refused.SourceFile} {refused.Reason}")
+    return delivery.rows.drop("SourceFile")
+
+
+def open_delivery(spark: SparkSession, path: str, by_position: bool = False) -> Delivery:
+    """``parse_lines`` for a CSV file, or for all files below a folder."""
+    return parse_lines(_marked_lines(spark.read.options(**_TEXT_OPTIONS).text(path)), by_position)
 
 
 def stream_delivery(spark: SparkSession, path: str) -> DataFrame:
-    """``read_delivery`` for files that keep landing, with each row's origin as ``SourceFile``."""
-    reader = spark.readStream.schema(_text_schema(STANDARD_FIELDS)).options(**_CSV_OPTIONS)
-    origin = F.col("_metadata.file_path").alias("SourceFile")
-    return reader.csv(path).select(*_bronze_columns(STANDARD_FIELDS), origin)
+    """The lines of CSV files that keep landing. A batch has whole files for ``parse_lines``."""
+    return _marked_lines(spark.readStream.options(**_TEXT_OPTIONS).text(path))
+
 
+def parse_lines(lines: DataFrame, by_position: bool = False) -> Delivery:
+    """Type the lines (``SourceFile``, ``IsHeader``, ``LineText``) of whole files.
 
-def read_header(spark: SparkSession, path: str, required: Sequence[str] = ()) -> list[str]:
-    """The column names that a delivery begins with. Bronze columns are recognized in any case."""
-    standard = {name.lower(): name for name in STANDARD_FIELDS}
-    found = spark.read.options(**_CSV_OPTIONS).csv(path).columns
-    header = [standard.get(name.lower(), name) for name in found]
-    if absent := [name for name in required if name not in header]:
-        raise ValueError(f"the header of {path} lacks {', '.join(absent)}")
-    return header
+    Header names compare in lower case and without outer spaces, and empty ones are ignored. A file
+    is refused if its header is blank, repeats a name or lacks a column that the gold layer needs.
+    """
+    headers = lines.where("IsHeader")
+    data = lines.where(~F.col("IsHeader") & ~csv_fields.is_blank("LineText"))
+    if by_position:
+        layout = F.lit(STANDARD_NAMES).alias("Names"), F.lit(None).cast("string").alias("Reason")
+        parsed = with_column_once(data, "Fields", csv_fields.parse("LineText", OBSERVATIONS))
+        columns = _bronze_columns([F.col("Fields")[name] for name in OBSERVATIONS])
+        files = headers.select("SourceFile", *layout)
+        return Delivery(parsed.select(*columns, "SourceFile"), files, [])
+
+    files = headers.select("SourceFile", _header_names().alias("Names"))
+    files = materialize(files.withColumn("Reason", _reason_to_refuse()))
+    accepted = files.where(F.isnull("Reason"))
+    last_places = dict(accepted.select(F.posexplode("Names")).groupBy("col").max("pos").collect())
+    further = sorted(last_places.keys() - {"", *STANDARD_NAMES})
+    names, width = STANDARD_NAMES + further, max(last_places.values(), default=0) + 1
+
+    places = F.transform(F.lit(names), lambda name: F.array_position("Names", name).cast("int") - 1)
+    placed = lookup(data, accepted.select("SourceFile", places.alias("Places")), ["SourceFile"])
+    split = csv_fields.parse("LineText", [f"Field{number}" for number in range(width)])
+    parsed = with_column_once(placed, "Fields", split).withColumn("Fields", F.array("Fields.*"))
+    fields = [F.expr(f"get(Fields, Places[{number}])") for number in range(len(names))]
+    bronze, others = fields[: len(OBSERVATIONS)], fields[len(OBSERVATIONS) :]
+    texts = [field.alias(further_column(name)) for name, field in zip(further, others, strict=True)]
+    return Delivery(parsed.select(*_bronze_columns(bronze), *texts, "SourceFile"), files, further)
+
+
+def further_column(name: str) -> str:
+    """The column for a further header name. A taken name gets a final space, which no other has."""
+    return f"{name} " if name in _TAKEN_NAMES else name
 
 
 def restore_files(
@@ -53,8 +116,8 @@ def restore_files(
     """Write archived lines back to CSV files under ``<path>/FileID=<id>/Part=<n>``.
 
     A long file is cut into parts that each start with its header, so that no task writes more
-    than ``lines_per_file`` lines of it. A file whose header was not archived gets the standard
-    one. ``folders`` names further columns by which the files are sorted into outer folders.
+    than ``lines_per_file`` lines of it. A file whose header was not archived gets a blank one.
+    ``folders`` names further columns by which the files are sorted into outer folders.
     """
     file_part = [*folders, "FileID", "Part"]
     is_header = F.col("LineNo") == 1
@@ -63,7 +126,7 @@ def restore_files(
     headers = (
         parts.groupBy(file_part)
         .agg(F.min(F.when(is_header, F.col("LineText"))).alias("LineText"))
-        .withColumn("LineText", F.coalesce(own_header, F.lit(",".join(STANDARD_FIELDS))))
+        .withColumn("LineText", F.coalesce(own_header, F.lit("")))
     )
     (
         parts.where(~is_header)
@@ -71,19 +134,62 @@ def restore_files(
         .unionByName(headers, allowMissingColumns=True)
         .repartition(*file_part)
         .sortWithinPartitions(*file_part, F.asc_nulls_first("LineNo"))
-        .drop("LineNo")
+        .select(*file_part, _replaced(F.col("LineText"), _STAND_INS).alias("LineText"))
         .write.partitionBy(file_part)
         .text(path)
     )
 
 
-def _text_schema(fields: Sequence[str]) -> str:
-    """Every field is read as text, so that a bad number costs one value and never a line."""
-    return ddl({quoted_name(name): "string" for name in fields})
+def restore_to_scratch(lines: DataFrame) -> str:
+    """``restore_files`` into a new scratch folder, whose path is returned."""
+    path = f"{new_folder(lines.sparkSession, 'delivery')}/raw"
+    restore_files(lines, path)
+    return path
+
+
+def restored_file_id() -> Column:
+    """The ``FileID`` that a restored ``SourceFile`` had in the archive."""
+    return F.regexp_extract("SourceFile", r"/FileID=(-?\d+)/Part=", 1).cast("long").alias("FileID")
+
+
+def _marked_lines(text: DataFrame) -> DataFrame:
+    """Text files tell no line numbers, so line 1 is found as the first of a file's first split."""
+    origin = F.col("_metadata.file_path")
+    first_split = F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64(origin))
+    # The answer depends on the row before, so no filter may be moved ahead of it.
+    begins_file = F.arrow_udf(kernels.run_starts, "boolean").asNondeterministic()
+    line = _replaced(F.col("value"), {sign: given for given, sign in _STAND_INS.items()})
+    without_return = F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)")
+    return text.select(
+        origin.alias("SourceFile"),
+        begins_file(first_split).alias("IsHeader"),
+        without_return.alias("value"),
+    ).select("SourceFile", "IsHeader", line.alias("LineText"))
+
+
+def _replaced(text: Column, replacements: dict[str, str]) -> Column:
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
+def _header_names() -> Column:
+    fields = csv_fields.split_fields(F.ltrim("LineText", F.lit(csv_fields.BYTE_ORDER_MARK)))
+    return F.transform(fields, lambda field: F.nvl(folded(csv_fields.field_text(field)), F.lit("")))
+
+
+def _reason_to_refuse() -> Column:
+    named = F.array_remove("Names", "")
+    absent = F.filter(F.lit(GOLD_INPUT), lambda name: ~F.array_contains("Names", F.lower(name)))
+    return (
+        F.when(F.size(named) == 0, "has no header")
+        .when(F.size(absent) > 0, F.concat(F.lit("lacks "), F.array_join(absent, ", ")))
+        .when(F.size(F.array_distinct(named)) < F.size(named), "names a column twice")
+    )
 
 
-def _bronze_columns(fields: Sequence[str]) -> list[Column]:
+def _bronze_columns(fields: Sequence[Column]) -> list[Column]:
     return [
-        (typed(name, data_type) if name in fields else F.lit(None).cast(data_type)).alias(name)
-        for name, data_type in OBSERVATIONS.items()
+        csv_fields.typed(field, data_type).alias(name)
+        for field, (name, data_type) in zip(fields, OBSERVATIONS.items(), strict=True)
     ]

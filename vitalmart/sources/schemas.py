@@ -19,6 +19,19 @@ OBSERVATIONS = {
     "DataValueFootnote": "string",
 }
 
+# The bronze columns that the gold tables are made from.
+GOLD_INPUT = [
+    "YearStart",
+    "LocationID",
+    "LocationAbbr",
+    "LocationDesc",
+    "Topic",
+    "Question",
+    "DataValue",
+    "StratificationCategory1",
+    "Stratification1",
+]
+
 EXPORT_LINES = {"LineID": "bigint", "FileID": "bigint", "LineNo": "int", "LineText": "string"}
 
 REVISIONS = {

@@ -18,6 +18,11 @@ def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "export_lines", schemas.EXPORT_LINES)
 
 
+def reissue_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivery sent again, in files that each have a layout of their own: a row per line."""
+    return _read(spark, data_dir, "reissue_lines", schemas.EXPORT_LINES)
+
+
 def revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed of corrections, withdrawals and late filings."""
     return _read(spark, data_dir, "revisions", schemas.REVISIONS)
