@@ -5,7 +5,6 @@ summaries of the observations, which are stored on first use. Only the tables th
 read the observations again, and then only their own columns.
 """
 
-import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -16,17 +15,18 @@ from vitalmart.operators import disparities, locations, risk, star, trends
 from vitalmart.settings import DEFAULTS, Settings
 from vitalmart.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 Recipe = Callable[[], DataFrame]
 
+# These are findings about the data. They are stored with the reports, not with the gold tables.
+REPORTS = ("incomplete_periods",)
+
 
-def overview_tables(observations: DataFrame, settings: Settings = DEFAULTS) -> dict[str, Recipe]:
+def overview_tables(observations: Recipe, settings: Settings = DEFAULTS) -> dict[str, Recipe]:
     """The star schema and the flagged topic averages per area."""
-    spellings = _shared(lambda: locations.spelling_summary(observations))
-    labels = _shared(lambda: observations.select(star.LABELS).distinct())
+    spellings = _shared(lambda: locations.spelling_summary(observations()))
+    labels = _shared(lambda: observations().select(star.LABELS).distinct())
     return {
-        "fact_observations": lambda: star.fact_observations(observations),
+        "fact_observations": lambda: star.fact_observations(observations()),
         "dim_location": lambda: star.dim_location(spellings()),
         "dim_topic": lambda: star.dim_topic(labels()),
         "dim_stratification": lambda: star.dim_stratification(labels()),
@@ -35,9 +35,9 @@ def overview_tables(observations: DataFrame, settings: Settings = DEFAULTS) -> d
     }
 
 
-def trend_tables(observations: DataFrame, settings: Settings = DEFAULTS) -> dict[str, Recipe]:
-    """State and national trends and the grade of each period. Incomplete years are logged."""
-    totals = _shared(lambda: trends.state_totals(observations))
+def trend_tables(observations: Recipe, settings: Settings = DEFAULTS) -> dict[str, Recipe]:
+    """State and national trends, the grade of each period, and a report of incomplete ones."""
+    totals = _shared(lambda: trends.state_totals(observations()))
     periods = _shared(lambda: trends.period_totals(totals()))
 
     def states() -> DataFrame:
@@ -48,22 +48,22 @@ def trend_tables(observations: DataFrame, settings: Settings = DEFAULTS) -> dict
         return trends.national_trends(periods(), settings).orderBy("Topic", "YearStart")
 
     def quality() -> DataFrame:
-        _report_incomplete(trends.incomplete_periods(periods()))
         return trends.period_quality(periods(), settings).orderBy(trends.PERIOD)
 
     return {
         "fact_state_trends": states,
         "fact_national_trends": nation,
         "data_quality_report": quality,
+        "incomplete_periods": lambda: trends.incomplete_periods(periods()).orderBy(trends.PERIOD),
     }
 
 
-def disparity_tables(observations: DataFrame, settings: Settings = DEFAULTS) -> dict[str, Recipe]:
+def disparity_tables(observations: Recipe, settings: Settings = DEFAULTS) -> dict[str, Recipe]:
     """The demographic groups as a wide table and a dimension, and their consistency report."""
-    totals = _shared(lambda: disparities.group_totals(observations, settings))
+    totals = _shared(lambda: disparities.group_totals(observations(), settings))
 
     def consistency() -> DataFrame:
-        return disparities.consistency_report(observations, totals(), settings)
+        return disparities.consistency_report(observations(), totals(), settings)
 
     return {
         "fact_disparities_pivot": lambda: disparities.pivot_groups(totals()),
@@ -72,15 +72,15 @@ def disparity_tables(observations: DataFrame, settings: Settings = DEFAULTS) ->
     }
 
 
-def risk_tables(observations: DataFrame, settings: Settings = DEFAULTS) -> dict[str, Recipe]:
+def risk_tables(observations: Recipe, settings: Settings = DEFAULTS) -> dict[str, Recipe]:
     """Risk factors paired with diseases, their correlations and the coverage of the pairing."""
-    summary = _shared(lambda: risk.side_summary(observations, settings))
+    summary = _shared(lambda: risk.side_summary(observations(), settings))
 
     def correlations() -> DataFrame:
         return risk.topic_correlations(summary(), settings).orderBy(F.desc("N"), *risk.TOPIC_PAIR)
 
     return {
-        "fact_risk_condition_pairs": lambda: risk.pair_rows(observations, summary(), settings),
+        "fact_risk_condition_pairs": lambda: risk.pair_rows(observations(), summary(), settings),
         "risk_condition_correlation": correlations,
         "quality_risk_join_report": lambda: risk.pairing_report(summary(), settings),
     }
@@ -96,12 +96,3 @@ ANALYSES = {
 
 def _shared(summary: Recipe) -> Recipe:
     return once(lambda: materialize(summary()))
-
-
-def _report_incomplete(periods: DataFrame) -> None:
-    """Log one line per year; ``data_quality_report`` has the state counts of the single topics."""
-    per_year = periods.groupBy("YearStart").agg(
-        F.count("*"), F.min("StateCount"), F.max("StateCount"), F.max("ExpectedStateCount")
-    )
-    for year in sorted(per_year.collect(), key=lambda row: row.YearStart or 0):
-        log.warning("year %s is incomplete: %d topics have %d to %d of %d states", *year)

@@ -7,33 +7,21 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalmart.concurrency import side_by_side
+from vitalmart.concurrency import once, side_by_side
 from vitalmart.functions.columns import union_all
 from vitalmart.functions.text import quoted_name
-from vitalmart.plans.analyses import ANALYSES, Recipe
+from vitalmart.plans.analyses import ANALYSES, REPORTS, Recipe
 from vitalmart.settings import DEFAULTS, Settings
-from vitalmart.sources.delivery import read_delivery, read_header
+from vitalmart.sources.delivery import read_delivery
 from vitalmart.sources.files import Folder
 from vitalmart.sources.gold import GoldFolder
+from vitalmart.sources.schemas import GOLD_INPUT
 from vitalmart.sources.scratch import materialize, scratch_scope
 
 Tables = dict[str, DataFrame]
 
 ALL_ANALYSES = tuple(ANALYSES)
 
-# The bronze columns that the gold tables are made from.
-GOLD_INPUT = [
-    "YearStart",
-    "LocationID",
-    "LocationAbbr",
-    "LocationDesc",
-    "Topic",
-    "Question",
-    "DataValue",
-    "StratificationCategory1",
-    "Stratification1",
-]
-
 
 def build_gold_layer(
     spark: SparkSession,
@@ -47,16 +35,20 @@ def build_gold_layer(
 ) -> Tables:
     """Read a raw CSV delivery, publish the gold tables and return them by name.
 
-    The CSV text is parsed once, into Parquet that all analyses share. Columns are found by name, so
-    a delivery may order them freely and have others; ``by_position`` ignores the headers and takes
-    the standard order. With a ``build_id`` the build can be restarted, see ``resume_build``.
+    The CSV text is parsed once, into Parquet that all analyses share. Each file's columns are found
+    by name, so it may order them freely and have others; ``by_position`` ignores the headers and
+    takes the standard order. With a ``build_id`` the build can be restarted, see ``resume_build``;
+    one that is finished does not open the delivery at all.
     """
     gold = GoldFolder(spark, gold_path, compression)
-    header = None if by_position else read_header(spark, raw_path, required=GOLD_INPUT)
+
+    @once
+    def bronze() -> DataFrame:
+        return materialize(read_delivery(spark, raw_path, by_position).select(GOLD_INPUT))
+
     with scratch_scope():
-        bronze = materialize(read_delivery(spark, raw_path, header).select(GOLD_INPUT))
         if build_id is None:
-            return publish(bronze, gold, settings, analyses)
+            return publish(bronze(), gold, settings, analyses)
         finished = resume_build(bronze, gold, build_id, settings, analyses)
         return {name: gold.read(name) for name in finished}
 
@@ -67,12 +59,14 @@ def publish(
     settings: Settings = DEFAULTS,
     analyses: Collection[str] = ALL_ANALYSES,
 ) -> Tables:
-    """Replace the tables of the named analyses and return them as written."""
-    return _build(gold.spark, _recipes(observations, settings, analyses), gold.save)
+    """Replace the tables and reports of the named analyses, and return the tables as written."""
+    recipes = _recipes(lambda: observations, settings, analyses)
+    written = _build(gold.spark, recipes, lambda name, rows: home_of(name, gold).save(name, rows))
+    return {name: rows for name, rows in written.items() if name not in REPORTS}
 
 
 def resume_build(
-    observations: DataFrame,
+    observations: DataFrame | Recipe,
     gold: GoldFolder,
     build_id: str,
     settings: Settings = DEFAULTS,
@@ -83,12 +77,14 @@ def resume_build(
     ``build_id`` names the input, for instance by its delivery date. After a table is saved, a
     marker with the build, its settings and the attempt goes into the table's folder. Output
     without such a marker is rebuilt. Replacing a table takes its marker with it, so a marker
-    never vouches for other files than its own.
+    never vouches for other files than its own. Observations that are costly to get can be given
+    as a function, which is only called if some table needs them.
     """
     build = hashlib.sha256(repr((build_id, settings)).encode()).hexdigest()[:16]
     marker = f"_finished-{build}-attempt-"
-    recipes = _recipes(observations, settings, analyses)
-    folders = {name: Folder(gold.spark, gold.table_path(name)) for name in recipes}
+    source = observations if callable(observations) else lambda: observations
+    recipes = _recipes(source, settings, analyses)
+    folders = {name: Folder(gold.spark, home_of(name, gold).table_path(name)) for name in recipes}
     finished = {
         name: int(found.removeprefix(marker))
         for name, folder in folders.items()
@@ -97,13 +93,18 @@ def resume_build(
     attempt = max(finished.values(), default=0) + 1
 
     def save_and_mark(name: str, rows: DataFrame) -> DataFrame:
-        written = gold.save(name, rows)
+        written = home_of(name, gold).save(name, rows)
         folders[name].touch(f"{marker}{attempt}")
         return written
 
     remaining = {name: recipe for name, recipe in recipes.items() if name not in finished}
     _build(gold.spark, remaining, save_and_mark)
-    return {name: finished.get(name, attempt) for name in folders}
+    return {name: finished.get(name, attempt) for name in folders if name not in REPORTS}
+
+
+def home_of(name: str, gold: GoldFolder) -> GoldFolder:
+    """The folder in which a build stores the table or report of that name."""
+    return gold.reports() if name in REPORTS else gold
 
 
 def table_sizes(tables: Tables) -> DataFrame:
@@ -126,7 +127,7 @@ def table_sizes(tables: Tables) -> DataFrame:
 
 
 def _recipes(
-    observations: DataFrame, settings: Settings, analyses: Collection[str]
+    observations: Recipe, settings: Settings, analyses: Collection[str]
 ) -> dict[str, Recipe]:
     groups = [ANALYSES[analysis](observations, settings) for analysis in analyses]
     return {name: recipe for group in groups for name, recipe in group.items()}
