@@ -27,3 +27,6 @@ PAIRS_PER_TASK = Limit("spark.vitalmart.pairsPerTask", 4_000_000)
 
 # The edges that one task holds in memory while it merges components.
 EDGES_PER_TASK = Limit("spark.vitalmart.edgesPerTask", 500_000)
+
+# An area with more borders is a hub: they are shared among several tasks.
+BORDERS_PER_AREA = Limit("spark.vitalmart.bordersPerArea", 64)

@@ -31,7 +31,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         edges, count = materialize_counted(edges)
         tasks = max(1, math.ceil(count / EDGES_PER_TASK.value_for(edges)))
-        shares = edges.repartitionByRange(tasks, "Layer", "Source", "Target")
+        order = "Layer", "Source", "Target"
+        shares = edges.repartitionByRange(tasks, *order) if tasks > 1 else edges.coalesce(1)
         merge = partial(kernels.local_roots, salt=len(passes))
         roots = materialize(shares.mapInPandas(merge, _ROOTS))
         if tasks == 1:

@@ -2,47 +2,35 @@
 
 import itertools
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitalmart.concurrency import side_by_side
 from vitalmart.functions.columns import all_present
 from vitalmart.functions.exact import exact_sum, hundredths, pooled_mean, rounded_mean
 from vitalmart.operators import graph
+from vitalmart.operators.borders import Borders
 from vitalmart.operators.comparisons import yearly_spread
 from vitalmart.operators.series import AREA_YEAR, QUESTION_YEAR, overall_percentages, overall_rows
 from vitalmart.settings import DEFAULTS, Settings
-from vitalmart.skew import lookup
+from vitalmart.skew import known_small, lookup, materialize_sized
 from vitalmart.sources.scratch import materialize, materialize_counted, new_folder
 
 
-def touching_pairs(borders: DataFrame) -> DataFrame:
-    """Each border between two different areas once, from ``Source`` to the higher ``Target``."""
-    ends = "LocationID", "NeighborID"
-    return (
-        borders.select(F.least(*ends).alias("Source"), F.greatest(*ends).alias("Target"))
-        .where("Source < Target")
-        .distinct()
-    )
-
-
 def morans_i(values: DataFrame, borders: DataFrame) -> DataFrame:
     """Moran's I per question and year: how much more alike touching areas are than any two.
 
     The mean product of the deviations over the borders is their covariance plus the product of
     their mean deviations, so the values need not be centered before they are joined.
     """
-    values = materialize(values)
-
-    def at(end: str) -> DataFrame:
-        return values.withColumnsRenamed({"LocationID": end, "AreaValue": f"{end}Value"})
-
+    jobs = [partial(materialize, values), partial(Borders.of, borders)]
+    values, touching = side_by_side(values.sparkSession, jobs)
     across_borders = (
-        touching_pairs(borders)
-        .transform(materialize)
-        .join(at("Source"), "Source")
-        .join(at("Target"), ["Target", *QUESTION_YEAR])
-        .groupBy(QUESTION_YEAR)
+        touching.join(values.withColumnRenamed("AreaValue", "SourceValue"), "Source")
+        .join(values.withColumnRenamed("AreaValue", "TargetValue"), "Target", QUESTION_YEAR)
+        .pairs.groupBy(QUESTION_YEAR)
         .agg(
             F.count("*").alias("Borders"),
             F.covar_pop("SourceValue", "TargetValue").alias("Covariance"),
@@ -67,7 +55,7 @@ def hotspot_clusters(
 ) -> DataFrame:
     """Areas above ``factor`` times a question's national mean, grouped into touching belts."""
     series = ["Question", "LocationID"]
-    areas = materialize(
+    means = (
         overall_rows(observations, *series)
         .groupBy(series)
         .agg(
@@ -76,25 +64,23 @@ def hotspot_clusters(
             F.count("DataValue").alias("Records"),
         )
     )
+    jobs = [partial(materialize_sized, means), partial(Borders.of, borders)]
+    (areas, size), touching = side_by_side(means.sparkSession, jobs)
     nation = areas.groupBy("Question").agg(pooled_mean("Total", "Records").alias("National"))
     is_hot = hundredths("AreaAvg") * factor.denominator > hundredths("National") * factor.numerator
-    hot = materialize(lookup(areas, nation, ["Question"]).where(is_hot).select(*series, "AreaAvg"))
+    hot = lookup(areas, known_small(nation, size), ["Question"]).where(is_hot)
+    hot = materialize(hot.select(*series, "AreaAvg"))
 
-    def hot_as(end: str) -> DataFrame:
-        return hot.selectExpr("Question AS Layer", f"LocationID AS {end}")
-
-    edges = (
-        materialize(touching_pairs(borders))
-        .join(hot_as("Source"), "Source")
-        .join(hot_as("Target"), ["Layer", "Target"])
-    )
+    nodes = hot.selectExpr("Question AS Layer", "LocationID")
+    edges = touching.join(nodes, "Source").join(nodes, "Target", ["Layer"]).pairs
     roots = graph.connected_components(edges).withColumnsRenamed(
         {"Layer": "Question", "Node": "LocationID"}
     )
     belts = roots.groupBy("Question", "Root").agg(
         F.min("LocationID").alias("ClusterID"), F.count("*").alias("ClusterSize")
     )
-    return lookup(hot.join(roots, series, "left"), belts, ["Question", "Root"], "left").selectExpr(
+    labelled = hot.join(roots, series, "left")
+    return lookup(labelled, known_small(belts, size), ["Question", "Root"], "left").selectExpr(
         *hot.columns,
         "coalesce(ClusterID, LocationID) AS ClusterID",
         "coalesce(ClusterSize, 1) AS ClusterSize",
@@ -112,10 +98,7 @@ def fill_by_rings(
     """
     spark = observations.sparkSession
     cell = ["Topic", "YearStart", "LocationID"]
-    pairs = touching_pairs(borders)
-    neighbors = materialize(
-        pairs.toDF("LocationID", "NeighborID").unionByName(pairs.toDF("NeighborID", "LocationID"))
-    )
+    touching = Borders.of(borders).both_ways()
     folder = new_folder(spark, "rings")
     reported = overall_percentages(observations, *AREA_YEAR).where(
         F.col("Topic").isin(*settings.condition_topics)
@@ -126,11 +109,14 @@ def fill_by_rings(
         ring, size = materialize_counted(ring, f"{folder}/Ring={number}")
         if size == 0:
             break
-        known = ring if behind is None else ring.unionByName(behind)
+        if behind is None:
+            known, touching = ring, _into_gaps(touching, ring)
+        else:
+            known = ring.unionByName(behind)
         behind = ring
         ring = (
-            ring.join(neighbors, "LocationID")
-            .withColumn("LocationID", F.col("NeighborID"))
+            touching.join(ring, "Source")
+            .pairs.withColumnRenamed("Target", "LocationID")
             .groupBy(cell)
             .agg(F.avg("AreaValue").alias("AreaValue"))
             .join(known, cell, "left_anti")
@@ -152,3 +138,12 @@ def trace_successors(places: DataFrame, observations: DataFrame) -> DataFrame:
     areas = materialize(current.join(records, "LocationID", "left").fillna({"OwnRecords": 0}))
     pooled = areas.groupBy("CurrentID").agg(F.sum("OwnRecords").alias("PooledRecords"))
     return lookup(areas, pooled, ["CurrentID"], "left").select(*areas.columns, "PooledRecords")
+
+
+def _into_gaps(touching: Borders, reported: DataFrame) -> Borders:
+    """Only the borders that lead into an area which is silent on some map."""
+    maps = reported.select(F.count_distinct("Topic", "YearStart")).scalar()
+    counts = reported.groupBy(F.col("LocationID").alias("Target")).count()
+    complete = counts.where(F.col("count") == maps).drop("count")
+    needed = lookup(touching.pairs, complete, ["Target"], "anti")
+    return touching._replace(pairs=materialize(needed))

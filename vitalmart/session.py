@@ -5,8 +5,7 @@ from pyspark.sql import SparkSession
 OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Joins on borders rely on adaptive execution to split an area with very many neighbors, also
-    # where that costs the next step a shuffle.
+    # A skewed join is split even where that costs the next step a shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
