@@ -140,3 +140,20 @@ def test_screening_without_both_labels_scores_all_areas_alike(spark):
     rows = observations(spark, *on_the_limit, {"LocationID": 5, "Topic": "Smoking"})
     expected = [(1, 2020, False, False, 0.0), (5, 2020, None, True, 0.0)]
     assert_rows(screen_areas(rows, table(spark, "places", [])), expected)
+
+
+def test_the_least_covered_of_a_hundred_questions_can_carry_the_signal(spark):
+    chance, rows = np.random.default_rng(0), []
+    for area in range(400):
+        level = chance.uniform(10, 18)
+        answers = {f"Noise {n}": chance.uniform(10, 18) for n in range(99)}
+        answers |= {"Telling": level} if area % 50 else {}
+        rows.append({"LocationID": area, "DataValue": level})
+        rows += [
+            {"LocationID": area, "Topic": "Other", "Question": question, "DataValue": value}
+            for question, value in answers.items()
+        ]
+    scored = screen_areas(observations(spark, *rows), table(spark, "places", []))
+    judged = pandas(scored.where("IsTest"))
+    high, low = judged.Score[judged.IsHigh].to_numpy(), judged.Score[~judged.IsHigh].to_numpy()
+    assert (high[:, None] > low).mean() >= 0.9

@@ -121,3 +121,16 @@ def test_a_constant_side_has_no_correlation_and_no_interval(spark):
     conditions = [{"LocationID": area, "DataValue": float(area)} for area in range(40)]
     means = associations.topic_means(observations(spark, *risks, *conditions))
     assert_rows(associations.bootstrap_correlations(means), [("Diabetes", 40, None, None, None)])
+
+
+def test_the_interval_narrows_as_it_should_with_thousands_of_areas(spark):
+    chance, count = np.random.default_rng(0), 5000
+    risks = chance.normal(20, 3, count)
+    levels = risks + chance.normal(0, 4, count)
+    rows = [(n, float(x), {"Diabetes": float(y)}) for n, (x, y) in enumerate(zip(risks, levels))]
+    layout = "LocationID long, Risk double, Conditions map<string, double>"
+    [found] = associations.bootstrap_correlations(spark.createDataFrame(rows, layout)).collect()
+    reach = 1.96 * (1 - found.PearsonCorr**2) / count**0.5
+    expected = [found.PearsonCorr - reach, found.PearsonCorr + reach]
+    assert found.AreaCount == count
+    assert [found.LowBound, found.HighBound] == pytest.approx(expected, abs=reach / 4)

@@ -1,15 +1,23 @@
 """Screening areas for a high level of one disease from everything else that they report."""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vitalmart.functions.columns import all_present
 from vitalmart.functions.exact import exact_sum
 from vitalmart.functions.text import contains_any, folded
 from vitalmart.operators.series import AREA_YEAR, overall_rows
-from vitalmart.sources.scratch import materialize, materialize_counted, materialize_measured
+from vitalmart.skew import lookup
+from vitalmart.sources.scratch import (
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    new_folder,
+)
 
 _PLACE_TRAITS = ["Setting", "RegionName"]
 _PREDICTOR = ["Kind", "Name"]
@@ -22,14 +30,13 @@ def screen_areas(
     topic: str = "Diabetes",
     high_above: int = 14,
     test_every: int = 5,
-    predictors: int = 64,
 ) -> DataFrame:
     """Score each area and year by the chance that the topic's mean exceeds ``high_above``.
 
     A logistic regression learns from the labelled years of all but every ``test_every``-th area.
-    It sees the year, the kind of place and the area's standing on the questions of other topics,
-    so it can score areas that never report the topic itself. Of those, it uses the ``predictors``
-    that are known for the most areas. Test areas have no say in choosing or scaling them either.
+    It sees the year, the kind of place and the area's standing on all questions of other topics,
+    so it can score areas that never report the topic itself. Test areas have no say in scaling
+    those either.
     """
     rows = overall_rows(observations, *AREA_YEAR, "Topic")
     total, count = exact_sum("Own"), F.count("Own")
@@ -49,9 +56,10 @@ def screen_areas(
         evidence = materialize(_evidence(rows, places, topic))
         learning_areas = years.where(all_present("label")).select("LocationID")
         learnable = evidence.join(learning_areas, "LocationID", "left_semi")
-        chosen, width = materialize_counted(_choose_predictors(learnable, predictors))
-        years = materialize(_with_inputs(years, evidence, chosen, width))
-        score = _fitted_chance(years.where(all_present("label")))
+        predictors, width = materialize_counted(_predictors(learnable))
+        years = materialize(_with_features(years, evidence, predictors, width))
+        years = _fit(years.where(all_present("label"))).transform(years)
+        score = vector_to_array(F.col("probability"))[1]
     return years.select(*AREA_YEAR, "IsHigh", "IsTest", score.alias("Score"))
 
 
@@ -78,8 +86,8 @@ def _evidence(rows: DataFrame, places: DataFrame, topic: str) -> DataFrame:
     return answers.unionByName(traits.selectExpr("*", "1D AS Level", "false AS IsOwn"))
 
 
-def _choose_predictors(evidence: DataFrame, predictors: int) -> DataFrame:
-    """The best known predictors, each with its ``Slot`` among the inputs, its mean and deviation.
+def _predictors(evidence: DataFrame) -> DataFrame:
+    """A row per coefficient of the model: its ``Slot``, and its predictor's mean and deviation.
 
     A question that is filed under the screened topic as often as not belongs to it, even on rows
     that claim another topic.
@@ -93,33 +101,38 @@ def _choose_predictors(evidence: DataFrame, predictors: int) -> DataFrame:
             F.expr("sum(if(IsOwn, -1, 1)) AS Support"),
         )
         .where("Support > 0 AND (Kind != 'Question' OR Deviation > 1e-9)")
-        .orderBy(F.desc("Support"), *_PREDICTOR)
-        .limit(predictors)
-        .select(F.posexplode(F.sort_array(F.collect_list(F.struct("*")))).alias("Slot", "Chosen"))
-        .select("Slot", "Chosen.*")
+        .withColumn("Slot", F.row_number().over(Window.orderBy(*_PREDICTOR)))
     )
 
 
-def _with_inputs(years: DataFrame, evidence: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
-    """Add ``Inputs``: the area's standard scores and traits, 0 for what it lacks, and the year."""
+def _with_features(
+    years: DataFrame, evidence: DataFrame, predictors: DataFrame, width: int
+) -> DataFrame:
+    """Add ``features``: the year in slot 0, then those standard scores and traits the area has."""
     score = f"greatest(least((Level - Mean) / Deviation, {_LARGEST_SCORE}), -{_LARGEST_SCORE})"
-    slots = ", ".join(f"coalesce(avg(if(Slot = {n}, Score, NULL)), 0)" for n in range(width))
     standings = (
-        evidence.where("NOT IsOwn")
-        .join(chosen, _PREDICTOR)
-        .withColumn("Score", F.expr(f"if(Kind = 'Question', {score}, Level)"))
+        lookup(evidence.where("NOT IsOwn"), predictors, _PREDICTOR)
+        .groupBy("LocationID", "Slot")
+        .agg(F.expr(f"avg(if(Kind = 'Question', {score}, Level)) AS Score"))
         .groupBy("LocationID")
-        .agg(F.expr(f"CAST(array({slots}) AS array<double>) AS Standings"))
+        .agg(F.sort_array(F.collect_list(F.struct("Slot", "Score"))).alias("Standings"))
     )
-    known = F.coalesce("Standings", F.array_repeat(F.lit(0.0), width))
-    inputs = F.array_append(known, F.col("YearStart").cast("double")).alias("Inputs")
-    return years.join(standings, "LocationID", "left").select(*years.columns, inputs)
-
-
-def _fitted_chance(labelled: DataFrame) -> Column:
-    """Fit the model and write it as an expression over ``Inputs``, so that scoring is compiled."""
-    training = labelled.select("label", array_to_vector(F.col("Inputs")).alias("features"))
-    model = LogisticRegression(regParam=0.02, maxIter=30, tol=1e-4).fit(training)
-    weights = model.coefficients.toArray().tolist()
-    terms = [f"Inputs[{slot}] * {weight!r}D" for slot, weight in enumerate(weights)]
-    return F.expr(f"1 / (1 + exp(-({model.intercept!r}D + {' + '.join(terms)})))")
+    year = F.expr("array(struct(0 AS Slot, double(YearStart) AS Score))")
+    features = _sparse_vector(F.coalesce(F.concat(year, "Standings"), year), width + 1)
+    return years.join(standings, "LocationID", "left").select(*years.columns, features)
+
+
+def _sparse_vector(entries: Column, size: int) -> Column:
+    """Spark has no function that makes a sparse vector, but it reads one from JSON."""
+    parts = {"type": 0, "size": size, "indices": entries["Slot"], "values": entries["Score"]}
+    vector = F.struct(*(F.lit(part).alias(name) for name, part in parts.items()))
+    text = F.to_json(F.struct(vector.alias("features")))
+    layout = StructType().add("features", VectorUDT())
+    return F.from_json(text, layout)["features"].alias("features")
+
+
+def _fit(labelled: DataFrame) -> LogisticRegressionModel:
+    """The model as it is stored. A fresh one refers to the session, which tasks cannot be sent."""
+    path = f"{new_folder(labelled.sparkSession, 'model')}/screening"
+    LogisticRegression(regParam=0.02, maxIter=30, tol=1e-4).fit(labelled).save(path)
+    return LogisticRegressionModel.load(path)

@@ -8,14 +8,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from vitalmart.functions import kernels
-from vitalmart.functions.columns import add_up, all_present, hash_bucket, hashed_uniform
+from vitalmart.functions.columns import add_up, all_present, hashed_uniform
 from vitalmart.functions.exact import rounded_mean
 from vitalmart.functions.stats import pearson
 from vitalmart.operators import moments, ordered
 from vitalmart.operators.risk import is_risk
 from vitalmart.operators.series import AREA_YEAR, overall_percentages
 from vitalmart.settings import DEFAULTS, Settings
-from vitalmart.skew import Sized, lookup, materialize_sized, materialize_with_hot_groups
+from vitalmart.skew import (
+    Sized,
+    known_small,
+    lookup,
+    materialize_sized,
+    materialize_with_hot_groups,
+)
 from vitalmart.sources.scratch import materialize
 
 _PAIR_MOMENTS = (
@@ -123,26 +129,21 @@ def quintile_gradient(means: DataFrame) -> DataFrame:
 
 
 def bootstrap_correlations(
-    means: DataFrame,
-    replicates: int = 1000,
-    blocks: int = 4096,
-    min_areas: int = 30,
-    seed: int = 0,
+    means: DataFrame, replicates: int = 1000, min_areas: int = 30, seed: int = 0
 ) -> DataFrame:
     """Each condition's correlation with the risk, and a 95% interval from resampling whole areas.
 
-    Areas are hashed into at most ``blocks`` blocks, which are as independent of each other as the
-    areas are. A replicate weighs the sums of each block by a Poisson draw. The points are thus
-    read once, and the cost of the replicates does not grow with them.
+    A replicate weighs the sums of each area by a Poisson draw. The draws are added up in the task
+    that makes them, so each task shuffles one row per condition and replicate.
     """
-    per_block = (
+    per_area, size = materialize_sized(
         condition_points(means)
-        .selectExpr("ConditionTopic", "LocationID", "Risk AS X", "Condition AS Y")
-        .groupBy("ConditionTopic", hash_bucket(["LocationID"], blocks).alias("Block"))
-        .agg(F.count_distinct("LocationID").alias("Areas"), *moments.describe("X", "Y"))
+        .groupBy("ConditionTopic", "LocationID")
+        .agg(*moments.describe("Risk", "Condition"))
     )
-    per_block = materialize(per_block)
-    observed = moments.pool_few(per_block, ["ConditionTopic"], F.sum("Areas").alias("AreaCount"))
+    areas = per_area.groupBy("ConditionTopic").agg(F.count("*").alias("AreaCount"))
+    observed = materialize(moments.pool(per_area, ["ConditionTopic"]).join(areas, "ConditionTopic"))
+    centers = observed.selectExpr("ConditionTopic", "MeanX AS CenterX", "MeanY AS CenterY")
 
     sums = {
         "n": "N",
@@ -158,10 +159,11 @@ def bootstrap_correlations(
         THEN (xy - x * y / n) / sqrt((xx - x * x / n) * (yy - y * y / n)) END"""
     )
     bounds = (
-        moments.with_offsets(per_block, ["ConditionTopic"])
-        .repartition(means.sparkSession.sparkContext.defaultParallelism, "Block")
+        lookup(per_area, known_small(centers, size), ["ConditionTopic"])
+        .selectExpr("*", "MeanX - CenterX AS OffX", "MeanY - CenterY AS OffY")
+        .repartition(means.sparkSession.sparkContext.defaultParallelism, "LocationID")
         .withColumn("Replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
-        .withColumn("Draw", hashed_uniform(seed, "Block", "Replicate"))
+        .withColumn("Draw", hashed_uniform(seed, "LocationID", "Replicate"))
         .withColumn("Times", _poisson(F.col("Draw")))
         .groupBy("ConditionTopic", "Replicate")
         .agg(*[F.expr(f"sum(Times * {term}) AS {name}") for name, term in sums.items()])
@@ -199,6 +201,6 @@ def correlation_matrix(values: DataFrame, min_points: int = 30) -> DataFrame:
 
 
 def _poisson(uniform: Column) -> Column:
-    """A draw with mean 1 from a uniform one: how often a resample picks a given block."""
+    """A draw with mean 1 from a uniform one: how often a resample picks a given area."""
     cumulative = itertools.accumulate(math.exp(-1) / math.factorial(k) for k in range(10))
     return add_up([(uniform > bound).cast("int") for bound in cumulative])

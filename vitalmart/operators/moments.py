@@ -43,8 +43,8 @@ def pool(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
     return pool_few(same_size.agg(*map(F.expr, unweighted + _EXTREMES)), keys)
 
 
-def pool_few(summaries: DataFrame, keys: Sequence[str], *further: Column) -> DataFrame:
-    """``pool``, with any further aggregates, for groups that are known to have few summaries."""
+def pool_few(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``pool`` for groups that are known to have few summaries."""
     weighted = (
         "sum(N) AS N",
         "sum(N * MeanX) / sum(N) AS MeanX",
@@ -53,11 +53,11 @@ def pool_few(summaries: DataFrame, keys: Sequence[str], *further: Column) -> Dat
         "sum(N * (VarY + OffY * OffY)) / sum(N) AS VarY",
         "sum(N * (CovXY + OffX * OffY)) / sum(N) AS CovXY",
     )
-    groups = with_offsets(summaries, keys).groupBy(*keys)
-    return groups.agg(*map(F.expr, weighted + _EXTREMES), *further)
+    groups = _with_offsets(summaries, keys).groupBy(*keys)
+    return groups.agg(*map(F.expr, weighted + _EXTREMES))
 
 
-def with_offsets(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _with_offsets(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``OffX`` and ``OffY``: how far each of a group's few summaries is from their center."""
     group = Window.partitionBy(*keys)
 
