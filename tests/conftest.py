@@ -2,7 +2,9 @@
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
 from operator import itemgetter
+from unittest.mock import patch
 
 import pytest
 
@@ -35,27 +37,50 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+class DataFolders(dict):
+    """Folders of input tables. A test that asks for a given one is skipped if there are none."""
+
+    def __missing__(self, size):
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.skip("TEST_DATA_DIR is not set")
+        scale = {"small": "sf0.001", "medium": "sf0.01", "large": "sf0.1"}[size]
+        return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def data(tmp_path_factory):
     """Folders of input tables: three given sizes, and awkward and empty ones made here."""
-    given = os.environ["TEST_DATA_DIR"]
-    return {
-        "small": os.path.join(given, "sf0.001"),
-        "medium": os.path.join(given, "sf0.01"),
-        "large": os.path.join(given, "sf0.1"),
-        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), awkward.tables()),
-        "empty": write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(LAYOUTS, [])),
-    }
+    return DataFolders(
+        awkward=write_tables(tmp_path_factory.mktemp("awkward"), awkward.tables()),
+        empty=write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(LAYOUTS, [])),
+    )
+
+
+@pytest.fixture(scope="session")
+def written_plans(spark):
+    """Set to a list, this variable gathers the physical plan of every table that is written."""
+    gathered, frame_type = ContextVar("plans", default=None), type(spark.range(0))
+    writer_of = frame_type.write.fget
+
+    def noting_the_plan(rows):
+        if (plans := gathered.get()) is not None:
+            plans.append(plan_of(rows))
+        return writer_of(rows)
+
+    with patch.object(frame_type, "write", property(noting_the_plan)):
+        yield gathered
 
 
 @pytest.fixture(scope="session")
-def running_queries(request, spark, data):
+def running_queries(request, spark, data, written_plans):
     """Runs the queries of all selected tests ahead of them, since one leaves most cores idle."""
     queries = all_queries()
 
     def run(query, tables):
+        plans = []
+        written_plans.set(plans if tables == "awkward" else None)
         rows = queries[query](spark, data[tables])
-        return plan_of(rows), rows.toArrow()
+        return [*plans, plan_of(rows)], rows.toArrow()
 
     tests = [test for test in request.session.items if "running_queries" in test.fixturenames]
     cases = dict.fromkeys(itemgetter("query", "tables")(test.callspec.params) for test in tests)
@@ -78,7 +103,13 @@ def result(running_queries, query, tables):
 
 
 @pytest.fixture
-def plan(running_queries, query, tables):
-    """Like ``result``, but the physical plan of the query's last step."""
-    text, _ = running_queries[query, tables].result()
-    return text
+def plans(running_queries, query, tables):
+    """Like ``result``, but the physical plans of the tables it writes, and then of its result."""
+    texts, _ = running_queries[query, tables].result()
+    return texts
+
+
+@pytest.fixture
+def plan(plans):
+    """The physical plan of the query's last step."""
+    return plans[-1]

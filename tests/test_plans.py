@@ -10,8 +10,13 @@ pytestmark = pytest.mark.parametrize("tables", ["awkward"])
 
 
 @pytest.mark.parametrize("query", all_queries())
-def test_no_query_joins_without_keys_or_calls_python_per_row(plan):
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+def test_no_step_joins_without_keys_or_calls_python_per_row(plans):
+    assert not re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython", "".join(plans))
+
+
+@pytest.mark.parametrize("query", ["risk_factors_job"])
+def test_the_steps_before_a_stored_result_are_seen(plans):
+    assert "Join" not in plans[-1] and any("Join" in plan for plan in plans)
 
 
 @pytest.mark.parametrize(

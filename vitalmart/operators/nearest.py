@@ -63,7 +63,7 @@ def nearest_areas(
     cell_mates = F.collect_list("Point").over(Window.partitionBy("Cell"))
     bound = F.get(F.sort_array(F.transform("Mates", distance)), peers)
     balls = placed.withColumn("Mates", cell_mates).select(
-        "Point", *axes, F.coalesce(bound, F.lit(float("inf"))).alias("Radius")
+        "Cell", "Point", *axes, F.coalesce(bound, F.lit(float("inf"))).alias("Radius")
     )
     closest = Window.partitionBy("Point").orderBy("Distance", "PeerID")
     found = (
@@ -114,16 +114,17 @@ def _tile(sites: DataFrame, axes: list[str], cells: int) -> tuple[DataFrame, lis
 def _cells_in_reach(balls: DataFrame, levels: list[_Level]) -> DataFrame:
     """One row per ball and ``Cell`` that it touches. Reaching a slab uses up some of the radius."""
     reach, slab = F.col("Reach"), F.col("Slab")
-    probes = balls.withColumns({"Cell": F.lit(0).cast("long"), "Reach": F.col("Radius") + _MARGIN})
+    probes = balls.withColumn("Reach", F.col("Radius") + _MARGIN)
     for level in levels:
         here = F.col(level.axis)
         gap = F.greatest(F.get("Cuts", slab - 1) - here, here - F.get("Cuts", slab), F.lit(0.0))
         within = F.sequence(_slab_of(here - reach), _slab_of(here + reach))
         remaining = F.sqrt(F.greatest(reach * reach - gap * gap, F.lit(0.0)))
+        cell = slab.cast("long") if level.is_first else F.col("Cell") * level.slabs + slab
         probes = (
             level.attach(probes)
             .withColumn("Slab", F.explode(within))
-            .withColumns({"Cell": F.col("Cell") * level.slabs + slab, "Reach": remaining})
+            .withColumns({"Cell": cell, "Reach": remaining})
             .drop("Cuts")
         )
     return probes
