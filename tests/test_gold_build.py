@@ -1,12 +1,17 @@
 """Building the gold layer: what is stored, in which order, and after an interruption."""
 
+from unittest.mock import patch
+
 import pytest
 
 from tests.compare import assert_matches_sql, assert_rows
-from tests.files import data_files, read_without_spark
-from tests.rows import observations
-from vitalmart import GoldFolder, Settings, publish, resume_build
+from tests.files import data_files, read_without_spark, write_lines
+from tests.rows import HEADER, csv_line, group, observations
+from vitalmart import GoldFolder, Settings, build_gold_layer, publish, resume_build
+from vitalmart.operators import star
+from vitalmart.plans.releases import Releases
 from vitalmart.queries.gold import GOLD_TABLES_SQL
+from vitalmart.queries.trends import INCOMPLETE_PERIODS_SQL
 from vitalmart.sources import tables
 
 LOST = {"dim_topic", "fact_disparities_pivot", "fact_risk_condition_pairs"}
@@ -78,8 +83,40 @@ def test_tables_of_another_build_or_other_settings_are_not_taken_as_finished(spa
     assert stored_after(2022, "tuesday", min_period_records=1) == [2022]
 
 
-def test_publishing_trends_reports_incomplete_years(spark, tmp_path, caplog):
+def test_the_report_of_incomplete_periods_lies_beside_the_fifteen_tables(data, resumed):
+    gold, _, _ = resumed
+    report = gold.reports().read("incomplete_periods")
+    assert_matches_sql(report, INCOMPLETE_PERIODS_SQL, data["awkward"])
+    assert gold.names() == sorted(GOLD_TABLES_SQL)
+
+
+def test_publishing_trends_reports_incomplete_periods(spark, tmp_path):
+    gold = GoldFolder(spark, str(tmp_path))
     rows = observations(spark, {}, {"LocationAbbr": "BB"}, {"YearStart": 2021})
-    published = publish(rows, GoldFolder(spark, str(tmp_path)), analyses=["trends"])
-    assert_rows(published["data_quality_report"].select("StateCount"), [(2,), (1,)])
-    assert "year 2021 is incomplete: 1 topics have 1 to 1 of 2 states" in caplog.messages
+    assert len(publish(rows, gold, analyses=["trends"])) == 3
+    assert_rows(gold.reports().read("incomplete_periods"), [(2021, "Diabetes", 1, 2, "INCOMPLETE")])
+
+
+def test_a_finished_build_does_not_open_the_delivery_again(spark, tmp_path):
+    raw = write_lines(tmp_path / "raw.csv", HEADER, csv_line())
+    for path in (raw, str(tmp_path / "no such delivery")):
+        built = build_gold_layer(spark, path, f"{tmp_path}/gold", analyses=["trends"], build_id="a")
+        assert built["fact_state_trends"].count() == 1
+
+
+def test_a_release_becomes_current_only_when_it_is_whole(spark, tmp_path):
+    releases = Releases(spark, str(tmp_path))
+    releases.publish(observations(spark, {}, group("Age", "65+")))
+    first_files = data_files(tmp_path)
+    reissued = observations(spark, {}, {}, group("Gender", "Male"))
+    with patch.object(star, "dim_year", side_effect=OSError), pytest.raises(OSError):
+        releases.publish(reissued)
+    assert releases.open() == releases.open(1)
+    with pytest.raises(LookupError):
+        releases.open(2)
+
+    assert releases.publish(reissued) == 2 and releases.open() == releases.open(2)
+    assert first_files == data_files(releases.open(1).path)
+    changes = {row[0]: row[1:] for row in releases.compare(1, 2).collect()}
+    assert changes["fact_observations"] == (2, 3, 2, 1)
+    assert (changes["fact_disparities_pivot"], changes["dim_year"]) == ((1, 1, 1, 1), (1, 1, 0, 0))

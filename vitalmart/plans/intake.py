@@ -7,8 +7,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalmart.operators import quality, raw_lines
-from vitalmart.sources.schemas import EXPORT_LINES, OBSERVATIONS
+from vitalmart.functions.columns import all_present
+from vitalmart.operators import differences, quality, raw_lines, silver
+from vitalmart.sources.gold import GoldFolder
+from vitalmart.sources.schemas import EXPORT_LINES, MEASUREMENT_KEY, OBSERVATIONS
+from vitalmart.sources.scratch import materialize, scratch_scope
 from vitalmart.sources.staged import NAME_COLUMN, replace_partitions, table_path
 
 log = logging.getLogger(__name__)
@@ -54,6 +57,33 @@ def validate_observations(
     )
 
 
+def build_silver(
+    observations: DataFrame, places: DataFrame, indicators: DataFrame, folder: GoldFolder
+) -> DataFrame:
+    """Store the cleaned measurements, and apart from them the rows with a null in their key."""
+    has_key = all_present(*MEASUREMENT_KEY)
+    with scratch_scope():
+        cleaned = silver.measurements(observations.where(has_key), places, indicators)
+        stored = folder.save("silver_observations", cleaned)
+    set_aside = folder.save("keyless_observations", observations.where(~has_key)).count()
+    used, given = stored.select(F.sum("SourceRows")).first()[0] or 0, observations.count()
+    if used + set_aside != given:
+        raise RuntimeError(f"of {given} rows, {used} were used and {set_aside} set aside")
+    return stored
+
+
+def store_changes(old: DataFrame, new: DataFrame, folder: GoldFolder) -> DataFrame:
+    """Store how two full deliveries differ, and report how many rows of each have no key."""
+    has_key = all_present(*MEASUREMENT_KEY)
+    with scratch_scope():
+        counts = materialize(differences.value_counts(old, new))
+        totals = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("OldRows", "NewRows")]
+        keyless = folder.reports().save("rows_set_aside", counts.where(~has_key).select(totals))
+        log.info("%d old and %d new rows have a null in their key", *keyless.first())
+        changes = differences.changed_measurements(counts.where(has_key))
+        return folder.save("delivery_changes", changes)
+
+
 def _sort_out(
     checked: DataFrame,
     path: str,

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalmart.operators import outliers, quality
-from vitalmart.plans.intake import validate_observations
+from vitalmart.operators import name_matching, outliers, quality
+from vitalmart.plans.intake import build_silver, validate_observations
 from vitalmart.queries import disparities, overview
 from vitalmart.queries import sql_parts as sql
 from vitalmart.sources import tables
+from vitalmart.sources.gold import GoldFolder
 from vitalmart.sources.schemas import OBSERVATIONS
 from vitalmart.sources.scratch import output_path
 
@@ -135,3 +136,71 @@ SELECT {sql.MEASUREMENT_KEY}, DataValue,
 FROM spread
 WHERE Size >= 10 AND Deviation > 0 AND abs(Figure - Middle) > 6 * Deviation
 """
+
+
+def silver_observations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store one cleaned row per measurement, labelled from the register and the catalogue."""
+    return build_silver(
+        tables.observations(spark, data_dir),
+        tables.places(spark, data_dir),
+        tables.indicators(spark, data_dir),
+        GoldFolder(spark, output_path(spark, output_dir, "silver")),
+    )
+
+
+_SPELLED = ("DataSource", "Question", "StratificationCategory1", "Stratification1")
+_SPELLING_COUNTS = ", ".join(f"count(*) OVER (PARTITION BY {n}) AS {n}Rows" for n in _SPELLED)
+_STANDARD_SPELLINGS = ", ".join(
+    f"first({n}) OVER (PARTITION BY lower(trim({n}, ' ')) ORDER BY {n}Rows DESC, {n}) AS {n}"
+    for n in _SPELLED
+)
+
+SILVER_OBSERVATIONS_SQL = f"""
+WITH spelled AS (
+    SELECT YearStart, LocationID, {_STANDARD_SPELLINGS}, DataValue
+    FROM (SELECT *, {_SPELLING_COUNTS} FROM observations WHERE {sql.HAS_KEY})
+), labelled AS (
+    SELECT *, if(DataValue < LowestAllowed OR DataValue > HighestAllowed, NULL, DataValue) AS Usable
+    FROM spelled LEFT JOIN places USING (LocationID) LEFT JOIN indicators USING (Question)
+)
+SELECT {sql.MEASUREMENT_KEY}, StateAbbr AS LocationAbbr, LocationName AS LocationDesc, Topic,
+    DataValueUnit, median(DISTINCT Usable) AS DataValue, count(DISTINCT Usable) AS ValueCount,
+    count(*) AS SourceRows
+FROM labelled
+GROUP BY ALL
+"""
+
+
+def location_id_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registered area behind figures that came without an id, by their state and name."""
+    return name_matching.recover_areas(
+        tables.observations(spark, data_dir), tables.places(spark, data_dir)
+    )
+
+
+def _pieces(name: str) -> str:
+    text = f"lower(trim({name}, ' '))"
+    return f"list_distinct([substring({text}, i, 3) FOR i IN range(1, length({text}) - 1)])"
+
+
+LOCATION_ID_RECOVERY_SQL = f"""
+WITH sought AS (
+    SELECT LocationAbbr, LocationDesc, count(*) AS RowCount, {_pieces("LocationDesc")} AS Own
+    FROM observations
+    WHERE LocationID IS NULL AND LocationDesc IS NOT NULL
+    GROUP BY LocationAbbr, LocationDesc
+), candidates AS (
+    SELECT sought.*, LocationID, len(list_intersect(Own, Other)) AS Shared,
+        len(Own) + len(Other) - Shared AS Either, Shared / Either AS Similarity
+    FROM sought, (SELECT *, {_pieces("LocationName")} AS Other FROM places)
+    WHERE coalesce(LocationAbbr = StateAbbr, true) AND Shared > 0 AND 10 * Shared >= 3 * Either
+    QUALIFY Similarity = max(Similarity) OVER (PARTITION BY LocationAbbr, LocationDesc)
+)
+SELECT LocationAbbr, LocationDesc, RowCount,
+    if(count(LocationID) = 1, min(LocationID), NULL) AS MatchedID, max(Similarity) AS Similarity,
+    count(LocationID) AS BestCount
+FROM (FROM sought UNION ALL BY NAME FROM candidates)
+GROUP BY ALL
+"""
