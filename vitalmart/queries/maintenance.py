@@ -5,15 +5,19 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalmart.functions.columns import hash_bucket, join_null_safe
+from vitalmart.operators import vintages
 from vitalmart.operators.revisions import version_history
 from vitalmart.operators.star import control_totals
+from vitalmart.plans.compaction import BronzeTable
+from vitalmart.plans.keyed_star import KeyedStar
 from vitalmart.plans.stored_facts import RevisedTable, YearlyFacts
 from vitalmart.plans.trend_refresh import RefreshedTrends
 from vitalmart.queries import sql_parts as sql
 from vitalmart.queries.trends import FACT_STATE_TRENDS_SQL
 from vitalmart.sources import tables
 from vitalmart.sources.gold import GoldFolder
-from vitalmart.sources.scratch import new_folder, output_path
+from vitalmart.sources.scratch import materialize, new_folder, output_path
 
 MIDYEAR_2024 = datetime(2024, 7, 1, tzinfo=UTC)
 
@@ -108,3 +112,83 @@ FROM (SELECT DISTINCT * FROM revisions)
 WINDOW issued AS (PARTITION BY {sql.MEASUREMENT_KEY} ORDER BY IssuedAt, RevisionID)
 QUALIFY ChangeType <> 'delete'
 """
+
+
+def trend_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The national figures as they stood at each month's end, and how far they were restated."""
+    return vintages.trend_vintages(
+        tables.observations(spark, data_dir), tables.revisions(spark, data_dir)
+    )
+
+
+TREND_VINTAGES_SQL = f"""
+WITH received AS (
+    SELECT *, CAST(date_trunc('month', make_timestamp(epoch_us(ReceivedAt))) AS DATE) AS Month
+    FROM revisions
+), months AS (
+    SELECT DISTINCT Month AS VintageMonth FROM received
+), winners AS (
+    FROM months JOIN received ON Month <= VintageMonth
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY VintageMonth, {sql.MEASUREMENT_KEY} ORDER BY IssuedAt DESC, RevisionID DESC
+    )
+), known AS (
+    SELECT VintageMonth, YearStart, Topic, DataValue FROM winners WHERE ChangeType <> 'delete'
+    UNION ALL
+    SELECT VintageMonth, YearStart, Topic, DataValue
+    FROM (FROM months, observations) ANTI JOIN winners USING (VintageMonth, {sql.MEASUREMENT_KEY})
+)
+SELECT now.*, {sql.difference("NationalAvgPrevalence", "Mean")} AS Restatement
+FROM (
+    SELECT VintageMonth, YearStart, Topic, count(DataValue) AS TotalRecords,
+        {sql.rounded_mean()} AS NationalAvgPrevalence
+    FROM known
+    GROUP BY ALL
+) now
+LEFT JOIN (SELECT YearStart, Topic, {sql.rounded_mean()} AS Mean FROM observations GROUP BY ALL) was
+    ON now.YearStart IS NOT DISTINCT FROM was.YearStart AND now.Topic IS NOT DISTINCT FROM was.Topic
+"""
+
+
+def star_surrogate_keys(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_year: int = 2023
+) -> DataFrame:
+    """Load a keyed star with one year and then the rest, and list its members with their facts."""
+    observations = tables.observations(spark, data_dir)
+    is_first = F.col("YearStart").eqNullSafe(first_year)
+    star = KeyedStar(spark, output_path(spark, output_dir, "keyed_star"))
+    member = ["Dimension", "Part1", "Part2"]
+    star.load(observations.where(is_first), 1)
+    earlier = star.directory().where("FirstLoad = 1").selectExpr(*member, "MemberKey AS EarlierKey")
+    earlier = materialize(earlier)
+    star.load(observations.where(~is_first), 2)
+    return (
+        join_null_safe(star.directory(), earlier, member, "left")
+        .join(star.usage(), ["Dimension", "MemberKey"], "left")
+        .fillna({"FactRows": 0})
+        .select(*member, "MemberKey", "EarlierKey", "FirstLoad", "FactRows", "ValueSum")
+    )
+
+
+def bronze_compaction(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 10
+) -> DataFrame:
+    """Store the observations in many small loads, compact them, and describe each year's files."""
+    observations = tables.observations(spark, data_dir)
+    bronze = BronzeTable(spark, output_path(spark, output_dir, "bronze"))
+    if not bronze.read().isEmpty():
+        raise FileExistsError(f"{output_dir} holds a bronze table; its rows would be loaded again")
+    for load in range(loads):
+        bronze.append(observations.where(hash_bucket(observations.columns, loads) == load))
+    before = materialize(bronze.layout().selectExpr("YearStart", "Files AS FilesBefore"))
+    bronze.compact()
+    after = join_null_safe(bronze.layout(), bronze.control_totals(), ["YearStart"])
+    return join_null_safe(after, before, ["YearStart"]).selectExpr(
+        "YearStart",
+        "RowCount",
+        "LocationCount",
+        "ValueSum",
+        "FilesBefore",
+        "Files AS FilesAfter",
+        "LargestFileRows",
+    )
