@@ -9,8 +9,15 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, assert_same_table, bag, plan_of
 from tests.rows import frame
-from vitalmart.limits import BROADCAST_BYTES, EDGES_PER_TASK, PAIRS_PER_TASK, ROWS_PER_GROUP
+from vitalmart.limits import (
+    BORDERS_PER_AREA,
+    BROADCAST_BYTES,
+    EDGES_PER_TASK,
+    PAIRS_PER_TASK,
+    ROWS_PER_GROUP,
+)
 from vitalmart.operators import ordered
+from vitalmart.operators.borders import Borders
 from vitalmart.operators.pairing import many_to_many
 from vitalmart.queries.catalog import all_queries
 from vitalmart.skew import hot_groups, lookup
@@ -18,13 +25,16 @@ from vitalmart.skew import hot_groups, lookup
 # Queries with a column that their final plan has only if it takes the path for hot keys. Those
 # that return a stored table leave no such trace.
 TRACES = {
+    "area_inequality": "_Salt",
     "burden_index": "_Salt",
     "condition_risk_filled": "_Salt",
     "conflicting_measurements": "_Salt",
     "fact_risk_condition_pairs": "_LeftStrip",
     "gold_csv_export": "",
     "hotspot_clusters": "_Salt",
+    "indicator_cooccurrence": "",
     "lagged_risk_correlation": "_Salt",
+    "location_id_recovery": "",
     "location_successors": "_Salt",
     "next_year_forecast": "_Salt",
     "observation_validation": "",
@@ -32,11 +42,14 @@ TRACES = {
     "quality_disparities_report": "_Salt",
     "revision_history": "",
     "risk_quintile_gradient": "SortMergeJoin",
+    "silver_observations": "",
     "small_area_shrinkage": "_Salt",
+    "spatial_autocorrelation": "_Share",
     "state_trends_refresh": "",
     "stratified_review_sample": "_Salt",
     "stream_value_jumps": "",
     "subgroup_significance": "_Salt",
+    "trend_vintages": "_Salt",
     "value_outliers": "_Salt",
     "withheld_value_imputation": "_Salt",
 }
@@ -61,6 +74,7 @@ def rows_and_busiest_share(rows):
 @pytest.fixture(scope="module")
 def under_low_limits(spark, data):
     limits = {BROADCAST_BYTES: 0, ROWS_PER_GROUP: 4, PAIRS_PER_TASK: 3000, EDGES_PER_TASK: 4}
+    limits[BORDERS_PER_AREA] = 4
 
     def run(query):
         rows = all_queries()[query](session_with(spark, limits), data["awkward"])
@@ -164,3 +178,18 @@ def test_the_pairs_of_one_key_are_all_made_and_shared_among_tasks(spark, distinc
     expected = [(key, a, b) for key, a in left for other, b in right if key and key == other]
     assert found == Counter(expected)
     assert busiest < 0.25
+
+
+@pytest.mark.parametrize("hub, end", [(0, "Source"), (4999, "Target")])
+def test_the_borders_of_a_hub_are_shared_among_tasks(spark, hub, end):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    areas = session.range(5000).withColumnRenamed("id", "LocationID")
+    listed = areas.selectExpr("*", f"explode(array({hub}, abs(LocationID - 1))) AS NeighborID")
+    figures = areas.selectExpr("*", "explode(sequence(2020, 2023)) AS YearStart")
+    borders = Borders.of(listed)
+    columns = "Source", "Target", "YearStart"
+    found, busiest = rows_and_busiest_share(borders.join(figures, end).pairs.select(*columns))
+    plain = borders.pairs.join(figures.withColumnRenamed("LocationID", end), end)
+    assert found == bag(plain.select(*columns))
+    assert busiest < 0.25

@@ -44,17 +44,21 @@ def state_rankings(observations: DataFrame) -> DataFrame:
     )
 
 
-def population_weighted(values: DataFrame, places: DataFrame, populations: DataFrame) -> DataFrame:
-    """Means of area values per state, region and nation, weighted by head count and plain."""
-    weights = (
+def area_weights(places: DataFrame, populations: DataFrame) -> DataFrame:
+    """The head count of each registered area and year that has one, with its region and state."""
+    return (
         populations.groupBy(AREA_YEAR)
         .agg(F.sum("Population").alias("Weight"))
         .where(F.col("Weight") > 0)
         .join(places.select("LocationID", "RegionName", "StateAbbr"), "LocationID")
     )
+
+
+def population_weighted(values: DataFrame, places: DataFrame, populations: DataFrame) -> DataFrame:
+    """Means of area values per state, region and nation, weighted by head count and plain."""
     state = ["RegionName", "StateAbbr", *QUESTION_YEAR]
     per_state = (
-        values.join(weights, AREA_YEAR)
+        values.join(area_weights(places, populations), AREA_YEAR)
         .groupBy(state)
         .agg(
             F.sum(F.col("AreaValue") * F.col("Weight")).alias("Weighted"),
