@@ -72,7 +72,7 @@ def test_the_automaton_agrees_with_a_comparison_of_all_places(seed):
 
 
 def test_each_notice_is_told_from_its_relatives(spark):
-    texts = [f"{corpora.prose(1, 50)}\n{text.upper()}{corpora.prose(2)}" for text in NOTICES.values()]
+    texts = [corpora.prose(1, 50) + text.upper() + corpora.prose(2) for text in NOTICES.values()]
     for label, found in zip(NOTICES, notices_in(spark, texts)):
         assert [(f.label, f.start, f.coverage) for f in found] == [(label, 50, 1.0)]
 

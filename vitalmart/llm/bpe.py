@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from vitalmart.functions.columns import with_column_once
 from vitalmart.llm.batches import by_batch
 from vitalmart.llm.bpe_merges import ID_LISTS, MergeTable
 from vitalmart.llm.bpe_words import ADDED_MARK, WordSplitter
-from vitalmart.llm.expressions import or_empty, with_column_once
+from vitalmart.llm.expressions import or_empty
 
 # A task forgets the stretches of text that it has encoded once they take this much.
 _MEMORY_BYTES = 32 * 2**20

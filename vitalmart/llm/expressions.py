@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalmart.functions.columns import ColumnOrName, to_column
+from vitalmart.functions.columns import ColumnOrName, to_column, with_column_once
 
 
 def or_empty(text: ColumnOrName) -> Column:
@@ -29,11 +29,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Like ``withColumn``, but later filters and projections cannot copy the costly expression."""
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a struct, which is computed once, as columns."""
     name = unused_name()

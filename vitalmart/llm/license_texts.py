@@ -1,4 +1,4 @@
-"""The wordings by which licenses are recognised: short phrases, and the licenses' public notices."""
+"""The wordings by which licenses are recognised: short phrases, and their public notices."""
 
 from typing import NamedTuple
 

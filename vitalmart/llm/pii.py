@@ -12,15 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalmart.llm.expressions import (
-    excerpt,
-    fixed_width,
-    let,
-    or_empty,
-    running_totals,
-    total,
-    with_column_once,
-)
+from vitalmart.functions.columns import with_column_once
+from vitalmart.llm.expressions import excerpt, fixed_width, let, or_empty, running_totals, total
 
 _SPANS = "array<struct<kind: string, start: int, end: int, score: double>>"
 
@@ -248,5 +241,5 @@ def _scored(recognizer: Recognizer, wide_text: Column, match: Column) -> Column:
         lambda context: mentions(context, recognizer.context) - mentions(context, _DOUBTING_WORDS),
     )
     score = F.least(F.round(recognizer.score + _CONTEXT_WEIGHT * evidence, 6), F.lit(1.0))
-    kind = F.lit(recognizer.kind)
-    return F.struct(kind.alias("kind"), start.alias("start"), end.alias("end"), score.alias("score"))
+    kind = F.lit(recognizer.kind).alias("kind")
+    return F.struct(kind, start.alias("start"), end.alias("end"), score.alias("score"))

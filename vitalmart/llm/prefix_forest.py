@@ -77,7 +77,7 @@ def nearest_neighbors(
 
 
 class PrefixForest:
-    """The index of one shard. Its trees share one sorted array, with the tree in a key's top bits."""
+    """The index of one shard. Its trees share one sorted array; a key's top bits name its tree."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, options: ForestOptions):
         self._ids, self._vectors, self._options = ids, vectors, options
@@ -111,7 +111,8 @@ class PrefixForest:
             if len(fresh):
                 seen[fresh] = True
                 cosines = (self._vectors[fresh] * vector).sum(axis=1) / (self._norms[fresh] * norm)
-                best, scores = _top(np.append(best, self._ids[fresh]), np.append(scores, cosines), k)
+                ids = np.append(best, self._ids[fresh])
+                best, scores = _top(ids, np.append(scores, cosines), k)
             if len(best) == k and self._miss_chance(scores[-1], depth) <= self._options.miss_rate:
                 break
         return best, scores

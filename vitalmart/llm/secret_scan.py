@@ -15,9 +15,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitalmart.functions.columns import with_column_once
 from vitalmart.llm.batches import by_batch
 from vitalmart.llm.credential_specimens import specimens
-from vitalmart.llm.expressions import or_empty, with_column_once
+from vitalmart.llm.expressions import or_empty
 from vitalmart.llm.grammars import Automaton, infer_automaton, plain_log_likelihood
 
 # Each kind's pattern, whose group is the secret itself, and the least length of that group.

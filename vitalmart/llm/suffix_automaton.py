@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 
 class Match(NamedTuple):
-    """``length`` words that stand at ``start`` in a text and at ``template_start`` in a template."""
+    """``length`` words at ``start`` in a text and at ``template_start`` in a template."""
 
     template: int
     start: int
