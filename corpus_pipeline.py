@@ -9,11 +9,16 @@ The quality models learn from the folder's labelled documents and not from a sta
 has lost most of its bad examples by the second stage.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalmart.llm import quality_classifier, quality_rules, queries, secret_scan, simhash, tables
+from vitalmart.llm.packing import assemble
 from vitalmart.llm.spans import redact
+from vitalmart.session import session_builder
 from vitalmart.sources.scratch import materialize, new_folder, scratch_scope
 
 
@@ -90,6 +95,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and store the whole sequences."""
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("result", help="a new folder for the sequences")
+    arguments = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or session_builder("corpus").getOrCreate()
+    with scratch_scope():
+        assemble(run(spark, arguments.data_dir)).write.parquet(arguments.result)
+
+
 def _set_aside(docs: DataFrame) -> DataFrame:
     """The text, and the whole row as ``given``, where no operator's column can replace its own."""
     return docs.select("text", F.struct("*").alias("given"))
+
+
+if __name__ == "__main__":
+    main()
