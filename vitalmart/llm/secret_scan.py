@@ -12,14 +12,16 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalmart.functions.columns import with_column_once
+from vitalmart.functions.columns import hashed_uniform, with_column_once
 from vitalmart.llm.batches import by_batch
 from vitalmart.llm.credential_specimens import specimens
 from vitalmart.llm.expressions import or_empty
 from vitalmart.llm.grammars import Automaton, infer_automaton, plain_log_likelihood
+from vitalmart.skew import lookup
+from vitalmart.sources.scratch import materialize
 
 # Each kind's pattern, whose group is the secret itself, and the least length of that group.
 PATTERNS = {
@@ -86,21 +88,22 @@ def learn_formats(
     It is fitted to at most ``max_examples`` distinct values of up to ``max_length`` characters,
     drawn by hash. Nulls are ignored, and so are kinds with fewer than ``min_examples`` values.
     """
-    draw = Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value")
-    sample = (
+    values = materialize(
         credentials.select("kind", "value")
         .where(F.isnotnull("kind") & F.length("value").between(1, max_length))
         .distinct()
-        .withColumn("draw", F.row_number().over(draw))
-        .where(F.col("draw") <= max_examples)
     )
+    # Each task thins its own values to a bit more than is wanted, so no task gathers a whole kind.
+    counts = values.groupBy("kind").count()
+    draw = hashed_uniform(0, "value")
+    sample = lookup(values, counts, ["kind"]).where(draw * F.col("count") < 2 * max_examples)
     examples = defaultdict(list)
-    for row in sample.collect():
-        examples[row.kind].append(row.value)
+    for _, kind, value in sorted(sample.select(draw, "kind", "value").collect()):
+        examples[kind].append(value)
     return {
-        kind: infer_automaton(values)
-        for kind, values in sorted(examples.items())
-        if len(values) >= min_examples
+        kind: infer_automaton(drawn[:max_examples])
+        for kind, drawn in sorted(examples.items())
+        if len(drawn) >= min_examples
     }
 
 
