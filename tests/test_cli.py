@@ -3,10 +3,11 @@
 import pytest
 
 from tests.compare import assert_rows
-from tests.files import read_without_spark, write_lines
+from tests.files import data_files, read_without_spark, write_lines
 from tests.rows import OBSERVATION, observations
 from vitalmart import GoldFolder, Settings
 from vitalmart.cli import main
+from vitalmart.plans.compaction import BronzeTable
 from vitalmart.queries.catalog import all_queries
 
 
@@ -44,6 +45,13 @@ def test_run_shows_a_query_and_keeps_tables_where_it_is_told(spark, data, tmp_pa
         main(["run", "dim_year", data["small"], "--output-dir", str(tmp_path)])
 
 
+def test_compact_leaves_one_file_for_a_small_year(spark, tmp_path):
+    for _ in range(3):
+        BronzeTable(spark, str(tmp_path)).append(observations(spark, {}))
+    main(["compact", str(tmp_path)])
+    assert len(data_files(tmp_path)) == 1 and read_without_spark(tmp_path).num_rows == 3
+
+
 def test_stream_takes_in_what_has_arrived(spark, tmp_path, capsys):
     inbox, job = str(tmp_path / "inbox"), str(tmp_path / "job")
     observations(spark, {"DataValue": 12.34}).write.parquet(inbox)

@@ -10,7 +10,7 @@ from tests.compare import assert_matches_sql, assert_rows, bag, pandas, result_o
 from tests.files import data_files
 from tests.rows import observations
 from tests.test_storage import failing_after
-from vitalmart.plans.compaction import BronzeTable
+from vitalmart.plans.compaction import BronzeTable, compact_and_describe
 from vitalmart.plans.keyed_star import KeyedStar
 from vitalmart.queries import sql_parts as sql
 from vitalmart.sources import tables
@@ -55,14 +55,6 @@ def test_a_load_can_be_repeated_and_a_failed_one_finished(spark, tmp_path):
     assert_rows(star.facts().join(areas, "LocationKey").select("LocationID"), zip([1, 1, None]))
 
 
-@result_of("bronze_compaction", "medium", "awkward")
-def test_ten_loads_become_one_file_a_year(result, data, tables):
-    assert_matches_sql(result.select(range(4)), YEARS, data[tables])
-    years = pandas(result)
-    assert years.FilesBefore.max() >= 10 and (years.FilesAfter == 1).all()
-    assert years.LargestFileRows.equals(years.RowCount)
-
-
 def test_a_compaction_that_is_stopped_halfway_and_repeated(spark, data, tmp_path):
     rows = tables.observations(spark, data["awkward"])
     bronze = BronzeTable(spark, str(tmp_path), rows_per_file=150)
@@ -72,7 +64,8 @@ def test_a_compaction_that_is_stopped_halfway_and_repeated(spark, data, tmp_path
     assert bag(bronze.read()) == bag(rows)
     bronze.compact()
     files = data_files(tmp_path)
-    bronze.compact()
+    years = compact_and_describe(bronze).toArrow()
+    assert_matches_sql(years.select(range(4)), YEARS, data["awkward"])
     assert data_files(tmp_path) == files and bag(bronze.read()) == bag(rows)
 
     for _, year in itertools.groupby(files, key=lambda path: path.parent):

@@ -8,6 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitalmart.plans.compaction import BronzeTable, compact_and_describe
 from vitalmart.plans.gold_build import ALL_ANALYSES, build_gold_layer, table_sizes
 from vitalmart.queries.catalog import all_queries
 from vitalmart.session import session_builder
@@ -57,6 +58,10 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement", help="a query that names tables such as fact_state_trends")
     sql.set_defaults(command=_sql)
 
+    compact = commands.add_parser("compact", help="rewrite a scattered bronze table into few files")
+    compact.add_argument("bronze_path", help="the folder that holds a folder for each YearStart")
+    compact.set_defaults(command=_compact)
+
     commands.add_parser("list", help="describe the ready-made queries").set_defaults(command=_list)
 
     run = commands.add_parser("run", help="run a ready-made query")
@@ -102,6 +107,10 @@ def _sql(arguments: argparse.Namespace) -> None:
     _deliver(spark.sql(arguments.statement), arguments.result)
 
 
+def _compact(arguments: argparse.Namespace) -> None:
+    _deliver(compact_and_describe(BronzeTable(_session(), arguments.bronze_path)), None)
+
+
 def _list(_arguments: argparse.Namespace) -> None:
     for name, query in sorted(all_queries().items()):
         print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vitalmart.functions.columns import join_null_safe
 from vitalmart.functions.exact import add_totals, exact_sum, total_value
 from vitalmart.sources.partitioned import PartitionedTable
 from vitalmart.sources.schemas import OBSERVATIONS, ddl
+from vitalmart.sources.scratch import materialize
 
 
 class BronzeTable:
@@ -90,3 +92,19 @@ class BronzeTable:
         """The rows of a table that has had a load, with the ``_metadata`` of their files."""
         self._table.settle()
         return self._table.spark.read.schema(self._table.schema).parquet(self._table.path)
+
+
+def compact_and_describe(bronze: BronzeTable) -> DataFrame:
+    """Compact the table, and give each year's control totals and its files before and after."""
+    before = materialize(bronze.layout().selectExpr("YearStart", "Files AS FilesBefore"))
+    bronze.compact()
+    after = join_null_safe(bronze.layout(), bronze.control_totals(), ["YearStart"])
+    return join_null_safe(after, before, ["YearStart"]).selectExpr(
+        "YearStart",
+        "RowCount",
+        "LocationCount",
+        "ValueSum",
+        "FilesBefore",
+        "Files AS FilesAfter",
+        "LargestFileRows",
+    )
