@@ -49,10 +49,10 @@ def in_units(figure: str, exponent: str) -> Column:
 
     The point is moved in the figure's text, since a multiplication of doubles would round.
     """
-    digits = f"substring_index(string({figure}), 'E', 1)"
-    own = f"if(contains(string({figure}), 'E'), int(substring_index(string({figure}), 'E', -1)), 0)"
-    scaled = f"concat({digits}, 'E', {own} - {exponent})"
-    return F.expr(f"if({figure} = 0, 0, try_cast({scaled} AS {_UNITS_TYPE}))")
+    text = f"concat(string({figure}), 'E0')"
+    digits, own_exponent = f"substring_index({text}, 'E', 1)", f"int(split_part({text}, 'E', 2))"
+    scaled = f"concat({digits}, 'E', if({figure} = 0, 0, {own_exponent} - {exponent}))"
+    return F.expr(f"try_cast({scaled} AS {_UNITS_TYPE})")
 
 
 def from_units(units: Column, exponent: Column) -> Column:

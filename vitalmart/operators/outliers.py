@@ -27,7 +27,7 @@ def value_outliers(observations: DataFrame, deviations: int = 6, min_values: int
     centered = _with_medians(measured.groupBy(*PEER_GROUP, "DataValue").count(), hot)
     distances = (
         centered.where(F.col("Size") >= min_values)
-        .withColumn("Distance2", _distance2("DataValue"))
+        .withColumn("Distance2", _distance2(F.col("Units")))
         .withColumn("IsFar", F.isnull("Distance2"))
     )
     order, before = ["IsFar", "Distance2", "DataValue"], {"Before": ordered.sum_before("count")}
@@ -49,34 +49,30 @@ def value_outliers(observations: DataFrame, deviations: int = 6, min_values: int
 
 
 def _with_medians(histogram: DataFrame, hot: Sized | None) -> DataFrame:
-    """Add the group's ``Size``, the ``Exponent`` of its unit, and twice its median in that unit.
+    """Add the group's ``Size``, the ``Exponent`` of its unit, and ``Units`` and ``Median2`` in it.
 
     The unit suits the middle three fifths of the values. Those bound both medians, so a figure
     that is too large to be counted in it lies farther out than all that matter.
     """
-    order = ["DataValue"]
-    ranks = {"Before": ordered.sum_before("count"), "Size": ordered.sum_of_all("count")}
-    is_inner = "5 * Before < 4 * Size AND Size < 5 * (Before + count)"
-    ranked = ordered.scan_in_order(histogram, PEER_GROUP, order, ranks, hot).selectExpr(
-        "*",
-        f"if({_IS_MIDDLE}, DataValue, NULL) AS Middle",
-        f"if({is_inner}, abs(DataValue), NULL) AS Inner",
-    )
-    extremes = {
-        "Low": ordered.of_all(F.min, "Middle"),
-        "High": ordered.of_all(F.max, "Middle"),
-        "Largest": ordered.of_all(F.max, "Inner"),
-    }
-    median2 = in_units("Low", "Exponent") + in_units("High", "Exponent")
-    return (
-        ordered.scan_in_order(ranked, PEER_GROUP, order, extremes, hot)
+
+    def scanned(rows: DataFrame, **scans: ordered.Scan) -> DataFrame:
+        return ordered.scan_in_order(rows, PEER_GROUP, ["DataValue"], scans, hot)
+
+    rows = scanned(histogram, Before=ordered.sum_before("count"), Size=ordered.sum_of_all("count"))
+    is_inner = F.expr("5 * Before < 4 * Size AND Size < 5 * (Before + count)")
+    rows = rows.withColumn("Inner", F.when(is_inner, F.abs("DataValue")))
+    rows = (
+        scanned(rows, Largest=ordered.of_all(F.max, "Inner"))
         .withColumn("Exponent", unit_exponent("Largest"))
-        .select(*histogram.columns, "Size", "Exponent", median2.alias("Median2"))
+        .withColumn("Units", in_units("DataValue", "Exponent"))
+        .withColumn("Middle", F.when(F.expr(_IS_MIDDLE), F.col("Units")))
     )
+    rows = scanned(rows, Low=ordered.of_all(F.min, "Middle"), High=ordered.of_all(F.max, "Middle"))
+    return rows.selectExpr(*histogram.columns, "Size", "Exponent", "Units", "Low + High AS Median2")
 
 
-def _distance2(figure: str) -> Column:
-    return F.abs(2 * in_units(figure, "Exponent") - F.col("Median2"))
+def _distance2(units: Column) -> Column:
+    return F.abs(2 * units - F.col("Median2"))
 
 
 def _fences(groups: DataFrame, deviations: int) -> DataFrame:
@@ -92,8 +88,8 @@ def _fences(groups: DataFrame, deviations: int) -> DataFrame:
         "High": middle4 + reach4,
     }
     figures = {name: from_units(25 * n, F.col("Exponent") - 2) for name, n in fourfold.items()}
-    return (
-        groups.withColumns(figures)
-        .withColumns({f"{end}IsOut": _distance2(end) * 2 > reach4 for end in ("Low", "High")})
-        .drop("Exponent", "Median2", "Deviation4")
-    )
+    on_the_fence = {
+        f"{end}IsOut": _distance2(in_units(end, "Exponent")) * 2 > reach4 for end in ("Low", "High")
+    }
+    fenced = groups.withColumns(figures).withColumns(on_the_fence)
+    return fenced.drop("Exponent", "Median2", "Deviation4")
