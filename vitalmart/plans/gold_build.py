@@ -13,7 +13,6 @@ from vitalmart.functions.text import quoted_name
 from vitalmart.plans.analyses import ANALYSES, REPORTS, Recipe
 from vitalmart.settings import DEFAULTS, Settings
 from vitalmart.sources.delivery import read_delivery
-from vitalmart.sources.files import Folder
 from vitalmart.sources.gold import GoldFolder
 from vitalmart.sources.schemas import GOLD_INPUT
 from vitalmart.sources.scratch import materialize, scratch_scope
@@ -84,7 +83,7 @@ def resume_build(
     marker = f"_finished-{build}-attempt-"
     source = observations if callable(observations) else lambda: observations
     recipes = _recipes(source, settings, analyses)
-    folders = {name: Folder(gold.spark, home_of(name, gold).table_path(name)) for name in recipes}
+    folders = {name: home_of(name, gold).folder_of(name) for name in recipes}
     finished = {
         name: int(found.removeprefix(marker))
         for name, folder in folders.items()

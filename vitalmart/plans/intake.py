@@ -12,7 +12,7 @@ from vitalmart.operators import differences, quality, raw_lines, silver
 from vitalmart.sources.gold import GoldFolder
 from vitalmart.sources.schemas import EXPORT_LINES, MEASUREMENT_KEY, OBSERVATIONS
 from vitalmart.sources.scratch import materialize, scratch_scope
-from vitalmart.sources.staged import NAME_COLUMN, replace_partitions, table_path
+from vitalmart.sources.staged import NAME_COLUMN, replace_partitions, replace_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -104,6 +104,10 @@ def _sort_out(
     if sum(counts.values()) != expected_rows:
         raise RuntimeError(f"{expected_rows} rows were checked but {sum(counts.values())} stored")
     accepted_rows = counts.pop(None, 0)
+    for name, count in {_ACCEPTED: accepted_rows, _QUARANTINE: len(counts)}.items():
+        if count == 0:
+            # Other readers need a file to learn the columns from.
+            replace_table(checked.limit(0), path, name)
     level = logging.WARNING if counts else logging.INFO
     log.log(level, "accepted %d rows and quarantined %s", accepted_rows, sorted(counts.items()))
     return Intake(accepted, quarantined, accepted_rows, counts)

@@ -95,7 +95,7 @@ class RefreshedTrends:
         self._journal.upsert(_entries(changes).unionByName(_total_entries(totals)))
 
     def _totals(self) -> DataFrame:
-        return self._journal.read(F.isnull("LocationID"))
+        return self._journal.where_key(F.isnull("LocationID"))
 
     def _from_journal(self) -> DataFrame:
         averages = trends.state_averages(self._totals().where(F.col("RowCount") > 0))

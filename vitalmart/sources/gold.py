@@ -5,6 +5,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalmart.sources import staged
+from vitalmart.sources.files import Folder
 from vitalmart.sources.partitioned import no_rows
 
 
@@ -39,6 +40,11 @@ class GoldFolder:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
+    def folder_of(self, name: str) -> Folder:
+        """The table's folder, for its writer. The files of an interrupted save are moved in."""
+        staged.finish_moves(self.spark, self.path, name)
+        return Folder(self.spark, self.table_path(name))
+
     def names(self) -> list[str]:
         """The names of the stored tables."""
         prefix = f"{staged.NAME_COLUMN}="

@@ -16,7 +16,7 @@ from vitalmart.skew import Sized, lookup
 from vitalmart.sources.files import Folder
 from vitalmart.sources.partitioned import PartitionedTable
 from vitalmart.sources.schemas import ddl
-from vitalmart.sources.scratch import materialize_counted, scratch_scope
+from vitalmart.sources.scratch import scratch_scope
 
 _LAYER, _DELETED = "Layer", "IsDeleted"
 
@@ -44,14 +44,18 @@ class LayeredTable:
         marks = F.lit(False).alias(_DELETED), F.lit(0).alias(_LAYER)
         self._stored.create_once(rows.select(*self._columns, *marks))
 
-    def read(self, where: Column | str = "true") -> DataFrame:
-        """The current rows, or those whose key meets a condition."""
-        return self._visible(self._resolved(self._stored.read().where(where)))
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._visible(self._resolved(self._stored.read()))
+
+    def where_key(self, condition: Column) -> DataFrame:
+        """The current rows of those keys, none of them hot, that meet a condition."""
+        return self._visible(self._newest(self._stored.read().where(condition)))
 
     def matching(
         self, keys: Sized, narrow_by: Sequence[str], among: Column | str = "true"
     ) -> DataFrame:
-        """The newest rows of a batch's keys, ``among`` those stored that meet a condition.
+        """The newest rows of a batch's distinct keys, ``among`` those stored that meet a condition.
 
         ``narrow_by`` names key columns by whose values in the batch files are skipped.
         """
@@ -62,15 +66,11 @@ class LayeredTable:
     def upsert(self, changes: DataFrame, deleted: Column | None = None) -> None:
         """Replace the rows of each key in ``changes`` by its one change, unless that is deleted."""
         mark = (F.lit(False) if deleted is None else deleted).alias(_DELETED)
-        with scratch_scope():
-            changes, count = materialize_counted(changes.select(*self._columns, mark))
-            if count == 0:
-                return
-            if len(sizes := self._layer_sizes()) >= self._max_layers:
-                outweighed = (n for n in sizes if sizes[n] <= sum(sizes[m] for m in sizes if m > n))
-                self.fold(min([*outweighed, *sorted(sizes)[-2:]]))
-                sizes = self._layer_sizes()
-            self._stored.replace_partition(changes, max(sizes, default=0) + 1)
+        top = max(self._layer_sizes(), default=0) + 1
+        self._stored.replace_partition(changes.select(*self._columns, mark), top)
+        if len(sizes := self._layer_sizes()) > self._max_layers:
+            outweighed = (n for n in sizes if sizes[n] <= sum(sizes[m] for m in sizes if m > n))
+            self.fold(min([*outweighed, *sorted(sizes)[-2:]]))
 
     def fold(self, bottom: int = 0) -> None:
         """Merge the layers from ``bottom`` up into one; by default all. No row changes."""
@@ -109,10 +109,11 @@ class LayeredTable:
 
 def covering(batch: DataFrame, columns: Sequence[str]) -> Column:
     """A filter that keeps the batch's values of non-null columns, and that Parquet can skip by."""
-    listed = batch.select(*columns).distinct().limit(_LISTED_VALUES + 1).collect()
-    if len(listed) <= _LISTED_VALUES:
-        tests = [F.col(name).isin(list({row[name] for row in listed})) for name in columns]
-    else:
-        ends = batch.select(*(F.array(F.min(name), F.max(name)) for name in columns)).first()
+    ranges = (F.array(F.min(name), F.max(name)) for name in columns)
+    count, *ends = batch.select(F.count("*"), *ranges).first()
+    if count > _LISTED_VALUES:
         tests = [F.col(name).between(*pair) for name, pair in zip(columns, ends, strict=True)]
+    else:
+        listed = batch.select(*columns).collect()
+        tests = [F.col(name).isin(list({row[name] for row in listed})) for name in columns]
     return reduce(operator.and_, tests)

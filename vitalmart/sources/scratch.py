@@ -73,14 +73,17 @@ def materialize_counted(rows: DataFrame, path: str | None = None) -> tuple[DataF
 
 
 def _in_shared_folder(spark: SparkSession, name: str) -> OwnFolder:
-    """Only a session on a single machine may go without a shared folder. It uses its warehouse."""
+    """Without a checkpoint folder the warehouse serves, provided that all executors can see it."""
     context = spark.sparkContext
     if shared := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return OwnFolder(spark, f"{shared}/{name}")
-    if context.master.partition("[")[0] != "local":
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if not warehouse.startswith("file:"):
+        return OwnFolder(spark, f"{warehouse}/{name}")
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     try:
-        return OwnFolder(spark, f"{spark.conf.get('spark.sql.warehouse.dir')}/{name}")
+        return OwnFolder(spark, f"{warehouse}/{name}")
     except OSError:
         # The default warehouse lies in the working folder, which may be read-only.
         return OwnFolder(spark, f"{SparkFiles.getRootDirectory()}/{name}")

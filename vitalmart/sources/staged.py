@@ -106,10 +106,15 @@ def _move_in(spark: SparkSession, incoming: Folder, root: Folder) -> None:
             new.move_to(target)
             continue
         if not incoming.names(f"{_EMPTIED}-{name}"):
-            # A partitioned write without rows leaves no data file.
-            nothing = spark.range(0).selectExpr("id", "id AS part")
-            nothing.write.parquet(target.path, "overwrite", "part")
+            _overwrite_with_nothing(spark, target)
             incoming.touch(f"{_EMPTIED}-{name}")
         for file in new.names("part-*"):
             (new / file).move_to(target / file)
     (incoming / _READY).move_to(incoming / "_moved")
+
+
+def _overwrite_with_nothing(spark: SparkSession, partition: Folder) -> None:
+    """A partitioned write without rows leaves no data file."""
+    if partition.names("[^_.]*"):
+        nothing = spark.range(0).selectExpr("id", "id AS part")
+        nothing.write.parquet(partition.path, "overwrite", "part")

@@ -124,7 +124,8 @@ class ValueJumpAlerts(StreamingJob):
         with scratch_scope():
             arrivals = self._seen.first_arrivals(valued, batch)
             hot = hot_groups(arrivals.rows, MEASUREMENT_KEY)
-            known = self._values.matching(arrivals, AREA_YEAR)
+            keys = Sized(arrivals.rows.select(MEASUREMENT_KEY).distinct(), arrivals.size)
+            known = self._values.matching(keys, AREA_YEAR)
             compared, stragglers = materialize_measured(
                 revisions.against_known(arrivals.rows, known, order, skewed=hot is not None),
                 F.count_if(~F.col("IsNewer")),
