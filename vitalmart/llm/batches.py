@@ -20,4 +20,11 @@ def by_batch(work: Callable[..., pa.Array], result_type: str, *columns: Column)
     options = SparkSession.active().conf
     if options.get(_BATCH_OPTION, None) is None:
         options.set(_BATCH_OPTION, _BATCH_BYTES)
-    return F.arrow_udf(lambda *arrays: work(*arrays), result_type)(*columns)
+
+    def run(*arrays):
+        result = work(*arrays)
+        # Workers outlive their tasks, and each would keep the most memory it has ever needed.
+        pa.default_memory_pool().release_unused()
+        return result
+
+    return F.arrow_udf(run, result_type)(*columns)
