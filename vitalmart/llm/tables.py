@@ -1,14 +1,27 @@
 """Readers for a corpus, whose tables lie in one folder as ``<name>.parquet``."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalmart.llm.labelled import held_out
+from vitalmart.sources.files import Folder
+
+# A lone file of such a size is usually one row group, which only one task can read.
+_WORTH_SPREADING = range(2**20, 256 * 2**20)
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The texts: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
-    return spark.read.parquet(f"{data_dir}/documents.parquet")
+    """The texts: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``.
+
+    A corpus of one small file is dealt out to all cores, as work on texts outweighs moving them.
+    """
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    match docs.inputFiles():
+        case [only] if Folder(spark, unquote(only)).size() in _WORTH_SPREADING:
+            return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+    return docs
 
 
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
