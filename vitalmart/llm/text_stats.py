@@ -67,7 +67,8 @@ def quality_signals(counts: Column) -> dict[str, Column]:
         "stops_per_word": ratio("n_stops", "n_words"),
         "repeated_word_share": ratio("n_repeat_words", "n_words"),
         "repeated_line_share": ratio("n_dup_lines", "n_lines"),
-        "distinct_word_share": ratio("n_distinct_words", "n_words"),
+        # The plain share of distinct words falls with length, and would count against long texts.
+        "vocabulary_growth": F.log(counts["n_distinct_words"] + 2) / F.log(counts["n_words"] + 2),
         "mean_word_length": ratio("word_chars", "n_words"),
         "words_per_line": ratio("n_words", "n_lines"),
         "words": counts["n_words"].cast("double"),
