@@ -94,7 +94,7 @@ def _blocked_addresses(crawled: DataFrame, links: DataFrame, rules: Sequence[Rul
     nodes = materialize(nodes.join(roots, "node", "left").withColumn("root", F.nvl("root", node)))
     condemned = (
         nodes.groupBy("root")
-        .agg(F.expr("bool_or(blocked) AND NOT bool_or(allowed) AS condemned"))
+        .agg(F.expr("any(undecided) AND any(blocked) AND NOT any(allowed) AS condemned"))
         .where("condemned")
     )
     return lookup(nodes.where("undecided"), condemned, ["root"], "semi").select("node")
