@@ -2,7 +2,8 @@
 
 Pieces are dealt into groups of bounded size, and each group is packed by best fit. Bins that are
 nearly full are final. The others move up a tree of ever fewer groups, where whole bins are the
-items of the next best fit. Only ids and lengths travel through the tree, never the tokens.
+items of the next best fit. Only row numbers and lengths travel through the tree; the tokens are
+shuffled once, to meet their places.
 """
 
 import bisect
@@ -73,7 +74,7 @@ class Packer:
             F.col("item").alias(item), F.struct("bin", "offset").alias(place)
         )
         return (
-            lookup(pieces, places, [item], "left")
+            pieces.join(places.hint("merge"), item, "left")
             .withColumns({"sequence_id": F.col(place)["bin"], "offset": F.col(place)["offset"]})
             .drop(item, place)
         )
