@@ -100,7 +100,8 @@ def total_value(total: str) -> Column:
     """A total as a double."""
     exact, excess = f"{total}.Exact", f"{total}.Excess"
     whole = f"double({_with_excess(exact, excess)})"
-    return F.expr(f"if(abs({excess}) < 1e18, {whole}, double({exact}) + {excess})")
+    fits = f"{excess} != 0 AND abs({excess}) < 1e18"
+    return F.expr(f"if({fits}, {whole}, double({exact}) + {excess})")
 
 
 def rounded_mean(figure: str) -> Column:
