@@ -14,8 +14,8 @@ from tests.rows import LAYOUTS, write_tables
 from vitalmart.queries.catalog import all_queries
 from vitalmart.session import session_builder
 
-# These queries end before the JVM's optimizing compiler could pay for itself.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# Room for the classes that hundreds of queries generate, and the throughput collector.
+JVM_OPTIONS = "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")

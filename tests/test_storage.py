@@ -149,3 +149,16 @@ def test_a_scope_removes_its_own_scratch_folders_from_the_shared_one(spark):
         raise KeyError
     assert not any(folder.exists() for folder in inside)
     assert outside.exists() and outside.parent == Path(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_without_a_shared_folder_only_a_local_session_uses_a_local_warehouse(spark, tmp_path):
+    session, context = spark.newSession(), spark.sparkContext
+    options = {"spark.sql.warehouse.dir": f"file:{tmp_path}"}
+    with (
+        patch.object(session.conf, "get", options.get),
+        patch.object(context, "getCheckpointDir", return_value=None),
+        patch.object(context, "setCheckpointDir", side_effect=AssertionError),
+    ):
+        assert new_folder(session, "step").startswith(f"file:{tmp_path}/")
+        with patch.object(context, "master", "yarn"), pytest.raises(RuntimeError, match="share"):
+            new_folder(session, "step")
