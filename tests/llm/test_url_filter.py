@@ -1,12 +1,35 @@
 """Rules fit URLs as plain string tests say, and blocks reach aliases. All pages are made up."""
 
+import random
 import re
 
+import pytest
+
 from tests.llm import corpora
-from vitalmart.llm import queries, urls
-from vitalmart.llm.url_filter import Rule, judge_pages
+from vitalmart.limits import BROADCAST_BYTES, ROWS_PER_GROUP
+from vitalmart.llm import queries, tables, urls
+from vitalmart.llm.url_filter import judge_pages
+from vitalmart.llm.url_rules import Rule, rule_matcher
 
 RULES = [Rule("block", "bad.test"), Rule("allow", "good.test"), Rule("allow", "bad.test", "/ok")]
+RULE_LAYOUT = "verdict string, host string, path string"
+
+
+@pytest.fixture(params=["list", "table"])
+def given_as(request, spark):
+    """Hands over rules as they are, and then as a table."""
+    if request.param == "list":
+        return list
+    return lambda rules: spark.createDataFrame(rules, RULE_LAYOUT)
+
+
+@pytest.fixture
+def salting(spark):
+    """A session in which no lookup table is broadcast, and a key with over fifty rows is hot."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES.option, 0)
+    session.conf.set(ROWS_PER_GROUP.option, 50)
+    return session
 
 
 def test_rules_fit_as_plain_string_tests_say(spark, corpus):
@@ -29,7 +52,7 @@ def canonical(url):
     return f'<head><link href="{url}" rel="canonical"></head>'
 
 
-def test_blocks_reach_aliases_unless_a_rule_allows(spark):
+def test_blocks_reach_aliases_unless_a_rule_allows(spark, given_as):
     cases = [
         ("http://mirror.test/1", canonical("https://www.bad.test/never-crawled"), "block"),
         ("https://www.mirror.test/1/?utm_source=x#top", None, "block"),
@@ -50,7 +73,7 @@ def test_blocks_reach_aliases_unless_a_rule_allows(spark):
     pages = spark.createDataFrame(cases + cases[:1], "url string, html string, wanted string")
     hops = [("http://short.test/x", "http://via.test"), ("http://via.test", "http://hop.test/")]
     redirects = spark.createDataFrame([*hops, (None, None)], "source string, target string")
-    judged = judge_pages(pages, RULES, redirects)
+    judged = judge_pages(pages, given_as(RULES), redirects)
     assert corpora.bag(judged.select("url", "html", "verdict")) == corpora.bag(pages)
 
 
@@ -60,6 +83,39 @@ def test_of_equally_long_rules_the_one_that_allows_wins(spark):
     assert judge_pages(pages, rules).select("rule", "verdict").first() == ("test/x", "allow")
 
 
+def test_a_table_of_rules_with_a_hot_site_fits_as_trying_each_rule_says(salting):
+    draw = random.Random(0)
+
+    def place():
+        host = ".".join(draw.choices(["a", "b", "ab", "é"], k=draw.randint(1, 4)))
+        path = "".join(["/", *draw.choices("xy/😀", k=draw.randint(1, 5))])
+        return "hot.a" if draw.random() < 1 / 3 else host, path
+
+    rules = [Rule(draw.choice(["allow", "block"]), *place()) for _ in range(300)]
+    places, expected = [place() for _ in range(600)] + [rules[0][1:]] * 300, []
+    for host, path in places:
+        fitting = [
+            (-len(rule.host + rule.path), rule.verdict, rule.host + rule.path)
+            for rule in rules
+            if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
+        ]
+        _, verdict, rule = min(fitting, default=(0, None, None))
+        expected.append((f"http://{host}{path}", host, path, rule, verdict))
+    pages = salting.createDataFrame([row[:1] for row in expected], "url string")
+    with_rules = rule_matcher(salting.createDataFrame(rules, RULE_LAYOUT), pages)
+    assert corpora.bag(with_rules(pages)) == corpora.bag(expected)
+
+
+@pytest.mark.parametrize("rules", [[*queries.URL_RULES, Rule("block", "a.net")], []])
+def test_odd_rows_of_a_table_of_rules_change_nothing(spark, corpus_dirs, rules):
+    pages = tables.pages(spark, corpus_dirs["awkward"])
+    rows = [(verdict, host, path or None) for verdict, host, path in rules] * 2
+    rows += [(None, "com", "/en/"), ("ask", "com", "/en/"), ("block", None, None)]
+    by_table = rule_matcher(spark.createDataFrame(rows, RULE_LAYOUT), pages)(pages)
+    by_list = rule_matcher(rules, pages)(pages)
+    assert corpora.bag(by_table.select(by_list.columns)) == corpora.bag(by_list)
+
+
 def test_only_real_tags_declare_links(spark):
     pages = {
         "<LINK REL=Canonical HREF=../c?x=1&amp;y=2>": "http://a.test/c?x=1&y=2",

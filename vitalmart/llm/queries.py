@@ -24,7 +24,8 @@ from vitalmart.llm import (
 from vitalmart.llm.labelled import held_out
 from vitalmart.llm.license_texts import BASE_PHRASES, TEMPLATES
 from vitalmart.llm.packing import Packer
-from vitalmart.llm.url_filter import Rule, judge_pages
+from vitalmart.llm.url_filter import judge_pages
+from vitalmart.llm.url_rules import Rule
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1

@@ -4,32 +4,21 @@ Addresses that redirect to each other or share a canonical link are the same pag
 connected components of a graph, and a rule that blocks one of them blocks those without a rule.
 """
 
-from collections.abc import Sequence
-from typing import Literal, NamedTuple
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalmart.llm import urls
 from vitalmart.llm.components import connected_components
-from vitalmart.llm.expressions import let, unused_name, with_fields
+from vitalmart.llm.expressions import unused_name
+from vitalmart.llm.url_rules import Rules, rule_matcher
 from vitalmart.skew import lookup
 from vitalmart.sources.scratch import materialize
 
 
-class Rule(NamedTuple):
-    """It fits a host and all its subdomains, where the URL's path starts with ``path``."""
-
-    verdict: Literal["allow", "block"]
-    host: str
-    path: str = ""
-
-
-def judge_pages(
-    pages: DataFrame, rules: Sequence[Rule], redirects: DataFrame | None = None
-) -> DataFrame:
+def judge_pages(pages: DataFrame, rules: Rules, redirects: DataFrame | None = None) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to pages with ``url`` and ``html``.
 
+    The rules are a short list, or a table of any size as ``url_rules.rule_matcher`` describes it.
     The longest rule that fits a page decides, and of equally long ones that which allows. A page
     without a rule is blocked if a rule blocks one of its aliases and no rule allows any of them.
     Aliases need not be among the pages. They are linked by canonical links and refresh redirects in
@@ -42,11 +31,13 @@ def judge_pages(
     links = urls.declared_links(pages)
     if redirects is not None:
         links = links.union(redirects.select("source", "target"))
-    blocked = _blocked_addresses(pages.select("url"), materialize(links), rules)
+    links = materialize(links)
+    known = pages.select("url").union(links.selectExpr("explode(array(source, target)) AS url"))
+    with_rules = rule_matcher(rules, known)
+    blocked = _blocked_addresses(with_rules(known), links)
 
     key, inherited = unused_name(), unused_name()
-    judged = with_fields(pages, _ruling(F.col("url"), rules))
-    judged = judged.withColumn(key, urls.address(F.col("url")))
+    judged = with_rules(pages).withColumn(key, urls.address(F.col("url")))
     blocked = blocked.select(F.col("node").alias(key), F.lit("block").alias(inherited))
     return (
         lookup(judged, blocked, [key], "left")
@@ -55,31 +46,11 @@ def judge_pages(
     )
 
 
-def _ruling(url: Column, rules: Sequence[Rule]) -> Column:
-    """A struct of ``host``, ``path``, and the ``rule`` that fits with its ``verdict``, if any."""
-
-    def decided(parts: Column) -> Column:
-        fitting = [
-            F.when(
-                ((parts.host == rule.host) | parts.host.endswith(f".{rule.host}"))
-                & parts.path.startswith(rule.path),
-                F.lit([rule.host + rule.path, rule.verdict]),
-            )
-            for rule in sorted(rules, key=lambda r: (-len(r.host + r.path), r.verdict != "allow"))
-        ]
-        best = F.coalesce(*fitting, F.lit(None).cast("array<string>"))
-        return let(best, lambda won: parts.withField("rule", won[0]).withField("verdict", won[1]))
-
-    return let(F.struct(urls.host(url).alias("host"), urls.path(url).alias("path")), decided)
-
-
-def _blocked_addresses(crawled: DataFrame, links: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def _blocked_addresses(ruled: DataFrame, links: DataFrame) -> DataFrame:
     """Each address (``node``) that has a URL without a rule and takes a block from its aliases."""
     url, node = F.col("url"), F.col("node")
-    known = crawled.union(links.selectExpr("explode(array(source, target)) AS url"))
     nodes = materialize(
-        with_fields(known, _ruling(url, rules))
-        .where("host != ''")
+        ruled.where("host != ''")
         .groupBy(urls.address(url).alias("node"))
         .agg(
             F.expr("bool_or(verdict <=> 'allow') AS allowed"),
