@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import zlib
 from collections import defaultdict
 
@@ -9,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from tests.compare import plan_of
 from tests.llm import corpora
 from vitalmart.llm import queries
 from vitalmart.llm.packing import Packer, assemble
@@ -43,6 +45,28 @@ def test_pieces_are_the_library_tokens_in_few_sequences(spark, corpus, tokenizer
     assert len(fills) <= math.ceil(sum(fills) / 4096) + 1
 
 
+def test_one_python_worker_encodes_and_cuts(spark, tokenizer_dir):
+    plan = plan_of(queries.token_pieces(corpora.frame(spark, ["some words"])))
+    assert len(re.findall(r"\(\d+\) ArrowEvalPython", plan)) == 1
+
+
+def test_cuts_at_the_capacity_and_around_nulls(spark):
+    given = {0: [5, 6], 1: [5, 6, 7], 2: None, 3: [None, 5, None, 6, 7, 8, None], 4: [None], 5: []}
+    docs = spark.createDataFrame(given.items(), "doc_id long, ids array<long>").coalesce(1)
+    rows = Packer(capacity=3).cut(docs, end_id=1).collect()
+    assert [(row.doc_id, row.piece, row.start, row.ids) for row in rows] == [
+        (0, 0, 0, [5, 6, 1]),
+        (1, 0, 0, [5, 6, 7]),
+        (1, 1, 3, [1]),
+        (2, 0, 0, [1]),
+        (3, 0, 0, [5, 6, 7]),
+        (3, 1, 3, [8, 1]),
+        (4, 0, 0, [1]),
+        (5, 0, 0, [1]),
+    ]
+    assert all(row.ids_crc32 == zlib.crc32(np.array(row.ids, "<u4")) for row in rows)
+
+
 def test_an_item_goes_into_the_fullest_bin_with_room(spark):
     rows = packed_lengths(spark, Packer(capacity=20), [12, 9, 9, 2])
     assert checked_fills(rows, 20) == [12, 20]

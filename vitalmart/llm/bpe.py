@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from vitalmart.functions.columns import with_column_once
+from vitalmart.functions.columns import ColumnOrName, with_column_once
 from vitalmart.llm.batches import by_batch
 from vitalmart.llm.bpe_merges import ID_LISTS, MergeTable
 from vitalmart.llm.bpe_words import ADDED_MARK, WordSplitter
@@ -47,7 +47,11 @@ class BpeTokenizer:
         A null or empty text has none. The string of a special token becomes that token. Each row
         is encoded on its own, so repeated rows stay and an empty table stays empty.
         """
-        return with_column_once(docs, ids, by_batch(self._encoder, "array<int>", or_empty(text)))
+        return with_column_once(docs, ids, self.ids_of(text))
+
+    def ids_of(self, text: ColumnOrName) -> Column:
+        """What ``encode`` adds. An Arrow function of this column alone runs in the same worker."""
+        return by_batch(self._encoder, "array<int>", or_empty(text))
 
     def decode(self, docs: DataFrame, ids: str = "ids", text: str = "decoded") -> DataFrame:
         """Add the column ``text`` with what the ids stand for, special tokens included.

@@ -8,18 +8,25 @@ shuffled once, to meet their places.
 
 import bisect
 import math
+import zlib
 from collections import defaultdict
 from dataclasses import dataclass
+from functools import partial
+from itertools import accumulate, chain, pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalmart.functions.columns import hash_bucket
+from vitalmart.functions.columns import ColumnOrName, hash_bucket, to_column
+from vitalmart.llm.batches import by_batch
 from vitalmart.llm.expressions import unused_name
 from vitalmart.skew import lookup
 from vitalmart.sources.scratch import materialize_measured
 
+_PIECES = "array<struct<ids_crc32: long, ids: array<int>>>"
+
 
 @dataclass(frozen=True)
 class Packer:
@@ -38,22 +45,26 @@ class Packer:
         if self.capacity < 1 or self.group_size < 2 or self.fan_in < 2:
             raise ValueError("capacity must be positive, and group_size and fan_in at least 2")
 
-    def cut(self, docs: DataFrame, end_id: int) -> DataFrame:
+    def cut(self, docs: DataFrame, end_id: int, ids: ColumnOrName = "ids") -> DataFrame:
         """End each document's ``ids`` with ``end_id``, and cut those that exceed the capacity.
 
-        Gives a row per ``piece`` (from 0) with its ``start`` in the document, its ``length`` and
-        its own ``ids``. All but a document's last piece are full. Null ids count as none, so every
-        row has a piece.
+        Gives a row per ``piece`` (from 0) with its ``start`` in the document, its ``length``, its
+        own ``ids`` and their checksum as little-endian 32-bit integers, ``ids_crc32``. All but a
+        document's last piece are full. Null ids count as none, so every row has a piece.
+
+        Given a tokenizer's ``ids_of`` column, the Python worker that encodes a text also cuts it.
         """
-        ended = F.concat(F.coalesce("ids", F.array()), F.array(F.lit(end_id)))
-        last_piece = F.floor((F.size("ids") - 1) / self.capacity).cast("int")
-        return (
-            docs.withColumn("ids", ended)
-            .withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece)))
-            .withColumn("start", F.col("piece").cast("long") * self.capacity)
-            .withColumn("length", F.least(F.size("ids") - F.col("start"), F.lit(self.capacity)))
-            .withColumn("ids", F.slice("ids", F.col("piece") * self.capacity + 1, self.capacity))
-        )
+        number, piece = unused_name(), unused_name()
+        work = partial(_cut, end_id=end_id, capacity=self.capacity)
+        pieces = F.posexplode(by_batch(work, _PIECES, to_column(ids))).alias(number, piece)
+        columns = {
+            "piece": F.col(number),
+            "start": F.col(number).cast("long") * self.capacity,
+            "length": F.size(F.col(piece).ids).cast("long"),
+            "ids_crc32": F.col(piece).ids_crc32,
+            "ids": F.col(piece).ids,
+        }
+        return docs.select("*", pieces).withColumns(columns).drop(number, piece)
 
     def pack(self, pieces: DataFrame) -> DataFrame:
         """Give each row with a ``length`` a ``sequence_id`` and its ``offset`` in that sequence.
@@ -123,6 +134,23 @@ def assemble(packed: DataFrame) -> DataFrame:
     )
 
 
+def _cut(id_lists: pa.ListArray, end_id: int, capacity: int) -> pa.ListArray:
+    """The ids of a batch stay in one array, and each piece is a stretch of it."""
+    given = id_lists.flatten()
+    ends = np.cumsum(id_lists.value_lengths().fill_null(0).to_numpy())
+    if given.null_count:
+        ends -= np.searchsorted(np.flatnonzero(given.is_null()), ends)
+    ids = np.insert(given.drop_null().to_numpy(), ends, end_id).astype("<i4", copy=False)
+    bounds = np.append(0, ends) + np.arange(len(ends) + 1)
+    starts = [range(start, end, capacity) for start, end in pairwise(bounds.tolist())]
+    cuts = [*chain.from_iterable(starts), len(ids)]
+    checksums = pa.array((zlib.crc32(ids[start:end]) for start, end in pairwise(cuts)), pa.int64())
+    pieces = pa.StructArray.from_arrays(
+        [checksums, pa.ListArray.from_arrays(cuts, ids)], ["ids_crc32", "ids"]
+    )
+    return pa.ListArray.from_arrays([0, *accumulate(map(len, starts))], pieces)
+
+
 def _best_fit(group: pa.Table, capacity: int) -> pa.Table:
     """Put each item, longest first, into the fullest bin that has room for it."""
     group = group.sort_by([("size", "descending"), ("item", "ascending")])

@@ -52,10 +52,8 @@ def load_tokenizer(tokenizer_dir: str | None = None) -> bpe.BpeTokenizer:
 
 def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Documents cut to fit a sequence: each piece's place, the checksum of its ids, and the ids."""
-    encoded = load_tokenizer(tokenizer_dir).encode(docs).select("doc_id", "ids")
-    checksum = F.crc32(bpe.as_bytes(F.col("ids"))).alias("ids_crc32")
-    pieces = PACKER.cut(encoded, END_OF_DOCUMENT)
-    return pieces.select("doc_id", "piece", "start", "length", checksum, "ids")
+    pieces = PACKER.cut(docs, END_OF_DOCUMENT, load_tokenizer(tokenizer_dir).ids_of("text"))
+    return pieces.select("doc_id", "piece", "start", "length", "ids_crc32", "ids")
 
 
 def packed_pieces(
