@@ -132,7 +132,8 @@ def near_duplicate_groups(
             F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
         )
     )
-    roots = connected_components(grid.links(points.select("fingerprint")))
+    # With the links stored, no task needs a second Python worker, which would outlive it.
+    roots = connected_components(materialize(grid.links(points.select("fingerprint"))))
     grouped = materialize(
         points.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
         .where("copies > 1 OR root IS NOT NULL")
