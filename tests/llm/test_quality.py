@@ -14,6 +14,7 @@ from vitalmart.llm import queries, tables
 from vitalmart.llm.additive_model import Boosting, fit_additive_model
 from vitalmart.llm.decision_list import learn_decision_list
 from vitalmart.llm.labelled import Examples
+from vitalmart.llm.text_stats import text_counts
 
 
 def plain_counts(text):
@@ -44,6 +45,22 @@ def test_counts_equal_a_plain_count(spark, corpus):
     assert not any(row.kept and row.base_failed for row in rows)
 
 
+def test_windows_that_differ_in_one_word_are_no_repeats(spark):
+    # There are more last words than a byte can tell apart, so many windows share their key.
+    alike = " ".join(f"a b c d e f g w{number}" for number in range(600))
+    texts = [alike, f"{alike} a b c d e f g w7", "x " * 8, "x " * 9, " \t\r\n", " é😀\v\f y\u00a0z "]
+    names = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    for text, counts in corpora.frame(spark, texts).select("text", text_counts("text")).collect():
+        assert tuple(counts[name] for name in names) == plain_counts(text)[:5]
+
+
+def test_each_kind_of_mark_is_counted(spark):
+    docs = corpora.frame(spark, ["Éa Жук, 12 <b> & 3.5%; Why?! ok: *\n#$|"])
+    [(counts,)] = docs.select(text_counts("text")).collect()
+    marks = "n_symbols", "n_capitals", "n_digits", "n_stops", "n_exclamations"
+    assert [counts[name] for name in marks] == [8, 3, 4, 4, 2]
+
+
 def test_judging_needs_no_python_and_no_shuffle(spark, corpus_dirs):
     plan = plan_of(queries.rule_verdicts(spark, corpus_dirs["awkward"]))
     assert not re.search("Python|Arrow|Pandas|Exchange", plan)

@@ -3,7 +3,7 @@
 Everything is computed within the row by Spark's own functions, in time n log n for n words.
 """
 
-from functools import partial
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,16 +32,26 @@ def text_counts(text: ColumnOrName) -> Column:
     - ``n_symbols``, ``n_capitals``, ``n_digits``, ``n_stops`` and ``n_exclamations``.
     """
     text = or_empty(text)
-    words = F.array_remove(F.split(F.regexp_replace(text, r"[\t-\r]", " "), " "), "")
+    pieces = F.split(F.regexp_replace(text, r"[\t-\r]", " "), " ")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
-    # Taking out the bulk of prose first leaves little for each kind of mark to be counted in.
-    marks = F.regexp_replace(text, "[a-z ]+", "")
+    # Taking out the bulk of prose first leaves little for each kind of mark to be counted in. Java
+    # tests listed letters with one table look-up, which is faster than a range and a space.
+    marks = F.regexp_replace(text, f"[{string.ascii_lowercase} ]+", "")
+    marks = F.regexp_replace(marks, f"[^{''.join(_MARKS.values())}]+", "")
+
+    def split_up(pieces: Column) -> Column:
+        return F.struct(
+            F.array_remove(pieces, "").alias("words"),
+            (F.size(pieces) - 1).alias("n_spaces"),
+            lines.alias("lines"),
+            marks.alias("marks"),
+        )
 
     def counted(parts: Column) -> Column:
         counts = {
             "n_words": F.size(parts.words),
             "n_distinct_words": F.size(F.array_distinct(parts.words)),
-            "word_chars": F.length(F.concat_ws("", parts.words)),
+            "word_chars": F.length(text) - parts.n_spaces,
             "n_repeat_words": let(parts.words, _repeated_words),
             "n_lines": F.size(parts.lines),
             "n_dup_lines": F.size(parts.lines) - F.size(F.array_distinct(parts.lines)),
@@ -50,7 +60,7 @@ def text_counts(text: ColumnOrName) -> Column:
             counts[name] = F.length(F.regexp_replace(parts.marks, f"[^{characters}]+", ""))
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
-    return let(F.struct(words.alias("words"), lines.alias("lines"), marks.alias("marks")), counted)
+    return let(let(pieces, split_up), counted)
 
 
 def quality_signals(counts: Column) -> dict[str, Column]:
@@ -76,29 +86,30 @@ def quality_signals(counts: Column) -> dict[str, Column]:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Windows are compared by a rolling hash first. Only those with a twin are then spelled out."""
+    """Windows are compared by a short key first. Only those with a twin are then spelled out."""
 
     def spelled(start: Column) -> Column:
         window = F.concat_ws(" ", *(F.get(words, start + i) for i in range(_WINDOW_WORDS)))
         return _window(window, start)
 
-    def covered(hashes: Column) -> Column:
-        suspects = _starts_of_twins(F.transform(hashes, _window))
+    def covered(keys: Column) -> Column:
+        suspects = _starts_of_twins(F.transform(keys, _window))
         starts = F.sort_array(_starts_of_twins(F.transform(suspects, spelled)))
-        any_twins = F.size(F.array_distinct(hashes)) < F.size(hashes)
+        any_twins = F.size(F.array_distinct(keys)) < F.size(keys)
         return F.when(any_twins, let(starts, _words_covered)).otherwise(0)
 
-    hashes = F.transform(words, lambda word: F.xxhash64(word))
-    for width in (1, 2, 4):
-        hashes = let(hashes, partial(_doubled_windows, width=width))
-    return F.when(F.size(words) > _WINDOW_WORDS, let(hashes, covered)).otherwise(0)
+    return F.when(F.size(words) > _WINDOW_WORDS, let(_window_keys(words), covered)).otherwise(0)
 
 
-def _doubled_windows(hashes: Column, width: int) -> Column:
-    """Combine the hash of each window of ``width`` words with that of the window after it."""
-    count = F.size(hashes) - width
-    halves = F.slice(hashes, 1, count), F.slice(hashes, width + 1, count)
-    return F.zip_with(*halves, lambda left, right: F.shiftleft(left, width).bitwiseXOR(right))
+def _window_keys(words: Column) -> Column:
+    """A number per window, equal for equal ones. With a byte per word, a window is one slice."""
+    signs = F.transform(words, lambda word: F.char(F.xxhash64(word).bitwiseAND(0x7F)))
+    places = F.sequence(F.lit(1), F.size(words) - _WINDOW_WORDS + 1)
+
+    def keys(sketch: Column) -> Column:
+        return F.transform(places, lambda at: F.xxhash64(F.substring(sketch, at, _WINDOW_WORDS)))
+
+    return let(F.concat_ws("", signs).cast("binary"), keys)
 
 
 def _window(key: Column, start: Column) -> Column:
