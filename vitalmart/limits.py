@@ -30,3 +30,6 @@ EDGES_PER_TASK = Limit("spark.vitalmart.edgesPerTask", 500_000)
 
 # An area with more borders is a hub: they are shared among several tasks.
 BORDERS_PER_AREA = Limit("spark.vitalmart.bordersPerArea", 64)
+
+# The names of either side that one task holds in memory while it looks for similar ones.
+NAMES_PER_TASK = Limit("spark.vitalmart.namesPerTask", 25_000)

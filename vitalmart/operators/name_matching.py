@@ -1,15 +1,21 @@
 """Finding the registered area behind a shortened or respelled name."""
 
+from collections import defaultdict
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from vitalmart.functions.columns import hash_bucket
 from vitalmart.functions.text import folded
-from vitalmart.operators.pairing import many_to_many
+from vitalmart.limits import NAMES_PER_TASK
+from vitalmart.skew import lookup, materialize_sized
 from vitalmart.sources.scratch import materialize
 
-_PIECE = ["Scope", "Piece"]
+# Names with the same pieces cannot be told apart, so they are compared once.
+_NAME = ["Scope", "Pieces"]
 
 # Where a name is looked for: in one state, or in all of them.
 _ONE_STATE, _ALL_STATES = "state ", "all"
@@ -22,59 +28,108 @@ def recover_areas(
 
     Similarity is the share of three-letter pieces that two names have in common. A row without a
     state is matched in all states. ``MatchedID`` is null if no area is similar enough, or if
-    several tie. Only distinct names that share a piece within a state are ever compared.
+    several tie. Nothing beats a name with the very same pieces, so a join settles those. Only the
+    others are searched for, and no pair of names is shuffled or stored.
     """
     scope = F.coalesce(F.concat(F.lit(_ONE_STATE), "LocationAbbr"), F.lit(_ALL_STATES))
     unplaced = materialize(
         observations.where("LocationID IS NULL AND LocationDesc IS NOT NULL")
         .groupBy("LocationAbbr", "LocationDesc")
         .agg(F.count("*").alias("RowCount"))
-        .withColumns({"Scope": scope, "Sought": folded("LocationDesc")})
+        .withColumn("Name", folded("LocationDesc"))
+        .withColumns({"Scope": scope, "Pieces": _pieces("Name")})
+        .drop("Name")
     )
     scopes = F.array(F.concat(F.lit(_ONE_STATE), "StateAbbr"), F.lit(_ALL_STATES))
-    registered = (
-        places.withColumn("Scope", F.explode(scopes))
-        .groupBy("Scope", folded("LocationName").alias("Name"))
-        .agg(F.count("*").alias("Areas"), F.min("LocationID").alias("FirstID"))
+    registered = materialize(
+        places.withColumn("Name", folded("LocationName"))
+        .withColumn("Pieces", _pieces("Name"))
+        .withColumn("Scope", F.explode(scopes))
+        .groupBy(_NAME)
+        .agg(F.count("*").alias("Areas"), F.min("LocationID").alias("AreaID"))
     )
-    left = _pieces(unplaced.select("Scope", "Sought").distinct(), "Sought")
-    right = _pieces(registered, "Name")
-    sizes = materialize(
-        left.groupBy(_PIECE)
-        .agg(F.count("*").alias("LeftRows"))
-        .join(right.groupBy(_PIECE).agg(F.count("*").alias("RightRows")), _PIECE, "full")
-        .fillna(0)
-    )
-
-    shared = F.col("count")
-    either = F.col("SoughtPieces") + F.col("NamePieces") - shared
+    sought = unplaced.select(_NAME).where("Pieces IS NOT NULL").distinct()
+    joined = materialize(sought.join(registered.hint("merge"), _NAME, "left"))
+    same = joined.where(F.isnotnull("Areas") & F.lit(min_similarity <= 1))
+    others = joined.where("Areas IS NULL").select(_NAME)
     best = (
-        many_to_many(left, right, _PIECE, sizes)
-        .groupBy("Scope", "Sought", "SoughtPieces", "FirstID", "Areas", "NamePieces")
-        .count()
-        .where(shared * min_similarity.denominator >= either * min_similarity.numerator)
-        .groupBy("Scope", "Sought", (shared / either).alias("Similarity"))
-        .agg(F.sum("Areas").alias("Areas"), F.min("FirstID").alias("FirstID"))
-        .groupBy("Scope", "Sought")
-        .agg(F.max(F.struct("Similarity", "Areas", "FirstID")).alias("Best"))
+        _best_per_tile(others, registered, min_similarity)
+        .unionByName(same.withColumn("Similarity", F.lit(1.0)))
+        .groupBy(*_NAME, "Similarity")
+        .agg(F.sum("Areas").alias("Areas"), F.min("AreaID").alias("AreaID"))
+        .groupBy(_NAME)
+        .agg(F.max(F.struct("Similarity", "Areas", "AreaID")).alias("Best"))
     )
-    return unplaced.join(best, ["Scope", "Sought"], "left").selectExpr(
+    return unplaced.join(best, _NAME, "left").selectExpr(
         "LocationAbbr",
         "LocationDesc",
         "RowCount",
-        "if(Best.Areas = 1, Best.FirstID, NULL) AS MatchedID",
+        "if(Best.Areas = 1, Best.AreaID, NULL) AS MatchedID",
         "Best.Similarity AS Similarity",
         "coalesce(Best.Areas, 0) AS BestCount",
     )
 
 
-def _pieces(rows: DataFrame, name: str) -> DataFrame:
-    """A row for each distinct ``Piece`` of a name, with the number of them."""
-    starts = f"sequence(1, length({name}) - 2)"
-    pieces = F.expr(f"array_distinct(transform({starts}, start -> substr({name}, start, 3)))")
-    return materialize(
-        rows.where(F.length(name) >= 3)
-        .withColumn("Pieces", pieces)
-        .withColumns({f"{name}Pieces": F.size("Pieces"), "Piece": F.explode("Pieces")})
-        .drop("Pieces")
+def _pieces(name: str) -> Column:
+    """The distinct pieces of a name in sorted order, or null if it is too short for any."""
+    pieces = f"transform(sequence(1, length({name}) - 2), start -> substr({name}, start, 3))"
+    return F.when(F.length(name) >= 3, F.sort_array(F.array_distinct(F.expr(pieces))))
+
+
+def _best_per_tile(sought: DataFrame, registered: DataFrame, least: Fraction) -> DataFrame:
+    """A name's highest ``Similarity`` per tile, the ``Areas`` that reach it, and one of them."""
+
+    def compare(wanted: pa.Table, names: pa.Table) -> pa.Table:
+        listed, sizes = defaultdict(list), np.zeros(names.num_rows, np.int64)
+        for place, pieces in enumerate(names["Pieces"].to_pylist()):
+            sizes[place] = len(pieces)
+            for piece in pieces:
+                listed[piece].append(place)
+        holders = {piece: np.array(places) for piece, places in listed.items()}
+        areas = names["Areas"].to_numpy()
+        highest = np.zeros(wanted.num_rows)
+        winners, tied = np.zeros((2, wanted.num_rows), np.int64)
+        for row, pieces in enumerate(wanted["Pieces"].to_pylist()):
+            if not (met := [holders[piece] for piece in pieces if piece in holders]):
+                continue
+            shared = np.bincount(np.concatenate(met), minlength=names.num_rows)
+            either = sizes + len(pieces) - shared
+            similarity = shared / either
+            top = similarity.argmax()
+            if Fraction(int(shared[top]), int(either[top])) >= least:
+                winners[row], highest[row] = top, similarity[top]
+                tied[row] = areas[similarity == similarity[top]].sum()
+        found = np.flatnonzero(tied)
+        return (
+            wanted.select(_NAME)
+            .take(found)
+            .append_column("Similarity", pa.array(highest[found]))
+            .append_column("Areas", pa.array(tied[found]))
+            .append_column("AreaID", names["AreaID"].take(winners[found]).cast("int64"))
+        )
+
+    left, right = _tiles(sought, registered)
+    layout = "Scope string, Pieces array<string>, Similarity double, Areas bigint, AreaID bigint"
+    return left.cogroup(right).applyInArrow(compare, layout)
+
+
+def _tiles(left: DataFrame, right: DataFrame) -> tuple[GroupedData, GroupedData]:
+    """Cut both sides of a scope into strips of about ``NAMES_PER_TASK``; a crossing is a tile."""
+    strips = F.ceil(F.count("*") / NAMES_PER_TASK.value_for(left)).cast("int")
+    grid = materialize_sized(
+        left.groupBy("Scope")
+        .agg(strips.alias("LeftStrips"))
+        .join(right.groupBy("Scope").agg(strips.alias("RightStrips")), "Scope")
     )
+
+    def in_tiles(rows: DataFrame, side: str, other: str) -> GroupedData:
+        return (
+            lookup(rows, grid, ["Scope"])
+            .withColumn(f"{side}Strip", hash_bucket(["Pieces"], F.col(f"{side}Strips")))
+            .withColumn(f"{other}Strip", F.expr(f"explode(sequence(0, {other}Strips - 1))"))
+            .drop("LeftStrips", "RightStrips")
+            .groupBy("Scope", "LeftStrip", "RightStrip")
+        )
+
+    with_pieces = right.where("Pieces IS NOT NULL")
+    return in_tiles(left, "Left", "Right"), in_tiles(with_pieces, "Right", "Left")
