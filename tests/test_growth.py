@@ -4,18 +4,35 @@ import random
 
 import pytest
 
-from tests.compare import assert_matches_sql, assert_rows
-from tests.rows import OBSERVATION, observations, table, write_tables
+from tests.compare import assert_matches_sql, assert_rows, bag
+from tests.rows import OBSERVATION, frame, observations, revision, revisions, table, write_tables
 from tests.shuffles import shuffled_by
+from vitalmart import skew
 from vitalmart.operators.name_matching import recover_areas
+from vitalmart.plans.trend_refresh import RefreshedTrends
 from vitalmart.queries import quality
 
+AREAS, REVISED = 20_000, 200
+
 
 @pytest.fixture
 def session(spark):
     return spark.newSession()
 
 
+@pytest.fixture
+def figures(session):
+    """A figure of 1 for each area."""
+    return observations(session, *[{"LocationID": area} for area in range(AREAS)])
+
+
+@pytest.fixture
+def large_batch(session):
+    """Revisions that raise the mean of the figures to 2, and that are too many to broadcast."""
+    session.conf.set("spark.vitalmart.broadcastBytes", 5000)
+    return revisions(session, *[revision(n, 101.0, LocationID=n) for n in range(REVISED)])
+
+
 def test_names_that_all_share_a_word_are_matched_without_shuffling_their_pairs(session):
     areas = range(1000, 1400)
     register = [dict(LocationID=n, LocationName=f"<{n}> County", StateAbbr="AA") for n in areas]
@@ -50,3 +67,25 @@ def test_best_names_and_their_ties_are_found_across_tiles(session, tmp_path, nam
     folder = write_tables(tmp_path, given)
     found = quality.location_id_recovery(session, folder)
     assert_matches_sql(found, quality.LOCATION_ID_RECOVERY_SQL, folder)
+
+
+@pytest.mark.parametrize(
+    "how, null_safe", [("inner", False), ("left", False), ("semi", True), ("anti", True)]
+)
+def test_a_sparse_lookup_gives_what_a_lookup_gives(session, how, null_safe):
+    rows = frame(session, "Key int", zip([None, None, 7, *range(300)]))
+    entries = [(key, 1) for key in [None, 7, 2**40, *range(0, 300, 7)]]
+    known = skew.Sized(frame(session, "Key bigint, Value int", entries), 1000)
+    expected = bag(skew.lookup(rows, known, ["Key"], how, null_safe))
+    session.conf.set("spark.vitalmart.broadcastBytes", 50)
+    assert bag(skew.sparse_lookup(rows, known, ["Key"], how, null_safe)) == expected
+
+
+def test_a_large_refresh_does_not_shuffle_unrevised_rows(session, figures, large_batch, tmp_path):
+    nearby = [{"LocationID": n % REVISED, "DataSource": "Clinic"} for n in range(REVISED, AREAS)]
+    rows = figures.where(f"LocationID < {REVISED}").union(observations(session, *nearby))
+    trends = RefreshedTrends(session, str(tmp_path))
+    trends.publish(rows)
+    found, moved = shuffled_by(session, lambda: trends.refresh(rows, large_batch) or trends.read())
+    assert_rows(found.select("YearlyAvgPrevalence", "RecordCount"), [(2.0, AREAS)])
+    assert moved["rows"] < 15 * REVISED

@@ -7,7 +7,7 @@ from vitalmart.functions.columns import all_present, union_all
 from vitalmart.functions.text import folded
 from vitalmart.operators import disparities, star
 from vitalmart.settings import DEFAULTS, Settings
-from vitalmart.skew import lookup
+from vitalmart.skew import lookup, sparse_lookup
 from vitalmart.sources.schemas import MEASUREMENT_KEY
 from vitalmart.sources.scratch import materialize
 
@@ -49,7 +49,7 @@ def repeated_measurements(observations: DataFrame) -> DataFrame:
     rows = observations.withColumn("Fingerprint", F.xxhash64(*MEASUREMENT_KEY))
     repeats = rows.groupBy("Fingerprint").count().where("count > 1").drop("count")
     return (
-        lookup(rows, repeats, ["Fingerprint"], "left_semi")
+        sparse_lookup(rows, repeats, ["Fingerprint"], "left_semi")
         .groupBy(*MEASUREMENT_KEY, "DataValue")
         .count()
         .groupBy(MEASUREMENT_KEY)

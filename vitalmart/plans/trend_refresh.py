@@ -8,7 +8,7 @@ from vitalmart.functions.exact import TOTAL_TYPE, add_totals, as_total, negated
 from vitalmart.operators import trends
 from vitalmart.operators.revisions import ISSUE_ORDER, is_delete, last_per_measurement, newer_than
 from vitalmart.operators.series import AREA_YEAR
-from vitalmart.skew import Sized, lookup, materialize_sized
+from vitalmart.skew import Sized, materialize_sized, sparse_lookup
 from vitalmart.sources.layered import LayeredTable, covering
 from vitalmart.sources.schemas import MEASUREMENT_KEY, REVISIONS
 from vitalmart.sources.scratch import materialize_counted, scratch_scope
@@ -79,7 +79,8 @@ class RefreshedTrends:
         superseded = changes.where(all_present("Known")).select("YearStart", "Known.*")
         first_revised = changes.where(F.isnull("Known")).select(MEASUREMENT_KEY)
         nearby = observations.where(covering(first_revised, AREA_YEAR))
-        originals = lookup(nearby, Sized(first_revised, winners.size), MEASUREMENT_KEY, "semi")
+        wanted = Sized(first_revised, winners.size)
+        originals = sparse_lookup(nearby, wanted, MEASUREMENT_KEY, "semi")
         taken_back = map(_reversed, [superseded, trends.state_totals(originals)])
         moves = union_all([_entries(changes), *taken_back])
         totals = (

@@ -15,13 +15,16 @@ from pyspark.sql.types import NumericType
 
 from vitalmart.functions.columns import join_null_safe
 from vitalmart.limits import BROADCAST_BYTES, ROWS_PER_GROUP
-from vitalmart.sources.scratch import materialize_counted, materialize_measured
+from vitalmart.sources.scratch import materialize, materialize_counted, materialize_measured
 
 _SAMPLED_ROWS_AT_LIMIT = 200
 
 # The largest keys are salted. None of the others can hold more than one row in this many.
 _SALTED_KEYS = 10_000
 
+# A key sets some bits in one 64-bit word of a sieve. One absent key in about 200 then passes.
+_KEYS_PER_WORD, _BITS_PER_KEY, _WORD_ROW_BYTES = 4, 5, 24
+
 
 class Sized(NamedTuple):
     """A stored table and the bytes that its rows take uncompressed."""
@@ -85,12 +88,11 @@ def lookup(
     has turned broadcasts off. Otherwise both sides are shuffled, with the hot keys salted.
     """
     table, size = table if isinstance(table, Sized) else materialize_sized(table)
-    turned_off = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
 
     def join(left: DataFrame, right: DataFrame, *on: str) -> DataFrame:
         return join_null_safe(left, right, on, how) if null_safe else left.join(right, [*on], how)
 
-    if size <= BROADCAST_BYTES.value_for(rows) and not turned_off:
+    if size <= BROADCAST_BYTES.value_for(rows) and _may_broadcast(rows):
         return join(rows, F.broadcast(table), *keys)
     hot = hot_groups(rows, keys, _SALTED_KEYS)
     if hot is None:
@@ -99,6 +101,54 @@ def lookup(
     return join(rows, table.hint("merge"), *keys, "_Salt").drop("_Salt")
 
 
+def sparse_lookup(
+    rows: DataFrame,
+    table: DataFrame | Sized,
+    keys: Sequence[str],
+    how: str = "inner",
+    null_safe: bool = False,
+) -> DataFrame:
+    """A ``lookup`` for rows that are cheap to read again, and of which few find a partner.
+
+    If the table is too large to broadcast, only the rows that pass its ``sieve`` are shuffled.
+    """
+    table = table if isinstance(table, Sized) else materialize_sized(table)
+    if table.size <= BROADCAST_BYTES.value_for(rows) or not _may_broadcast(rows):
+        return lookup(rows, table, keys, how, null_safe)
+    likely, absent = sieve(rows, table.rows, keys)
+    joined = lookup(likely, table, keys, how, null_safe)
+    if how == "inner" or how.endswith("semi"):
+        return joined
+    return joined.unionByName(absent, allowMissingColumns=True)
+
+
+def sieve(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in a stored table, and those whose key surely is not.
+
+    The rows are not shuffled, and those of one key stay together. The table's keys are broadcast as
+    a Bloom filter of at most ``BROADCAST_BYTES``; a fuller filter only lets more rows pass.
+    """
+    most_words = BROADCAST_BYTES.value_for(rows) // _WORD_ROW_BYTES
+    words = max(1, min(table.count() // _KEYS_PER_WORD, most_words))
+    # Equal numbers of different types have different hashes.
+    digest = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    word = F.expr(f"shiftrightunsigned(_Hash, {6 * _BITS_PER_KEY}) % {words}")
+    bits = (f"shiftleft(1L, int(shiftright(_Hash, {6 * n}) & 63))" for n in range(_BITS_PER_KEY))
+    place = {"_Word": word, "_Bits": F.expr(" | ".join(bits))}
+
+    def placed(side: DataFrame) -> DataFrame:
+        return side.withColumn("_Hash", digest).withColumns(place)
+
+    filled = materialize(placed(table).groupBy("_Word").agg(F.bit_or("_Bits").alias("_Set")))
+    marked = placed(rows).join(F.broadcast(filled), "_Word", "left")
+    passes = F.expr("(coalesce(_Set, 0L) & _Bits) = _Bits")
+    return marked.where(passes).select(rows.columns), marked.where(~passes).select(rows.columns)
+
+
+def _may_broadcast(rows: DataFrame) -> bool:
+    return not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
 def _salted(rows: DataFrame, table: DataFrame, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Give each row of a hot key one ``_Salt``, and repeat the table's rows for all of them.
 
