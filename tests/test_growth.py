@@ -1,14 +1,17 @@
 """What jobs shuffle and hold in a task, which decides how far their tables can grow."""
 
 import random
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.compare import assert_matches_sql, assert_rows, bag
 from tests.rows import OBSERVATION, frame, observations, revision, revisions, table, write_tables
 from tests.shuffles import shuffled_by
 from vitalmart import skew
 from vitalmart.operators.name_matching import recover_areas
+from vitalmart.plans.intake import validate_observations
 from vitalmart.plans.trend_refresh import RefreshedTrends
 from vitalmart.queries import quality
 
@@ -89,3 +92,27 @@ def test_a_large_refresh_does_not_shuffle_unrevised_rows(session, figures, large
     found, moved = shuffled_by(session, lambda: trends.refresh(rows, large_batch) or trends.read())
     assert_rows(found.select("YearlyAvgPrevalence", "RecordCount"), [(2.0, AREAS)])
     assert moved["rows"] < 15 * REVISED
+
+
+@pytest.mark.parametrize("chosen, used", [(None, "16"), ("3", "3")])
+def test_checked_rows_go_to_both_tables_unsorted_in_any_session(session, tmp_path, chosen, used):
+    option, save, open_files = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.save, []
+    session.conf.unset(option)
+    if chosen:
+        session.conf.set(option, chosen)
+
+    def noting_open_files(writer, path, *arguments, **options):
+        if str(tmp_path) in path:
+            open_files.append(session.conf.get(option))
+        save(writer, path, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "save", noting_open_files):
+        intake = validate_observations(
+            observations(session, *[{}, {"LocationID": 2}] * 50),
+            table(session, "places", [{"LocationID": 1, "StateAbbr": "AA"}]),
+            table(session, "indicators", [OBSERVATION]),
+            str(tmp_path),
+        )
+    assert (intake.accepted_rows, intake.rows_per_reason) == (50, {"unknown_location": 50})
+    assert open_files == [used]
+    assert session.conf.get(option, None) == chosen

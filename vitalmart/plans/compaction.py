@@ -72,7 +72,9 @@ class BronzeTable:
             .repartitionByRange(tasks, "YearStart", "LocationID", place)
             .sortWithinPartitions("YearStart", "LocationID")
         )
-        self._table.replace_partitions(rows, sizes, maxRecordsPerFile=self._rows_per_file)
+        self._table.replace_partitions(
+            rows, sizes, presorted=True, maxRecordsPerFile=self._rows_per_file
+        )
 
     def control_totals(self) -> DataFrame:
         """Each year's number of areas and exact sum of values, which no compaction may change."""

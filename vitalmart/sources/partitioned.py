@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from vitalmart.functions.columns import union_all
 from vitalmart.sources import staged
 from vitalmart.sources.files import Folder
+from vitalmart.sources.writers import file_per_partition
 
 _CREATED = "_created"
 
@@ -63,7 +64,8 @@ class PartitionedTable:
     def append(self, rows: DataFrame) -> None:
         """Add the rows to their partitions, as new files."""
         self.settle()
-        rows.write.parquet(self.path, "append", self.column)
+        with file_per_partition(rows.sparkSession):
+            rows.write.parquet(self.path, "append", self.column)
 
     def replace_partitions(
         self, rows: DataFrame, values: Collection[int | None], **options: Any

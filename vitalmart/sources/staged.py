@@ -8,11 +8,13 @@ new files where they are, and the next write finishes the move. A table has one
 
 import re
 from collections.abc import Callable, Collection
+from contextlib import nullcontext
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalmart.sources.files import Folder, OwnFolder
+from vitalmart.sources.writers import file_per_partition
 
 PartitionValue = int | str | None
 
@@ -49,12 +51,21 @@ def locate(spark: SparkSession, path: str, pattern: str) -> dict[str, list[str]]
 
 
 def replace_partitions(
-    rows: DataFrame, path: str, column: str, values: Collection[PartitionValue], **options: Any
+    rows: DataFrame,
+    path: str,
+    column: str,
+    values: Collection[PartitionValue],
+    presorted: bool = False,
+    **options: Any,
 ) -> None:
-    """Replace the partitions that ``rows`` fall into; empty those of ``values`` that get none."""
+    """Replace the partitions that ``rows`` fall into; empty those of ``values`` that get none.
+
+    ``presorted`` says that each task's rows come by partition, in an order that must be kept.
+    """
 
     def write(incoming: Folder) -> None:
-        rows.write.save(incoming.path, "parquet", "append", column, **options)
+        with nullcontext() if presorted else file_per_partition(rows.sparkSession):
+            rows.write.save(incoming.path, "parquet", "append", column, **options)
         for value in values:
             (incoming / partition_name(column, value)).create()
 
