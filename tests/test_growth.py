@@ -12,6 +12,7 @@ from tests.shuffles import shuffled_by
 from vitalmart import skew
 from vitalmart.operators.name_matching import recover_areas
 from vitalmart.plans.intake import validate_observations
+from vitalmart.plans.stored_facts import RevisedTable
 from vitalmart.plans.trend_refresh import RefreshedTrends
 from vitalmart.queries import quality
 
@@ -116,3 +117,12 @@ def test_checked_rows_go_to_both_tables_unsorted_in_any_session(session, tmp_pat
     assert (intake.accepted_rows, intake.rows_per_reason) == (50, {"unknown_location": 50})
     assert open_files == [used]
     assert session.conf.get(option, None) == chosen
+
+
+def test_a_large_merge_does_not_shuffle_unrevised_rows(session, figures, large_batch, tmp_path):
+    stored = RevisedTable(session, str(tmp_path))
+    stored.create_once(figures)
+    found, moved = shuffled_by(session, lambda: stored.merge(large_batch) or stored.read())
+    expected = [(area, 101.0 if area < REVISED else 1.0) for area in range(AREAS)]
+    assert_rows(found.select("LocationID", "DataValue"), expected)
+    assert moved["rows"] < 15 * REVISED

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitalmart.skew import Sized, lookup
+from vitalmart.skew import Sized, sparse_lookup
 from vitalmart.sources.files import Folder
 from vitalmart.sources.partitioned import PartitionedTable
 from vitalmart.sources.schemas import ddl
@@ -61,7 +61,8 @@ class LayeredTable:
         """
         near = self._stored.read().where(among).where(covering(keys.rows, narrow_by))
         wanted = Sized(keys.rows.select(self._key), keys.size)
-        return self._visible(self._newest(lookup(near, wanted, self._key, "semi", null_safe=True)))
+        found = sparse_lookup(near, wanted, self._key, "semi", null_safe=True)
+        return self._visible(self._newest(found))
 
     def upsert(self, changes: DataFrame, deleted: Column | None = None) -> None:
         """Replace the rows of each key in ``changes`` by its one change, unless that is deleted."""
@@ -96,7 +97,8 @@ class LayeredTable:
         if 0 not in layers:
             return self._newest(rows)
         bottom, above = rows.where(F.col(_LAYER) == 0), rows.where(F.col(_LAYER) > 0)
-        untouched = lookup(bottom, above.select(self._key), self._key, "anti", null_safe=True)
+        changed = above.select(self._key)
+        untouched = sparse_lookup(bottom, changed, self._key, "anti", null_safe=True)
         return untouched.unionByName(self._newest(above) if len(layers) > 2 else above)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
