@@ -11,6 +11,7 @@ from tests.rows import OBSERVATION, frame, observations, revision, revisions, ta
 from tests.shuffles import shuffled_by
 from vitalmart import skew
 from vitalmart.operators.name_matching import recover_areas
+from vitalmart.operators.silver import measurements
 from vitalmart.plans.intake import validate_observations
 from vitalmart.plans.stored_facts import RevisedTable
 from vitalmart.plans.trend_refresh import RefreshedTrends
@@ -126,3 +127,22 @@ def test_a_large_merge_does_not_shuffle_unrevised_rows(session, figures, large_b
     expected = [(area, 101.0 if area < REVISED else 1.0) for area in range(AREAS)]
     assert_rows(found.select("LocationID", "DataValue"), expected)
     assert moved["rows"] < 15 * REVISED
+
+
+def test_bounded_tasks_keep_groups_whole_and_leave_hot_ones_where_they_are(session):
+    session.conf.set("spark.vitalmart.rowsPerTask", 1000)
+    session.conf.set("spark.vitalmart.rowsPerGroup", 100)
+    rows = frame(session, "Key int", zip([None, -1] * 4000 + [*range(100)] * 2))
+    counts = skew.in_bounded_tasks(rows, ["Key"], lambda part: part.groupBy("Key").count())
+    found, moved = shuffled_by(session, lambda: counts)
+    assert_rows(found, [(None, 4000), (-1, 4000), *[(key, 2) for key in range(100)]])
+    assert moved["rows"] < 1000
+
+
+def test_only_repeated_measurements_are_shuffled_with_their_texts(session, figures):
+    again = observations(session, {"DataValue": 4.0, "Question": " DIAGNOSED"}, {})
+    given = figures.union(again), table(session, "places", []), table(session, "indicators", [])
+    found, moved = shuffled_by(session, lambda: measurements(*given))
+    expected = [(1, 2.5, 2, 3), *[(area, 1.0, 1, 1) for area in range(AREAS) if area != 1]]
+    assert_rows(found.select("LocationID", "DataValue", "ValueCount", "SourceRows"), expected)
+    assert moved["bytes"] < 32 * AREAS

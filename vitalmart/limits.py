@@ -33,3 +33,6 @@ BORDERS_PER_AREA = Limit("spark.vitalmart.bordersPerArea", 64)
 
 # The names of either side that one task holds in memory while it looks for similar ones.
 NAMES_PER_TASK = Limit("spark.vitalmart.namesPerTask", 25_000)
+
+# The rows that one task groups where nearly every row is a group of its own.
+ROWS_PER_TASK = Limit("spark.vitalmart.rowsPerTask", 1_000_000)

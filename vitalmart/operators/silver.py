@@ -5,10 +5,19 @@ from pyspark.sql import functions as F
 
 from vitalmart.functions.text import folded
 from vitalmart.operators import ordered
-from vitalmart.skew import Sized, hot_groups, lookup, materialize_sized
+from vitalmart.skew import (
+    Sized,
+    in_bounded_tasks,
+    lookup,
+    materialize_sized,
+    materialize_with_hot_groups,
+    sieve,
+)
 from vitalmart.sources.schemas import MEASUREMENT_KEY, OBSERVATIONS
+from vitalmart.sources.scratch import materialize
 
 _TEXT_KEY = [name for name in MEASUREMENT_KEY if OBSERVATIONS[name] == "string"]
+_LABELS = ["Topic", "DataValueUnit"]
 
 
 def in_standard_spelling(rows: DataFrame) -> DataFrame:
@@ -41,29 +50,55 @@ def measurements(keyed: DataFrame, places: DataFrame, indicators: DataFrame) ->
     """
     catalogue = materialize_sized(indicators.drop("HigherIsWorse"))
     is_outside = F.expr("DataValue < LowestAllowed OR DataValue > HighestAllowed")
-    rows = in_standard_spelling(keyed.select(*MEASUREMENT_KEY, "DataValue"))
-    labels = ["Topic", "DataValueUnit"]
+
+    def with_usable_values(rows: DataFrame) -> DataFrame:
+        usable = F.when(is_outside, None).otherwise(F.col("DataValue")).alias("DataValue")
+        described = lookup(rows, catalogue, ["Question"], "left")
+        return described.select(*MEASUREMENT_KEY, *_LABELS, usable)
+
+    spelled = in_standard_spelling(keyed.select(*MEASUREMENT_KEY, "DataValue"))
+    repeated, single = map(with_usable_values, _split_off_single(spelled))
+    of_one_row = {
+        # Adding zero turns -0.0 into 0.0, as grouping does.
+        "DataValue": F.col("DataValue") + 0.0,
+        "ValueCount": F.isnotnull("DataValue").cast("bigint"),
+        "SourceRows": F.lit(1).cast("bigint"),
+    }
+    medians = single.withColumns(of_one_row).unionByName(_medians(repeated))
+    names = {"StateAbbr": "LocationAbbr", "LocationName": "LocationDesc"}
+    register = places.select("LocationID", *names).withColumnsRenamed(names)
+    return lookup(medians, register, ["LocationID"], "left").select(
+        *MEASUREMENT_KEY, *names.values(), *_LABELS, "DataValue", "ValueCount", "SourceRows"
+    )
+
+
+def _split_off_single(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may share their measurement with another, and those that surely do not.
+
+    Only eight-byte fingerprints are shuffled. Keys that merely share one land in the first part.
+    """
+    marked = rows.withColumn("Fingerprint", F.xxhash64(*MEASUREMENT_KEY))
+    key = ["Fingerprint"]
+    counts = in_bounded_tasks(marked.select(key), key, lambda part: part.groupBy(key).count())
+    return sieve(marked, materialize(counts.where("count > 1").select(key)), key)
+
+
+def _medians(rows: DataFrame) -> DataFrame:
+    """The median and the number of each measurement's distinct values, and its number of rows."""
+    rows, hot = materialize_with_hot_groups(rows, MEASUREMENT_KEY)
     values = (
-        lookup(rows, catalogue, ["Question"], "left")
-        .withColumn("DataValue", F.when(is_outside, None).otherwise(F.col("DataValue")))
-        .groupBy(*MEASUREMENT_KEY, *labels, "DataValue")
+        rows.groupBy(*MEASUREMENT_KEY, *_LABELS, "DataValue")
         .count()
         .withColumn("Usable", F.isnotnull("DataValue").cast("int"))
     )
     scans = {"Before": ordered.sum_before("Usable"), "Size": ordered.sum_of_all("Usable")}
-    hot = hot_groups(rows, MEASUREMENT_KEY)
     middle = F.when(F.expr("2 * Before BETWEEN Size - 2 AND Size"), F.col("DataValue"))
-    medians = (
+    return (
         ordered.scan_in_order(values, MEASUREMENT_KEY, ["DataValue"], scans, hot)
-        .groupBy(*MEASUREMENT_KEY, *labels)
+        .groupBy(*MEASUREMENT_KEY, *_LABELS)
         .agg(
             (F.min(middle) / 2 + F.max(middle) / 2).alias("DataValue"),
             F.max("Size").alias("ValueCount"),
             F.sum("count").alias("SourceRows"),
         )
     )
-    names = {"StateAbbr": "LocationAbbr", "LocationName": "LocationDesc"}
-    register = places.select("LocationID", *names).withColumnsRenamed(names)
-    return lookup(medians, register, ["LocationID"], "left").select(
-        *MEASUREMENT_KEY, *names.values(), *labels, "DataValue", "ValueCount", "SourceRows"
-    )

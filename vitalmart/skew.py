@@ -6,7 +6,8 @@ third of a table can pass for an ordinary shuffle partition. This module goes by
 uncompressed size instead.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from vitalmart.functions.columns import join_null_safe
-from vitalmart.limits import BROADCAST_BYTES, ROWS_PER_GROUP
+from vitalmart.limits import BROADCAST_BYTES, ROWS_PER_GROUP, ROWS_PER_TASK
 from vitalmart.sources.scratch import materialize, materialize_counted, materialize_measured
 
 _SAMPLED_ROWS_AT_LIMIT = 200
@@ -75,6 +76,26 @@ def materialize_with_hot_groups(
     return stored, hot_groups(stored, keys) if count > ROWS_PER_GROUP.value_for(rows) else None
 
 
+def in_bounded_tasks(
+    rows: DataFrame, keys: Sequence[str], grouping: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply a grouping by at least ``keys`` that merges few rows, ``ROWS_PER_TASK`` at a time.
+
+    Left alone, each scanning task would group its whole share of the files, which takes many times
+    their size in memory and saves next to nothing. Only hot keys are still grouped that way, so
+    that none of them is sent to a single task.
+    """
+    tasks = math.ceil(rows.count() / ROWS_PER_TASK.value_for(rows))
+    if tasks <= 1:
+        return grouping(rows)
+    tasks = max(tasks, rows.sparkSession.sparkContext.defaultParallelism)
+    hot = hot_groups(rows, keys)
+    if hot is None:
+        return grouping(rows.repartition(tasks, *keys))
+    ordinary, crowded = (lookup(rows, hot, keys, how, null_safe=True) for how in ("anti", "semi"))
+    return grouping(ordinary.repartition(tasks, *keys)).unionByName(grouping(crowded))
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame | Sized,
