@@ -12,6 +12,7 @@ from tests.shuffles import shuffled_by
 from vitalmart import skew
 from vitalmart.operators.name_matching import recover_areas
 from vitalmart.operators.silver import measurements
+from vitalmart.operators.vintages import trend_vintages
 from vitalmart.plans.intake import validate_observations
 from vitalmart.plans.stored_facts import RevisedTable
 from vitalmart.plans.trend_refresh import RefreshedTrends
@@ -146,3 +147,10 @@ def test_only_repeated_measurements_are_shuffled_with_their_texts(session, figur
     expected = [(1, 2.5, 2, 3), *[(area, 1.0, 1, 1) for area in range(AREAS) if area != 1]]
     assert_rows(found.select("LocationID", "DataValue", "ValueCount", "SourceRows"), expected)
     assert moved["bytes"] < 32 * AREAS
+
+
+def test_vintages_of_a_large_feed_do_not_shuffle_unrevised_rows(session, figures, large_batch):
+    found, moved = shuffled_by(session, lambda: trend_vintages(figures, large_batch))
+    columns = "TotalRecords", "NationalAvgPrevalence", "Restatement"
+    assert_rows(found.select(*columns), [(AREAS, 2.0, 1.0)])
+    assert moved["rows"] < 15 * REVISED

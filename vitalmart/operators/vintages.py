@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from vitalmart.functions.exact import difference, exact_sum, pooled_mean
 from vitalmart.operators.revisions import ISSUE_ORDER, is_delete, utc_day
 from vitalmart.operators.trends import PERIOD
-from vitalmart.skew import known_small, lookup, materialize_sized
+from vitalmart.skew import known_small, materialize_sized, sparse_lookup
 from vitalmart.sources.schemas import MEASUREMENT_KEY
 
 
@@ -14,12 +14,13 @@ def trend_vintages(observations: DataFrame, revisions: DataFrame) -> DataFrame:
     """The mean of each year and topic per month, and how far that restates the original mean.
 
     Every row, original or revised, counts for one span of months. Rows are added up per span, and
-    only those few totals are repeated for the months, so the observations are read once.
+    only those few totals are repeated for the months, never the observations.
     """
     month = F.trunc(utc_day("ReceivedAt"), "month")
     reigns, size = materialize_sized(_reigns(revisions.withColumn("Since", month)))
     first_revised = reigns.groupBy(MEASUREMENT_KEY).agg(F.min("Since").alias("Until"))
-    originals = lookup(observations, known_small(first_revised, size), MEASUREMENT_KEY, "left")
+    revised = known_small(first_revised, size)
+    originals = sparse_lookup(observations, revised, MEASUREMENT_KEY, "left")
     spans = (
         originals.unionByName(reigns.where(~is_delete()), allowMissingColumns=True)
         .groupBy(*PERIOD, "Since", "Until")
