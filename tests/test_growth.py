@@ -3,10 +3,12 @@
 import random
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.compare import assert_matches_sql, assert_rows, bag
+from tests.files import data_files
 from tests.rows import OBSERVATION, frame, observations, revision, revisions, table, write_tables
 from tests.shuffles import shuffled_by
 from vitalmart import skew
@@ -14,7 +16,7 @@ from vitalmart.operators.name_matching import recover_areas
 from vitalmart.operators.silver import measurements
 from vitalmart.operators.vintages import trend_vintages
 from vitalmart.plans.intake import validate_observations
-from vitalmart.plans.stored_facts import RevisedTable
+from vitalmart.plans.stored_facts import RevisedTable, YearlyFacts
 from vitalmart.plans.trend_refresh import RefreshedTrends
 from vitalmart.queries import quality
 
@@ -154,3 +156,11 @@ def test_vintages_of_a_large_feed_do_not_shuffle_unrevised_rows(session, figures
     columns = "TotalRecords", "NationalAvgPrevalence", "Restatement"
     assert_rows(found.select(*columns), [(AREAS, 2.0, 1.0)])
     assert moved["rows"] < 15 * REVISED
+
+
+def test_a_year_is_cleaned_of_repeats_in_tasks_of_bounded_size(session, figures, tmp_path):
+    session.conf.set("spark.vitalmart.rowsPerTask", 1000)
+    facts = YearlyFacts(session, str(tmp_path))
+    facts.reload_year(figures.union(figures), 2020)
+    assert_rows(facts.read().select("LocationID"), zip(range(AREAS)))
+    assert max(pq.read_metadata(path).num_rows for path in data_files(tmp_path)) < 1000

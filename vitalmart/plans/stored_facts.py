@@ -7,7 +7,7 @@ from vitalmart.functions.columns import all_present
 from vitalmart.operators import star
 from vitalmart.operators.revisions import ISSUE_ORDER, is_delete, last_per_measurement, newer_than
 from vitalmart.operators.series import AREA_YEAR
-from vitalmart.skew import materialize_sized
+from vitalmart.skew import in_bounded_tasks, materialize_sized
 from vitalmart.sources.layered import LayeredTable
 from vitalmart.sources.partitioned import PartitionedTable
 from vitalmart.sources.schemas import MEASUREMENT_KEY, OBSERVATIONS, REVISIONS
@@ -68,8 +68,10 @@ class YearlyFacts:
 
     def reload_year(self, observations: DataFrame, year: int) -> None:
         """Replace one year by its observations without repeats. Other years' files stay."""
-        cleaned = observations.where(F.col("YearStart") == year).distinct()
-        self._table.replace_partition(star.fact_observations(cleaned), year)
+        rows = observations.where(F.col("YearStart") == year)
+        with scratch_scope():
+            cleaned = in_bounded_tasks(rows, MEASUREMENT_KEY, lambda part: part.distinct())
+            self._table.replace_partition(star.fact_observations(cleaned), year)
 
     def read(self) -> DataFrame:
         """The facts as they are stored now."""
