@@ -12,6 +12,7 @@ from tests.files import data_files
 from tests.rows import OBSERVATION, frame, observations, revision, revisions, table, write_tables
 from tests.shuffles import shuffled_by
 from vitalmart import skew
+from vitalmart.models.imputation import impute_cells
 from vitalmart.operators.name_matching import recover_areas
 from vitalmart.operators.silver import measurements
 from vitalmart.operators.vintages import trend_vintages
@@ -164,3 +165,11 @@ def test_a_year_is_cleaned_of_repeats_in_tasks_of_bounded_size(session, figures,
     facts.reload_year(figures.union(figures), 2020)
     assert_rows(facts.read().select("LocationID"), zip(range(AREAS)))
     assert max(pq.read_metadata(path).num_rows for path in data_files(tmp_path)) < 1000
+
+
+def test_cells_are_averaged_in_tasks_of_bounded_size(session, figures):
+    session.conf.set("spark.vitalmart.rowsPerTask", 1000)
+    found = impute_cells(figures)
+    assert_rows(found.select("LocationID", "Estimate"), [(n, 1.0) for n in range(0, AREAS, 10)])
+    stored = [pq.read_metadata(path) for path in found.inputFiles()]
+    assert max(file.num_rows for file in stored if "Actual" in file.schema.names) < 1200

@@ -9,7 +9,7 @@ from pyspark.sql.window import Window
 from vitalmart.functions.columns import all_present
 from vitalmart.functions.text import folded
 from vitalmart.operators.series import QUESTION_YEAR, SERIES, SERIES_YEAR
-from vitalmart.skew import lookup
+from vitalmart.skew import in_bounded_tasks, lookup
 from vitalmart.sources.scratch import materialize_measured
 
 _LABELS = ["StratificationCategory1", "Stratification1"]
@@ -33,8 +33,10 @@ def impute_cells(observations: DataFrame, test_every: int = 10) -> DataFrame:
     is_test = (F.pmod("LocationID", every) + F.pmod("YearStart", every)) % test_every == 0
     known = F.when(~is_test, F.col("Actual"))
     complete = observations.where(all_present(*CELL))
+    actual = F.avg("DataValue").alias("Actual")
+    # The cells of a series are stored together, so a task that reads them meets few series.
     cells, (mean, size) = materialize_measured(
-        complete.groupBy(CELL).agg(F.avg("DataValue").alias("Actual")),
+        in_bounded_tasks(complete, SERIES, lambda part: part.groupBy(CELL).agg(actual)),
         F.array(F.avg(known), F.avg(F.abs(known))),
     )
     cells = cells.withColumn("Known", known)
